@@ -3,3 +3,31 @@
 A job that writes does so in a fresh folder under ``spark.checkpoint.dir``, or in its ``folder``
 argument. Run again with the same ``folder``, a streaming job continues where it stopped.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_MODULES = (
+    "training",
+    "scoring",
+    "ingest",
+    "storage",
+    "dashboard",
+    "detection",
+    "analytics",
+    "monitoring",
+)
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of this package's job modules."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
