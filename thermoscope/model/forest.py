@@ -39,6 +39,19 @@ class ScoreCurve:
     edges: np.ndarray
     scores: np.ndarray
 
+    @classmethod
+    def from_row(cls, models: pa.Table, row: int = 0) -> "ScoreCurve":
+        """The curve in a table's list columns ``edges`` and ``scores``."""
+        return cls(*(models[part][row].values.to_numpy() for part in ("edges", "scores")))
+
+    def as_row(self) -> dict[str, list[np.ndarray]]:
+        """The columns ``edges`` and ``scores`` of a table with one row."""
+        return {"edges": [self.edges], "scores": [self.scores]}
+
+    def at(self, temperatures: np.ndarray) -> np.ndarray:
+        """The scores of finite temperatures."""
+        return self.scores[np.searchsorted(self.edges, temperatures)]
+
 
 def grow_forest(values: np.ndarray, settings: ForestSettings, rng: np.random.Generator) -> pa.Table:
     """Grow all trees together, level by level, each on its own draw from the ascending values.
@@ -133,8 +146,9 @@ def _curve(
         first, stop = _interleave(first, middle), _interleave(middle, stop)
         depth += 1
 
-    mean_path = np.cumsum(changes[:-1]) / (_PATH_SCALE * len(roots))
-    return ScoreCurve(edges, np.exp2(-mean_path / average_path_length(sample_size)))
+    matters = changes[1:-1] != 0
+    mean_path = np.cumsum(changes[:-1])[np.append(True, matters)] / (_PATH_SCALE * len(roots))
+    return ScoreCurve(edges[matters], np.exp2(-mean_path / average_path_length(sample_size)))
 
 
 def _interleave(left: np.ndarray, right: np.ndarray) -> np.ndarray:

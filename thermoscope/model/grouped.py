@@ -5,6 +5,7 @@ broadcast. Rows and models meet in a cogroup; a heavy group's rows are sharded a
 copied to each shard.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 import numpy as np
@@ -17,10 +18,10 @@ from thermoscope.functions.clock import event_date, has_usable_time
 from thermoscope.functions.temperature import is_finite
 from thermoscope.model.calibration import quantile_cuts
 from thermoscope.model.detector import Detector, with_verdict
-from thermoscope.model.forest import ForestSettings, curve_of_forest
+from thermoscope.model.forest import ForestSettings, ScoreCurve, curve_of_forest, grow_forest
 from thermoscope.model.sampling import POOL_COLUMNS, draw_pool, grow_from_pool, pool_rows
 from thermoscope.model.store import CURVE_SCHEMA, MODEL_SCHEMA, save_models
-from thermoscope.operators.skew import Shards, task_count
+from thermoscope.operators.skew import Lookup, Shards, task_count
 from thermoscope.schemas import RESULT_KEY
 from thermoscope.workspace import materialize
 
@@ -37,11 +38,10 @@ def judge_per_sensor(
     judged by ``fallback`` and has ``own_model`` false.
     """
     readings = results.where(is_finite()).select(*RESULT_KEY, "temperature")
-    shards = Shards(readings, "sensor_id", RESULT_KEY)
-    models = save_models(train_per_group(shards, F.array("sensor_id"), settings), model_location)
-    scored = fallback.score(score_per_group(shards, models), result="fallback_score")
+    models = train_per_group(readings, "sensor_id", F.array("sensor_id"), settings)
+    scored = score_per_group(readings, "sensor_id", save_models(models, model_location))
     return with_verdict(
-        scored.select(
+        fallback.score(scored, result="fallback_score").select(
             *readings.columns,
             F.col("score_cut").isNotNull().alias("own_model"),
             F.coalesce("score", "fallback_score").alias("score"),
@@ -63,109 +63,118 @@ def judge_walking_forward(
     readings = results.where(has_usable_time() & is_finite()).select(
         *RESULT_KEY, "temperature", event_date().alias("event_date")
     )
-    shards = Shards(readings, "event_date", RESULT_KEY)
     later_dates = F.array(*(F.date_add("event_date", day + 1) for day in range(history_days)))
-    models = save_models(train_per_group(shards, later_dates, settings), model_location)
-    return with_verdict(score_per_group(shards, models).where(F.col("score_cut").isNotNull()))
+    models = train_per_group(readings, "event_date", later_dates, settings)
+    scored = score_per_group(readings, "event_date", save_models(models, model_location))
+    return with_verdict(scored.where(F.col("score_cut").isNotNull()))
 
 
-def train_per_group(shards: Shards, teaches: Column, settings: ForestSettings) -> DataFrame:
-    """A model table with a detector, named by its key, for each group that has enough to learn from.
+def train_per_group(
+    readings: DataFrame, key: str, teaches: Column, settings: ForestSettings
+) -> DataFrame:
+    """A model table with a detector, named by its key, for each key with enough to learn from.
 
-    ``teaches`` gives, from a group's key, the few keys whose detectors its rows train.
+    ``teaches`` gives, from a reading's ``key``, its *pupils*: the few keys whose detectors it
+    trains. A pupil with no more rows than a pool is trained in one task. A larger one grows its
+    forest from a pool, and the forest then goes back to all of its rows for the cut.
     """
-    pupils = shards.sizes.select(F.col(shards.key).cast("string").alias("detector"))
-    lessons = (
-        shards.sizes.withColumn("detector", F.explode(teaches.cast("ARRAY<STRING>")))
-        .join(pupils, "detector", "semi")
-        .withColumn("n_train", F.sum("n_rows").over(Window.partitionBy("detector")))
-        .where(F.col("n_train") >= settings.sample_size)
-        .select(shards.key, "detector", "n_train")
-    )
-    # A task whose pool is the whole training set sets the cut itself. Other forests go back to
-    # their rows for it.
-    fits_in_pool = F.col("n_train") <= pool_rows(settings)
-    models = _grow_forests(shards, lessons.where(fits_in_pool), settings)
-    large_lessons = lessons.where(~fits_in_pool)
-    uncut = materialize(_grow_forests(shards, large_lessons, settings).drop("score_cut"))
-    cuts = _cut_forests(shards, large_lessons, uncut, settings.contamination)
-    return (
-        models.unionByName(uncut.join(cuts, "detector"))
-        .withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
-        .to(StructType.fromDDL(MODEL_SCHEMA))
+    training = readings.withColumn("pupil", F.explode(teaches))
+    large_lessons = materialize(
+        readings.groupBy(key)
+        .count()
+        .withColumn("pupil", F.explode(teaches))
+        .select(key, "pupil", F.sum("count").over(Window.partitionBy("pupil")).alias("n_train"))
+        .where(F.col("n_train") > pool_rows(settings))
     )
-
-
-def score_per_group(shards: Shards, models: DataFrame) -> DataFrame:
+    large = Lookup(large_lessons.drop(key).distinct(), ["pupil"])
+    models = _train_whole(large.join(training, "anti"), settings)
+    if not large.is_empty:
+        forests = materialize(_grow_from_pools(large.join(training), settings))
+        cuts = _cut_forests(readings, key, large_lessons, forests, settings.contamination)
+        models = models.unionByName(forests.join(cuts, "pupil"))
+    labels = {name: F.lit(value) for name, value in asdict(settings).items()}
+    named = models.withColumns({"detector": F.col("pupil").cast("string"), **labels})
+    return named.to(StructType.fromDDL(MODEL_SCHEMA))
+
+
+def score_per_group(readings: DataFrame, key: str, models: DataFrame) -> DataFrame:
     """Add ``n_train``, ``score`` and ``score_cut`` of each row's own model; nulls without one."""
-    key_type = shards.rows.schema[shards.key].dataType
-    keyed = models.withColumn(shards.key, F.col("detector").cast(key_type))
 
     def score(rows: pa.Table, model: pa.Table) -> pa.Table:
-        added = {
-            name: pa.nulls(rows.num_rows, data_type)
-            for name, data_type in (("n_train", "int64"), ("score", "f8"), ("score_cut", "f8"))
-        }
         if model.num_rows:
-            edges, scores = (model[part][0].values.to_numpy() for part in ("edges", "scores"))
-            added = {
-                "n_train": pa.repeat(model["n_train"][0], rows.num_rows),
-                "score": scores[np.searchsorted(edges, rows["temperature"].to_numpy())],
-                "score_cut": pa.repeat(model["score_cut"][0], rows.num_rows),
-            }
-        return pa.table({**dict(zip(rows.column_names, rows.columns)), **added})
+            scores = ScoreCurve.from_row(model).at(rows["temperature"].to_numpy())
+            n_train, cut = model["n_train"][0], model["score_cut"][0]
+        else:
+            scores = pa.nulls(rows.num_rows, pa.float64())
+            n_train, cut = pa.scalar(None, pa.int64()), pa.scalar(None, pa.float64())
+        return (
+            rows.drop_columns("shard_no")
+            .append_column("n_train", pa.repeat(n_train, rows.num_rows))
+            .append_column("score", [scores])
+            .append_column("score_cut", pa.repeat(cut, rows.num_rows))
+        )
+
+    keyed = models.withColumn(key, F.col("detector").cast(readings.schema[key].dataType))
+    schema = f"{readings.schema.toDDL()}, n_train BIGINT, score DOUBLE, score_cut DOUBLE"
+    return Shards(readings, [key]).cogroup(keyed).applyInArrow(score, schema)
+
 
-    schema = f"{shards.rows.schema.toDDL()}, n_train BIGINT, score DOUBLE, score_cut DOUBLE"
-    return shards.cogroup(keyed).applyInArrow(score, schema).drop("shard_no")
+def _train_whole(training: DataFrame, settings: ForestSettings) -> DataFrame:
+    def train(rows: pa.Table) -> pa.Table:
+        if rows.num_rows < settings.sample_size:
+            return pa.table({})
+        values = np.sort(rows["temperature"].to_numpy())
+        curve = curve_of_forest(grow_forest(values, settings, np.random.default_rng(settings.seed)))
+        cut = np.quantile(curve.at(values), 1 - settings.contamination)
+        head = {"pupil": rows["pupil"][:1], "n_train": [len(values)], "score_cut": [cut]}
+        return pa.table(head | curve.as_row())
 
+    schema = f"n_train BIGINT, score_cut DOUBLE, {CURVE_SCHEMA}"
+    return _per_pupil(training.select("pupil", "temperature"), train, schema)
 
-def _grow_forests(shards: Shards, lessons: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Each detector's curve, and its cut if the pool holds all of its training rows."""
 
+def _grow_from_pools(training: DataFrame, settings: ForestSettings) -> DataFrame:
     def grow(pool: pa.Table) -> pa.Table:
         curve = curve_of_forest(grow_from_pool(pool, settings))
-        head = pool.select(["detector", "n_train"]).slice(0, 1).to_pydict()
-        cut = None
-        if head["n_train"] == [pool.num_rows]:
-            scores = curve.scores[np.searchsorted(curve.edges, pool["temperature"].to_numpy())]
-            cut = np.quantile(scores, 1 - settings.contamination)
-        cut = pa.array([cut], pa.float64())
-        return pa.table({**head, "score_cut": cut, "edges": [curve.edges], "scores": [curve.scores]})
-
-    training = shards.join(lessons).withColumn("n_copies", F.lit(1))
-    pools = draw_pool(training, RESULT_KEY, settings).select("detector", *POOL_COLUMNS)
+        return pa.table({name: pool[name][:1] for name in ("pupil", "n_train")} | curve.as_row())
+
+    pools = draw_pool(training.withColumn("n_copies", F.lit(1)), RESULT_KEY, settings)
+    return _per_pupil(pools.select("pupil", *POOL_COLUMNS), grow, f"n_train BIGINT, {CURVE_SCHEMA}")
+
+
+def _per_pupil(pools: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     # Pools are small but costly, so Spark must not merge their partitions by size.
-    return (
-        pools.repartition(task_count(pools.sparkSession), "detector")
-        .groupBy("detector")
-        .applyInArrow(grow, f"detector STRING, n_train BIGINT, score_cut DOUBLE, {CURVE_SCHEMA}")
-    )
+    spread = pools.repartition(task_count(pools.sparkSession), "pupil")
+    return spread.groupBy("pupil").applyInArrow(fit, f"{_pupil_field(pools)}, {schema}")
 
 
 def _cut_forests(
-    shards: Shards, lessons: DataFrame, forests: DataFrame, contamination: float
+    readings: DataFrame, key: str, lessons: DataFrame, forests: DataFrame, contamination: float
 ) -> DataFrame:
-    """Each forest's exact cut. Forests travel to the rows, so no row is shuffled twice."""
-
-    def count_scores(rows: pa.Table, models: pa.Table) -> pa.Table:
-        temperatures = np.sort(rows["temperature"].to_numpy())
-        counts = []
-        for edges in models["edges"]:
-            up_to = np.searchsorted(temperatures, edges.values.to_numpy(), side="right")
-            counts.append(np.diff(up_to, prepend=0, append=len(temperatures)))
-        counts = pa.array(counts, pa.list_(pa.int64()))
-        return models.select(["detector", "scores"]).append_column("counts", counts)
-
-    visiting = lessons.drop("n_train").join(forests, "detector")
+    """Each forest's exact cut. A forest visits its keys, so a row is not copied per pupil."""
+
+    def count_scores(rows: pa.Table, forests: pa.Table) -> pa.Table:
+        temperatures, histograms = np.sort(rows["temperature"].to_numpy()), []
+        for row, pupil in enumerate(forests["pupil"]):
+            curve = ScoreCurve.from_row(forests, row)
+            up_to = np.searchsorted(temperatures, curve.edges, side="right")
+            counts = np.diff(up_to, prepend=0, append=len(temperatures))
+            steps = {"pupil": pa.repeat(pupil, len(counts)), "score": curve.scores, "n_rows": counts}
+            histograms.append(pa.table(steps).filter(counts > 0))
+        return pa.concat_tables(histograms)
+
+    visitors = lessons.select(key, "pupil").join(forests, "pupil")
+    visited = Lookup(lessons.select(key), [key]).join(readings, "semi")
     histogram = (
-        shards.only(lessons, "temperature")
-        .cogroup(visiting)
-        .applyInArrow(count_scores, "detector STRING, scores ARRAY<DOUBLE>, counts ARRAY<BIGINT>")
-        .select("detector", F.inline(F.arrays_zip("scores", "counts")).alias("score", "n_rows"))
-        .where(F.col("n_rows") > 0)
-        .groupBy("detector", "score")
+        Shards(visited, [key])
+        .cogroup(visitors)
+        .applyInArrow(count_scores, f"{_pupil_field(visitors)}, score DOUBLE, n_rows BIGINT")
+        .groupBy("pupil", "score")
         .agg(F.sum("n_rows").alias("n_rows"))
         .withColumn("contamination", F.lit(contamination))
     )
-    cuts = quantile_cuts(histogram, "detector")
-    return cuts.select("detector", F.col("new_cut").alias("score_cut"))
+    return quantile_cuts(histogram, "pupil").select("pupil", F.col("new_cut").alias("score_cut"))
+
+
+def _pupil_field(rows: DataFrame) -> str:
+    return f"pupil {rows.schema['pupil'].dataType.simpleString()}"

@@ -73,7 +73,7 @@ def load_detector(spark: SparkSession, location: str, name: str | None = None) -
     if found.num_rows > 1:
         raise ValueError(f"{location} holds several detectors; name the one to load.")
     row = found.drop_columns(["edges", "scores"]).to_pylist()[0]
-    curve = ScoreCurve(*(found[part][0].values.to_numpy() for part in ("edges", "scores")))
+    curve = ScoreCurve.from_row(found)
     settings = ForestSettings(**{field.name: row[field.name] for field in fields(ForestSettings)})
     return Detector(row["detector"], curve, row["score_cut"], settings, row["n_train"])
 
@@ -111,7 +111,7 @@ def compile_catalog(detectors: DataFrame, trees: DataFrame) -> DataFrame:
     def compile_forest(forest: pa.Table) -> pa.Table:
         curve = curve_of_trees(forest["nodes"], forest["sample_size"][0].as_py())
         head = forest.select(["detector", "score_cut"]).slice(0, 1).to_pydict()
-        return pa.table({**head, "edges": [curve.edges], "scores": [curve.scores]})
+        return pa.table(head | curve.as_row())
 
     forests = trees.join(detectors.select("detector", "sample_size", "score_cut"), "detector")
     return forests.groupBy("detector").applyInArrow(

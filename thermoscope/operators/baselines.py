@@ -4,13 +4,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.functions.temperature import is_finite
 from thermoscope.operators.skew import Shards
-from thermoscope.schemas import RESULT_KEY
-from thermoscope.workspace import cached, checkpoint
+from thermoscope.workspace import cached
 
 _CLIPPED_SCHEMA = (
     "sensor_id STRING, n_readings BIGINT, n_kept BIGINT, n_rounds INT, "
@@ -25,7 +25,7 @@ def unflagged_baselines(results: DataFrame, min_readings: int = 30) -> DataFrame
     """
     varies = F.col("min_temperature") < F.col("max_temperature")
     return (
-        _describe(results.where(~F.col("is_anomaly") & is_finite()), "sensor_id")
+        _describe(results.where(~F.col("is_anomaly") & is_finite()))
         .where((F.col("n_kept") >= min_readings) & varies)
         .select("sensor_id", "mean_temperature", "spread")
     )
@@ -40,13 +40,11 @@ def clipped_baselines(results: DataFrame, sigmas: float = 3.0, max_passes: int =
     A sensor that fits in one shard does all its passes in one task, after a single shuffle. The
     few heavy sensors are never gathered: each of their passes is a distributed aggregate.
     """
-    shards = Shards(results.where(is_finite()), "sensor_id", RESULT_KEY)
-    values = results.where(is_finite()).select("sensor_id", "temperature")
-    heavy = F.broadcast(shards.heavy.select("sensor_id"))
-    light = _clip_in_tasks(values.join(heavy, "sensor_id", "anti"), sigmas, max_passes)
-    with cached(values.join(heavy, "sensor_id", "semi")) as heavy_values:
-        clipped = _clip_by_aggregates(heavy_values, sigmas, max_passes)
-    return light.unionByName(clipped.select(*light.columns))
+    readings = results.where(is_finite()).select("sensor_id", "temperature")
+    light, heavy = Shards(readings, ["sensor_id"]).light_and_heavy()
+    with cached(heavy):
+        clipped_heavy = _clip_by_aggregates(heavy, sigmas, max_passes)
+    return _clip_in_tasks(light, sigmas, max_passes).unionByName(clipped_heavy)
 
 
 def _clip_in_tasks(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
@@ -74,30 +72,36 @@ def _clip_in_tasks(values: DataFrame, sigmas: float, max_passes: int) -> DataFra
 
 
 def _clip_by_aggregates(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """The kept values always form an interval, so a sensor's whole state is one small row."""
+    """The kept values always form an interval, so the state is one small row per heavy sensor."""
     least, greatest = F.col("min_temperature"), F.col("max_temperature")
     reach = F.nanvl(sigmas * F.col("spread"), F.lit(math.inf))
     low = F.greatest(least, F.col("mean_temperature") - reach)
     high = F.least(greatest, F.col("mean_temperature") + reach)
     will_drop = (least < greatest) & ((least < low) | (greatest > high))
 
-    first = _describe(values, "sensor_id")
-    state = checkpoint(first.withColumns({"n_readings": F.col("n_kept"), "n_rounds": F.lit(0)}))
-    for pass_no in range(1, max_passes + 1):
-        bands = state.where(will_drop).select(
-            "sensor_id", "n_readings", low.alias("low"), high.alias("high")
-        )
-        if bands.isEmpty():
-            break
-        kept = values.join(F.broadcast(bands), "sensor_id").where("temperature BETWEEN low AND high")
-        clipped = _describe(kept, "sensor_id", "n_readings").withColumn("n_rounds", F.lit(pass_no))
-        state = checkpoint(state.where(~will_drop).unionByName(clipped))
-    return state
-
-
-def _describe(values: DataFrame, *group: str) -> DataFrame:
-    return values.groupBy(*group).agg(
-        F.count("*").alias("n_kept"),
+    def summarize(kept: DataFrame, n_rounds: int) -> pa.Table:
+        outlook = {"low": low, "high": high, "goes_on": will_drop & F.lit(n_rounds < max_passes)}
+        return _describe(kept).withColumns({"n_rounds": F.lit(n_rounds), **outlook}).toArrow()
+
+    def to_frame(state: pa.Table) -> DataFrame:
+        # In one chunk, because Spark stops reading an Arrow table at an empty chunk.
+        return values.sparkSession.createDataFrame(state.combine_chunks())
+
+    passes = [summarize(values, 0)]
+    while (unsettled := passes[-1].filter(pc.field("goes_on"))).num_rows:
+        bands = to_frame(unsettled.select(["sensor_id", "low", "high"]))
+        inside = F.expr("CASE WHEN temperature BETWEEN low AND high THEN temperature END")
+        kept = values.join(F.broadcast(bands), "sensor_id").withColumn("temperature", inside)
+        passes.append(summarize(kept, len(passes)))
+    settled = pa.concat_tables(passes).filter(~pc.field("goes_on"))
+    return to_frame(settled.drop_columns(["spread", "low", "high", "goes_on"]))
+
+
+def _describe(values: DataFrame) -> DataFrame:
+    """Each sensor's rows, and the statistics of those whose temperature is not null."""
+    return values.groupBy("sensor_id").agg(
+        F.count("*").alias("n_readings"),
+        F.count("temperature").alias("n_kept"),
         F.min("temperature").alias("min_temperature"),
         F.avg("temperature").alias("mean_temperature"),
         F.max("temperature").alias("max_temperature"),

@@ -1,19 +1,14 @@
-"""How temperatures are distributed: histogram, quantiles, drift and clusters."""
+"""How temperatures are distributed: histogram, quantiles and drift."""
 
 import math
-from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.functions.clock import event_date, has_usable_time
 from thermoscope.functions.temperature import is_finite, result_counts
 from thermoscope.operators.ordered import Series, running_max, running_sum
-from thermoscope.workspace import cached, materialize
-
-# What a working probe can measure, in °C.
-PROBE_RANGE = (-55.0, 125.0)
+from thermoscope.workspace import materialize
 
 # From here on every double is whole, and ``floor``, which returns a long, may overflow.
 _ALWAYS_WHOLE = float(1 << 52)
@@ -87,42 +82,3 @@ def daily_drift(results: DataFrame, samples: DataFrame) -> DataFrame:
         .groupBy("event_date", "n_readings")
         .agg(F.max(F.greatest(gap(own, of_samples), just_below)).alias("distance"))
     )
-
-
-def regimes(
-    results: DataFrame, starts: Sequence[float] = (10.0, 30.0, 55.0), max_passes: int = 20
-) -> DataFrame:
-    """Cluster the temperatures within ``PROBE_RANGE`` by k-means, from the given centres.
-
-    A value halfway between two centres goes to the first, and an empty regime keeps its centre.
-    Each pass is one aggregate of the cached column that returns a single row.
-    """
-    centres = list(starts)
-    temperature = F.col("temperature")
-    with cached(results.select(temperature).where(temperature.between(*PROBE_RANGE))) as values:
-        for _ in range(max_passes):
-            clusters = _assign_and_move(values, centres)
-            moved = clusters["centre"].to_pylist()
-            # Sums of the same values may differ in their last digits from one pass to the next.
-            if all(math.isclose(old, new, rel_tol=1e-14) for old, new in zip(centres, moved)):
-                break
-            centres = moved
-    return results.sparkSession.createDataFrame(clusters)
-
-
-def _assign_and_move(values: DataFrame, centres: list[float]) -> pa.Table:
-    distances = F.array(*(F.abs(F.col("temperature") - centre) for centre in centres))
-    assigned = values.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
-    clusters = []
-    for regime_no, centre in enumerate(centres, start=1):
-        member = F.when(F.col("nearest") == regime_no, F.col("temperature"))
-        clusters.append(
-            F.struct(
-                F.lit(regime_no).alias("regime_no"),
-                F.coalesce(F.avg(member), F.lit(centre)).alias("centre"),
-                F.count(member).alias("n_readings"),
-                F.min(member).alias("min_temperature"),
-                F.max(member).alias("max_temperature"),
-            )
-        )
-    return assigned.agg(F.array(*clusters).alias("all")).select(F.inline("all")).toArrow()

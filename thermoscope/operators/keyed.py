@@ -15,7 +15,8 @@ def last_per_key(
     reduced before the shuffle. Ties go by the remaining columns, so the choice is repeatable.
     """
     values = [name for name in rows.columns if name not in key and name not in order]
-    winners = rows.groupBy(*key).agg(
+    # Spark sorts by the grouping columns, which is fastest if the most selective comes first.
+    winners = rows.groupBy(*reversed(key)).agg(
         F.max(F.struct(*order, *values)).alias("winner"),
         *(aggregate.alias(name) for name, aggregate in extras.items()),
     )

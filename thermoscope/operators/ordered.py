@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from thermoscope.operators.skew import piece_count
+from thermoscope.operators.skew import SAMPLE_ROWS_PER_PIECE, sample_pieces
 
-# These two bound the sample (about a million rows), the cuts and the broadcast slice summaries.
+# This bounds the collected sample (about a million rows), the cuts and the broadcast summaries.
 _MAX_SLICES = 1 << 15
-_SAMPLE_ROWS_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -76,9 +75,7 @@ class Series:
         long_series, cuts = _choose_cuts(rows.select(point.alias("point")))
 
         self._is_sliced = series_hash.isin(long_series)
-        point_type = rows.select(point).schema[0].dataType
-        slice_no = F.when(self._is_sliced, _count_below(cuts, ArrayType(point_type), point))
-        self.rows = rows.withColumn("slice_no", F.coalesce(slice_no, F.lit(0)))
+        self.rows = _count_cuts_below(rows.withColumn("point", F.when(self._is_sliced, point)), cuts)
 
     def accumulate(self, **folds: Fold) -> DataFrame:
         """The input with one more column per fold. The rows are shuffled once."""
@@ -132,31 +129,26 @@ def _frame(key: list[str], order: list[str], backward: bool, inclusive: bool) ->
 
 def _choose_cuts(points: DataFrame) -> tuple[list[int], list[str]]:
     """The hashes of the series that are longer than a slice, and their ascending cuts as JSON."""
-    n_rows = points.count()
-    sample_rows = _SAMPLE_ROWS_PER_SLICE * piece_count(points.sparkSession, n_rows, _MAX_SLICES)
-    sample = (
-        points.sample(fraction=sample_rows / max(n_rows, sample_rows), seed=0)
-        .orderBy("point")
-        .select(F.to_json("point"))
-        .take(2 * sample_rows)
-    )
-    quantiles = [row[0] for row in sample[::_SAMPLE_ROWS_PER_SLICE]]
+    sample, size = sample_pieces(points, _MAX_SLICES)
+    ascending = sample.orderBy("point").select(F.to_json("point")).take(2 * size)
+    quantiles = [row[0] for row in ascending[::SAMPLE_ROWS_PER_PIECE]]
     hashes = [json.loads(quantile)["series_hash"] for quantile in quantiles]
     long_series = {series for series, count in Counter(hashes).items() if count > 1}
     cuts = [quantile for quantile, series in zip(quantiles, hashes) if series in long_series]
     return sorted(long_series), cuts
 
 
-def _count_below(cuts: list[str], cuts_type: ArrayType, point: Column) -> Column:
-    """How many of the ascending cuts are less than the point, by binary search."""
-    table = F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type)
-    strides = F.lit([1 << bit for bit in range(max(len(cuts).bit_length(), 1))][::-1])
+def _count_cuts_below(rows: DataFrame, cuts: list[str]) -> DataFrame:
+    """Replace ``point`` by ``slice_no``, the number of cuts below it; 0 for a null point.
 
-    def search(probe: Column) -> Column:
-        def advance(count: Column, stride: Column) -> Column:
-            return F.when(F.get(table, count + stride - 1) < probe, count + stride).otherwise(count)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    # Passing the point as a lambda argument builds it once rather than at every step.
-    return F.transform(F.array(point), search)[0]
+    This is a binary search with one projection per level, which keeps it in generated code.
+    """
+    level_type = ArrayType(rows.schema["point"].dataType)
+    point, left, right = F.col("point"), F.expr("2 * slice_no"), F.expr("2 * slice_no + 1")
+    rows = rows.withColumn("slice_no", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = F.from_json(F.lit(f"[{','.join(cuts[(1 << bit) - 1 :: 2 << bit])}]"), level_type)
+        child = F.when(point > F.get(level, "slice_no"), right).otherwise(left)
+        rows = rows.withColumn("slice_no", child)
+    # A filter pushed through the levels would double in size at each; a generator stops it.
+    return rows.withColumn("slice_no", F.explode(F.array("slice_no"))).drop("point")

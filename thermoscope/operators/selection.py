@@ -3,7 +3,7 @@
 import datetime
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,7 @@ TEMPERATURE_PRESETS = {
     "Above 30°C": (math.nextafter(30.0, math.inf), math.inf),
     "Below 20°C": (-math.inf, math.nextafter(20.0, -math.inf)),
 }
+TEMPERATURE_FILTERS = (ALL, *TEMPERATURE_PRESETS, CUSTOM_RANGE)
 # The flag that each status asks for.
 STATUSES = {"All Data": None, "Anomalies Only": True, "Normal Only": False}
 
@@ -52,9 +53,9 @@ class Selection:
     anomaly_filter: str = "All Data"
 
     def __post_init__(self):
-        _check("time range", self.time_range, list(TIME_RANGES))
-        _check("temperature filter", self.temp_filter, [ALL, *TEMPERATURE_PRESETS, CUSTOM_RANGE])
-        _check("anomaly status", self.anomaly_filter, list(STATUSES))
+        _check("time range", self.time_range, TIME_RANGES)
+        _check("temperature filter", self.temp_filter, TEMPERATURE_FILTERS)
+        _check("anomaly status", self.anomaly_filter, STATUSES)
         if isinstance(self.sensor_ids, str):
             raise TypeError("sensor_ids is a list of ids, not a single id.")
 
@@ -95,6 +96,6 @@ def is_since(cutoff: float | None) -> Column:
     return F.lit(True) if cutoff is None else F.col("epoch_s").between(cutoff, math.inf)
 
 
-def _check(kind: str, choice: str, known: list[str]) -> None:
+def _check(kind: str, choice: str, known: Collection[str]) -> None:
     if choice not in known:
         raise ValueError(f"Unknown {kind} {choice!r}; choose from {', '.join(known)}.")

@@ -1,13 +1,14 @@
-"""Spreading the rows of heavy keys over many tasks, for work that needs no order."""
+"""Joins and cogroups that stay balanced when one key holds a large share of the rows."""
 
-import copy
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.workspace import materialize
+from thermoscope.workspace import checkpoint
+
+SAMPLE_ROWS_PER_PIECE = 32
+BROADCAST_BYTES = 64 << 20
 
 # Several pieces per task, so that hashing them to tasks evens out.
 _PIECES_PER_TASK = 4
@@ -21,56 +22,83 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def piece_count(spark: SparkSession, n_rows: int, at_most: int) -> int:
-    """Into how many equal pieces ``n_rows`` should fall for each to be a small part of a task."""
-    wanted = max(_PIECES_PER_TASK * task_count(spark), n_rows // _TARGET_PIECE_ROWS)
-    return min(wanted, at_most)
+def sample_pieces(rows: DataFrame, max_pieces: int) -> tuple[DataFrame, int]:
+    """A sample for planning how to split ``rows``, and its expected size.
+
+    The table is thought of as equal pieces, each a small part of a task's work, and the sample
+    has ``SAMPLE_ROWS_PER_PIECE`` rows for each. It only steers work; results never depend on it.
+    """
+    n_rows = rows.count()
+    pieces = max(_PIECES_PER_TASK * task_count(rows.sparkSession), n_rows // _TARGET_PIECE_ROWS)
+    size = SAMPLE_ROWS_PER_PIECE * min(pieces, max_pieces)
+    return rows.sample(fraction=size / max(n_rows, size), seed=0), size
 
 
 class Shards:
-    """Rows salted so that no (key, ``shard_no``) group is larger than a fair piece of the table.
+    """Rows salted so that no (key, ``shard_no``) group is much larger than a piece of the table.
 
-    Each key gets as many shards as its size needs, so ordinary keys stay whole and data that is
-    joined to them is not copied. ``identity`` are columns that tell a key's rows apart.
+    Each key gets as many shards as its size needs, so ordinary keys stay whole and what is joined
+    to them is not copied. Identical rows share a shard, so drop or count copies first.
 
     Attributes:
-        sizes: one row per key with ``n_rows`` and ``n_shards``.
-        heavy: the rows of ``sizes`` with several shards. Each such key is larger than a piece, so
-            there are fewer of them than pieces (at most 2^20) and they are safe to broadcast.
         rows: the input with ``shard_no``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, identity: Sequence[str]):
-        counts = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows")))
-        total = counts.agg(F.sum("n_rows")).first()[0] or 1
-        shard_rows = math.ceil(total / piece_count(rows.sparkSession, total, _MAX_SHARDS))
-
-        self.key = key
-        self.sizes = counts.withColumn("n_shards", F.ceil(F.col("n_rows") / shard_rows))
-        self.heavy = self.sizes.where(F.col("n_shards") > 1)
-        shard_no = F.pmod(F.xxhash64(*identity), F.coalesce("n_shards", F.lit(1)))
-        self.rows = rows.join(F.broadcast(self.heavy.drop("n_rows")), key, "left").select(
-            *rows.columns, shard_no.alias("shard_no")
-        )
-
-    def replicate(self, per_key: DataFrame) -> DataFrame:
-        """A copy of each row of ``per_key`` for every shard of its key."""
-        shard_no = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard_no")
-        shard_counts = self.sizes.select(self.key, "n_shards")
-        return per_key.join(shard_counts, self.key).select(*per_key.columns, shard_no)
-
-    def join(self, per_key: DataFrame) -> DataFrame:
-        """The inner join of the rows with ``per_key``, free of skew."""
-        return self.rows.join(self.replicate(per_key), [self.key, "shard_no"]).drop("shard_no")
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self.key = list(key)
+        sample, _ = sample_pieces(rows.select(F.xxhash64(*key).alias("key_hash")), _MAX_SHARDS)
+        n_shards = F.ceil(F.count("*") / SAMPLE_ROWS_PER_PIECE).alias("n_shards")
+        # A heavy key fills more than two pieces, so there are at most 2^19 of these 16-byte rows.
+        heavy = sample.groupBy("key_hash").agg(n_shards).where(F.col("n_shards") > 2)
+        self._heavy = F.broadcast(checkpoint(heavy))
+        self._sized = self._with_shard_count(rows)
+        shard_no = F.pmod(F.xxhash64(*rows.columns), F.col("n_shards"))
+        self.rows = self._sized.select(*rows.columns, shard_no.alias("shard_no"))
+
+    def light_and_heavy(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that fit in one shard, and those of the few that do not."""
+        is_light = F.col("n_shards") == 1
+        return tuple(self._sized.where(side).drop("n_shards") for side in (is_light, ~is_light))
+
+    def join(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join with a table that has only a few rows per key."""
+        joined = self.rows.join(self._replicate(per_key), [*self.key, "shard_no"], how)
+        return joined.drop("shard_no")
 
     def cogroup(self, per_key: DataFrame) -> PandasCogroupedOps:
         """Each shard's rows together with the rows of ``per_key`` for its key."""
-        shard = (self.key, "shard_no")
-        return self.rows.groupBy(*shard).cogroup(self.replicate(per_key).groupBy(*shard))
-
-    def only(self, keys: DataFrame, *columns: str) -> "Shards":
-        """The same shards, narrowed to the keys found in ``keys`` and to the given columns."""
-        shard = [self.key, "shard_no"]
-        narrowed = copy.copy(self)
-        narrowed.rows = self.rows.join(self.replicate(keys), shard, "semi").select(*shard, *columns)
-        return narrowed
+        shard = [*self.key, "shard_no"]
+        return self.rows.groupBy(*shard).cogroup(self._replicate(per_key).groupBy(*shard))
+
+    def _replicate(self, per_key: DataFrame) -> DataFrame:
+        shard_no = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard_no")
+        return self._with_shard_count(per_key).select(*per_key.columns, shard_no)
+
+    def _with_shard_count(self, rows: DataFrame) -> DataFrame:
+        joined = rows.join(self._heavy, F.xxhash64(*self.key) == F.col("key_hash"), "left")
+        return joined.select(*rows.columns, F.coalesce("n_shards", F.lit(1)).alias("n_shards"))
+
+
+class Lookup:
+    """A table with a few rows per key, to be joined to rows among which one key may dominate.
+
+    The table is measured once, so cache it if it is costly. While it is small it is broadcast and
+    the rows are not shuffled at all; beyond that the rows are sharded.
+    """
+
+    def __init__(self, table: DataFrame, key: Sequence[str]):
+        self.table = table
+        self.key = list(key)
+        texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+        n_rows, *text_bytes = table.agg(F.count("*"), *map(F.sum, texts)).first()
+        row_bytes = 32 + 8 * len(table.columns)
+        self.is_empty = n_rows == 0
+        self.is_small = n_rows * row_bytes + sum(filter(None, text_bytes)) <= BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` with the table."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        if rows.isStreaming:
+            return rows.join(self.table, self.key, how)
+        return Shards(rows, self.key).join(self.table, how)

@@ -1,11 +1,15 @@
 """Thinning each sensor's anomalies to alerts that lie at least a quiet time apart.
 
 Every alert depends on the one before, so no window function can express this. A long series is
-still not walked by one task. All that a slice needs from the past is the last alert before it:
+still not walked by one task, since all that a slice needs from the past is the last alert:
 
-1. Each slice works out its last alert for every way in which it could be entered.
-2. These short tables are chained to give the true last alert before each slice.
+1. Each slice works out its own last alert (its *exit*) for every way it could be entered.
+2. These short tables are chained, which gives the last alert before each slice.
 3. Each slice is walked on its own from there.
+
+A very dense slice has too many ways in, and reports only those near a guess. If the chain needs
+one that is missing, it carries on with an estimate, and steps 1 and 2 run again with the chain's
+alerts as the new guesses. Each such pass is exact for at least one more slice, usually for all.
 """
 
 import math
@@ -15,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoscope.functions.clock import bucket_no
+from thermoscope.functions.temperature import LARGEST_DOUBLE
 from thermoscope.operators.ordered import Series
 from thermoscope.schemas import READING, RESULT_KEY
+from thermoscope.workspace import checkpoint
 
 ALERT_SCHEMA = f"{READING}, n_suppressed BIGINT"
+WAYS_AROUND_GUESS = 512
 
-# A slice is entered within its first quiet time, so slices of this many keep the tables short.
-_QUIET_TIMES_PER_BLOCK = 64
+# The last alert of a sensor that has had none: earlier than any clock, yet a number.
+_NEVER = -LARGEST_DOUBLE
+_SLICE = ["sensor_id", "slice_no"]
+_SLICE_SCHEMA = "sensor_id STRING, slice_no INT"
 
 
 def throttle(anomalies: DataFrame, quiet_s: float = 600) -> DataFrame:
@@ -31,18 +39,8 @@ def throttle(anomalies: DataFrame, quiet_s: float = 600) -> DataFrame:
     A sensor's first anomaly alerts, and then always the first at least ``quiet_s`` after the last
     alert. Suppressed anomalies do not extend the quiet time.
     """
-
-    def find_exits(rows: pa.Table) -> pa.Table:
-        entries, exits = _exits(np.sort(rows["epoch_s"].to_numpy()), quiet_s)
-        head = rows.select(["sensor_id", "slice_no"]).slice(0, 1)
-        return head.append_column("entries", [[entries]]).append_column("exits", [[exits]])
-
-    def chain(slices: pa.Table) -> pa.Table:
-        slices, last_alerts = slices.sort_by("slice_no"), [-math.inf]
-        for entries, exits in zip(slices["entries"], slices["exits"]):
-            way_in = np.searchsorted(entries.values.to_numpy(), last_alerts[-1] + quiet_s)
-            last_alerts.append(exits[way_in].as_py() if way_in < len(exits) else last_alerts[-1])
-        return slices.select([0, 1]).append_column("alert_before", [last_alerts[:-1]])
+    if quiet_s < 1:
+        raise ValueError(f"The quiet time must be at least a second, not {quiet_s}.")
 
     def walk(rows: pa.Table) -> pa.Table:
         rows, before = rows.sort_by("epoch_s"), rows["alert_before"][0].as_py()
@@ -61,35 +59,64 @@ def throttle(anomalies: DataFrame, quiet_s: float = 600) -> DataFrame:
             }
         )
 
-    blocks = anomalies.select(
-        *RESULT_KEY, "temperature", bucket_no(_QUIET_TIMES_PER_BLOCK * quiet_s).alias("block")
-    )
-    series, slice_key = Series(blocks, ["sensor_id"], ["block"]), ["sensor_id", "slice_no"]
-    slice_schema = "sensor_id STRING, slice_no INT"
-    alerts_before = (
-        series.cut_rows()
-        .groupBy(*slice_key)
-        .applyInArrow(find_exits, f"{slice_schema}, entries ARRAY<DOUBLE>, exits ARRAY<DOUBLE>")
-        .groupBy("sensor_id")
-        .applyInArrow(chain, f"{slice_schema}, alert_before DOUBLE")
-    )
+    series = Series(anomalies.select(*RESULT_KEY, "temperature"), ["sensor_id"], ["epoch_s"])
     return (
-        series.rows.join(F.broadcast(alerts_before), slice_key, "left")
-        .fillna(-math.inf, ["alert_before"])
-        .groupBy(*slice_key)
+        series.rows.join(_alerts_before_slices(series.cut_rows(), quiet_s), _SLICE, "left")
+        .fillna(_NEVER, ["alert_before"])
+        .groupBy(*_SLICE)
         .applyInArrow(walk, ALERT_SCHEMA)
-        .where(F.col("epoch_s") > -math.inf)
+        .where(F.col("epoch_s") > _NEVER)
         .groupBy(*RESULT_KEY)
         .agg(F.max("temperature").alias("temperature"), F.sum("n_suppressed").alias("n_suppressed"))
     )
 
 
+def _alerts_before_slices(cut_rows: DataFrame, quiet_s: float) -> DataFrame:
+    """The ``alert_before`` each slice of a cut series. Slices are few, so this is broadcast."""
+
+    def find_exits(rows: pa.Table) -> pa.Table:
+        times = np.sort(rows["epoch_s"].to_numpy())
+        bounds, exits = _exits(times, quiet_s)
+        guess = np.searchsorted(bounds, rows["alert_before"][0].as_py() + quiet_s)
+        first, stop = max(guess - WAYS_AROUND_GUESS, 0), guess + WAYS_AROUND_GUESS
+        ways = {"bounds": [bounds[first : stop + 1]], "exits": [exits[first:stop]]}
+        return pa.table({name: rows[name][:1] for name in _SLICE} | {"end": times[-1:]} | ways)
+
+    def chain(slices: pa.Table) -> pa.Table:
+        slices, alert, is_exact, links = slices.sort_by("slice_no"), _NEVER, True, []
+        for end, bounds, exits in zip(slices["end"].to_numpy(), slices["bounds"], slices["exits"]):
+            links.append((alert, is_exact))
+            due = alert + quiet_s
+            way = np.searchsorted(bounds.values.to_numpy(), due) - 1
+            if 0 <= way < len(exits):
+                alert = exits[way].as_py()
+            elif due <= end:
+                alert, is_exact = due + (end - due) // quiet_s * quiet_s, False
+        alerts, exact = map(pa.array, zip(*links))
+        return pa.table({n: slices[n] for n in _SLICE} | {"alert_before": alerts, "is_exact": exact})
+
+    exits_schema = f"{_SLICE_SCHEMA}, end DOUBLE, bounds ARRAY<DOUBLE>, exits ARRAY<DOUBLE>"
+    guessed = cut_rows.withColumn("alert_before", F.lit(_NEVER))
+    while True:
+        links = checkpoint(
+            guessed.drop("temperature")
+            .groupBy(*_SLICE)
+            .applyInArrow(find_exits, exits_schema)
+            .groupBy("sensor_id")
+            .applyInArrow(chain, f"{_SLICE_SCHEMA}, alert_before DOUBLE, is_exact BOOLEAN")
+        )
+        alerts_before = F.broadcast(links.drop("is_exact"))
+        if links.where("NOT is_exact").isEmpty():
+            return alerts_before
+        guessed = cut_rows.join(alerts_before, _SLICE)
+
+
 def _exits(times: np.ndarray, quiet_s: float) -> tuple[np.ndarray, np.ndarray]:
-    """A slice first alerted at or before ``entries[i]`` has its last alert at ``exits[i]``."""
+    """If an alert falls due in (``bounds[i]``, ``bounds[i + 1]``], the last is at ``exits[i]``."""
     next_alert = np.searchsorted(times, times + quiet_s)
     last_alert = np.where(next_alert < len(times), next_alert, np.arange(len(times)))
     while not np.array_equal(jumped := last_alert[last_alert], last_alert):
         last_alert = jumped
     exits = last_alert[: next_alert[0] + 1]
     distinct = np.flatnonzero(np.diff(exits, append=-1))
-    return times[distinct], times[exits[distinct]]
+    return np.append(-math.inf, times[distinct]), times[exits[distinct]]

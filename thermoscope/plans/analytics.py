@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import distributions, fleet, timelines
 from thermoscope.operators.baselines import clipped_baselines
+from thermoscope.operators.regimes import find_regimes
 from thermoscope.plans.context import EXPORT_TIME_S, stored_results, training_samples
 from thermoscope.sources.inputs import read_table
 from thermoscope.sources.versions import Versions
@@ -99,7 +100,7 @@ def temperature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's real cold, normal and hot bands, to check the ranges that training assumes."""
-    return distributions.regimes(stored_results(spark, data_dir))
+    return find_regimes(stored_results(spark, data_dir))
 
 
 def clipped_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ of each key. Appending the same rows again, as a retried batch does, changes not
 
 import re
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,24 @@ from thermoscope.sources import files
 _TABLE_NAME = re.compile(r"\w+\.\w+", re.ASCII)
 
 
+class Table(Protocol):
+    """What jobs need of a table, wherever it is stored."""
+
+    spark: SparkSession
+
+    def ensure(self) -> None:
+        """Create the table if it is missing. Its data is never touched."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+
+    def scan(self) -> DataFrame:
+        """Every stored row, which may include some that have been replaced."""
+
+    def read(self) -> DataFrame:
+        """The table as readers should see it."""
+
+
 class ParquetTable:
     """A Parquet folder with a declared schema, optionally partitioned by one column.
 
@@ -69,7 +88,6 @@ class ParquetTable:
         return self.spark.table(self.name)
 
     def read(self) -> DataFrame:
-        """The table as readers should see it."""
         return self.scan()
 
     def _register(self) -> None:

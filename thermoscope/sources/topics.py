@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope import schemas
+from thermoscope.operators.skew import Lookup
 from thermoscope.sources import files
 from thermoscope.sources.inputs import stream_parquet
 
 DEFAULT_TOPIC = "temperature-data"
 
-# Tables with one row per log partition are broadcast only up to this many rows.
-_BROADCAST_PARTITIONS = 1_000_000
 # ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
@@ -58,13 +57,14 @@ class FolderTopic:
     def send(self, records: DataFrame) -> None:
         """Append without a shuffle: each task continues the log partition of its own number."""
         self.create()
+        last_offsets = Lookup(end_offsets(self.read()), ["partition_id"])
         placed = records.withColumns(
             {
                 "partition_id": F.spark_partition_id().cast("long"),
                 "row_no": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK),
             }
         )
-        messages = with_last_offset(placed, last_offsets(self.read())).select(
+        messages = last_offsets.join(placed, "left").select(
             F.lit(self.name).alias("topic"),
             "partition_id",
             (F.coalesce(F.col("last_offset") + 1, F.lit(0)) + F.col("row_no")).alias("log_offset"),
@@ -89,6 +89,8 @@ class KafkaTopic:
     example ``startingOffsets``, ``maxOffsetsPerTrigger`` or ``minPartitions``.
     """
 
+    connector = "kafka"
+
     def __init__(
         self, spark: SparkSession, servers: str, name: str = DEFAULT_TOPIC, **options: str
     ):
@@ -98,18 +100,18 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         options = {**self.options, "subscribe": self.name, "startingOffsets": "earliest"}
-        return from_kafka_records(self.spark.read.load(format="kafka", **options))
+        return _from_kafka(self.spark.read.load(format=self.connector, **options))
 
     def subscribe(self) -> DataFrame:
         options = {**self.options, "subscribe": self.name}
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
+        return _from_kafka(self.spark.readStream.load(format=self.connector, **options))
 
     def send(self, records: DataFrame) -> None:
         records = records.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
-        records.write.save(format="kafka", mode="append", topic=self.name, **self.options)
+        records.write.save(format=self.connector, mode="append", topic=self.name, **self.options)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows in the shape of ``schemas.MESSAGE``."""
     return records.select(
         "topic",
@@ -121,13 +123,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def last_offsets(messages: DataFrame) -> DataFrame:
+def end_offsets(messages: DataFrame) -> DataFrame:
     """The ``last_offset`` of each ``partition_id`` among one topic's messages."""
     return messages.groupBy("partition_id").agg(F.max("log_offset").alias("last_offset"))
-
-
-def with_last_offset(rows: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add each row's ``last_offset`` from ``offsets``; null for a partition that it lacks."""
-    if offsets.count() <= _BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
-    return rows.join(offsets, "partition_id", "left")

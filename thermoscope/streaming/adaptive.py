@@ -47,7 +47,8 @@ class AdaptiveScorer:
     """A scoring stream that never stops for a new detector.
 
     Each batch is judged by the newest version at the model location, whoever saved it. Training
-    runs as Spark jobs beside the stream, one at a time; if it fails, the old detector stays.
+    runs as Spark jobs beside the stream, one at a time; if it fails, the old detector stays. It
+    learns from the sink's results, which must be a ``ResultsTable``.
     """
 
     def __init__(self, model_location: str, sink: ScoringSink, policy: DriftPolicy = DriftPolicy()):

@@ -6,17 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermoscope.functions.clock import MINUTE_S, bucket_no, has_usable_time
 from thermoscope.functions.temperature import is_finite, result_counts
-from thermoscope.operators.skew import Shards
+from thermoscope.operators.skew import Lookup
 from thermoscope.operators.throttling import ALERT_SCHEMA, throttle
 from thermoscope.schemas import READING, RESULT_KEY
 from thermoscope.sources.tables import KeyedTable, LiveTable
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached
 
-# Baselines up to this size are broadcast; a row is taken to need this much besides its id.
-_BROADCAST_BYTES = 64 << 20
-_BASELINE_ROW_BYTES = 64
-
 
 def rate_alerts_table(spark: SparkSession, location: str) -> LiveTable:
     """The sliding windows in which a sensor's readings were largely anomalies."""
@@ -75,12 +71,12 @@ def start_throttled_alerts(
     journal = KeyedTable(alerts.spark, journal_location, READING, RESULT_KEY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        issued = alerts.resolve(alerts.scan_before(batch_id))
+        with cached(batch), cached(_replay_starts(batch, issued)) as starts:
             journal.append(batch)
-            issued = alerts.resolve(alerts.scan_before(batch_id))
-            with cached(_replay_starts(batch, issued)) as starts:
-                with cached(journal.resolve(_since(journal.scan(), starts))) as anomalies:
-                    alerts.revise(batch_id, throttle(anomalies, quiet_s), _since(issued, starts))
+            starts = Lookup(starts, ["sensor_id"])
+            with cached(journal.resolve(_since(journal.scan(), starts))) as anomalies:
+                alerts.revise(batch_id, throttle(anomalies, quiet_s), _since(issued, starts))
 
     journal.ensure()
     alerts.ensure()
@@ -99,28 +95,21 @@ def start_deviation_alerts(
     deviations: KeyedTable,
     run: StreamRun,
     sigmas: float = 3.0,
-    broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> StreamingQuery:
     """Report readings more than ``sigmas`` deviations from their sensor's mean.
 
     ``baselines`` is as from ``unflagged_baselines``. It is fixed at the first start, so that a
-    restart judges as before, and is broadcast only while it is small.
+    restart judges as before.
     """
-    baselines = run.frozen("baselines", baselines)
-    size = baselines.agg(F.sum(F.octet_length("sensor_id") + _BASELINE_ROW_BYTES)).first()[0] or 0
+    lookup = Lookup(run.frozen("baselines", baselines), ["sensor_id"])
     deviation = F.try_divide(F.col("temperature") - F.col("mean_temperature"), "spread")
 
-    def report(compared: DataFrame) -> None:
+    def update(batch: DataFrame, _: int) -> None:
+        # Copies of one reading would meet in one shard, so they are dropped before any shuffle.
+        compared = lookup.join(batch if lookup.is_small else batch.distinct())
         far = compared.withColumn("deviation", deviation).where(F.abs("deviation") > sigmas)
         deviations.append(far)
 
-    def update(batch: DataFrame, _: int) -> None:
-        if size <= broadcast_bytes:
-            report(batch.join(F.broadcast(baselines), "sensor_id"))
-        else:
-            with cached(batch.distinct()) as distinct:
-                report(Shards(distinct, "sensor_id", distinct.columns).join(baselines))
-
     deviations.ensure()
     return run.for_each_batch(readings.where(is_finite() & has_usable_time()), update)
 
@@ -136,5 +125,5 @@ def _replay_starts(batch: DataFrame, issued: DataFrame) -> DataFrame:
     )
 
 
-def _since(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    return rows.join(starts, "sensor_id").where("epoch_s >= replay_from").drop("replay_from")
+def _since(rows: DataFrame, starts: Lookup) -> DataFrame:
+    return starts.join(rows).where("epoch_s >= replay_from").drop("replay_from")

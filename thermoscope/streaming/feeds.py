@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoscope import schemas
 from thermoscope.functions.clock import event_date, utc_date
 from thermoscope.operators.messages import encode_readings, valid_readings
+from thermoscope.operators.skew import Lookup
 from thermoscope.sources.tables import KeyedTable
-from thermoscope.sources.topics import Topic, last_offsets, with_last_offset
+from thermoscope.sources.topics import Topic, end_offsets
 from thermoscope.streaming.runner import StreamRun
 
 
@@ -36,7 +37,8 @@ def subscribe_from(topic: Topic, start_s: float, run: StreamRun) -> DataFrame:
     backlog = topic.read().where(F.col("ingest_ts") < F.timestamp_seconds(F.lit(start_s)))
     messages = topic.subscribe()
     return (
-        with_last_offset(messages, run.frozen("backlog", last_offsets(backlog)))
+        Lookup(run.frozen("backlog", end_offsets(backlog)), ["partition_id"])
+        .join(messages, "left")
         .where(F.col("last_offset").isNull() | (F.col("log_offset") > F.col("last_offset")))
         .select(*messages.columns)
     )

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoscope.functions.clock import MICROS
 from thermoscope.operators.messages import has_key, valid_readings
 from thermoscope.operators.ordered import Series, following
+from thermoscope.operators.skew import Lookup
 from thermoscope.schemas import RESULT_KEY
 from thermoscope.sources.tables import LiveTable, ParquetTable
 from thermoscope.streaming.runner import StreamRun
@@ -56,8 +57,10 @@ def start_latencies(
             if earliest is None:
                 return
             nearby = journal.scan().where(at.between(earliest - deadline_us, latest + deadline_us))
-            related = nearby.join(batch.select(*RESULT_KEY).distinct(), list(RESULT_KEY), "semi")
-            with cached(batch.unionByName(related).distinct()) as events:
+            if not nearby.isEmpty():
+                touched = Lookup(batch.select(*RESULT_KEY).distinct(), RESULT_KEY)
+                nearby = touched.join(nearby, "semi")
+            with cached(batch.unionByName(nearby).distinct()) as events:
                 latencies.revise(batch_id, _confirm(events, deadline_us).where(at <= latest))
             journal.append(batch)
 

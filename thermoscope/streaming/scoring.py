@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoscope.model.detector import Detector
 from thermoscope.model.store import load_detector
 from thermoscope.operators.messages import accepted, rejected, validate_messages
-from thermoscope.sources.results import ResultsTable, message_quarantine
+from thermoscope.sources.results import message_quarantine
+from thermoscope.sources.tables import Table
 from thermoscope.sources.topics import Topic
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached
@@ -32,11 +33,6 @@ class MessageCounts:
         return MessageCounts(*map(sum, zip(astuple(self), astuple(other))))
 
 
-def judge_messages(messages: DataFrame, detector: Detector) -> DataFrame:
-    """Validate messages and add ``is_anomaly`` and the name of the ``detector``."""
-    return detector.flag(validate_messages(messages)).withColumn("detector", F.lit(detector.name))
-
-
 class ScoringSink:
     """Where judged messages go: readings to the results table, invalid ones to a quarantine.
 
@@ -44,7 +40,7 @@ class ScoringSink:
         counts: the totals of all batches written through this sink.
     """
 
-    def __init__(self, results: ResultsTable, quarantine_location: str, keep_scores: bool = False):
+    def __init__(self, results: Table, quarantine_location: str, keep_scores: bool = False):
         self.results = results
         self.quarantine = message_quarantine(results.spark, quarantine_location)
         self.keep_scores = keep_scores
@@ -58,7 +54,7 @@ class ScoringSink:
     def write(self, messages: DataFrame, detector: Detector) -> MessageCounts:
         """Judge and store one batch. Writing it again changes nothing that readers see."""
         invalid = F.col("reject_reason").isNotNull()
-        with cached(judge_messages(messages, detector)) as batch:
+        with cached(detector.flag(validate_messages(messages))) as batch:
             totals = batch.agg(
                 F.count("*"),
                 F.count_if(invalid),
@@ -66,7 +62,7 @@ class ScoringSink:
                 F.count_if(~invalid & F.col("is_anomaly")),
             )
             counts = MessageCounts(*totals.first())
-            readings = accepted(batch)
+            readings = accepted(batch).withColumn("detector", F.lit(detector.name))
             self.results.append(detector.score(readings) if self.keep_scores else readings)
             if counts.rejected:
                 self.quarantine.append(rejected(batch))

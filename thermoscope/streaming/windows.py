@@ -8,6 +8,7 @@ from thermoscope.functions.clock import MINUTE_S, bucket_start, epoch_of
 from thermoscope.functions.temperature import result_measures
 from thermoscope.model.detector import Detector
 from thermoscope.operators.messages import valid_readings
+from thermoscope.operators.skew import Lookup
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.tables import LiveTable
 from thermoscope.streaming.runner import StreamRun
@@ -42,11 +43,10 @@ def start_statistics(
     window_start = bucket_start(window_s).alias("window_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), cached(batch.select("sensor_id", window_start).distinct()) as touched:
             results.append(batch)
-            touched = batch.select("sensor_id", window_start).distinct()
             writes = results.scan_dates_of(batch).select("*", window_start)
-            current = results.resolve(writes.join(touched, _SENSOR_WINDOW, "semi"))
+            current = results.resolve(Lookup(touched, _SENSOR_WINDOW).join(writes, "semi"))
             statistics.revise(batch_id, current.groupBy(*_SENSOR_WINDOW).agg(*result_measures()))
 
     results.ensure()

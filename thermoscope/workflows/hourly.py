@@ -7,8 +7,10 @@ from thermoscope.functions.clock import HOUR_S, bucket_start, has_usable_time
 from thermoscope.functions.temperature import result_measures
 from thermoscope.operators.keyed import last_per_key
 from thermoscope.operators.messages import has_key
+from thermoscope.operators.skew import Lookup
 from thermoscope.schemas import RESULT_COLUMNS, RESULT_KEY, WRITE_ORDER
 from thermoscope.sources.tables import KeyedTable
+from thermoscope.workspace import checkpoint
 
 _SENSOR_HOUR = ["sensor_id", "hour_start"]
 _SCHEMA = (
@@ -34,8 +36,8 @@ class HourlySummary:
         and a repeated refresh changes nothing.
         """
         writes = _with_hour(writes.where(has_key()))
-        touched = writes.select(*_SENSOR_HOUR).distinct()
-        affected = _with_hour(stored.select(*RESULT_COLUMNS)).join(touched, _SENSOR_HOUR, "semi")
+        touched = Lookup(checkpoint(writes.select(*_SENSOR_HOUR).distinct()), _SENSOR_HOUR)
+        affected = touched.join(_with_hour(stored.select(*RESULT_COLUMNS)), "semi")
         both = affected.unionByName(writes, allowMissingColumns=True)
         last_revision = self.table.scan().agg(F.max("revision")).first()[0] or 0
         self._write(last_per_key(both, RESULT_KEY, WRITE_ORDER), last_revision + 1)

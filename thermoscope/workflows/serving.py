@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermoscope.operators import panels
 from thermoscope.operators.selection import Selection
 from thermoscope.schemas import RESULT_COLUMNS
-from thermoscope.sources.tables import ParquetTable
+from thermoscope.sources.tables import Table
 from thermoscope.sources.versions import Versions
 from thermoscope.workspace import cached
 
@@ -24,7 +24,7 @@ class Dashboard:
 
 
 def refresh_dashboard(
-    table: ParquetTable,
+    table: Table,
     location: str,
     selection: Selection = Selection(),
     now: float | None = None,
@@ -50,7 +50,7 @@ def refresh_dashboard(
         return Dashboard(deliver("summary", summary), lines, anomalies, sensors)
 
 
-def write_anomaly_report(table: ParquetTable, location: str) -> DataFrame:
+def write_anomaly_report(table: Table, location: str) -> DataFrame:
     """Write a line of text per stored anomaly as a new version, and return the anomalies.
 
     A missing table is created, so a new installation gets an empty report rather than an error.
