@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import fleet
+from thermoscope.operators import skew
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,12 @@ def spark(tmp_path_factory) -> SparkSession:
     )
 
 
+@pytest.fixture(autouse=True)
+def small_pieces(monkeypatch):
+    """Split even the tests' small tables, so that every job has slices and shards to join up."""
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 32)
+
+
 @pytest.fixture(scope="session")
 def export_dir() -> str:
     """An ordinary export of the fleet's tables."""

@@ -34,7 +34,7 @@ def largest_group(rows, *group) -> int:
 def test_no_slice_or_shard_holds_much_of_the_table(skewed):
     assert largest_group(Series(skewed, ["key"], ["id"]).rows, "key", "slice_no") < N_ROWS / 15
     assert largest_group(Series(skewed, [], ["id"]).rows, "slice_no") < N_ROWS / 15
-    assert largest_group(Shards(skewed, ["key"]).rows, "key", "shard_no") < N_ROWS / 15
+    assert largest_group(Shards(skewed, ["key"]).salt(skewed), "key", "shard_no") < N_ROWS / 15
 
 
 @pytest.mark.parametrize("tasks", [8, 500])

@@ -38,10 +38,10 @@ def judge_per_sensor(
     judged by ``fallback`` and has ``own_model`` false.
     """
     readings = results.where(is_finite()).select(*RESULT_KEY, "temperature")
-    models = train_per_group(readings, "sensor_id", F.array("sensor_id"), settings)
-    scored = score_per_group(readings, "sensor_id", save_models(models, model_location))
+    sensors = GroupedReadings(readings, "sensor_id")
+    models = save_models(sensors.train(F.array("sensor_id"), settings), model_location)
     return with_verdict(
-        fallback.score(scored, result="fallback_score").select(
+        fallback.score(sensors.score(models), result="fallback_score").select(
             *readings.columns,
             F.col("score_cut").isNotNull().alias("own_model"),
             F.coalesce("score", "fallback_score").alias("score"),
@@ -64,117 +64,133 @@ def judge_walking_forward(
         *RESULT_KEY, "temperature", event_date().alias("event_date")
     )
     later_dates = F.array(*(F.date_add("event_date", day + 1) for day in range(history_days)))
-    models = train_per_group(readings, "event_date", later_dates, settings)
-    scored = score_per_group(readings, "event_date", save_models(models, model_location))
-    return with_verdict(scored.where(F.col("score_cut").isNotNull()))
-
-
-def train_per_group(
-    readings: DataFrame, key: str, teaches: Column, settings: ForestSettings
-) -> DataFrame:
-    """A model table with a detector, named by its key, for each key with enough to learn from.
-
-    ``teaches`` gives, from a reading's ``key``, its *pupils*: the few keys whose detectors it
-    trains. A pupil with no more rows than a pool is trained in one task. A larger one grows its
-    forest from a pool, and the forest then goes back to all of its rows for the cut.
-    """
-    training = readings.withColumn("pupil", F.explode(teaches))
-    large_lessons = materialize(
-        readings.groupBy(key)
-        .count()
-        .withColumn("pupil", F.explode(teaches))
-        .select(key, "pupil", F.sum("count").over(Window.partitionBy("pupil")).alias("n_train"))
-        .where(F.col("n_train") > pool_rows(settings))
-    )
-    large = Lookup(large_lessons.drop(key).distinct(), ["pupil"])
-    models = _train_whole(large.join(training, "anti"), settings)
-    if not large.is_empty:
-        forests = materialize(_grow_from_pools(large.join(training), settings))
-        cuts = _cut_forests(readings, key, large_lessons, forests, settings.contamination)
-        models = models.unionByName(forests.join(cuts, "pupil"))
-    labels = {name: F.lit(value) for name, value in asdict(settings).items()}
-    named = models.withColumns({"detector": F.col("pupil").cast("string"), **labels})
-    return named.to(StructType.fromDDL(MODEL_SCHEMA))
-
-
-def score_per_group(readings: DataFrame, key: str, models: DataFrame) -> DataFrame:
-    """Add ``n_train``, ``score`` and ``score_cut`` of each row's own model; nulls without one."""
-
-    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
-        if model.num_rows:
-            scores = ScoreCurve.from_row(model).at(rows["temperature"].to_numpy())
-            n_train, cut = model["n_train"][0], model["score_cut"][0]
-        else:
-            scores = pa.nulls(rows.num_rows, pa.float64())
-            n_train, cut = pa.scalar(None, pa.int64()), pa.scalar(None, pa.float64())
+    dates = GroupedReadings(readings, "event_date")
+    models = save_models(dates.train(later_dates, settings), model_location)
+    return with_verdict(dates.score(models).where(F.col("score_cut").isNotNull()))
+
+
+class GroupedReadings:
+    """Finite readings in groups by ``key``, where each group is to have a detector of its own."""
+
+    def __init__(self, readings: DataFrame, key: str):
+        self.readings = readings
+        self.key = key
+        self.key_type = readings.schema[key].dataType.simpleString()
+        self.shards = Shards(readings, [key])
+
+    def train(self, teaches: Column, settings: ForestSettings) -> DataFrame:
+        """A model table with a detector, named by its key, for each key with enough to learn from.
+
+        ``teaches`` gives, from a reading's key, its *pupils*: the few keys whose detectors it
+        trains. A small pupil, with no more rows than a pool, is trained in one task. A large one
+        grows its forest from a pool, and the forest then visits all of its rows for the cut.
+        """
+        teachers = Lookup(materialize(self._teachers_of_large_pupils(teaches, settings)), [self.key])
+        small_pupils = F.explode(F.coalesce("small_pupils", teaches)).alias("pupil")
+        models = self._per_pupil(
+            teachers.join(self.readings, "left").select(small_pupils, "temperature"),
+            lambda rows: _train_on_all(rows, settings),
+            f"n_train BIGINT, score_cut DOUBLE, {CURVE_SCHEMA}",
+        )
+        if not teachers.is_empty:
+            forests = materialize(self._grow_large(teachers, settings))
+            cuts = self._cut_large(teachers, forests, settings.contamination)
+            models = models.unionByName(forests.join(cuts, "pupil"))
+        labels = {name: F.lit(value) for name, value in asdict(settings).items()}
+        named = models.withColumns({"detector": F.col("pupil").cast("string"), **labels})
+        return named.to(StructType.fromDDL(MODEL_SCHEMA))
+
+    def score(self, models: DataFrame) -> DataFrame:
+        """Add ``n_train``, ``score`` and ``score_cut`` by each row's model; nulls without one."""
+        keyed = models.withColumn(self.key, F.col("detector").cast(self.key_type))
+        schema = f"{self.readings.schema.toDDL()}, n_train BIGINT, score DOUBLE, score_cut DOUBLE"
+        return self.shards.cogroup(self.readings, keyed).applyInArrow(_score_shard, schema)
+
+    def _teachers_of_large_pupils(self, teaches: Column, settings: ForestSettings) -> DataFrame:
+        is_large = F.col("n_train") > pool_rows(settings)
         return (
-            rows.drop_columns("shard_no")
-            .append_column("n_train", pa.repeat(n_train, rows.num_rows))
-            .append_column("score", [scores])
-            .append_column("score_cut", pa.repeat(cut, rows.num_rows))
+            self.readings.groupBy(self.key)
+            .count()
+            .withColumn("pupil", F.explode(teaches))
+            .withColumn("n_train", F.sum("count").over(Window.partitionBy("pupil")))
+            .groupBy(self.key)
+            .agg(
+                F.array_agg(F.when(~is_large, F.col("pupil"))).alias("small_pupils"),
+                F.array_agg(F.when(is_large, F.struct("pupil", "n_train"))).alias("large_pupils"),
+            )
+            .where(F.size("large_pupils") > 0)
         )
 
-    keyed = models.withColumn(key, F.col("detector").cast(readings.schema[key].dataType))
-    schema = f"{readings.schema.toDDL()}, n_train BIGINT, score DOUBLE, score_cut DOUBLE"
-    return Shards(readings, [key]).cogroup(keyed).applyInArrow(score, schema)
-
-
-def _train_whole(training: DataFrame, settings: ForestSettings) -> DataFrame:
-    def train(rows: pa.Table) -> pa.Table:
-        if rows.num_rows < settings.sample_size:
-            return pa.table({})
-        values = np.sort(rows["temperature"].to_numpy())
-        curve = curve_of_forest(grow_forest(values, settings, np.random.default_rng(settings.seed)))
-        cut = np.quantile(curve.at(values), 1 - settings.contamination)
-        head = {"pupil": rows["pupil"][:1], "n_train": [len(values)], "score_cut": [cut]}
-        return pa.table(head | curve.as_row())
-
-    schema = f"n_train BIGINT, score_cut DOUBLE, {CURVE_SCHEMA}"
-    return _per_pupil(training.select("pupil", "temperature"), train, schema)
-
-
-def _grow_from_pools(training: DataFrame, settings: ForestSettings) -> DataFrame:
-    def grow(pool: pa.Table) -> pa.Table:
-        curve = curve_of_forest(grow_from_pool(pool, settings))
-        return pa.table({name: pool[name][:1] for name in ("pupil", "n_train")} | curve.as_row())
-
-    pools = draw_pool(training.withColumn("n_copies", F.lit(1)), RESULT_KEY, settings)
-    return _per_pupil(pools.select("pupil", *POOL_COLUMNS), grow, f"n_train BIGINT, {CURVE_SCHEMA}")
-
-
-def _per_pupil(pools: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    # Pools are small but costly, so Spark must not merge their partitions by size.
-    spread = pools.repartition(task_count(pools.sparkSession), "pupil")
-    return spread.groupBy("pupil").applyInArrow(fit, f"{_pupil_field(pools)}, {schema}")
-
+    def _grow_large(self, teachers: Lookup, settings: ForestSettings) -> DataFrame:
+        # A row that misses the pool of its smallest pupil misses them all, so most rows are gone
+        # before they would be copied per pupil.
+        training = teachers.join(self.readings).withColumns(
+            {"n_copies": F.lit(1), "n_train": F.array_min("large_pupils.n_train")}
+        )
+        drawn = draw_pool(training, RESULT_KEY, settings).drop("n_train")
+        pools = draw_pool(drawn.select("*", F.inline("large_pupils")), RESULT_KEY, settings)
+        return self._per_pupil(
+            pools.select("pupil", *POOL_COLUMNS),
+            lambda pool: _grow_on_pool(pool, settings),
+            f"n_train BIGINT, {CURVE_SCHEMA}",
+        )
 
-def _cut_forests(
-    readings: DataFrame, key: str, lessons: DataFrame, forests: DataFrame, contamination: float
-) -> DataFrame:
-    """Each forest's exact cut. A forest visits its keys, so a row is not copied per pupil."""
-
-    def count_scores(rows: pa.Table, forests: pa.Table) -> pa.Table:
-        temperatures, histograms = np.sort(rows["temperature"].to_numpy()), []
-        for row, pupil in enumerate(forests["pupil"]):
-            curve = ScoreCurve.from_row(forests, row)
-            up_to = np.searchsorted(temperatures, curve.edges, side="right")
-            counts = np.diff(up_to, prepend=0, append=len(temperatures))
-            steps = {"pupil": pa.repeat(pupil, len(counts)), "score": curve.scores, "n_rows": counts}
-            histograms.append(pa.table(steps).filter(counts > 0))
-        return pa.concat_tables(histograms)
-
-    visitors = lessons.select(key, "pupil").join(forests, "pupil")
-    visited = Lookup(lessons.select(key), [key]).join(readings, "semi")
-    histogram = (
-        Shards(visited, [key])
-        .cogroup(visitors)
-        .applyInArrow(count_scores, f"{_pupil_field(visitors)}, score DOUBLE, n_rows BIGINT")
-        .groupBy("pupil", "score")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumn("contamination", F.lit(contamination))
+    def _cut_large(self, teachers: Lookup, forests: DataFrame, contamination: float) -> DataFrame:
+        visits = teachers.table.select(self.key, F.explode("large_pupils.pupil").alias("pupil"))
+        histogram = (
+            self.shards.cogroup(teachers.join(self.readings, "semi"), visits.join(forests, "pupil"))
+            .applyInArrow(_count_scores, f"pupil {self.key_type}, score DOUBLE, n_rows BIGINT")
+            .groupBy("pupil", "score")
+            .agg(F.sum("n_rows").alias("n_rows"))
+            .withColumn("contamination", F.lit(contamination))
+        )
+        cuts = quantile_cuts(histogram, "pupil")
+        return cuts.select("pupil", F.col("new_cut").alias("score_cut"))
+
+    def _per_pupil(
+        self, pools: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        # Pools are small but costly, so Spark must not merge their partitions by size.
+        spread = pools.repartition(task_count(pools.sparkSession), "pupil")
+        return spread.groupBy("pupil").applyInArrow(fit, f"pupil {self.key_type}, {schema}")
+
+
+def _train_on_all(rows: pa.Table, settings: ForestSettings) -> pa.Table:
+    if rows.num_rows < settings.sample_size:
+        return pa.table({})
+    values = np.sort(rows["temperature"].to_numpy())
+    curve = curve_of_forest(grow_forest(values, settings, np.random.default_rng(settings.seed)))
+    cut = np.quantile(curve.at(values), 1 - settings.contamination)
+    head = {"pupil": rows["pupil"][:1], "n_train": [len(values)], "score_cut": [cut]}
+    return pa.table(head | curve.as_row())
+
+
+def _grow_on_pool(pool: pa.Table, settings: ForestSettings) -> pa.Table:
+    curve = curve_of_forest(grow_from_pool(pool, settings))
+    return pa.table({name: pool[name][:1] for name in ("pupil", "n_train")} | curve.as_row())
+
+
+def _count_scores(rows: pa.Table, forests: pa.Table) -> pa.Table:
+    temperatures, histograms = np.sort(rows["temperature"].to_numpy()), []
+    for row, pupil in enumerate(forests["pupil"]):
+        curve = ScoreCurve.from_row(forests, row)
+        up_to = np.searchsorted(temperatures, curve.edges, side="right")
+        counts = np.diff(up_to, prepend=0, append=len(temperatures))
+        steps = {"pupil": pa.repeat(pupil, len(counts)), "score": curve.scores, "n_rows": counts}
+        histograms.append(pa.table(steps).filter(counts > 0))
+    return pa.concat_tables(histograms)
+
+
+def _score_shard(rows: pa.Table, model: pa.Table) -> pa.Table:
+    if model.num_rows:
+        scores = ScoreCurve.from_row(model).at(rows["temperature"].to_numpy())
+        n_train, cut = model["n_train"][0], model["score_cut"][0]
+    else:
+        scores = pa.nulls(rows.num_rows, pa.float64())
+        n_train, cut = pa.scalar(None, pa.int64()), pa.scalar(None, pa.float64())
+    return (
+        rows.drop_columns("shard_no")
+        .append_column("n_train", pa.repeat(n_train, rows.num_rows))
+        .append_column("score", [scores])
+        .append_column("score_cut", pa.repeat(cut, rows.num_rows))
     )
-    return quantile_cuts(histogram, "pupil").select("pupil", F.col("new_cut").alias("score_cut"))
-
-
-def _pupil_field(rows: DataFrame) -> str:
-    return f"pupil {rows.schema['pupil'].dataType.simpleString()}"

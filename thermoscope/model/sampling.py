@@ -35,8 +35,12 @@ def draw_pool(rows: DataFrame, identity: Sequence[str], settings: ForestSettings
     rate = pool_rows(settings) / F.col("n_train")
     chance = stable_uniform(settings.seed, "pool", *identity)
     passed_over = F.when(rate < 1, F.floor(F.log1p(-chance) / F.log1p(-rate))).otherwise(0)
-    undecided = F.col("n_copies") - passed_over - 1
-    return rows.withColumn("n_undecided", undecided).where(F.col("n_undecided") >= 0)
+    return (
+        # A looser form of the test below, which spares nearly all rows its logarithms.
+        rows.where(chance < rate * F.col("n_copies"))
+        .withColumn("n_undecided", F.col("n_copies") - passed_over - 1)
+        .where(F.col("n_undecided") >= 0)
+    )
 
 
 def grow_from_pool(pool: pa.Table, settings: ForestSettings) -> pa.Table:

@@ -26,6 +26,7 @@ MODEL_SCHEMA = (
 
 # Loaded detectors are held in memory and broadcast. More than this are joined as a model table.
 MAX_LOADED_DETECTORS = 64
+MAX_LOADED_TREES = 20_000
 # A model is a row of some 200 KB; small row groups keep reader batches and lookups by name small.
 _ROW_GROUP_BYTES = 16 << 20
 
@@ -95,7 +96,9 @@ def load_catalog(
         raise FileNotFoundError(f"No detector named {missing[0]!r} is saved at {location}.")
 
     trees = read_table(spark, location, "detector_trees").where(F.col("detector").isin(names))
-    trees = trees.toArrow()
+    trees = trees.limit(MAX_LOADED_TREES + 1).toArrow()
+    if trees.num_rows > MAX_LOADED_TREES:
+        raise ValueError(f"Load at most {MAX_LOADED_TREES} of the trees at {location}.")
 
     def assemble(name: str) -> Detector:
         entry, nodes = by_name[name], trees.filter(pc.equal(trees["detector"], name))["nodes"]

@@ -41,7 +41,7 @@ def clipped_baselines(results: DataFrame, sigmas: float = 3.0, max_passes: int =
     few heavy sensors are never gathered: each of their passes is a distributed aggregate.
     """
     readings = results.where(is_finite()).select("sensor_id", "temperature")
-    light, heavy = Shards(readings, ["sensor_id"]).light_and_heavy()
+    light, heavy = Shards(readings, ["sensor_id"]).light_and_heavy(readings)
     with cached(heavy):
         clipped_heavy = _clip_by_aggregates(heavy, sigmas, max_passes)
     return _clip_in_tasks(light, sigmas, max_passes).unionByName(clipped_heavy)

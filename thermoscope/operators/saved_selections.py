@@ -29,8 +29,9 @@ from thermoscope.operators.selection import (
     is_since,
     range_cutoff,
 )
+from thermoscope.operators.skew import Lookup
 from thermoscope.schemas import RESULT_KEY
-from thermoscope.workspace import materialize
+from thermoscope.workspace import checkpoint, materialize
 
 _RANGE = ["scope", "low", "high"]
 _CLASS = ["age", "is_anomaly"]
@@ -52,14 +53,11 @@ def summarize_selections(selections: DataFrame, results: DataFrame, now: float)
     is_valid = F.col("max_age").isNotNull()
     requests = _requests(selections.where(is_valid))
     cells = materialize(_cell_totals(requests.select(*_RANGE).distinct(), results, now))
-    range_totals = _total(
-        _blocks_of_ranges(cells).join(_block_totals(cells), _BLOCK), *_RANGE, *_CLASS
-    )
+    blocks = _blocks_of_ranges(cells).join(_block_totals(cells), _BLOCK)
+    range_totals = Lookup(checkpoint(_total(blocks, *_RANGE, *_CLASS)), _RANGE)
 
     wanted_flag = F.coalesce("wanted_flag", "is_anomaly") == F.col("is_anomaly")
-    matches = requests.join(range_totals, _RANGE).where(
-        (F.col("age") <= F.col("max_age")) & wanted_flag
-    )
+    matches = range_totals.join(requests).where((F.col("age") <= F.col("max_age")) & wanted_flag)
     counts = ("n_readings", "n_anomalies")
     return selections.join(_total(matches, "filter_id"), "filter_id", "left").select(
         "filter_id",

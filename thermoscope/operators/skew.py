@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from thermoscope.workspace import checkpoint
 
-SAMPLE_ROWS_PER_PIECE = 32
 BROADCAST_BYTES = 64 << 20
 
-# Several pieces per task, so that hashing them to tasks evens out.
-_PIECES_PER_TASK = 4
-_TARGET_PIECE_ROWS = 2_000_000
+# Work is planned in equal pieces of a table: several per task, so that hashing them to tasks
+# evens out, but neither so small that splitting costs more than it saves nor too large to hold.
+PIECES_PER_TASK = 4
+MIN_PIECE_ROWS = 1_000
+MAX_PIECE_ROWS = 2_000_000
+SAMPLE_ROWS_PER_PIECE = 32
+
 _MAX_SHARDS = 1 << 20
 
 
@@ -25,50 +28,50 @@ def task_count(spark: SparkSession) -> int:
 def sample_pieces(rows: DataFrame, max_pieces: int) -> tuple[DataFrame, int]:
     """A sample for planning how to split ``rows``, and its expected size.
 
-    The table is thought of as equal pieces, each a small part of a task's work, and the sample
-    has ``SAMPLE_ROWS_PER_PIECE`` rows for each. It only steers work; results never depend on it.
+    The sample only steers work; results never depend on it.
     """
     n_rows = rows.count()
-    pieces = max(_PIECES_PER_TASK * task_count(rows.sparkSession), n_rows // _TARGET_PIECE_ROWS)
-    size = SAMPLE_ROWS_PER_PIECE * min(pieces, max_pieces)
+    piece_rows = n_rows // (PIECES_PER_TASK * task_count(rows.sparkSession))
+    piece_rows = min(max(piece_rows, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
+    size = SAMPLE_ROWS_PER_PIECE * min(n_rows // piece_rows + 1, max_pieces)
     return rows.sample(fraction=size / max(n_rows, size), seed=0), size
 
 
 class Shards:
-    """Rows salted so that no (key, ``shard_no``) group is much larger than a piece of the table.
+    """How to salt a table so that no (key, ``shard_no``) group is much larger than a piece of it.
 
     Each key gets as many shards as its size needs, so ordinary keys stay whole and what is joined
-    to them is not copied. Identical rows share a shard, so drop or count copies first.
-
-    Attributes:
-        rows: the input with ``shard_no``.
+    to them is not copied. The methods take the table's rows or some of them. Identical rows share
+    a shard, so drop or count copies first.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(self, table: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        sample, _ = sample_pieces(rows.select(F.xxhash64(*key).alias("key_hash")), _MAX_SHARDS)
+        sample, _ = sample_pieces(table.select(F.xxhash64(*key).alias("key_hash")), _MAX_SHARDS)
         n_shards = F.ceil(F.count("*") / SAMPLE_ROWS_PER_PIECE).alias("n_shards")
         # A heavy key fills more than two pieces, so there are at most 2^19 of these 16-byte rows.
         heavy = sample.groupBy("key_hash").agg(n_shards).where(F.col("n_shards") > 2)
         self._heavy = F.broadcast(checkpoint(heavy))
-        self._sized = self._with_shard_count(rows)
-        shard_no = F.pmod(F.xxhash64(*rows.columns), F.col("n_shards"))
-        self.rows = self._sized.select(*rows.columns, shard_no.alias("shard_no"))
 
-    def light_and_heavy(self) -> tuple[DataFrame, DataFrame]:
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Add ``shard_no``."""
+        shard_no = F.pmod(F.xxhash64(*rows.columns), F.col("n_shards")).alias("shard_no")
+        return self._with_shard_count(rows).select(*rows.columns, shard_no)
+
+    def light_and_heavy(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the keys that fit in one shard, and those of the few that do not."""
-        is_light = F.col("n_shards") == 1
-        return tuple(self._sized.where(side).drop("n_shards") for side in (is_light, ~is_light))
+        sized, is_light = self._with_shard_count(rows), F.col("n_shards") == 1
+        return sized.where(is_light).drop("n_shards"), sized.where(~is_light).drop("n_shards")
 
-    def join(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with a table that has only a few rows per key."""
-        joined = self.rows.join(self._replicate(per_key), [*self.key, "shard_no"], how)
+        joined = self.salt(rows).join(self._replicate(per_key), [*self.key, "shard_no"], how)
         return joined.drop("shard_no")
 
-    def cogroup(self, per_key: DataFrame) -> PandasCogroupedOps:
+    def cogroup(self, rows: DataFrame, per_key: DataFrame) -> PandasCogroupedOps:
         """Each shard's rows together with the rows of ``per_key`` for its key."""
         shard = [*self.key, "shard_no"]
-        return self.rows.groupBy(*shard).cogroup(self._replicate(per_key).groupBy(*shard))
+        return self.salt(rows).groupBy(*shard).cogroup(self._replicate(per_key).groupBy(*shard))
 
     def _replicate(self, per_key: DataFrame) -> DataFrame:
         shard_no = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard_no")
@@ -89,11 +92,10 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self.table = table
         self.key = list(key)
-        texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
-        n_rows, *text_bytes = table.agg(F.count("*"), *map(F.sum, texts)).first()
-        row_bytes = 32 + 8 * len(table.columns)
-        self.is_empty = n_rows == 0
-        self.is_small = n_rows * row_bytes + sum(filter(None, text_bytes)) <= BROADCAST_BYTES
+        # With its field names, a row as JSON is about as long as its entry in a hash table.
+        n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self.is_empty = n_bytes is None
+        self.is_small = self.is_empty or n_bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` with the table."""
@@ -101,4 +103,4 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, how)
         if rows.isStreaming:
             return rows.join(self.table, self.key, how)
-        return Shards(rows, self.key).join(self.table, how)
+        return Shards(rows, self.key).join(rows, self.table, how)

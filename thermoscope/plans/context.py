@@ -16,9 +16,9 @@ def stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_results")
 
 
-def retained_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+def retained_topic(spark: SparkSession, data_dir: str, **options: str | None) -> FolderTopic:
     """The temperature topic in the retained message log."""
-    return FolderTopic(spark, table_path(data_dir, "sensor_messages"))
+    return FolderTopic(spark, table_path(data_dir, "sensor_messages"), **options)
 
 
 def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def stream_timely_windows(
     """The fleet's on-time messages, readings and sensors per ten minutes, with bounded state."""
     folder, run = _place(spark, folder, "timely")
     table = windows.timely_counts_table(spark, f"{folder}/counts")
-    messages = retained_topic(spark, data_dir).subscribe()
+    # The retained files are in no order. Taken as one batch, none of them can come too late.
+    messages = retained_topic(spark, data_dir, maxBytesPerTrigger=None).subscribe()
     for query in windows.start_timely_counts(messages, table, f"{folder}/untimely", run):
         query.awaitTermination()
     return table.read()

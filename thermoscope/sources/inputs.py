@@ -18,10 +18,12 @@ TABLE_SCHEMAS = {
     "detector_trees": schemas.CATALOG_TREE,
 }
 
+BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a telemetry folder."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,7 +36,17 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:
-    """Follow a Parquet file or folder. ``options`` are those of Spark's file stream source."""
-    reader = spark.readStream.schema(schema).options(**options)
+def stream_parquet(
+    spark: SparkSession, location: str, schema: str, **options: str | None
+) -> DataFrame:
+    """Follow a Parquet file or folder. ``options`` are those of Spark's file stream source.
+
+    A large backlog is taken in batches sized to the cluster; ``maxBytesPerTrigger=None`` takes it
+    in one.
+    """
+    if "maxFilesPerTrigger" not in options:
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
+    given = {name: value for name, value in options.items() if value is not None}
+    reader = spark.readStream.schema(schema).options(**given)
     return reader.parquet(files.stream_path(spark, location))

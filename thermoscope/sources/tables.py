@@ -2,6 +2,7 @@
 
 Parquet has no update in place, so a keyed table keeps every write and readers take the last one
 of each key. Appending the same rows again, as a retried batch does, changes nothing for them.
+A table may have any number of readers but only one writer at a time.
 """
 
 import re

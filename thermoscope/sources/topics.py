@@ -37,7 +37,7 @@ class FolderTopic:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, name: str = DEFAULT_TOPIC, **options: str
+        self, spark: SparkSession, location: str, name: str = DEFAULT_TOPIC, **options: str | None
     ):
         self.spark = spark
         self.location = location

@@ -15,7 +15,7 @@ from thermoscope.workspace import checkpoint
 _SENSOR_HOUR = ["sensor_id", "hour_start"]
 _SCHEMA = (
     "sensor_id STRING, hour_start TIMESTAMP, n_readings BIGINT, n_anomalies BIGINT, "
-    "mean_temperature DOUBLE, max_temperature DOUBLE, revision BIGINT"
+    "mean_temperature DOUBLE, max_temperature DOUBLE, touched BOOLEAN, revision BIGINT"
 )
 
 
@@ -26,8 +26,8 @@ class HourlySummary:
         self.table = KeyedTable(spark, location, _SCHEMA, _SENSOR_HOUR, ["revision"])
 
     def build(self, stored: DataFrame) -> None:
-        """Fill the new table with the summary of the stored results."""
-        self._write(_with_hour(stored.where(has_usable_time())), revision=0)
+        """Summarise all stored results."""
+        self._write(_with_hour(stored.where(has_usable_time())), touched=False)
 
     def refresh(self, stored: DataFrame, writes: DataFrame) -> None:
         """Account for ``writes``, which are all those not yet merged into ``stored``.
@@ -36,19 +36,20 @@ class HourlySummary:
         and a repeated refresh changes nothing.
         """
         writes = _with_hour(writes.where(has_key()))
-        touched = Lookup(checkpoint(writes.select(*_SENSOR_HOUR).distinct()), _SENSOR_HOUR)
-        affected = touched.join(_with_hour(stored.select(*RESULT_COLUMNS)), "semi")
+        hours = Lookup(checkpoint(writes.select(*_SENSOR_HOUR).distinct()), _SENSOR_HOUR)
+        affected = hours.join(_with_hour(stored.select(*RESULT_COLUMNS)), "semi")
         both = affected.unionByName(writes, allowMissingColumns=True)
-        last_revision = self.table.scan().agg(F.max("revision")).first()[0] or 0
-        self._write(last_per_key(both, RESULT_KEY, WRITE_ORDER), last_revision + 1)
+        self._write(last_per_key(both, RESULT_KEY, WRITE_ORDER), touched=True)
 
     def read(self) -> DataFrame:
         """The current summary. ``touched`` marks the hours that a refresh has written."""
-        return self.table.read().withColumn("touched", F.col("revision") > 0).drop("revision")
+        return self.table.read().drop("revision")
 
-    def _write(self, results: DataFrame, revision: int) -> None:
+    def _write(self, results: DataFrame, touched: bool) -> None:
+        self.table.ensure()
+        revision = 1 + (self.table.scan().agg(F.max("revision")).first()[0] or 0)
         summary = results.groupBy(*_SENSOR_HOUR).agg(*result_measures())
-        self.table.append(summary.withColumn("revision", F.lit(revision)))
+        self.table.append(summary.withColumns({"touched": F.lit(touched), "revision": F.lit(revision)}))
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,9 +46,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions in a ``with`` block."""
-    rows.persist()
-    try:
+    """Keep ``rows`` cached for the actions in a ``with`` block. A caller's cache is left alone."""
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
