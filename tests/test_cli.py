@@ -13,9 +13,8 @@ def test_the_whole_run_book(spark, awkward_dir, tmp_path, capsys):
     def at(*names):
         return [part for name in names for part in (f"--{name}", str(tmp_path / name))]
 
-    normal, hot, readings = (
-        table_path(awkward_dir, name) for name in ("normal_samples", "hot_samples", "sensor_readings")
-    )
+    inputs = ("normal_samples", "hot_samples", "sensor_readings")
+    normal, hot, readings = (table_path(awkward_dir, name) for name in inputs)
     main(["train", "--normal", normal, "--hot", hot, "--n-trees", "20", *at("model")])
     main(["publish", "--readings", readings, *at("log")])
     main(["score", *at("log", "model", "results", "quarantine", "progress")])

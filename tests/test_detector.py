@@ -29,7 +29,8 @@ def around(edges) -> list[float]:
 
 
 def test_scores_equal_a_walk_of_the_catalog_trees(spark, awkward_dir):
-    trees = [tree for _, name, tree in fleet.catalog_tables()["detector_trees"] if name == "current"]
+    catalog = fleet.catalog_tables()["detector_trees"]
+    trees = [tree for _, name, tree in catalog if name == "current"]
     probes = around(node[0] for tree in trees for node in tree if node[0]) + [-1e308, 1e308]
     scores = [*plain_forest.scores(trees, probes), *[None] * len(UNUSABLE)]
     rows = frame(spark, "normal_samples", list(enumerate(probes + UNUSABLE)))
@@ -68,7 +69,8 @@ def test_a_stream_is_judged_like_a_table_by_the_latest_sql_function(spark, tmp_p
     judged = detector.judge(stream_table(spark, data_dir, "sensor_readings")).selectExpr(
         "temperature", "is_anomaly", "detect_anomaly(temperature) AS by_sql"
     )
-    StreamRun(str(tmp_path / "progress")).to_parquet(judged, str(tmp_path / "out")).awaitTermination()
+    run = StreamRun(str(tmp_path / "progress"))
+    run.to_parquet(judged, str(tmp_path / "out")).awaitTermination()
     assert_rows(
         spark.read.parquet(str(tmp_path / "out")),
         [(25.0, False, False), (55.0, True, True), (NAN, False, False)],

@@ -42,7 +42,8 @@ def assert_sound_trees(nodes: pa.Table, n_trees: int, size: int) -> None:
         if not is_leaf:
             left, right = by_number[tree, 2 * k], by_number[tree, 2 * k + 1]
             assert left["n_samples"] + right["n_samples"] == node["n_samples"]
-            assert (left["low_value"], right["high_value"]) == (node["low_value"], node["high_value"])
+            assert left["low_value"] == node["low_value"]
+            assert right["high_value"] == node["high_value"]
             assert left["high_value"] <= node["split_value"] < right["low_value"]
 
 

@@ -90,4 +90,6 @@ def test_jobs_return_exactly_the_rows_that_can_be_judged(spark, request, tables)
     assert_rows(
         per_sensor.select("sensor_id", "epoch_s", "own_model"), expected.sql(by_sensor).fetchall()
     )
-    assert_rows(per_date.select("sensor_id", "epoch_s", "n_train"), expected.sql(by_date).fetchall())
+    assert_rows(
+        per_date.select("sensor_id", "epoch_s", "n_train"), expected.sql(by_date).fetchall()
+    )

@@ -22,7 +22,7 @@ from thermoscope.streaming.runner import StreamRun
 NOTHING = (None, None, None)
 PAYLOADS = [
     (b'{"sensor_id":"a","temperature":25.5,"timestamp":7.25}', ("a", 25.5, 7.25), None),
-    (b'{ "timestamp": 7,\n"unit": "C", "temperature": 25, "sensor_id": "a" }\n', ("a", 25, 7), None),
+    (b'{ "timestamp": 7,\n"unit":"C","temperature": 25, "sensor_id": "a" }\n', ("a", 25, 7), None),
     (b'{"sensor_id":"a","timestamp":7}', ("a", None, 7), None),
     (b'{"sensor_id":"a","temperature":"25.5","timestamp":7}', ("a", None, 7), None),
     (b'{"sensor_id":"a","temperature":{"timestamp":1},"timestamp":7}', ("a", None, 7), None),
@@ -56,7 +56,7 @@ def test_each_payload_is_parsed_and_judged_on_its_own(spark):
     )
     assert_rows(
         validate_messages(log).select("log_offset", "reject_reason", "payload"),
-        [(i, reason, payload if reason else None) for i, (payload, _, reason) in enumerate(PAYLOADS)],
+        [(i, reason, raw if reason else None) for i, (raw, _, reason) in enumerate(PAYLOADS)],
     )
 
 
@@ -103,7 +103,8 @@ def test_the_backlog_is_skipped_at_the_first_start_only(spark, tmp_path):
         messages = ingest.read_message_stream(spark, data_dir, start_s, str(tmp_path / "consumer"))
         return sorted(rows_of(messages.select("partition_id", "log_offset")))
 
-    first = [message(1, 105, b""), message(2, 99, b""), message(3, 100, None), message(1, 101, b"", 1)]
+    first = [message(1, 105, b""), message(2, 99, b""), message(3, 100, None)]
+    first.append(message(1, 101, b"", partition=1))
     assert received(first, start_s=100) == [(0, 3), (1, 1)]
     while_down = [message(4, 150, b""), message(7, 160, b"", 2)]
     assert received(while_down, start_s=200) == [(0, 3), (0, 4), (1, 1), (2, 7)]

@@ -18,13 +18,17 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("job", ["anomaly_score", "flag_readings", "parse_readings", "inject_spikes"])
+@pytest.mark.parametrize(
+    "job", ["anomaly_score", "flag_readings", "parse_readings", "inject_spikes"]
+)
 def test_row_by_row_jobs_need_no_shuffle_and_no_python(spark, export_dir, plan_of, job):
     plan = plan_of(jobs()[job](spark, export_dir))
     assert not any(node in plan for node in (") Exchange", "Python", "Arrow", "NestedLoop"))
 
 
-@pytest.mark.parametrize("job", ["parse_readings", "ingest_quality_report", "reconcile_log_results"])
+@pytest.mark.parametrize(
+    "job", ["parse_readings", "ingest_quality_report", "reconcile_log_results"]
+)
 def test_each_payload_is_parsed_once(spark, export_dir, plan_of, job):
     assert plan_of(jobs()[job](spark, export_dir)).count("from_json(StructField(sensor_id") == 1
 

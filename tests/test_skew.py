@@ -117,7 +117,7 @@ def test_heavy_sensors_may_settle_in_different_passes(spark):
     clipped = clipped_baselines(frame(spark, "stored_results", rows))
     assert_rows(
         clipped.select("sensor_id", "n_readings", "n_kept", "n_rounds"),
-        [("needs_0", 1_000, 1_000, 0), ("needs_3", 1_003, 1_000, 3), ("needs_12", 1_012, 1_002, 10)],
+        [("needs_0", 1000, 1000, 0), ("needs_3", 1003, 1000, 3), ("needs_12", 1012, 1002, 10)],
     )
 
 

@@ -85,7 +85,8 @@ def test_timely_windows_drop_their_state_but_never_a_timely_message(spark, topic
 
     def state_rows_after(*messages):
         deliver(topic, list(messages))
-        queries = windows.start_timely_counts(topic.subscribe(), counts, untimely, run, disorder_s=0)
+        stream = topic.subscribe()
+        queries = windows.start_timely_counts(stream, counts, untimely, run, disorder_s=0)
         for query in queries:
             query.awaitTermination()
         return queries[0].lastProgress["stateOperators"][0]["numRowsTotal"]
@@ -96,19 +97,22 @@ def test_timely_windows_drop_their_state_but_never_a_timely_message(spark, topic
     assert state_rows_after(far_ahead, message(2, NOW + 2, ("a", NOW, 25.0)), most_ahead) == 6
     assert state_rows_after(most_behind, message(5, NOW + 9_000, ("a", NOW + 9_000, 25.0))) == 3
     assert_rows(
-        counts.read(), [(utc(NOW), 2, 2, 1), (utc(NOW + 1_200), 1, 1, 1), (utc(NOW + 9_000), 1, 1, 1)]
+        counts.read(),
+        [(utc(NOW), 2, 2, 1), (utc(NOW + 1_200), 1, 1, 1), (utc(NOW + 9_000), 1, 1, 1)],
     )
     assert_rows(spark.read.parquet(untimely).select("log_offset"), [(1,)])
 
 
 @pytest.mark.parametrize("order", [1, -1], ids=["messages_first", "writes_first"])
 def test_either_stream_may_run_ahead(spark, tmp_path, order):
+    reading = ("a", 5.0, 25.0)
     deliveries = [
-        {"sensor_messages": [message(1, 1_000, ("a", 5.0, 25.0)), message(2, 999, ("a", 5.0, 25.0))]},
-        {"result_writes": [(7, 1_600_000_000, "a", 5.0, 25.0, False)]},
+        {"sensor_messages": [message(1, 1_000, reading), message(2, 999, reading)]},
+        {"result_writes": [(7, 1_600_000_000, *reading, False)]},
     ]
+    data_dir = fleet.write_tables(tmp_path, {"sensor_messages": [], "result_writes": []})
     for tables in deliveries[::order]:
-        data_dir = fleet.write_tables(tmp_path, {"sensor_messages": [], "result_writes": []} | tables)
+        fleet.write_tables(tmp_path, tables)
         latencies = monitoring.stream_write_latency(spark, data_dir, str(tmp_path / "job"))
     assert_rows(latencies, [(0, 1, "a", 7, 600_000_000), (0, 2, "a", None, None)])
 
@@ -117,7 +121,8 @@ class TestAdaptiveScoring:
     @pytest.fixture
     def feed(self, topic, sink, model, tmp_path):
         """Sends 400 readings to the running stream; returns their detector and flagged share."""
-        self.scorer = AdaptiveScorer(model, sink, DriftPolicy(0.08, min_readings=300, history_s=500))
+        policy = DriftPolicy(tolerance=0.08, min_readings=300, history_s=500)
+        self.scorer = AdaptiveScorer(model, sink, policy)
         query = self.scorer.start(topic, StreamRun(str(tmp_path / "progress"), "50 milliseconds"))
         rng, starts = random.Random(4), iter(range(0, 100_000, 1_000))
 

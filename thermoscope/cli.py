@@ -86,7 +86,11 @@ def compact(args: Namespace) -> None:
 
 def run(args: Namespace) -> None:
     """Run a ready-made job on a telemetry folder, and show or write its result."""
-    result = plans.jobs()[args.job](_session(), args.data)
+    job = plans.jobs()[args.job]
+    options = {name: vars(args)[name] for name in ("folder", "now") if vars(args)[name] is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{args.job} takes no --{min(unknown)}.")
+    result = job(_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -143,6 +147,8 @@ def _parser() -> ArgumentParser:
     options = add(run, data="telemetry folder")
     options.add_argument("job", choices=plans.jobs(), metavar="job", help="see the jobs command")
     options.add_argument("--output", metavar="PATH", help="new Parquet folder for the result")
+    options.add_argument("--folder", metavar="PATH", help="where the job keeps its own tables")
+    options.add_argument("--now", type=float, help="in epoch seconds")
     add(jobs)
     return parser
 

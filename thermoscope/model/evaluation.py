@@ -84,14 +84,14 @@ def tune_cuts(labeled: DataFrame, detectors: Sequence[Detector], test_from_s: fl
         .agg(
             F.sum("train_rows").alias("n_train"),
             F.sum("test_rows").alias("n_test"),
-            F.max("trial").alias("best"),
+            *(F.max("trial")[name].alias(name) for name in ("learned_cut", "train_f1", "test_f1")),
         )
     )
     return (
         detector_table(labeled.sparkSession, detectors)
+        .select("detector")
         .join(tuned, "detector", "left")
         .fillna(0, ["n_train", "n_test"])
-        .select("detector", "n_train", "n_test", "best.learned_cut", "best.train_f1", "best.test_f1")
     )
 
 

@@ -85,7 +85,7 @@ class GroupedReadings:
         trains. A small pupil, with no more rows than a pool, is trained in one task. A large one
         grows its forest from a pool, and the forest then visits all of its rows for the cut.
         """
-        teachers = Lookup(materialize(self._teachers_of_large_pupils(teaches, settings)), [self.key])
+        teachers = self._teachers_of_large_pupils(teaches, settings)
         small_pupils = F.explode(F.coalesce("small_pupils", teaches)).alias("pupil")
         models = self._per_pupil(
             teachers.join(self.readings, "left").select(small_pupils, "temperature"),
@@ -106,9 +106,9 @@ class GroupedReadings:
         schema = f"{self.readings.schema.toDDL()}, n_train BIGINT, score DOUBLE, score_cut DOUBLE"
         return self.shards.cogroup(self.readings, keyed).applyInArrow(_score_shard, schema)
 
-    def _teachers_of_large_pupils(self, teaches: Column, settings: ForestSettings) -> DataFrame:
+    def _teachers_of_large_pupils(self, teaches: Column, settings: ForestSettings) -> Lookup:
         is_large = F.col("n_train") > pool_rows(settings)
-        return (
+        teachers = (
             self.readings.groupBy(self.key)
             .count()
             .withColumn("pupil", F.explode(teaches))
@@ -120,6 +120,7 @@ class GroupedReadings:
             )
             .where(F.size("large_pupils") > 0)
         )
+        return Lookup(materialize(teachers), [self.key])
 
     def _grow_large(self, teachers: Lookup, settings: ForestSettings) -> DataFrame:
         # A row that misses the pool of its smallest pupil misses them all, so most rows are gone

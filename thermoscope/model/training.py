@@ -71,8 +71,9 @@ def _grow(rows: DataFrame, n_train: int, settings: ForestSettings, key: Sequence
     if key:
         counted = rows.withColumn("n_copies", F.lit(1))
     else:
-        counted = rows.groupBy("temperature").agg(F.count("*").alias("n_copies"))
-    pool = draw_pool(counted.withColumn("n_train", F.lit(n_train)), key or ["temperature"], settings)
+        key = ["temperature"]
+        counted = rows.groupBy(*key).agg(F.count("*").alias("n_copies"))
+    pool = draw_pool(counted.withColumn("n_train", F.lit(n_train)), key, settings)
 
     def grow(bounded_pool: pa.Table) -> pa.Table:
         return grow_from_pool(bounded_pool, settings)

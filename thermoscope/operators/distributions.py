@@ -1,14 +1,11 @@
-"""How temperatures are distributed: histogram, quantiles and drift."""
+"""How temperatures are distributed: a histogram and quantiles."""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoscope.functions.clock import event_date, has_usable_time
 from thermoscope.functions.temperature import is_finite, result_counts
-from thermoscope.operators.ordered import Series, running_max, running_sum
-from thermoscope.workspace import materialize
 
 # From here on every double is whole, and ``floor``, which returns a long, may overflow.
 _ALWAYS_WHOLE = float(1 << 52)
@@ -16,8 +13,8 @@ _ALWAYS_WHOLE = float(1 << 52)
 
 def histogram(results: DataFrame) -> DataFrame:
     """The finite results, their anomalies and their distinct sensors in one-degree bins."""
-    temperature = F.col("temperature")
-    bin_low = F.when(F.abs(temperature) < _ALWAYS_WHOLE, F.floor(temperature)).otherwise(temperature)
+    value = F.col("temperature")
+    bin_low = F.when(F.abs(value) < _ALWAYS_WHOLE, F.floor(value)).otherwise(value)
     return (
         results.where(is_finite())
         .groupBy(bin_low.alias("bin_low"))
@@ -34,51 +31,3 @@ def sensor_bands(results: DataFrame, rank_error: float = 0.001) -> DataFrame:
         .groupBy("sensor_id")
         .agg(F.count("*").alias("n_readings"), *(band[i].alias(p) for i, p in enumerate(levels)))
     )
-
-
-def daily_drift(results: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per UTC date, the exact Kolmogorov-Smirnov distance from the samples' temperatures.
-
-    A date's distribution is flat between its own values, so the distance peaks at or just below
-    one of them. One pass along the temperature axis gives each value its rank among the samples,
-    a second its rank within its date; the samples are never copied per date.
-    """
-    samples = samples.where(is_finite()).select("temperature")
-    readings = results.where(has_usable_time() & is_finite())
-    values = materialize(
-        readings.select("temperature", event_date().alias("event_date"))
-        .unionByName(samples, allowMissingColumns=True)
-        .groupBy("temperature", "event_date")
-        .agg(F.count("*").alias("n_equal"))
-    )
-
-    # Samples have no date, so at each temperature they sort before the readings.
-    is_sample = F.col("event_date").isNull()
-    tied = F.col("nearest.temperature") == F.col("temperature")
-    ranked = materialize(
-        Series(values, [], ["temperature", "event_date"])
-        .accumulate(
-            samples_up_to=running_sum(F.when(is_sample, F.col("n_equal")).otherwise(0)),
-            nearest=running_max(F.when(is_sample, F.struct("temperature", "n_equal"))),
-        )
-        .where(~is_sample)
-        .withColumn("samples_equal", F.when(tied, F.col("nearest.n_equal")).otherwise(0))
-        .drop("nearest")
-    )
-
-    n_samples = values.where(is_sample).agg(F.sum("n_equal")).scalar()
-
-    def gap(own: Column, of_samples: Column) -> Column:
-        return F.abs(own / F.col("n_readings") - of_samples / n_samples)
-
-    own, of_samples = F.col("own_up_to"), F.col("samples_up_to")
-    just_below = gap(own - F.col("n_equal"), of_samples - F.col("samples_equal"))
-    # Usable times span 213,504 dates, which bounds this broadcast.
-    day_sizes = F.broadcast(ranked.groupBy("event_date").agg(F.sum("n_equal").alias("n_readings")))
-    return (
-        Series(ranked, ["event_date"], ["temperature"])
-        .accumulate(own_up_to=running_sum(F.col("n_equal")))
-        .join(day_sizes, "event_date")
-        .groupBy("event_date", "n_readings")
-        .agg(F.max(F.greatest(gap(own, of_samples), just_below)).alias("distance"))
-    )

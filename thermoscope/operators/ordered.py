@@ -75,7 +75,8 @@ class Series:
         long_series, cuts = _choose_cuts(rows.select(point.alias("point")))
 
         self._is_sliced = series_hash.isin(long_series)
-        self.rows = _count_cuts_below(rows.withColumn("point", F.when(self._is_sliced, point)), cuts)
+        located = rows.withColumn("point", F.when(self._is_sliced, point))
+        self.rows = _count_cuts_below(located, cuts)
 
     def accumulate(self, **folds: Fold) -> DataFrame:
         """The input with one more column per fold. The rows are shuffled once."""

@@ -71,7 +71,8 @@ def _iterate(
     """Lloyd's algorithm on whole bins: the regimes, and the bins that a border cut on the way."""
     was_cut, assigned = np.zeros(len(bins["count"]), dtype=bool), None
     for _ in range(max_iterations):
-        of_min, of_max = (abs(bins[end][:, None] - centres).argmin(axis=1) for end in ("min", "max"))
+        of_min = abs(bins["min"][:, None] - centres).argmin(axis=1)
+        of_max = abs(bins["max"][:, None] - centres).argmin(axis=1)
         was_cut |= of_min != of_max
         if np.array_equal(assigned, of_min):
             break

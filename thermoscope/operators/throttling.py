@@ -92,8 +92,8 @@ def _alerts_before_slices(cut_rows: DataFrame, quiet_s: float) -> DataFrame:
                 alert = exits[way].as_py()
             elif due <= end:
                 alert, is_exact = due + (end - due) // quiet_s * quiet_s, False
-        alerts, exact = map(pa.array, zip(*links))
-        return pa.table({n: slices[n] for n in _SLICE} | {"alert_before": alerts, "is_exact": exact})
+        found = dict(zip(("alert_before", "is_exact"), zip(*links)))
+        return pa.table({name: slices[name] for name in _SLICE} | found)
 
     exits_schema = f"{_SLICE_SCHEMA}, end DOUBLE, bounds ARRAY<DOUBLE>, exits ARRAY<DOUBLE>"
     guessed = cut_rows.withColumn("alert_before", F.lit(_NEVER))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.operators import distributions, fleet, timelines
 from thermoscope.operators.baselines import clipped_baselines
+from thermoscope.operators.drift import daily_drift
 from thermoscope.operators.regimes import find_regimes
 from thermoscope.plans.context import EXPORT_TIME_S, stored_results, training_samples
 from thermoscope.sources.inputs import read_table
@@ -94,8 +95,7 @@ def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's temperatures lie from the training samples, to tell when to retrain."""
-    samples = training_samples(spark, data_dir)
-    return distributions.daily_drift(stored_results(spark, data_dir), samples)
+    return daily_drift(stored_results(spark, data_dir), training_samples(spark, data_dir))
 
 
 def temperature_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,7 +152,8 @@ def anomaly_series(
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's clock as a UTC time and date; both are null if it cannot be a real time."""
     timed = stored_results(spark, data_dir).withColumn("event_time", event_time())
-    return timed.select(*schemas.RESULT_KEY, "event_time", utc_date("event_time").alias("event_date"))
+    date = utc_date("event_time").alias("event_date")
+    return timed.select(*schemas.RESULT_KEY, "event_time", date)
 
 
 def _select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.functions.clock import DAY_S, epoch_of
+from thermoscope.functions.temperature import result_counts
 from thermoscope.model.detector import CANDIDATE, DEPLOYED
 from thermoscope.model.store import load_catalog, load_detector, save_detector
 from thermoscope.plans.context import EXPORT_TIME_S, retained_topic
@@ -19,6 +20,8 @@ from thermoscope.workspace import work_folder
 
 # The arrival time at which the rehearsals stop the stream.
 STOP_TIME_S = EXPORT_TIME_S - 3 * DAY_S
+# More sensitive than the default, so that the mild drift within one week's log sets it off.
+REHEARSAL_POLICY = DriftPolicy(tolerance=0.01, min_readings=256)
 
 _RUN_SCHEMA = "run_no INT, n_consumed BIGINT, n_rejected BIGINT, n_rows BIGINT, n_anomalies BIGINT"
 
@@ -44,7 +47,7 @@ def score_stream_restart(
         if arrivals is not None:
             inbox.mirror(log.where(arrivals))
         sink = _score_available(spark, inbox, data_dir, folder)
-        n_rows, n_anomalies = sink.results.read().agg(F.count("*"), F.count_if("is_anomaly")).first()
+        n_rows, n_anomalies = sink.results.read().agg(*result_counts()).first()
         runs.append(
             {
                 "run_no": run_no,
@@ -62,13 +65,12 @@ def stream_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, topic = work_folder(spark, "redelivery"), retained_topic(spark, data_dir)
     _score_available(spark, topic, data_dir, folder)
     results = _score_available(spark, topic, data_dir, folder, progress="fresh_progress").results
-    delivered = results.scan().groupBy("sensor_id").agg(F.count("*").alias("n_deliveries"))
-    visible = (
-        results.read()
-        .groupBy("sensor_id")
-        .agg(F.count("*").alias("n_rows"), F.count_if("is_anomaly").alias("n_anomalies"))
+    keys = results.read(n_writes=F.count("*"))
+    return keys.groupBy("sensor_id").agg(
+        F.sum("n_writes").alias("n_deliveries"),
+        F.count("*").alias("n_rows"),
+        F.count_if("is_anomaly").alias("n_anomalies"),
     )
-    return delivered.join(visible, "sensor_id")
 
 
 def stream_detector_swap(
@@ -87,7 +89,7 @@ def stream_detector_swap(
 
 
 def stream_adaptive_retrain(
-    spark: SparkSession, data_dir: str, policy: DriftPolicy = DriftPolicy(), periods: int = 3
+    spark: SparkSession, data_dir: str, policy: DriftPolicy = REHEARSAL_POLICY, periods: int = 3
 ) -> DataFrame:
     """Replay the log to a stream that retrains on drift; each result names its detector.
 

@@ -26,5 +26,6 @@ def _with_shared(text: str, shared: dict[str, str]) -> str:
         direct = [name for name in shared if re.search(rf"\b{name}\b", sql)]
         return [needed for name in direct for needed in (*used_by(shared[name]), name)]
 
-    relations = [f"{name} AS MATERIALIZED (\n{shared[name]})" for name in dict.fromkeys(used_by(text))]
+    names = dict.fromkeys(used_by(text))
+    relations = [f"{name} AS MATERIALIZED (\n{shared[name]})" for name in names]
     return "WITH " + ",\n".join(relations) + f"\nSELECT * FROM (\n{text})" if relations else text

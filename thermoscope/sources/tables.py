@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,12 +131,13 @@ class KeyedTable(ParquetTable):
         self.key = [*self.partition_by, *key]
         self.order = list(order)
 
-    def resolve(self, writes: DataFrame) -> DataFrame:
-        """What readers see of some rows of ``scan()``, which must include their keys' last."""
-        return last_per_key(writes, self.key, self.order)
+    def read(self, **extras: Column) -> DataFrame:
+        """One row per key, plus any extra aggregates over all of the key's writes."""
+        return self.resolve(self.scan(), **extras)
 
-    def read(self) -> DataFrame:
-        return self.resolve(self.scan())
+    def resolve(self, writes: DataFrame, **extras: Column) -> DataFrame:
+        """What readers see of some rows of ``scan()``, which must include their keys' last."""
+        return last_per_key(writes, self.key, self.order, **extras)
 
     def compact_into(self, target: "KeyedTable") -> None:
         """Copy only the last write of each key to ``target``, which can then take over."""
@@ -169,8 +170,8 @@ class LiveTable(KeyedTable):
         """The writes of earlier batches. A retried batch must not build on its own first try."""
         return self.scan().where(F.col("batch_id") < batch_id)
 
-    def resolve(self, writes: DataFrame) -> DataFrame:
-        return super().resolve(writes).where("is_live").drop(*self.order)
+    def resolve(self, writes: DataFrame, **extras: Column) -> DataFrame:
+        return super().resolve(writes, **extras).where("is_live").drop(*self.order)
 
 
 def _quoted(text: str) -> str:

@@ -40,7 +40,8 @@ class DriftPolicy:
 
     def has_drifted(self, counts: MessageCounts, detector: Detector) -> bool:
         """Whether the share that the detector flagged is too far from the one it should flag."""
-        return abs(counts.flagged / counts.judged - detector.settings.contamination) > self.tolerance
+        share = counts.flagged / counts.judged
+        return abs(share - detector.settings.contamination) > self.tolerance
 
 
 class AdaptiveScorer:

@@ -11,7 +11,7 @@ from thermoscope.operators.throttling import ALERT_SCHEMA, throttle
 from thermoscope.schemas import READING, RESULT_KEY
 from thermoscope.sources.tables import KeyedTable, LiveTable
 from thermoscope.streaming.runner import StreamRun
-from thermoscope.workspace import cached
+from thermoscope.workspace import cached, checkpoint
 
 
 def rate_alerts_table(spark: SparkSession, location: str) -> LiveTable:
@@ -71,12 +71,14 @@ def start_throttled_alerts(
     journal = KeyedTable(alerts.spark, journal_location, READING, RESULT_KEY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        issued = alerts.resolve(alerts.scan_before(batch_id))
-        with cached(batch), cached(_replay_starts(batch, issued)) as starts:
+        with cached(batch):
             journal.append(batch)
-            starts = Lookup(starts, ["sensor_id"])
-            with cached(journal.resolve(_since(journal.scan(), starts))) as anomalies:
-                alerts.revise(batch_id, throttle(anomalies, quiet_s), _since(issued, starts))
+            first_new = F.min("epoch_s").alias("earliest")
+            earliest = checkpoint(batch.groupBy("sensor_id").agg(first_new))
+        issued = alerts.resolve(alerts.scan_before(batch_id).join(earliest, "sensor_id", "semi"))
+        starts = Lookup(checkpoint(_replay_starts(earliest, issued)), ["sensor_id"])
+        with cached(journal.resolve(_since(journal.scan(), starts))) as anomalies:
+            alerts.revise(batch_id, throttle(anomalies, quiet_s), withdrawn=_since(issued, starts))
 
     journal.ensure()
     alerts.ensure()
@@ -114,9 +116,8 @@ def start_deviation_alerts(
     return run.for_each_batch(readings.where(is_finite() & has_usable_time()), update)
 
 
-def _replay_starts(batch: DataFrame, issued: DataFrame) -> DataFrame:
+def _replay_starts(earliest: DataFrame, issued: DataFrame) -> DataFrame:
     """Per sensor in the batch, its last alert up to its earliest new row, or else that row."""
-    earliest = batch.groupBy("sensor_id").agg(F.min("epoch_s").alias("earliest"))
     unaffected = F.when(F.col("epoch_s") <= F.col("earliest"), F.col("epoch_s"))
     return (
         earliest.join(issued, "sensor_id", "left")
@@ -126,4 +127,6 @@ def _replay_starts(batch: DataFrame, issued: DataFrame) -> DataFrame:
 
 
 def _since(rows: DataFrame, starts: Lookup) -> DataFrame:
-    return starts.join(rows).where("epoch_s >= replay_from").drop("replay_from")
+    # The overall start reaches the scan, which then skips the files of older batches.
+    recent = rows.where(F.col("epoch_s") >= starts.table.agg(F.min("replay_from")).scalar())
+    return starts.join(recent).where("epoch_s >= replay_from").drop("replay_from")

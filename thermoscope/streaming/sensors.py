@@ -69,9 +69,11 @@ def start_sessions(
             reach = spans.groupBy("sensor_id").agg(
                 F.min(start).alias("earliest"), F.max(end).alias("latest")
             )
-            # A session only grows, so a write within reach is followed only by such writes.
+            # A session only grows, so a write within reach is followed only by such writes. The
+            # first, loose bound lets the scan skip the files of older batches.
             nearby = (
                 sessions.scan_before(batch_id)
+                .where(end >= spans.agg(F.min(start) - 2 * max_gap_s).scalar())
                 .join(reach, "sensor_id")
                 .where(F.greatest(F.col("earliest") - end, start - F.col("latest")) <= max_gap_s)
             )

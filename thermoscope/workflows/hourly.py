@@ -49,7 +49,8 @@ class HourlySummary:
         self.table.ensure()
         revision = 1 + (self.table.scan().agg(F.max("revision")).first()[0] or 0)
         summary = results.groupBy(*_SENSOR_HOUR).agg(*result_measures())
-        self.table.append(summary.withColumns({"touched": F.lit(touched), "revision": F.lit(revision)}))
+        labels = {"touched": F.lit(touched), "revision": F.lit(revision)}
+        self.table.append(summary.withColumns(labels))
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:

@@ -29,9 +29,7 @@ def read_with_outcomes(table: ResultsTable) -> DataFrame:
         .when(F.col("was_loaded"), "replaced")
         .otherwise("inserted")
     )
-    writes = table.scan().select(*RESULT_COLUMNS, *table.order)
-    merged = last_per_key(writes, RESULT_KEY, table.order, was_loaded=was_loaded)
-    return merged.select(*RESULT_COLUMNS, outcome.alias("outcome"))
+    return table.read(was_loaded=was_loaded).select(*RESULT_COLUMNS, outcome.alias("outcome"))
 
 
 def split_messages(
