@@ -6,11 +6,14 @@ import random
 import uuid
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import plain_forest
+from thermoscope.model.detector import Detector
+from thermoscope.model.forest import ForestSettings, ScoreCurve
 
 NOW = 1_706_659_200.0
 LIMIT = 9_223_372_036.0
@@ -119,6 +122,12 @@ def message(offset: int, arrival_s: float, reading: tuple | bytes | None, partit
     return ("temperature-data", partition, offset, round(arrival_s * 1e6), None, reading)
 
 
+def stepped(edges, scores, name="made_up") -> Detector:
+    """A detector with the given score curve that flags scores above 0.5."""
+    curve = ScoreCurve(np.array(edges, dtype=float), np.array(scores, dtype=float))
+    return Detector(name, curve, 0.5, ForestSettings())
+
+
 def catalog_tables() -> dict[str, list[tuple]]:
     rng = random.Random(1)
     values = [rng.uniform(20, 40) for _ in range(400)] + [rng.uniform(50, 60) for _ in range(20)]

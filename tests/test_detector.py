@@ -7,10 +7,9 @@ import pytest
 
 from tests import fleet, plain_forest
 from tests.compare import assert_rows
-from tests.fleet import INF, NAN, frame
-from thermoscope.model.detector import Detector
+from tests.fleet import INF, NAN, frame, stepped
 from thermoscope.model.evaluation import anomaly_ranges
-from thermoscope.model.forest import ForestSettings, ScoreCurve
+from thermoscope.model.forest import ForestSettings
 from thermoscope.model.store import MODEL_SCHEMA, load_detector, save_detector
 from thermoscope.sources.inputs import stream_table
 from thermoscope.sources.versions import Versions
@@ -19,11 +18,6 @@ from thermoscope.streaming.runner import StreamRun
 UNUSABLE = [None, NAN, INF, -INF]
 
 
-def stepped(edges, scores, name="made_up") -> Detector:
-    curve = ScoreCurve(np.array(edges, dtype=float), np.array(scores, dtype=float))
-    return Detector(name, curve, 0.5, ForestSettings())
-
-
 def around(edges) -> list[float]:
     return [math.nextafter(edge, side) for edge in edges for side in (-INF, edge, INF)]
 

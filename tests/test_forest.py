@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import plain_forest
-from tests.compare import assert_rows, duck, rows_of
+from tests.compare import assert_judged_by_own_forest, assert_rows, duck, rows_of
 from tests.fleet import INF, NAN, frame
 from thermoscope.model.forest import ForestSettings, curve_of_forest, grow_forest
 from thermoscope.model.store import load_detector
@@ -47,15 +47,6 @@ def assert_sound_trees(nodes: pa.Table, n_trees: int, size: int) -> None:
             assert left["high_value"] <= node["split_value"] < right["low_value"]
 
 
-def assert_judged_by_own_forest(judged) -> None:
-    """The scores are those of a typical forest on these rows, cut at their 90th percentile."""
-    typical = plain_forest.typical_scores(judged.temperature, judged.temperature)
-    assert np.mean(abs(judged.score - typical) < 0.05) >= 0.99
-    assert judged.groupby("temperature").score.nunique().max() == 1
-    assert list(judged.score_cut.unique()) == [pytest.approx(np.quantile(judged.score, 0.9), 1e-12)]
-    assert (judged.is_anomaly == (judged.score > judged.score_cut)).all()
-
-
 @settings(deadline=None, database=None)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=2, max_size=40))
 def test_curve_equals_walking_the_trees_at_and_beside_every_split(values):

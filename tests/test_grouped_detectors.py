@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_forest
-from tests.compare import assert_rows, duck, rows_of
+from tests.compare import assert_judged_by_own_forest, assert_rows, duck, rows_of
 from tests.fleet import NOW
-from tests.test_forest import assert_judged_by_own_forest
 from thermoscope.model.grouped import judge_per_sensor, judge_walking_forward
 from thermoscope.model.store import load_detector
 from thermoscope.operators import skew

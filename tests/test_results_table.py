@@ -105,6 +105,7 @@ def test_a_new_catalog_finds_existing_data_and_a_name_cannot_be_taken_over(spark
     registered = ResultsTable(spark, table.location, "adopted.results")
     registered.ensure()
     assert registered.read().count() == len(EVERYTHING)
+    assert_rows(spark.table("adopted.results_current"), rows_of(table.read()))
     with pytest.raises(ValueError, match="lies at"):
         ResultsTable(spark, str(tmp_path), "adopted.results").ensure()
 

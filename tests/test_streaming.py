@@ -7,8 +7,7 @@ import pytest
 
 from tests import fleet
 from tests.compare import assert_rows, rows_of, utc
-from tests.fleet import NOW, frame, message
-from tests.test_detector import stepped
+from tests.fleet import NOW, frame, message, stepped
 from thermoscope.model.store import load_detector, save_detector
 from thermoscope.plans import monitoring, scoring
 from thermoscope.sources.results import ResultsTable

@@ -34,7 +34,7 @@ class Fold:
 
 def running_sum(values: Column, backward: bool = False) -> Fold:
     """The sum from the start of the series (or from its end) to the row itself."""
-    return Fold(values, F.sum, add_present, backward)
+    return Fold(values, F.sum, _add_present, backward)
 
 
 def running_max(values: Column, backward: bool = False) -> Fold:
@@ -52,7 +52,7 @@ def following(values: Column) -> Fold:
     return Fold(values, F.min, F.least, backward=True, inclusive=False)
 
 
-def add_present(left: Column, right: Column) -> Column:
+def _add_present(left: Column, right: Column) -> Column:
     """The sum of two partial sums, either of which may be null."""
     return F.coalesce(left + right, left, right)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.workspace import checkpoint
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 # Work is planned in equal pieces of a table: several per task, so that hashing them to tasks
 # evens out, but neither so small that splitting costs more than it saves nor too large to hold.

@@ -8,7 +8,7 @@ from thermoscope.functions.payload import payload_text
 from thermoscope.operators import log_quality
 from thermoscope.operators.messages import parse_messages
 from thermoscope.plans.context import EXPORT_TIME_S, retained_topic, stored_results
-from thermoscope.sources.inputs import read_table
+from thermoscope.sources.inputs import read_table, stream_table
 from thermoscope.sources.topics import FolderTopic
 from thermoscope.streaming.feeds import publish, subscribe_from
 from thermoscope.streaming.runner import StreamRun
@@ -27,6 +27,18 @@ def publish_readings(spark: SparkSession, data_dir: str, folder: str | None = No
     return parse_messages(topic.read()).select("topic", text, *_FIELDS)
 
 
+def stream_publish_readings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Publish raw readings as their files arrive, and return the readings in the topic."""
+    folder = folder or work_folder(spark, "publisher")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    topic.create()
+    readings = stream_table(spark, data_dir, "sensor_readings")
+    publish(readings, topic, StreamRun(f"{folder}/progress")).awaitTermination()
+    return parse_messages(topic.read()).select(*_FIELDS)
+
+
 def read_message_stream(
     spark: SparkSession,
     data_dir: str,

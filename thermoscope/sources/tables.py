@@ -74,8 +74,7 @@ class ParquetTable:
         """Add rows by column name. Columns that they lack are null, and extra ones are left out."""
         rows = rows.to(self.schema)
         if self.partition_by:
-            # Few files per partition; unlike a repartition, this splits a partition that is large.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self._cluster(rows)
         if self.name is None:
             rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
         else:
@@ -91,6 +90,10 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self.scan()
 
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Few files per partition. Unlike a repartition, this splits a partition that is large."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def _register(self) -> None:
         namespace = self.name.partition(".")[0]
         parent = self.location.rpartition("/")[0]
@@ -113,7 +116,8 @@ class ParquetTable:
 class KeyedTable(ParquetTable):
     """A table whose readers see one row per ``key``: the one that is greatest in ``order``.
 
-    The partition column must follow from the key. Filters on either reach the scan.
+    The partition column must follow from the key. Filters on either reach the scan. In the
+    catalog, the table holds every write and the view ``<name>_current`` one row per key.
     """
 
     def __init__(
@@ -144,6 +148,20 @@ class KeyedTable(ParquetTable):
         target.ensure()
         target.append(last_per_key(self.scan(), self.key, self.order))
 
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Files are in key order, so that a filter on the key skips most of their pages."""
+        return super()._cluster(rows).sortWithinPartitions(*self.key)
+
+    def _register(self) -> None:
+        super()._register()
+        values = [name for name in self.schema.names if name not in self.key + self.order]
+        last_first = ", ".join(f"{name} DESC" for name in self.order + values)
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.name}_current AS SELECT * EXCEPT (recency) FROM ("
+            f"SELECT *, row_number() OVER (PARTITION BY {', '.join(self.key)} "
+            f"ORDER BY {last_first}) AS recency FROM {self.name}) WHERE recency = 1"
+        )
+
 
 class LiveTable(KeyedTable):
     """A keyed table that one stream revises batch by batch, and that can withdraw rows.

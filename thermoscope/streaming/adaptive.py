@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoscope.functions.clock import DAY_S, MICROS
+from thermoscope.functions.temperature import is_finite
 from thermoscope.model.detector import Detector
 from thermoscope.model.store import load_detector, save_detector
 from thermoscope.model.training import train
@@ -28,7 +29,7 @@ class DriftPolicy:
 
     Attributes:
         tolerance: how far the flagged share may lie from the detector's contamination.
-        min_readings: how many readings make up one look at the flagged share.
+        min_readings: how many readings it takes to measure that share, and to retrain.
         history_s: a new detector learns from what arrived this long before the newest message.
         seed: the seed of new forests. Their other settings are those of the one they replace.
     """
@@ -101,7 +102,10 @@ class AdaptiveScorer:
         results = self.sink.results
         recent = results.resolve(results.scan().where(F.col("arrived_at").between(*span)))
         settings = replace(drifted.settings, seed=self.policy.seed)
-        with cached(recent.select(*RESULT_KEY, "temperature")) as rows:
+        with cached(recent.where(is_finite()).select(*RESULT_KEY, "temperature")) as rows:
+            if rows.count() < self.policy.min_readings:
+                _log.warning("Too few recent readings to retrain; the stream keeps its detector.")
+                return
             detector = train(rows, settings, RESULT_KEY, name=f"after_batch_{batch_id}")
         save_detector(self.spark, detector, self.model_location)
 

@@ -75,6 +75,7 @@ def start_throttled_alerts(
             journal.append(batch)
             first_new = F.min("epoch_s").alias("earliest")
             earliest = checkpoint(batch.groupBy("sensor_id").agg(first_new))
+        # A sensor has at most one alert per quiet time, so plain joins on alerts cannot be skewed.
         issued = alerts.resolve(alerts.scan_before(batch_id).join(earliest, "sensor_id", "semi"))
         starts = Lookup(checkpoint(_replay_starts(earliest, issued)), ["sensor_id"])
         with cached(journal.resolve(_since(journal.scan(), starts))) as anomalies:
