@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.workspace import checkpoint
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 
 # Work is planned in equal pieces of a table: several per task, so that hashing them to tasks
 # evens out, but neither so small that splitting costs more than it saves nor too large to hold.
@@ -17,6 +17,7 @@ MAX_PIECE_ROWS = 2_000_000
 SAMPLE_ROWS_PER_PIECE = 32
 
 _MAX_SHARDS = 1 << 20
+_HASH_ENTRY_BYTES = 64
 
 
 def task_count(spark: SparkSession) -> int:
@@ -92,8 +93,9 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self.table = table
         self.key = list(key)
-        # With its field names, a row as JSON is about as long as its entry in a hash table.
-        n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        # A row as JSON is about as long as the row in memory, whatever the types of its columns.
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+        n_bytes = table.agg(F.sum(row_bytes)).first()[0]
         self.is_empty = n_bytes is None
         self.is_small = self.is_empty or n_bytes <= BROADCAST_BYTES
 
