@@ -102,6 +102,20 @@ def test_timely_windows_drop_their_state_but_never_a_timely_message(spark, topic
     assert_rows(spark.read.parquet(untimely).select("log_offset"), [(1,)])
 
 
+def test_a_broker_clock_at_the_epoch_loses_no_window(spark, tmp_path):
+    messages = [message(1, 0, ("a", -1.0, 25.0)), message(2, 0, ("a", 0.0, 25.0))]
+    data_dir = fleet.write_tables(tmp_path, {"sensor_messages": messages})
+    counts = monitoring.stream_timely_windows(spark, data_dir)
+    assert_rows(counts, [(utc(-600), 1, 1, 1), (utc(0), 1, 1, 1)])
+
+
+def test_a_history_whose_spread_overflows_gives_no_baseline(spark, tmp_path):
+    history = [("a", float(i), (-1) ** i * 1.7e308, False) for i in range(40)]
+    tables = {"stored_results": history, "sensor_readings": [("a", NOW, 25.0)]}
+    data_dir = fleet.write_tables(tmp_path, tables)
+    assert monitoring.stream_baseline_deviation(spark, data_dir).isEmpty()
+
+
 @pytest.mark.parametrize("order", [1, -1], ids=["messages_first", "writes_first"])
 def test_either_stream_may_run_ahead(spark, tmp_path, order):
     reading = ("a", 5.0, 25.0)

@@ -23,7 +23,7 @@ def unflagged_baselines(results: DataFrame, min_readings: int = 30) -> DataFrame
 
     Sensors with fewer than ``min_readings``, or with only one value, have no baseline.
     """
-    varies = F.col("min_temperature") < F.col("max_temperature")
+    varies = (F.col("min_temperature") < F.col("max_temperature")) & is_finite("spread")
     return (
         _describe(results.where(~F.col("is_anomaly") & is_finite()))
         .where((F.col("n_kept") >= min_readings) & varies)

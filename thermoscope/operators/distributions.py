@@ -22,7 +22,7 @@ def histogram(results: DataFrame) -> DataFrame:
     )
 
 
-def sensor_bands(results: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def sensor_bands(results: DataFrame, rank_error: float = 0.004) -> DataFrame:
     """Each sensor's 5th, 50th and 95th percentile, from mergeable summaries of bounded size."""
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     band = F.percentile_approx("temperature", list(levels.values()), math.ceil(1 / rank_error))

@@ -130,8 +130,10 @@ def _first_sightings(readings: DataFrame, final_after_s: int) -> DataFrame:
     return (
         readings.withColumn("batch_time", batch_time)
         .select("window_start", "batch_time", F.explode(items).alias("item"))
-        .withWatermark("window_start", f"{final_after_s} seconds")
-        .groupBy("window_start", "item")
+        # The watermark starts at epoch 0, so an earlier window would be late from the outset.
+        .withColumn("ages_from", F.greatest("window_start", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("ages_from", f"{final_after_s} seconds")
+        .groupBy("ages_from", "window_start", "item")
         .agg(gain.alias("gain"))
         .select("window_start", "item.counter", "gain")
     )
