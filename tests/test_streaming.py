@@ -10,9 +10,10 @@ from tests.compare import assert_rows, rows_of, utc
 from tests.fleet import NOW, frame, message, stepped
 from thermoscope.model.store import load_detector, save_detector
 from thermoscope.plans import monitoring, scoring
+from thermoscope.sources import inputs
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import FolderTopic
-from thermoscope.streaming import adaptive, windows
+from thermoscope.streaming import adaptive, sensors, windows
 from thermoscope.streaming.adaptive import AdaptiveScorer, DriftPolicy
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.streaming.scoring import MessageCounts, ScoringSink, start_scoring
@@ -68,6 +69,33 @@ def test_corrections_late_readings_and_bad_payloads_across_restarts(spark, topic
     assert_rows(rejects, [(5, b"\xff made-up garbage", "malformed")])
 
 
+def test_a_backlog_is_taken_in_bounded_batches(topic, sink, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    for offset in range(3):
+        deliver(topic, [message(offset, NOW - offset, ("a", NOW, 50.0 + offset))])
+    query = start_scoring(topic, model, sink, StreamRun(str(tmp_path / "progress")))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    assert_rows(sink.results.read().select("temperature"), [(50.0,)])
+
+
+def test_a_stream_continues_on_a_compacted_live_table(spark, tmp_path):
+    def run(table, *seconds):
+        readings = [("a", second, 25.0) for second in seconds]
+        data_dir = fleet.write_tables(tmp_path, {"sensor_readings": readings})
+        stream = inputs.stream_table(spark, data_dir, "sensor_readings")
+        progress = StreamRun(str(tmp_path / "progress"))
+        sensors.start_sessions(stream, table, progress).awaitTermination()
+        return sorted(rows_of(table.read().select("start_epoch_s", "end_epoch_s", "n_rows")))
+
+    old, new = (sensors.sessions_table(spark, str(tmp_path / name)) for name in ("old", "new"))
+    assert run(old, 0.0, 600.0, 1_200.0) == [(0, 0, 1), (600, 600, 1), (1_200, 1_200, 1)]
+    assert run(old, 300.0) == [(0, 600, 3), (1_200, 1_200, 1)]
+    old.compact_into(new)
+    assert new.scan().count() < old.scan().count()
+    assert run(new, 900.0) == [(0, 1_200, 5)]
+
+
 def test_a_rate_alert_is_withdrawn_when_normal_rows_arrive(spark, tmp_path):
     def alerts(seconds, flagged):
         rows = [("a", NOW + second, 25.0, flagged) for second in seconds]
