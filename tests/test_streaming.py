@@ -96,6 +96,17 @@ def test_a_stream_continues_on_a_compacted_live_table(spark, tmp_path):
     assert run(new, 900.0) == [(0, 1_200, 5)]
 
 
+def test_a_live_table_refuses_a_stream_that_lost_its_progress(spark, tmp_path):
+    table = sensors.newest_results_table(spark, str(tmp_path))
+    rows = frame(spark, "stored_results", [("a", NOW, 25.0, False)])
+    for batch_id in (0, 1, 1, 2):
+        table.revise(batch_id, rows)
+    with pytest.raises(ValueError, match="ahead of the stream's progress"):
+        table.revise(0, rows)
+    with pytest.raises(ValueError, match="lack the key columns"):
+        table.revise(3, rows.drop("sensor_id"))
+
+
 def test_a_rate_alert_is_withdrawn_when_normal_rows_arrive(spark, tmp_path):
     def alerts(seconds, flagged):
         rows = [("a", NOW + second, 25.0, flagged) for second in seconds]

@@ -1,6 +1,6 @@
 """Summaries of the fleet by sensor and by day. Every one aggregates before it shuffles."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from thermoscope.functions.clock import EPOCH_LIMIT_S, HOUR_S, event_date, has_usable_time
@@ -101,5 +101,5 @@ def heavy_senders(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.where(F.col("n_rows") / total >= min_share)
 
 
-def _by_sensor_and_date(results: DataFrame):
+def _by_sensor_and_date(results: DataFrame) -> GroupedData:
     return results.where(has_usable_time()).groupBy("sensor_id", event_date().alias("event_date"))

@@ -135,6 +135,11 @@ class KeyedTable(ParquetTable):
         self.key = [*self.partition_by, *key]
         self.order = list(order)
 
+    def append(self, rows: DataFrame) -> None:
+        if missing := set(self.key) - set(rows.columns):
+            raise ValueError(f"Rows for {self.location} lack the key columns {sorted(missing)}.")
+        super().append(rows)
+
     def read(self, **extras: Column) -> DataFrame:
         """One row per key, plus any extra aggregates over all of the key's writes."""
         return self.resolve(self.scan(), **extras)
@@ -172,12 +177,14 @@ class LiveTable(KeyedTable):
     def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
         schema = f"{schema}, batch_id BIGINT, is_live BOOLEAN"
         super().__init__(spark, location, schema, key, order=["batch_id", "is_live"])
+        self._last_batch_id: int | None = None
 
     def revise(self, batch_id: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Withdraw the keys of ``withdrawn``, then put ``rows``, in a single write.
 
         Rows may instead say for themselves, in ``is_live``, whether they are put or withdrawn.
         """
+        self._check_progress(batch_id)
         if "is_live" not in rows.columns:
             rows = rows.withColumn("is_live", F.lit(True))
         if withdrawn is not None:
@@ -191,6 +198,15 @@ class LiveTable(KeyedTable):
     def resolve(self, writes: DataFrame, **extras: Column) -> DataFrame:
         return super().resolve(writes, **extras).where("is_live").drop(*self.order)
 
+    def _check_progress(self, batch_id: int) -> None:
+        """A stream that lost its progress counts from 0 again, and would never be heard."""
+        is_next = self._last_batch_id == batch_id - 1
+        if not is_next and not self.scan().where(F.col("batch_id") > batch_id).isEmpty():
+            raise ValueError(
+                f"{self.location} is ahead of the stream's progress. Start over with a new table."
+            )
+        self._last_batch_id = batch_id
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

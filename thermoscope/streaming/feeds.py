@@ -47,14 +47,9 @@ def subscribe_from(topic: Topic, start_s: float, run: StreamRun) -> DataFrame:
 def archive_table(spark: SparkSession, location: str) -> KeyedTable:
     """Every delivery of every valid reading, under the UTC date on which it was measured."""
     delivery = "ingest_ts TIMESTAMP, partition_id BIGINT, log_offset BIGINT"
-    return KeyedTable(
-        spark,
-        location,
-        f"{schemas.READING}, {delivery}, event_date DATE",
-        schemas.RESULT_KEY,
-        schemas.MESSAGE_ORDER,
-        partition_by="event_date",
-    )
+    schema = f"{schemas.READING}, {delivery}, event_date DATE"
+    key = [*schemas.RESULT_KEY, "partition_id", "log_offset"]
+    return KeyedTable(spark, location, schema, key, partition_by="event_date")
 
 
 def start_archiving(messages: DataFrame, archive: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -69,7 +64,7 @@ def lateness_by_date(archive: KeyedTable) -> DataFrame:
     delay = F.greatest(F.datediff(utc_date("first_arrival"), "event_date"), F.lit(0))
     return (
         archive.scan()
-        .groupBy(*archive.key)
+        .groupBy("event_date", *schemas.RESULT_KEY)
         .agg(F.min("ingest_ts").alias("first_arrival"))
         .groupBy("event_date")
         .agg(
