@@ -29,6 +29,8 @@ PAYLOADS = [
     (b'{"sensor_id":"a","temperature":NaN,"timestamp":7}', ("a", NAN, 7), None),
     (b'{"sensor_id":"a","temperature":-Infinity,"timestamp":7}', ("a", -INF, 7), None),
     (b'{"sensor_id":7,"timestamp":-9223372036}', ("7", None, -LIMIT), None),
+    (b'{"sensor_id":"a}b","timestamp":7}', ("a}b", None, 7), None),
+    (b'{"sensor_id":"\xf0","timestamp":7,"x":"\xf0"}', ("\ufffd", None, 7), None),
     (b'{"sensor_id":" ","timestamp":7}', (" ", None, 7), None),
     (b'{"sensor_id":"k\\u00fchl\xff","timestamp":7}', ("kühl�", None, 7), None),
     (b'{"sensor_id":"","timestamp":7}', ("", None, 7), "missing_sensor"),
@@ -42,6 +44,12 @@ PAYLOADS = [
     (b'{"sensor_id":"a","temperature":"hot","timestamp":7', NOTHING, "malformed"),
     (b'{"timestamp":7,"sensor_id":"a\\q}', NOTHING, "malformed"),
     (b'[{"sensor_id":"a","timestamp":7}]', NOTHING, "malformed"),
+    (b'{"sensor_id":"a","timestamp":7}{"sensor_id":"b","timestamp":7}', NOTHING, "malformed"),
+    (b'{"sensor_id":"a","timestamp":7},{}', NOTHING, "malformed"),
+    (b'{"sensor_id":"a","timestamp":7}]', NOTHING, "malformed"),
+    (b'{"sensor_id":"a","timestamp":7}\x00', NOTHING, "malformed"),
+    (b'{"sensor_id":"a","timestamp":7,"tags":[1', NOTHING, "malformed"),
+    (b"null", NOTHING, "malformed"),
     (b"not json", NOTHING, "malformed"),
     (b"", NOTHING, "malformed"),
     (None, NOTHING, "malformed"),

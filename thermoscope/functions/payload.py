@@ -23,17 +23,20 @@ def payload_text(payload: str = "payload") -> Column:
 
 
 def decode_reading(payload: str = "payload") -> Column:
-    """A struct of the payload's declared fields and ``unparsed``; null for a blank payload.
+    """A struct of the payload's declared fields and ``unparsed``.
 
-    ``unparsed`` is set both for broken JSON and for a sound object with a mistyped field.
+    ``unparsed`` is set both for broken JSON and for a sound object with a mistyped field. The
+    struct is null for a blank payload, and for text after the object, which Spark would overlook.
     """
     options = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "unparsed"}
     schema = f"{schemas.PAYLOAD}, unparsed STRING"
-    return F.from_json(F.col(payload).cast("string"), schema, options)
+    may_close_early = F.substring(payload, 1, F.length(payload) - 1).cast("string").contains("}")
+    reading = F.from_json(F.col(payload).cast("string"), schema, options)
+    return F.when(~may_close_early | is_json_object(payload), reading)
 
 
 def is_json_object(payload: str = "payload") -> Column:
-    """Whether the payload is a complete JSON object, whatever its fields."""
+    """Whether the payload is one complete JSON object and no more, whatever its fields."""
     return _fields(F.col(payload).cast("string")).isNotNull()
 
 
@@ -62,4 +65,7 @@ def field_types(payload: str = "payload") -> Column:
 
 
 def _fields(text: Column) -> Column:
-    return F.from_json(text, "MAP<STRING, STRING>", _JSON_OPTIONS)
+    """A JSON object's top level. Parsing it inside an array makes text after it an error."""
+    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    items = F.from_json(enclosed, "ARRAY<MAP<STRING, STRING>>", _JSON_OPTIONS)
+    return F.when(F.size(items) == 2, F.get(items, 0))
