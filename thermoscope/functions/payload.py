@@ -30,9 +30,8 @@ def decode_reading(payload: str = "payload") -> Column:
     """
     options = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "unparsed"}
     schema = f"{schemas.PAYLOAD}, unparsed STRING"
-    may_close_early = F.substring(payload, 1, F.length(payload) - 1).cast("string").contains("}")
     reading = F.from_json(F.col(payload).cast("string"), schema, options)
-    return F.when(~may_close_early | is_json_object(payload), reading)
+    return F.when(~_may_close_early(payload) | is_json_object(payload), reading)
 
 
 def is_json_object(payload: str = "payload") -> Column:
@@ -43,10 +42,40 @@ def is_json_object(payload: str = "payload") -> Column:
 def field_types(payload: str = "payload") -> Column:
     """The distinct (``field_name``, ``json_type``) of a JSON object's top level, else null.
 
-    Spark returns every value as text, so ``"7"`` would look like ``7``. Every string, names
-    included, is therefore given a leading ``s`` first; a value's first character is its type.
+    A flat object in strict JSON is read as a variant. That is three times as fast as the reading
+    which the rest needs, such as objects with a bare NaN.
     """
-    marked = F.regexp_replace(F.col(payload).cast("string"), _JSON_STRING, '"s$1')
+    text = F.col(payload).cast("string")
+    strict = F.when(~_may_close_early(payload), _strict_field_types(text))
+    return F.coalesce(strict, _lenient_field_types(text))
+
+
+def _may_close_early(payload: str) -> Column:
+    """Whether there is a closing brace before the last byte, so that text may follow the object."""
+    return F.substring(payload, 1, F.length(payload) - 1).cast("string").contains("}")
+
+
+def _strict_field_types(text: Column) -> Column:
+    def describe(field: Column) -> Column:
+        sql_type = F.substring_index(F.schema_of_variant(field["value"]), "<", 1)
+        json_type = (
+            F.when(sql_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(sql_type))
+            .when(sql_type != "VOID", "number")
+            .otherwise("null")
+        )
+        return F.struct(field["key"].alias("field_name"), json_type.alias("json_type"))
+
+    fields = F.try_variant_get(F.try_parse_json(text), "$", "MAP<STRING, VARIANT>")
+    return F.transform(F.map_entries(fields), describe)
+
+
+def _lenient_field_types(text: Column) -> Column:
+    """This parser returns every value as text, so ``"7"`` would look like ``7``.
+
+    Every string, names included, is therefore given a leading ``s`` first. A value's first
+    character then tells its type.
+    """
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1')
 
     def describe(field: Column) -> Column:
         first = F.substring(field["value"], 1, 1)

@@ -47,6 +47,10 @@ class Detector:
         looked_up = look_up_steps(rows, column, flips, verdicts, result)
         return looked_up.withColumn(result, F.coalesce(result, F.lit(False)))
 
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_anomaly`` and, as ``detector``, the name of the one that decided it."""
+        return self.flag(rows).withColumn("detector", F.lit(self.name))
+
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, ``score_cut`` and ``is_anomaly``."""
         return with_verdict(self.score(rows).withColumn("score_cut", F.lit(self.score_cut)))

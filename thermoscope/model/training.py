@@ -1,5 +1,6 @@
 """Training one detector for the whole fleet."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.functions.temperature import is_finite
-from thermoscope.model.calibration import calibrate
+from thermoscope.model.calibration import quantile_cuts, score_histogram
 from thermoscope.model.detector import DEPLOYED, Detector
 from thermoscope.model.forest import ForestSettings, curve_of_forest
 from thermoscope.model.sampling import POOL_COLUMNS, draw_pool, grow_from_pool
 
+_log = logging.getLogger(__name__)
+
 SAMPLE_KEY = ("population", "sample_id")
 
 _NODE_SCHEMA = (
@@ -57,7 +60,11 @@ def train(
     n_train = _count_training_rows(rows)
     curve = curve_of_forest(_grow(rows, n_train, settings, key).toArrow())
     uncut = Detector(name, curve, math.inf, settings, n_train)
-    return replace(uncut, score_cut=calibrate(rows, [uncut]).first()["new_cut"])
+    histogram = score_histogram(rows.select("temperature"), [uncut], n_rows=F.count("*"))
+    histogram = histogram.withColumn("contamination", F.lit(settings.contamination))
+    score_cut = quantile_cuts(histogram, "detector").first()["new_cut"]
+    _log.info("Trained %s on %d rows; it flags scores above %f.", name, n_train, score_cut)
+    return replace(uncut, score_cut=score_cut)
 
 
 def _count_training_rows(rows: DataFrame) -> int:

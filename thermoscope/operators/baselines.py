@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.functions.temperature import is_finite
 from thermoscope.operators.skew import Shards
-from thermoscope.workspace import cached
+from thermoscope.workspace import cached, small_frame
 
 _CLIPPED_SCHEMA = (
     "sensor_id STRING, n_readings BIGINT, n_kept BIGINT, n_rounds INT, "
@@ -41,7 +41,10 @@ def clipped_baselines(results: DataFrame, sigmas: float = 3.0, max_passes: int =
     few heavy sensors are never gathered: each of their passes is a distributed aggregate.
     """
     readings = results.where(is_finite()).select("sensor_id", "temperature")
-    light, heavy = Shards(readings, ["sensor_id"]).light_and_heavy(readings)
+    shards = Shards(readings, ["sensor_id"])
+    if not shards.has_heavy_keys:
+        return _clip_in_tasks(readings, sigmas, max_passes)
+    light, heavy = shards.light_and_heavy(readings)
     with cached(heavy):
         clipped_heavy = _clip_by_aggregates(heavy, sigmas, max_passes)
     return _clip_in_tasks(light, sigmas, max_passes).unionByName(clipped_heavy)
@@ -83,18 +86,14 @@ def _clip_by_aggregates(values: DataFrame, sigmas: float, max_passes: int) -> Da
         outlook = {"low": low, "high": high, "goes_on": will_drop & F.lit(n_rounds < max_passes)}
         return _describe(kept).withColumns({"n_rounds": F.lit(n_rounds), **outlook}).toArrow()
 
-    def to_frame(state: pa.Table) -> DataFrame:
-        # In one chunk, because Spark stops reading an Arrow table at an empty chunk.
-        return values.sparkSession.createDataFrame(state.combine_chunks())
-
-    passes = [summarize(values, 0)]
+    spark, passes = values.sparkSession, [summarize(values, 0)]
     while (unsettled := passes[-1].filter(pc.field("goes_on"))).num_rows:
-        bands = to_frame(unsettled.select(["sensor_id", "low", "high"]))
+        bands = small_frame(spark, unsettled.select(["sensor_id", "low", "high"]))
         inside = F.expr("CASE WHEN temperature BETWEEN low AND high THEN temperature END")
         kept = values.join(F.broadcast(bands), "sensor_id").withColumn("temperature", inside)
         passes.append(summarize(kept, len(passes)))
     settled = pa.concat_tables(passes).filter(~pc.field("goes_on"))
-    return to_frame(settled.drop_columns(["spread", "low", "high", "goes_on"]))
+    return small_frame(spark, settled.drop_columns(["spread", "low", "high", "goes_on"]))
 
 
 def _describe(values: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.functions.clock import event_date, has_usable_time
 from thermoscope.functions.temperature import is_finite
-from thermoscope.operators.skew import Lookup, sample_pieces
+from thermoscope.operators.skew import Lookup, PieceSample
 from thermoscope.operators.steps import look_up_steps
 from thermoscope.workspace import checkpoint
 
@@ -26,8 +26,8 @@ def daily_drift(results: DataFrame, samples: DataFrame) -> DataFrame:
         event_date().alias("event_date"), "temperature"
     )
     samples = samples.where(is_finite()).select("temperature")
-    drawn, _ = sample_pieces(readings.select("temperature").unionByName(samples), _MAX_PIECES)
-    edges = np.unique(drawn.toArrow()["temperature"])
+    drawn = PieceSample(readings.select("temperature").unionByName(samples), _MAX_PIECES)
+    edges = np.unique(drawn.rows.toArrow()["temperature"])
     bins = np.arange(len(edges) + 1)
     readings = look_up_steps(readings, "temperature", edges, bins, "bin")
     samples = look_up_steps(samples, "temperature", edges, bins, "bin")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from thermoscope.operators.skew import SAMPLE_ROWS_PER_PIECE, sample_pieces
+from thermoscope.operators.skew import SAMPLE_ROWS_PER_PIECE, PieceSample
 
 # This bounds the collected sample (about a million rows), the cuts and the broadcast summaries.
 _MAX_SLICES = 1 << 15
@@ -65,6 +65,7 @@ class Series:
 
     Attributes:
         rows: the input with ``slice_no``, which never falls along a series.
+        has_cuts: whether any series was long enough to be cut.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
@@ -75,6 +76,7 @@ class Series:
         long_series, cuts = _choose_cuts(rows.select(point.alias("point")))
 
         self._is_sliced = series_hash.isin(long_series)
+        self.has_cuts = bool(cuts)
         located = rows.withColumn("point", F.when(self._is_sliced, point))
         self.rows = _count_cuts_below(located, cuts)
 
@@ -89,6 +91,8 @@ class Series:
                 for name, fold in folds.items()
             }
         )
+        if not self.has_cuts:
+            return within
         same_slice = [F.col(name).eqNullSafe(F.col(f"carried.{name}")) for name in slice_key]
         combined = {
             name: fold.combine(F.col(f"carried.{name}"), F.col(name))
@@ -130,8 +134,10 @@ def _frame(key: list[str], order: list[str], backward: bool, inclusive: bool) ->
 
 def _choose_cuts(points: DataFrame) -> tuple[list[int], list[str]]:
     """The hashes of the series that are longer than a slice, and their ascending cuts as JSON."""
-    sample, size = sample_pieces(points, _MAX_SLICES)
-    ascending = sample.orderBy("point").select(F.to_json("point")).take(2 * size)
+    sample = PieceSample(points, _MAX_SLICES)
+    if not sample.is_needed:
+        return [], []
+    ascending = sample.rows.orderBy("point").select(F.to_json("point")).take(2 * sample.size)
     quantiles = [row[0] for row in ascending[::SAMPLE_ROWS_PER_PIECE]]
     hashes = [json.loads(quantile)["series_hash"] for quantile in quantiles]
     long_series = {series for series, count in Counter(hashes).items() if count > 1}

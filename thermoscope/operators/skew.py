@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.workspace import checkpoint
+from thermoscope.workspace import small_frame
 
 BROADCAST_BYTES = 64 << 20
 
 # Work is planned in equal pieces of a table: several per task, so that hashing them to tasks
-# evens out, but neither so small that splitting costs more than it saves nor too large to hold.
+# evens out, but never too large to hold. The smallest is about 1 MB, since Spark would merge
+# smaller shuffle partitions again.
 PIECES_PER_TASK = 4
-MIN_PIECE_ROWS = 1_000
+MIN_PIECE_ROWS = 1 << 15
 MAX_PIECE_ROWS = 2_000_000
 SAMPLE_ROWS_PER_PIECE = 32
 
+# A key that fills no more pieces than this is left whole.
+_LIGHT_PIECES = 2
 _MAX_SHARDS = 1 << 20
+_MAX_FAN_OUT = 8
 _HASH_ENTRY_BYTES = 64
 
 
@@ -26,16 +30,34 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def sample_pieces(rows: DataFrame, max_pieces: int) -> tuple[DataFrame, int]:
-    """A sample for planning how to split ``rows``, and its expected size.
+def fan_out(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Spread a source that would leave most cores idle, before costly work on each of its rows.
 
-    The sample only steers work; results never depend on it.
+    A source that is wide enough is not shuffled. ``identity`` are columns that tell rows apart.
     """
-    n_rows = rows.count()
-    piece_rows = n_rows // (PIECES_PER_TASK * task_count(rows.sparkSession))
-    piece_rows = min(max(piece_rows, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
-    size = SAMPLE_ROWS_PER_PIECE * min(n_rows // piece_rows + 1, max_pieces)
-    return rows.sample(fraction=size / max(n_rows, size), seed=0), size
+    n_partitions = rows.rdd.getNumPartitions()
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not 0 < n_partitions <= n_cores // 4:
+        return rows
+    return rows.repartition(min(n_cores, _MAX_FAN_OUT * n_partitions), *identity)
+
+
+class PieceSample:
+    """A sample for planning how to split a table. It steers work; results never depend on it.
+
+    Attributes:
+        rows: about ``SAMPLE_ROWS_PER_PIECE`` rows for each piece of the table.
+        size: the expected number of those rows.
+        is_needed: whether the table is large enough for any key in it to be worth splitting.
+    """
+
+    def __init__(self, table: DataFrame, max_pieces: int):
+        n_rows = table.count()
+        piece_rows = n_rows // (PIECES_PER_TASK * task_count(table.sparkSession))
+        piece_rows = min(max(piece_rows, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
+        self.size = SAMPLE_ROWS_PER_PIECE * min(n_rows // piece_rows + 1, max_pieces)
+        self.rows = table.sample(fraction=self.size / max(n_rows, self.size), seed=0)
+        self.is_needed = n_rows > _LIGHT_PIECES * piece_rows
 
 
 class Shards:
@@ -48,11 +70,13 @@ class Shards:
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        sample, _ = sample_pieces(table.select(F.xxhash64(*key).alias("key_hash")), _MAX_SHARDS)
+        sample = PieceSample(table.select(F.xxhash64(*key).alias("key_hash")), _MAX_SHARDS)
         n_shards = F.ceil(F.count("*") / SAMPLE_ROWS_PER_PIECE).alias("n_shards")
+        sizes = sample.rows.where(F.lit(sample.is_needed)).groupBy("key_hash").agg(n_shards)
         # A heavy key fills more than two pieces, so there are at most 2^19 of these 16-byte rows.
-        heavy = sample.groupBy("key_hash").agg(n_shards).where(F.col("n_shards") > 2)
-        self._heavy = F.broadcast(checkpoint(heavy))
+        heavy = sizes.where(F.col("n_shards") > _LIGHT_PIECES).toArrow()
+        self.has_heavy_keys = heavy.num_rows > 0
+        self._heavy = F.broadcast(small_frame(table.sparkSession, heavy))
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add ``shard_no``."""

@@ -60,10 +60,13 @@ def throttle(anomalies: DataFrame, quiet_s: float = 600) -> DataFrame:
         )
 
     series = Series(anomalies.select(*RESULT_KEY, "temperature"), ["sensor_id"], ["epoch_s"])
+    if series.has_cuts:
+        links = _alerts_before_slices(series.cut_rows(), quiet_s)
+        entered = series.rows.join(links, _SLICE, "left").fillna(_NEVER, ["alert_before"])
+    else:
+        entered = series.rows.withColumn("alert_before", F.lit(_NEVER))
     return (
-        series.rows.join(_alerts_before_slices(series.cut_rows(), quiet_s), _SLICE, "left")
-        .fillna(_NEVER, ["alert_before"])
-        .groupBy(*_SLICE)
+        entered.groupBy(*_SLICE)
         .applyInArrow(walk, ALERT_SCHEMA)
         .where(F.col("epoch_s") > _NEVER)
         .groupBy(*RESULT_KEY)

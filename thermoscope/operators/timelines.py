@@ -1,6 +1,6 @@
 """Following each sensor's results through time. Results without a usable time are left out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoscope.functions.clock import MINUTE_S, bucket_no, has_usable_time
@@ -11,12 +11,22 @@ from thermoscope.schemas import RESULT_COLUMNS, RESULT_KEY
 
 
 def silences(results: DataFrame, longer_than_s: float = 300) -> DataFrame:
-    """Each pair of a sensor's consecutive reports that lie more than ``longer_than_s`` apart."""
+    """Each pair of a sensor's consecutive reports that lie more than ``longer_than_s`` apart.
+
+    No such gap fits inside a time bucket of that width, so only each bucket's first and last
+    report are shuffled. However much a sensor sends, its window holds one row per bucket.
+    """
+    in_time_order = Window.partitionBy("sensor_id").orderBy("first")
     return (
-        _per_sensor(results)
-        .accumulate(start_epoch_s=previous(F.col("epoch_s")))
-        .where(F.col("epoch_s") - F.col("start_epoch_s") > longer_than_s)
-        .select("sensor_id", "start_epoch_s", F.col("epoch_s").alias("end_epoch_s"))
+        results.where(has_usable_time())
+        .groupBy("sensor_id", bucket_no(longer_than_s))
+        .agg(F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"))
+        .select(
+            "sensor_id",
+            F.lag("last").over(in_time_order).alias("start_epoch_s"),
+            F.col("first").alias("end_epoch_s"),
+        )
+        .where(F.col("end_epoch_s") - F.col("start_epoch_s") > longer_than_s)
     )
 
 

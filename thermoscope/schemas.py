@@ -4,8 +4,11 @@
 RESULT_KEY = ("sensor_id", "epoch_s")
 RESULT_COLUMNS = (*RESULT_KEY, "temperature", "is_anomaly")
 
+# A message is identified, within its topic, by its place in the log.
+MESSAGE_KEY = ("partition_id", "log_offset")
+
 # Of two messages or two writes for one key, the greater in this order is the later.
-MESSAGE_ORDER = ("ingest_ts", "partition_id", "log_offset")
+MESSAGE_ORDER = ("ingest_ts", *MESSAGE_KEY)
 WRITE_ORDER = ("written_at", "write_id")
 
 # The JSON object that devices send. Its ``timestamp`` is called ``epoch_s`` everywhere else.

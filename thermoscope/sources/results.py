@@ -36,10 +36,10 @@ class ResultsTable(KeyedTable):
             name=name,
         )
 
-    def append(self, rows: DataFrame) -> None:
-        """Add scored messages, logged writes or plain results."""
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Scored messages, logged writes or plain results in the table's columns."""
         dated = rows.withColumn("event_date", event_date())
-        super().append(dated.withColumnsRenamed(_ARRIVAL_NAMES))
+        return super().as_stored(dated.withColumnsRenamed(_ARRIVAL_NAMES))
 
     def scan_dates_of(self, rows: DataFrame) -> DataFrame:
         """Every write in the partitions that hold the times of ``rows``; others are not read."""

@@ -70,9 +70,13 @@ class ParquetTable:
         else:
             self._register()
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns. Those that they lack are null; extra ones are left out."""
+        return rows.to(self.schema)
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows by column name. Columns that they lack are null, and extra ones are left out."""
-        rows = rows.to(self.schema)
+        """Add rows by column name."""
+        rows = self.as_stored(rows)
         if self.partition_by:
             rows = self._cluster(rows)
         if self.name is None:
@@ -135,10 +139,10 @@ class KeyedTable(ParquetTable):
         self.key = [*self.partition_by, *key]
         self.order = list(order)
 
-    def append(self, rows: DataFrame) -> None:
+    def as_stored(self, rows: DataFrame) -> DataFrame:
         if missing := set(self.key) - set(rows.columns):
             raise ValueError(f"Rows for {self.location} lack the key columns {sorted(missing)}.")
-        super().append(rows)
+        return super().as_stored(rows)
 
     def read(self, **extras: Column) -> DataFrame:
         """One row per key, plus any extra aggregates over all of the key's writes."""

@@ -12,6 +12,8 @@ from thermoscope.sources.inputs import stream_parquet
 
 DEFAULT_TOPIC = "temperature-data"
 
+# A backlog on a broker is taken in batches of this size.
+_BATCH_MESSAGES_PER_CORE = 5_000_000
 # ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
@@ -85,8 +87,9 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka broker. The session needs the ``spark-sql-kafka-0-10`` package.
 
-    A new subscriber starts at the latest offsets. ``options`` go to Spark's Kafka connector, for
-    example ``startingOffsets``, ``maxOffsetsPerTrigger`` or ``minPartitions``.
+    A new subscriber starts at the latest offsets. Reads are split into offset ranges for all cores,
+    however few or uneven the topic's partitions are. ``options`` go to Spark's Kafka connector,
+    for example ``startingOffsets``, ``maxOffsetsPerTrigger`` or ``minPartitions``.
     """
 
     connector = "kafka"
@@ -96,7 +99,13 @@ class KafkaTopic:
     ):
         self.spark = spark
         self.name = name
-        self.options = {"kafka.bootstrap.servers": servers, **options}
+        n_cores = spark.sparkContext.defaultParallelism
+        self.options = {
+            "kafka.bootstrap.servers": servers,
+            "minPartitions": str(n_cores),
+            "maxOffsetsPerTrigger": str(n_cores * _BATCH_MESSAGES_PER_CORE),
+            **options,
+        }
 
     def read(self) -> DataFrame:
         options = {**self.options, "subscribe": self.name, "startingOffsets": "earliest"}

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermoscope.sources.versions import Versions
 
-# State lives on disk rather than in the executors' heaps, unless the session says otherwise.
-_STATE_DEFAULTS = {
+# Unless the session says otherwise, state lives on disk rather than in the executors' heaps, and
+# a batch, which is cached only for a moment, is not compressed.
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -52,16 +54,16 @@ class StreamRun:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _state_defaults(stream.sparkSession):
+        with _stream_defaults(stream.sparkSession):
             return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the session can be left as it was."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, _STREAM_DEFAULTS[key])
     try:
         yield
     finally:

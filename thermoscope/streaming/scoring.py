@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoscope.model.detector import Detector
 from thermoscope.model.store import load_detector
 from thermoscope.operators.messages import accepted, rejected, validate_messages
+from thermoscope.operators.skew import fan_out
+from thermoscope.schemas import MESSAGE_KEY
 from thermoscope.sources.results import message_quarantine
 from thermoscope.sources.tables import Table
 from thermoscope.sources.topics import Topic
@@ -54,7 +56,7 @@ class ScoringSink:
     def write(self, messages: DataFrame, detector: Detector) -> MessageCounts:
         """Judge and store one batch. Writing it again changes nothing that readers see."""
         invalid = F.col("reject_reason").isNotNull()
-        with cached(detector.flag(validate_messages(messages))) as batch:
+        with cached(detector.flag(validate_messages(fan_out(messages, MESSAGE_KEY)))) as batch:
             totals = batch.agg(
                 F.count("*"),
                 F.count_if(invalid),

@@ -8,7 +8,8 @@ from thermoscope.functions.clock import MINUTE_S, bucket_start, epoch_of
 from thermoscope.functions.temperature import result_measures
 from thermoscope.model.detector import Detector
 from thermoscope.operators.messages import valid_readings
-from thermoscope.operators.skew import Lookup
+from thermoscope.operators.skew import Lookup, fan_out
+from thermoscope.schemas import MESSAGE_KEY
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.tables import LiveTable
 from thermoscope.streaming.runner import StreamRun
@@ -37,22 +38,26 @@ def start_statistics(
 ) -> StreamingQuery:
     """Keep per-sensor window statistics right under corrections and late arrivals.
 
-    A correction can lower a maximum, which no running aggregate can undo. Each batch is therefore
-    stored in ``results``, and the windows that it touches are computed afresh from there.
+    A correction can lower a maximum, which no running aggregate can undo. Readings are therefore
+    kept in ``results``, and the windows that a batch touches are computed afresh from its own
+    readings and the stored ones.
     """
     window_start = bucket_start(window_s).alias("window_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(batch.select("sensor_id", window_start).distinct()) as touched:
-            results.append(batch)
-            writes = results.scan_dates_of(batch).select("*", window_start)
-            current = results.resolve(Lookup(touched, _SENSOR_WINDOW).join(writes, "semi"))
-            statistics.revise(batch_id, current.groupBy(*_SENSOR_WINDOW).agg(*result_measures()))
+        with cached(detector.label(valid_readings(fan_out(batch, MESSAGE_KEY)))) as readings:
+            writes = results.as_stored(readings).select("*", window_start)
+            stored = results.scan_dates_of(readings).select("*", window_start)
+            if not stored.isEmpty():
+                touched = Lookup(writes.select(*_SENSOR_WINDOW).distinct(), _SENSOR_WINDOW)
+                writes = writes.unionByName(touched.join(stored, "semi"))
+            windows = results.resolve(writes).groupBy(*_SENSOR_WINDOW)
+            statistics.revise(batch_id, windows.agg(*result_measures()))
+            results.append(readings)
 
     results.ensure()
     statistics.ensure()
-    judged = detector.flag(valid_readings(messages)).withColumn("detector", F.lit(detector.name))
-    return run.for_each_batch(judged, update)
+    return run.for_each_batch(messages, update)
 
 
 def timely_counts_table(spark: SparkSession, location: str) -> LiveTable:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A collected table of bounded size as a DataFrame again."""
+    # In one chunk, because Spark stops reading an Arrow table at an empty chunk.
+    return spark.createDataFrame(table.combine_chunks())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions in a ``with`` block. A caller's cache is left alone."""
