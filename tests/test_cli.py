@@ -1,10 +1,13 @@
 """The command line, from training to the report."""
 
+import re
+
 import pytest
 
-from tests.fleet import NOW
+from tests.fleet import NOW, stepped
 from thermoscope.cli import main
-from thermoscope.sources.inputs import table_path
+from thermoscope.model.store import load_detector, save_detector
+from thermoscope.sources.inputs import read_table, table_path
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.versions import Versions
 
@@ -32,9 +35,35 @@ def test_the_whole_run_book(spark, awkward_dir, tmp_path, capsys):
     assert spark.read.text(outputs.latest()).count() == results.where("is_anomaly").count() > 0
 
 
+def test_sensor_models_recovery_and_promotion(spark, export_dir, tmp_path, capsys):
+    def at(*names):
+        return [part for name in names for part in (f"--{name}", str(tmp_path / name))]
+
+    results = ResultsTable(spark, str(tmp_path / "results"))
+    results.append(read_table(spark, export_dir, "stored_results"))
+    save_detector(spark, stepped([], [0.1], "blind"), str(tmp_path / "model"))
+    labels = table_path(export_dir, "labeled_readings")
+    log = table_path(export_dir, "sensor_messages")
+
+    # The catalog's candidate raises so many false alarms that it loses even to a blind detector.
+    for tried, deployed in [("candidate", "blind"), ("current", "current")]:
+        candidate = ["--candidate", export_dir, "--detector", tried]
+        main(["promote", *at("model"), *candidate, "--labels", labels])
+        assert load_detector(spark, str(tmp_path / "model")).name == deployed
+    main(["train-sensors", *at("results"), "--model", str(tmp_path / "sensor-models")])
+    scoring = at("model", "sensor-models", "results", "quarantine")
+    main(["score", "--log", log, *scoring, *at("progress")])
+    main(["recover", *scoring])
+    assert re.search(r"Recovered [1-9]\d* readings", capsys.readouterr().out)
+    judges = {row.detector for row in results.read().select("detector").distinct().collect()}
+    assert {"current", "sensor_1"} <= judges and "blind" not in judges
+
+
 def test_ready_made_jobs_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert "time_range_summaries" in capsys.readouterr().out
+    main(["jobs", "recover_quarantined"])
+    assert "reject_reason" in capsys.readouterr().out
     main(["run", "time_range_summaries", "--data", awkward_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
 

@@ -3,20 +3,27 @@
 import datetime
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
 from tests.compare import assert_rows, utc
-from tests.fleet import frame
+from tests.fleet import frame, message, stepped
+from thermoscope.model.store import save_detector
 from thermoscope.sources.cassandra import CassandraResults
+from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import KafkaTopic
 from thermoscope.streaming.feeds import publish
+from thermoscope.streaming.runner import StreamRun
+from thermoscope.streaming.scoring import ScoringSink, start_scoring
 
 
 @pytest.fixture
@@ -37,6 +44,23 @@ def broker(spark, monkeypatch):
             arrival = datetime.datetime.fromtimestamp(100, datetime.UTC)
             yield (b"key", self.file.read_bytes(), self.topic, 2, 7, arrival, 0)
 
+    class Subscription(DataSourceStreamReader):
+        def __init__(self, options):
+            assert int(options["minPartitions"]) >= 1 and "startingOffsets" not in options
+            self.connection = Connection(options)
+
+        def initialOffset(self):
+            return {"offset": 7}
+
+        def latestOffset(self):
+            return {"offset": 8}
+
+        def partitions(self, start, end):
+            return [InputPartition(0)]
+
+        def read(self, partition):
+            return self.connection.read(partition)
+
     class Broker(DataSource):
         def schema(self):
             return (
@@ -47,6 +71,9 @@ def broker(spark, monkeypatch):
         def reader(self, schema):
             return Connection(self.options)
 
+        def streamReader(self, schema):
+            return Subscription(self.options)
+
         def writer(self, schema, overwrite):
             return Connection(self.options)
 
@@ -62,6 +89,35 @@ def test_a_reading_goes_through_the_kafka_envelope(spark, broker, tmp_path):
     assert topic.read().dtypes == frame(spark, "sensor_messages", []).dtypes
 
 
+def test_the_scoring_stream_follows_a_kafka_topic(spark, broker, tmp_path):
+    topic, model = KafkaTopic(spark, str(tmp_path), "readings"), str(tmp_path / "model")
+    publish(frame(spark, "sensor_readings", [("a", 5.5, 55.0)]), topic)
+    save_detector(spark, stepped([40], [0.1, 0.9]), model)
+    sink = ScoringSink(ResultsTable(spark, str(tmp_path / "results")), str(tmp_path / "rejects"))
+    query = start_scoring(topic, model, sink, StreamRun(str(tmp_path / "progress"), "1 second"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(sink.results.read().select("sensor_id", "is_anomaly", "position"), [("a", True, 7)])
+
+
+def test_cassandra_is_sent_each_result_as_of_its_arrival(spark, tmp_path, monkeypatch):
+    messages = frame(spark, "sensor_messages", [message(1, 100, ("a", 5.5, 55.0))])
+    sent, writer = {}, Mock()
+
+    def write_to(rows, name):
+        sent[name] = [row.asDict() for row in rows.collect()]
+        return writer
+
+    monkeypatch.setattr(type(messages), "writeTo", write_to)
+    sink = ScoringSink(CassandraResults(spark, "ring.fleet.results"), str(tmp_path))
+    sink.write(messages, stepped([40], [0.1, 0.9]))
+    result = {"sensor_id": "a", "timestamp": 5.5, "temperature": 55.0, "is_anomaly": True}
+    assert sent == {"ring.fleet.results": [result | {"arrived_us": 100_000_000}]}
+    writer.option.assert_called_once_with("writetime", "arrived_us")
+
+
 def test_a_table_in_the_cassandra_layout_reads_as_results(spark):
     stored = "SELECT 'a' AS sensor_id, 5.5D AS timestamp, true AS is_anomaly, 55D AS temperature"
     spark.sql(stored).write.saveAsTable("served")

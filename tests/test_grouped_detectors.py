@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from tests import plain_forest
 from tests.compare import assert_judged_by_own_forest, assert_rows, duck, rows_of
-from tests.fleet import NOW
-from thermoscope.model.grouped import judge_per_sensor, judge_walking_forward
+from tests.fleet import INF, NOW, frame, message, stepped
+from thermoscope.model.grouped import (
+    SensorDetectors,
+    judge_per_sensor,
+    judge_walking_forward,
+    train_per_sensor,
+)
 from thermoscope.model.store import load_detector
 from thermoscope.operators import skew
-from thermoscope.plans import training
+from thermoscope.plans import scoring, training
+from thermoscope.plans.sql import statements
+from thermoscope.sources.results import ResultsTable
+from thermoscope.streaming.scoring import ScoringSink
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +63,51 @@ def test_other_sensors_layout_and_join_strategy_do_not_affect_a_model(
     assert_rows(judge_per_sensor(alone, fallback, str(tmp_path)), among_others)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_the_stream_judges_each_sensor_by_its_own_saved_forest(
+    spark, awkward_dir, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    streamed = scoring.stream_per_sensor_scoring(spark, awkward_dir, str(tmp_path))
+    tables = duck(awkward_dir)
+    trained = tables.sql(
+        "SELECT sensor_id FROM stored_results WHERE isfinite(temperature) "
+        "GROUP BY sensor_id HAVING count(*) >= 256"
+    ).fetchall()
+    own = {name: load_detector(spark, str(tmp_path / "sensor_models"), name) for (name,) in trained}
+    fallback, expected = load_detector(spark, awkward_dir), []
+    for sensor, clock, temperature, _ in tables.sql(statements()["score_stream"]).fetchall():
+        detector = own.get(sensor, fallback)
+        flagged = temperature is not None and detector.curve.at(temperature) > detector.score_cut
+        expected.append((sensor, clock, temperature, flagged, detector.name))
+    # The empty id has a stored history, but its messages are quarantined.
+    assert {row[-1] for row in expected} == {"current", "sensor_1", *own} - {""}
+    assert_rows(streamed, expected)
+
+
+def test_without_history_or_messages_per_sensor_scoring_is_empty(spark, empty_dir):
+    assert scoring.stream_per_sensor_scoring(spark, empty_dir).isEmpty()
+
+
+def test_a_sensors_verdicts_flip_exactly_where_its_scores_cross_the_cut(spark, results, tmp_path):
+    models = train_per_sensor(results.where("sensor_id = 'cold_room'"), str(tmp_path / "models"))
+    own = load_detector(spark, str(tmp_path / "models"))
+    probes = np.concatenate([own.curve.edges, np.nextafter(own.curve.edges, INF)])
+    readings = [("cold_room", i, probe) for i, probe in enumerate([*probes.tolist(), None])]
+    readings.append(("newcomer", -1, 4.0))
+    messages = [message(offset, NOW, reading) for offset, reading in enumerate(readings)]
+
+    table = ResultsTable(spark, str(tmp_path / "results"))
+    sink = ScoringSink(table, str(tmp_path / "rejects"), keep_scores=True)
+    judge = SensorDetectors(models, fallback=stepped([20], [0.9, 0.1]))
+    sink.write(frame(spark, "sensor_messages", messages), judge)
+    expected = [(i, score, score > own.score_cut) for i, score in enumerate(own.curve.at(probes))]
+    assert_rows(
+        table.read().select("epoch_s", "score", "is_anomaly"),
+        [*expected, (len(probes), None, False), (-1, 0.9, True)],
+    )
+
+
 def test_each_date_is_judged_by_the_week_before_it(spark, results, tmp_path):
     judged = judge_walking_forward(results, str(tmp_path)).toPandas()
     history = results.toPandas()

@@ -11,7 +11,7 @@ from tests import fleet
 from tests.compare import assert_rows, duck, rows_of
 from tests.fleet import INF, LIMIT, NAN, NOW, frame, message
 from thermoscope.functions.clock import event_time
-from thermoscope.operators.log_quality import offset_gaps
+from thermoscope.operators.log_quality import field_census, offset_gaps
 from thermoscope.operators.messages import parse_messages, validate_messages
 from thermoscope.plans import ingest
 from thermoscope.sources.inputs import stream_table
@@ -68,6 +68,27 @@ def test_each_payload_is_parsed_and_judged_on_its_own(spark):
     )
 
 
+@pytest.mark.parametrize("last_field", ['"x":1', '"x":NaN'], ids=["strict", "lenient"])
+def test_field_types_are_the_same_by_either_parser(spark, last_field):
+    values = {
+        "string": ['"7"', '""', '"null"', '"\\u00fc\\""'],
+        "number": ["7", "-0.001", "1e400", "1" * 50, "0." + "0" * 50 + "1"],
+        "boolean": ["true", "false"],
+        "null": ["null"],
+        "array": ["[]", '[1, "a", null, [2.5]]', "[0.5, " + "9" * 38 + "]"],
+    }
+    typed = [(kind, text) for kind, texts in values.items() for text in texts]
+    fields = [(f"F.`{i} ü", kind, text) for i, (kind, text) in enumerate(typed)]
+    payload = "{" + "".join(f'"{name}": {text}, ' for name, _, text in fields) + last_field + "}"
+    payloads = [payload, payload + "}", payload[:-1], f"[{payload}]"]
+    log = [message(offset, NOW, text.encode()) for offset, text in enumerate(payloads)]
+    census = field_census(frame(spark, "sensor_messages", log))
+    assert_rows(
+        census.select("field_name", "json_type", "n_messages"),
+        [("x", "number", 1), *((name, kind, 1) for name, kind, _ in fields)],
+    )
+
+
 def test_clocks_are_rounded_to_the_nearest_microsecond_in_every_era(spark):
     rng = random.Random(2)
     clocks = [rng.uniform(-span, span) for span in (1, 1e5, 2e9, LIMIT) for _ in range(500)]

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.fleet import NOW, frame
-from thermoscope.operators import skew, throttling
+from thermoscope.operators import saved_selections, skew, throttling
 from thermoscope.operators.baselines import clipped_baselines
 from thermoscope.operators.ordered import Series, following, previous, running_sum
 from thermoscope.operators.regimes import find_regimes
-from thermoscope.operators.skew import Lookup, Shards
+from thermoscope.operators.skew import Lookup, Shards, fan_out
 from thermoscope.operators.timelines import episodes, stuck_runs
 from thermoscope.plans import jobs
 
@@ -37,6 +37,23 @@ def test_no_slice_or_shard_holds_much_of_the_table(skewed):
     assert largest_group(Shards(skewed, ["key"]).salt(skewed), "key", "shard_no") < N_ROWS / 15
 
 
+def test_a_table_of_two_pieces_is_left_whole(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", N_ROWS // 2)
+    series = Series(skewed, [], ["id"])
+    assert not series.has_cuts and not Shards(skewed, ["key"]).has_heavy_keys
+    assert series.numbered("seq_no").where("seq_no = id + 1").count() == N_ROWS
+
+
+def test_only_a_narrow_source_is_fanned_out(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+
+    def partitions_after(n_partitions: int) -> int:
+        rows = fan_out(spark.range(0, 1_000, 1, n_partitions), ["id"])
+        return rows.select(F.spark_partition_id()).distinct().count()
+
+    assert [partitions_after(n) for n in (1, 3, 5, 20)] == [8, 16, 5, 20]
+
+
 @pytest.mark.parametrize("tasks", [8, 500])
 def test_folds_cross_slices_in_both_directions(skewed, monkeypatch, tasks):
     monkeypatch.setattr(skew, "task_count", lambda _: tasks)
@@ -83,6 +100,12 @@ def test_jobs_are_right_when_nothing_may_be_broadcast(spark, awkward_dir, monkey
     assert_matches_sql(jobs()[job](spark, awkward_dir), job, awkward_dir)
 
 
+def test_selections_with_too_many_limits_to_round_to(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(saved_selections, "MAX_ROUNDING_ENDS", 3)
+    job = "saved_filter_summaries"
+    assert_matches_sql(jobs()[job](spark, awkward_dir), job, awkward_dir)
+
+
 def test_one_run_may_span_every_slice(spark):
     frozen = spark.range(20_000).selectExpr(
         "'a' AS sensor_id", "id * 300D AS epoch_s", "85D AS temperature", "true AS is_anomaly"

@@ -1,6 +1,7 @@
 """Anomaly detection and monitoring for temperature telemetry on Apache Spark."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -9,25 +10,30 @@ from pyspark.sql import SparkSession
 
 from thermoscope import plans, schemas
 from thermoscope.model.forest import ForestSettings
+from thermoscope.model.grouped import train_per_sensor
+from thermoscope.model.store import load_detector
 from thermoscope.model.training import SAMPLE_KEY, pool_populations
 from thermoscope.operators.selection import STATUSES, TEMPERATURE_FILTERS, TIME_RANGES, Selection
 from thermoscope.sources.cassandra import CassandraResults
 from thermoscope.sources.inputs import stream_parquet
-from thermoscope.sources.results import ResultsTable
+from thermoscope.sources.results import ResultsTable, message_quarantine
 from thermoscope.sources.tables import Table
 from thermoscope.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from thermoscope.streaming import feeds
 from thermoscope.streaming.adaptive import AdaptiveScorer
 from thermoscope.streaming.runner import StreamRun
-from thermoscope.streaming.scoring import ScoringSink, start_scoring
-from thermoscope.workflows.deployment import train_and_save
+from thermoscope.streaming.scoring import ScoringSink, load_judge, start_scoring
+from thermoscope.workflows import deployment, maintenance
+from thermoscope.workflows.deployment import PromotionPolicy, train_and_save
 from thermoscope.workflows.serving import refresh_dashboard, write_anomaly_report
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The master and all Spark settings come from ``spark-submit``."""
+    """Run one command. The master and Spark's settings come from ``spark-submit``."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("thermoscope").setLevel(args.log_level)
     try:
         args.command(args)
     except (FileNotFoundError, ValueError) as error:
@@ -42,6 +48,21 @@ def train(args: Namespace) -> None:
     print(f"Trained on {detector.n_train} samples; scores above {detector.score_cut} are flagged.")
 
 
+def train_sensors(args: Namespace) -> None:
+    """Train a detector for each sensor on its stored results and save them all."""
+    models = train_per_sensor(_results(args).read(), args.model, _from_args(ForestSettings, args))
+    print(f"Trained detectors for {models.count()} sensors.")
+
+
+def promote(args: Namespace) -> None:
+    """Replace the saved detector by a candidate if labelled readings show it to be better."""
+    spark = _session()
+    candidate = load_detector(spark, args.candidate, args.detector)
+    labeled = spark.read.schema(schemas.LABELED_READING).parquet(args.labels)
+    policy = _from_args(PromotionPolicy, args)
+    deployment.promote(candidate, labeled, args.model, policy).show(vertical=True)
+
+
 def publish(args: Namespace) -> None:
     """Publish a Parquet table of readings to the topic; with --progress, follow it as a stream."""
     if args.progress:
@@ -55,6 +76,8 @@ def score(args: Namespace) -> None:
     """Score the topic's messages as a stream into the results table."""
     if args.adaptive and args.cassandra:
         raise ValueError("--adaptive learns from arrival times, which only --results keeps.")
+    if args.adaptive and args.sensor_models:
+        raise ValueError("--adaptive retrains the fleet's detector and takes no --sensor-models.")
     sink = ScoringSink(_results(args), args.quarantine, args.keep_scores)
     run = _from_args(StreamRun, args)
     if args.adaptive:
@@ -62,11 +85,20 @@ def score(args: Namespace) -> None:
         scorer.start(_topic(args), run).awaitTermination()
         scorer.await_training()
     else:
-        start_scoring(_topic(args), args.model, sink, run, args.detector).awaitTermination()
+        judges = {"detector_name": args.detector, "sensor_models_location": args.sensor_models}
+        start_scoring(_topic(args), args.model, sink, run, **judges).awaitTermination()
     counts = sink.counts
     print(f"Read {counts.consumed} messages: {counts.rejected} rejected, {counts.flagged} flagged.")
 
 
+def recover(args: Namespace) -> None:
+    """Store the readings that can be salvaged from the quarantine. Stop the stream first."""
+    spark = _session()
+    quarantine = message_quarantine(spark, args.quarantine)
+    judge = load_judge(spark, args.model, args.detector, args.sensor_models)
+    print(f"Recovered {maintenance.recover(quarantine, judge, _results(args))} readings.")
+
+
 def dashboard(args: Namespace) -> None:
     """Write the dashboard's summary, chart series and sensor list for a selection."""
     selection = _from_args(Selection, args)
@@ -97,28 +129,43 @@ def run(args: Namespace) -> None:
         result.show()
 
 
-def jobs(_: Namespace) -> None:
-    """List the ready-made jobs."""
+def jobs(args: Namespace) -> None:
+    """List the ready-made jobs, or describe one."""
+    if args.job:
+        print(inspect.getdoc(plans.jobs()[args.job]))
+        return
     for name, job in plans.jobs().items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="thermoscope", description=__doc__)
+    parser = ArgumentParser(prog="thermoscope", description=__doc__, allow_abbrev=False)
+    parser.add_argument("--log-level", choices=("INFO", "WARNING", "ERROR"), default="INFO")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Namespace], None], **locations: str) -> ArgumentParser:
         summary = command.__doc__
-        options = commands.add_parser(command.__name__, help=summary, description=summary)
+        options = commands.add_parser(_dashed(command.__name__), help=summary, description=summary)
         options.set_defaults(command=command)
         for name, meaning in locations.items():
             options.add_argument(f"--{name}", required=True, metavar="PATH", help=meaning)
         return options
 
     options = add(train, normal="normal samples", hot="hot samples", model="model location")
-    for setting in fields(ForestSettings):
-        flag = f"--{setting.name.replace('_', '-')}"
-        options.add_argument(flag, type=type(setting.default), default=setting.default)
+    _add_settings(options, ForestSettings)
+
+    options = add(train_sensors, model="location of the sensors' models")
+    _add_results_options(options)
+    _add_settings(options, ForestSettings)
+
+    options = add(
+        promote,
+        model="model location of the deployed detector",
+        candidate="model location or detector catalog",
+        labels="table of labelled readings",
+    )
+    options.add_argument("--detector", help="which of several candidates to try")
+    _add_settings(options, PromotionPolicy)
 
     options = add(publish, readings="table of sensor_id, epoch_s and temperature")
     options.add_argument("--progress", metavar="PATH", help="where a stream saves its progress")
@@ -133,10 +180,16 @@ def _parser() -> ArgumentParser:
     _add_stream_options(options)
     _add_results_options(options)
     options.add_argument("--keep-scores", action="store_true", help="store scores with the flags")
+    options.add_argument("--sensor-models", metavar="PATH", help="as saved by train-sensors")
     judge = options.add_mutually_exclusive_group()
     judge.add_argument("--detector", help="which of several saved detectors to use")
     judge.add_argument("--adaptive", action="store_true", help="retrain when flagging drifts")
 
+    options = add(recover, model="model location or detector catalog", quarantine="as for score")
+    _add_results_options(options)
+    options.add_argument("--sensor-models", metavar="PATH", help="as for score")
+    options.add_argument("--detector", help="as for score")
+
     options = add(dashboard, output="where each refresh is written as a new version")
     _add_results_options(options)
     _add_selection_options(options)
@@ -149,10 +202,17 @@ def _parser() -> ArgumentParser:
     options.add_argument("--output", metavar="PATH", help="new Parquet folder for the result")
     options.add_argument("--folder", metavar="PATH", help="where the job keeps its own tables")
     options.add_argument("--now", type=float, help="in epoch seconds")
-    add(jobs)
+    add(jobs).add_argument("job", nargs="?", choices=plans.jobs(), metavar="job")
     return parser
 
 
+def _add_settings(options: ArgumentParser, settings: type) -> None:
+    """An option for each field of a dataclass, with the field's default."""
+    for field in fields(settings):
+        flag = f"--{_dashed(field.name)}"
+        options.add_argument(flag, type=type(field.default), default=field.default)
+
+
 def _add_stream_options(options: ArgumentParser) -> None:
     log = options.add_mutually_exclusive_group(required=True)
     log.add_argument("--log", metavar="PATH", help="folder that holds the topic")
@@ -187,8 +247,14 @@ def _add_selection_options(options: ArgumentParser) -> None:
     options.set_defaults(**{choice.name: choice.default for choice in fields(Selection)})
 
 
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")
+
+
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("thermoscope").getOrCreate()
+    """The commands serve no web page; Spark's event log has the same figures."""
+    builder = SparkSession.builder.appName("thermoscope")
+    return builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _topic(args: Namespace) -> Topic:

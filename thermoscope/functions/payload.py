@@ -10,6 +10,15 @@ _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 # A JSON string, closed or cut off. Possessive, so that a long string needs no backtracking.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
+# The JSON type behind each SQL type of a variant. All others are numbers.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def encode_reading() -> Column:
     """The payload for a row's ``sensor_id``, ``temperature`` and ``epoch_s``."""
@@ -39,10 +48,17 @@ def is_json_object(payload: str = "payload") -> Column:
     return _fields(F.col(payload).cast("string")).isNotNull()
 
 
+def json_objects(payload: str = "payload") -> Column:
+    """The payload's JSON object, or the objects of its JSON array, each as a map of texts."""
+    text = F.col(payload).cast("string")
+    listed = _whole_value(text, "ARRAY<MAP<STRING, STRING>>")
+    return F.coalesce(listed, F.array(_fields(text)))
+
+
 def field_types(payload: str = "payload") -> Column:
     """The distinct (``field_name``, ``json_type``) of a JSON object's top level, else null.
 
-    A flat object in strict JSON is read as a variant. That is three times as fast as the reading
+    A flat object in strict JSON is read as a variant. That is twice as fast as the reading
     which the rest needs, such as objects with a bare NaN.
     """
     text = F.col(payload).cast("string")
@@ -56,13 +72,11 @@ def _may_close_early(payload: str) -> Column:
 
 
 def _strict_field_types(text: Column) -> Column:
+    json_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+
     def describe(field: Column) -> Column:
         sql_type = F.substring_index(F.schema_of_variant(field["value"]), "<", 1)
-        json_type = (
-            F.when(sql_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(sql_type))
-            .when(sql_type != "VOID", "number")
-            .otherwise("null")
-        )
+        json_type = F.coalesce(F.try_element_at(json_types, sql_type), F.lit("number"))
         return F.struct(field["key"].alias("field_name"), json_type.alias("json_type"))
 
     fields = F.try_variant_get(F.try_parse_json(text), "$", "MAP<STRING, VARIANT>")
@@ -94,7 +108,12 @@ def _lenient_field_types(text: Column) -> Column:
 
 
 def _fields(text: Column) -> Column:
-    """A JSON object's top level. Parsing it inside an array makes text after it an error."""
+    """A JSON object's top level, or null for any other text."""
+    return _whole_value(text, "MAP<STRING, STRING>")
+
+
+def _whole_value(text: Column, sql_type: str) -> Column:
+    """One JSON value of the type, else null. Inside an array, text after the value is an error."""
     enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = F.from_json(enclosed, "ARRAY<MAP<STRING, STRING>>", _JSON_OPTIONS)
+    items = F.from_json(enclosed, f"ARRAY<{sql_type}>", _JSON_OPTIONS)
     return F.when(F.size(items) == 2, F.get(items, 0))

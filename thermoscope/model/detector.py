@@ -1,9 +1,10 @@
 """A trained detector, applied to batches and streams without leaving the JVM."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.functions.temperature import LARGEST_DOUBLE
@@ -17,6 +18,16 @@ CANDIDATE = "candidate"
 _MAX_INLINE_FLIPS = 64
 
 
+class Judge(Protocol):
+    """What gives the scoring stream its verdicts: one detector, or one for each sensor."""
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_anomaly`` and, as ``detector``, the name of the one that decided it."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``."""
+
+
 @dataclass(frozen=True, eq=False)
 class Detector:
     """Flags the temperatures whose score is strictly above ``score_cut``.
@@ -88,3 +99,23 @@ def with_verdict(scored: DataFrame) -> DataFrame:
     """Add ``is_anomaly`` to rows that have ``score`` and ``score_cut``."""
     above_cut = F.col("score") > F.col("score_cut")
     return scored.withColumn("is_anomaly", F.coalesce(above_cut, F.lit(False)))
+
+
+def flagged_ranges() -> Column:
+    """The maximal intervals (``above``, ``up_to``] that a row of a model table flags, ascending.
+
+    An unbounded end is null. A forest has a handful of these, where its curve has thousands of
+    steps.
+    """
+
+    def flagged(step: Column) -> Column:
+        return F.coalesce(F.get("scores", step) > F.col("score_cut"), F.lit(False))
+
+    def interval(first: Column, last: Column) -> Column:
+        above, up_to = F.get("edges", first - 1), F.get("edges", last)
+        return F.struct(above.alias("above"), up_to.alias("up_to"))
+
+    steps = F.sequence(F.lit(0), F.size("edges"))
+    firsts = F.filter(steps, lambda step: flagged(step) & ~flagged(step - 1))
+    lasts = F.filter(steps, lambda step: flagged(step) & ~flagged(step + 1))
+    return F.zip_with(firsts, lasts, interval)

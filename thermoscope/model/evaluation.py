@@ -9,7 +9,7 @@ from thermoscope.functions.clock import event_date, has_usable_time
 from thermoscope.functions.randomness import stable_uniform
 from thermoscope.functions.temperature import is_finite
 from thermoscope.model.calibration import detector_table, score_histogram
-from thermoscope.model.detector import Detector, with_verdict
+from thermoscope.model.detector import Detector, flagged_ranges, with_verdict
 from thermoscope.schemas import RESULT_KEY
 
 
@@ -108,6 +108,33 @@ def compare_daily(readings: DataFrame, current: Detector, candidate: Detector) -
     )
 
 
+def compare_on_labels(labeled: DataFrame, current: Detector, candidate: Detector) -> DataFrame:
+    """One row on how two detectors fare with the very same labelled readings.
+
+    ``n_fixed`` counts the readings that only the candidate gets right, ``n_broken`` those that
+    only the current detector does. ``evidence`` is McNemar's statistic: by how many standard
+    deviations the first exceeds the second if both detectors are really equally good.
+    """
+    spike = F.col("is_spike")
+    judged = current.flag(labeled.where(spike.isNotNull()), result="by_current")
+    judged = candidate.flag(judged, result="by_candidate")
+    by_current, by_candidate = F.col("by_current"), F.col("by_candidate")
+    fixed = F.count_if((by_candidate == spike) & (by_current != spike))
+    broken = F.count_if((by_current == spike) & (by_candidate != spike))
+
+    def recall(flagged: Column) -> Column:
+        return F.try_divide(F.count_if(flagged & spike), F.count_if(spike))
+
+    return judged.agg(
+        F.count("*").alias("n_labeled"),
+        fixed.alias("n_fixed"),
+        broken.alias("n_broken"),
+        F.try_divide(fixed - broken, F.sqrt(fixed + broken)).alias("evidence"),
+        recall(by_current).alias("current_recall"),
+        recall(by_candidate).alias("candidate_recall"),
+    )
+
+
 def add_spikes(
     results: DataFrame,
     rate: float = 0.1,
@@ -154,20 +181,6 @@ def anomaly_ranges(models: DataFrame) -> DataFrame:
 
     An unbounded end is null, and ``range_no`` counts a detector's intervals upwards from 1.
     """
-
-    def flagged(step: Column) -> Column:
-        return F.coalesce(F.get("scores", step) > F.col("score_cut"), F.lit(False))
-
-    steps = F.sequence(F.lit(0), F.size("edges"))
-    firsts = F.filter(steps, lambda step: flagged(step) & ~flagged(step - 1))
-    lasts = F.filter(steps, lambda step: flagged(step) & ~flagged(step + 1))
-    ranges = F.zip_with(
-        firsts,
-        lasts,
-        lambda first, last: F.struct(
-            F.get("edges", first - 1).alias("above"), F.get("edges", last).alias("up_to")
-        ),
-    )
-    return models.select("detector", F.posexplode(ranges)).select(
+    return models.select("detector", F.posexplode(flagged_ranges())).select(
         "detector", (F.col("pos") + 1).alias("range_no"), "col.above", "col.up_to"
     )

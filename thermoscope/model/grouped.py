@@ -7,17 +7,19 @@ copied to each shard.
 
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermoscope.functions.clock import event_date, has_usable_time
 from thermoscope.functions.temperature import is_finite
 from thermoscope.model.calibration import quantile_cuts
-from thermoscope.model.detector import Detector, with_verdict
+from thermoscope.model.detector import Detector, flagged_ranges, with_verdict
 from thermoscope.model.forest import ForestSettings, ScoreCurve, curve_of_forest, grow_forest
 from thermoscope.model.sampling import POOL_COLUMNS, draw_pool, grow_from_pool, pool_rows
 from thermoscope.model.store import CURVE_SCHEMA, MODEL_SCHEMA, save_models
@@ -26,28 +28,31 @@ from thermoscope.schemas import RESULT_KEY
 from thermoscope.workspace import materialize
 
 
+def train_per_sensor(
+    results: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Train a detector on each sensor's finite temperatures, save them and return the models.
+
+    The models are named by their sensors' ids. A sensor with too few rows to fill a tree has none.
+    """
+    readings = results.where(is_finite()).select(*RESULT_KEY, "temperature")
+    models = GroupedReadings(readings, "sensor_id").train(F.array("sensor_id"), settings)
+    return save_models(models, model_location)
+
+
 def judge_per_sensor(
     results: DataFrame,
     fallback: Detector,
     model_location: str,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Judge each finite temperature by a detector trained on its own sensor's history.
+    """Train and save as ``train_per_sensor`` does, and judge the training rows by their models.
 
-    The models are saved under their sensors' ids. A sensor with too few rows to fill a tree is
-    judged by ``fallback`` and has ``own_model`` false.
+    A sensor without a model is judged by ``fallback`` and has ``own_model`` false.
     """
     readings = results.where(is_finite()).select(*RESULT_KEY, "temperature")
-    sensors = GroupedReadings(readings, "sensor_id")
-    models = save_models(sensors.train(F.array("sensor_id"), settings), model_location)
-    return with_verdict(
-        fallback.score(sensors.score(models), result="fallback_score").select(
-            *readings.columns,
-            F.col("score_cut").isNotNull().alias("own_model"),
-            F.coalesce("score", "fallback_score").alias("score"),
-            F.coalesce("score_cut", F.lit(fallback.score_cut)).alias("score_cut"),
-        )
-    )
+    models = train_per_sensor(readings, model_location, settings)
+    return with_verdict(_score_by_sensor(readings, models, fallback))
 
 
 def judge_walking_forward(
@@ -69,6 +74,39 @@ def judge_walking_forward(
     return with_verdict(dates.score(models).where(F.col("score_cut").isNotNull()))
 
 
+class SensorDetectors:
+    """The models of ``train_per_sensor`` as a judge of new readings, for the scoring stream.
+
+    A sensor without a model is judged by ``fallback``. Verdicts need only each model's few flagged
+    ranges, which are worked out once, so a batch costs a lookup by sensor and no Python.
+    """
+
+    def __init__(self, models: DataFrame, fallback: Detector):
+        self.models = models
+        self.fallback = fallback
+        ranges = models.select(F.col("detector").alias("sensor_id"), flagged_ranges().alias("own"))
+        self._ranges = Lookup(materialize(ranges), ["sensor_id"])
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_anomaly`` and ``detector``, which is the sensor's id if it has a model."""
+        temperature, has_model = F.col("temperature"), F.col("own").isNotNull()
+
+        def holds(interval: Column) -> Column:
+            outside = (temperature <= interval["above"]) | (temperature > interval["up_to"])
+            return ~F.coalesce(outside, F.lit(False))
+
+        own_verdict = F.when(is_finite(), F.exists("own", holds)).otherwise(False)
+        labels = {
+            "is_anomaly": F.when(has_model, own_verdict).otherwise(F.col("is_anomaly")),
+            "detector": F.when(has_model, F.col("sensor_id")).otherwise(F.col("detector")),
+        }
+        return self._ranges.join(self.fallback.label(rows), "left").withColumns(labels).drop("own")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``. This reads whole models, and so costs far more than a verdict."""
+        return _score_by_sensor(rows, self.models, self.fallback).select(*rows.columns, "score")
+
+
 class GroupedReadings:
     """Finite readings in groups by ``key``, where each group is to have a detector of its own."""
 
@@ -76,84 +114,107 @@ class GroupedReadings:
         self.readings = readings
         self.key = key
         self.key_type = readings.schema[key].dataType.simpleString()
-        self.shards = Shards(readings, [key])
 
-    def train(self, teaches: Column, settings: ForestSettings) -> DataFrame:
+    @cached_property
+    def shards(self) -> Shards:
+        """How the readings are split, worked out when it is first needed."""
+        return Shards(self.readings, [self.key])
+
+    def train(self, trains: Column, settings: ForestSettings) -> DataFrame:
         """A model table with a detector, named by its key, for each key with enough to learn from.
 
-        ``teaches`` gives, from a reading's key, its *pupils*: the few keys whose detectors it
-        trains. A small pupil, with no more rows than a pool, is trained in one task. A large one
-        grows its forest from a pool, and the forest then visits all of its rows for the cut.
+        ``trains`` gives, from a reading's key, its *targets*: the few keys whose detectors learn
+        from it, such as its own sensor or the seven dates after its own. A small target, with no
+        more rows than a pool, is trained in one task. A large one grows its forest from a pool,
+        and the forest then visits all of its rows for the cut.
         """
-        teachers = self._teachers_of_large_pupils(teaches, settings)
-        small_pupils = F.explode(F.coalesce("small_pupils", teaches)).alias("pupil")
-        models = self._per_pupil(
-            teachers.join(self.readings, "left").select(small_pupils, "temperature"),
+        routes = self._routes_to_large_targets(trains, settings)
+        small_targets = F.explode(F.coalesce("small_targets", trains)).alias("target")
+        models = self._per_target(
+            routes.join(self.readings, "left").select(small_targets, "temperature"),
             lambda rows: _train_on_all(rows, settings),
             f"n_train BIGINT, score_cut DOUBLE, {CURVE_SCHEMA}",
         )
-        if not teachers.is_empty:
-            forests = materialize(self._grow_large(teachers, settings))
-            cuts = self._cut_large(teachers, forests, settings.contamination)
-            models = models.unionByName(forests.join(cuts, "pupil"))
+        if not routes.is_empty:
+            forests = materialize(self._grow_large(routes, settings))
+            cuts = self._cut_large(routes, forests, settings.contamination)
+            models = models.unionByName(forests.join(cuts, "target"))
         labels = {name: F.lit(value) for name, value in asdict(settings).items()}
-        named = models.withColumns({"detector": F.col("pupil").cast("string"), **labels})
+        named = models.withColumns({"detector": F.col("target").cast("string"), **labels})
         return named.to(StructType.fromDDL(MODEL_SCHEMA))
 
     def score(self, models: DataFrame) -> DataFrame:
         """Add ``n_train``, ``score`` and ``score_cut`` by each row's model; nulls without one."""
         keyed = models.withColumn(self.key, F.col("detector").cast(self.key_type))
-        schema = f"{self.readings.schema.toDDL()}, n_train BIGINT, score DOUBLE, score_cut DOUBLE"
-        return self.shards.cogroup(self.readings, keyed).applyInArrow(_score_shard, schema)
+        added = StructType.fromDDL("n_train BIGINT, score DOUBLE, score_cut DOUBLE")
+        schema = StructType([*self.readings.schema, *added])
+        # Times arrive labelled with the session's zone, but Spark takes them back only as UTC.
+        returned = to_arrow_schema(schema)
+        return self.shards.cogroup(self.readings, keyed).applyInArrow(
+            lambda rows, model: _score_shard(rows, model).cast(returned), schema
+        )
 
-    def _teachers_of_large_pupils(self, teaches: Column, settings: ForestSettings) -> Lookup:
+    def _routes_to_large_targets(self, trains: Column, settings: ForestSettings) -> Lookup:
+        """For each key that feeds a large target, its small targets and its large ones."""
         is_large = F.col("n_train") > pool_rows(settings)
-        teachers = (
+        routes = (
             self.readings.groupBy(self.key)
             .count()
-            .withColumn("pupil", F.explode(teaches))
-            .withColumn("n_train", F.sum("count").over(Window.partitionBy("pupil")))
+            .withColumn("target", F.explode(trains))
+            .withColumn("n_train", F.sum("count").over(Window.partitionBy("target")))
             .groupBy(self.key)
             .agg(
-                F.array_agg(F.when(~is_large, F.col("pupil"))).alias("small_pupils"),
-                F.array_agg(F.when(is_large, F.struct("pupil", "n_train"))).alias("large_pupils"),
+                F.array_agg(F.when(~is_large, F.col("target"))).alias("small_targets"),
+                F.array_agg(F.when(is_large, F.struct("target", "n_train"))).alias("large_targets"),
             )
-            .where(F.size("large_pupils") > 0)
+            .where(F.size("large_targets") > 0)
         )
-        return Lookup(materialize(teachers), [self.key])
+        return Lookup(materialize(routes), [self.key])
 
-    def _grow_large(self, teachers: Lookup, settings: ForestSettings) -> DataFrame:
-        # A row that misses the pool of its smallest pupil misses them all, so most rows are gone
-        # before they would be copied per pupil.
-        training = teachers.join(self.readings).withColumns(
-            {"n_copies": F.lit(1), "n_train": F.array_min("large_pupils.n_train")}
+    def _grow_large(self, routes: Lookup, settings: ForestSettings) -> DataFrame:
+        """The uncut forest of each large target."""
+        # A row that misses the pool of its smallest target misses them all, so most rows are gone
+        # before they would be copied per target.
+        training = routes.join(self.readings).withColumns(
+            {"n_copies": F.lit(1), "n_train": F.array_min("large_targets.n_train")}
         )
         drawn = draw_pool(training, RESULT_KEY, settings).drop("n_train")
-        pools = draw_pool(drawn.select("*", F.inline("large_pupils")), RESULT_KEY, settings)
-        return self._per_pupil(
-            pools.select("pupil", *POOL_COLUMNS),
+        pools = draw_pool(drawn.select("*", F.inline("large_targets")), RESULT_KEY, settings)
+        return self._per_target(
+            pools.select("target", *POOL_COLUMNS),
             lambda pool: _grow_on_pool(pool, settings),
             f"n_train BIGINT, {CURVE_SCHEMA}",
         )
 
-    def _cut_large(self, teachers: Lookup, forests: DataFrame, contamination: float) -> DataFrame:
-        visits = teachers.table.select(self.key, F.explode("large_pupils.pupil").alias("pupil"))
+    def _cut_large(self, routes: Lookup, forests: DataFrame, contamination: float) -> DataFrame:
+        """The exact cut of each large target, from the score histograms of its shards."""
+        visits = routes.table.select(self.key, F.explode("large_targets.target").alias("target"))
         histogram = (
-            self.shards.cogroup(teachers.join(self.readings, "semi"), visits.join(forests, "pupil"))
-            .applyInArrow(_count_scores, f"pupil {self.key_type}, score DOUBLE, n_rows BIGINT")
-            .groupBy("pupil", "score")
+            self.shards.cogroup(routes.join(self.readings, "semi"), visits.join(forests, "target"))
+            .applyInArrow(_count_scores, f"target {self.key_type}, score DOUBLE, n_rows BIGINT")
+            .groupBy("target", "score")
             .agg(F.sum("n_rows").alias("n_rows"))
             .withColumn("contamination", F.lit(contamination))
         )
-        cuts = quantile_cuts(histogram, "pupil")
-        return cuts.select("pupil", F.col("new_cut").alias("score_cut"))
+        cuts = quantile_cuts(histogram, "target")
+        return cuts.select("target", F.col("new_cut").alias("score_cut"))
 
-    def _per_pupil(
+    def _per_target(
         self, pools: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         # Pools are small but costly, so Spark must not merge their partitions by size.
-        spread = pools.repartition(task_count(pools.sparkSession), "pupil")
-        return spread.groupBy("pupil").applyInArrow(fit, f"pupil {self.key_type}, {schema}")
+        spread = pools.repartition(task_count(pools.sparkSession), "target")
+        return spread.groupBy("target").applyInArrow(fit, f"target {self.key_type}, {schema}")
+
+
+def _score_by_sensor(readings: DataFrame, models: DataFrame, fallback: Detector) -> DataFrame:
+    own = GroupedReadings(readings, "sensor_id").score(models)
+    return fallback.score(own, result="fallback_score").select(
+        *readings.columns,
+        F.col("score_cut").isNotNull().alias("own_model"),
+        F.when(is_finite(), F.coalesce("score", "fallback_score")).alias("score"),
+        F.coalesce("score_cut", F.lit(fallback.score_cut)).alias("score_cut"),
+    )
 
 
 def _train_on_all(rows: pa.Table, settings: ForestSettings) -> pa.Table:
@@ -162,22 +223,22 @@ def _train_on_all(rows: pa.Table, settings: ForestSettings) -> pa.Table:
     values = np.sort(rows["temperature"].to_numpy())
     curve = curve_of_forest(grow_forest(values, settings, np.random.default_rng(settings.seed)))
     cut = np.quantile(curve.at(values), 1 - settings.contamination)
-    head = {"pupil": rows["pupil"][:1], "n_train": [len(values)], "score_cut": [cut]}
+    head = {"target": rows["target"][:1], "n_train": [len(values)], "score_cut": [cut]}
     return pa.table(head | curve.as_row())
 
 
 def _grow_on_pool(pool: pa.Table, settings: ForestSettings) -> pa.Table:
     curve = curve_of_forest(grow_from_pool(pool, settings))
-    return pa.table({name: pool[name][:1] for name in ("pupil", "n_train")} | curve.as_row())
+    return pa.table({name: pool[name][:1] for name in ("target", "n_train")} | curve.as_row())
 
 
 def _count_scores(rows: pa.Table, forests: pa.Table) -> pa.Table:
     temperatures, histograms = np.sort(rows["temperature"].to_numpy()), []
-    for row, pupil in enumerate(forests["pupil"]):
+    for row, target in enumerate(forests["target"]):
         curve = ScoreCurve.from_row(forests, row)
         up_to = np.searchsorted(temperatures, curve.edges, side="right")
         counts = np.diff(up_to, prepend=0, append=len(temperatures))
-        steps = {"pupil": pa.repeat(pupil, len(counts)), "score": curve.scores, "n_rows": counts}
+        steps = {"target": pa.repeat(target, len(counts)), "score": curve.scores, "n_rows": counts}
         histograms.append(pa.table(steps).filter(counts > 0))
     return pa.concat_tables(histograms)
 

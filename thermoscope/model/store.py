@@ -51,6 +51,14 @@ def save_models(models: DataFrame, location: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(folder)
 
 
+def load_models(spark: SparkSession, location: str) -> DataFrame:
+    """The newest model table at the location. Raises ``FileNotFoundError`` if there is none."""
+    folder = Versions(spark, location).latest()
+    if folder is None:
+        raise FileNotFoundError(f"No detector is saved at {location}. Train one first.")
+    return spark.read.schema(MODEL_SCHEMA).parquet(folder)
+
+
 def load_detector(spark: SparkSession, location: str, name: str | None = None) -> Detector:
     """Load one detector from a model location or a catalog.
 
@@ -61,11 +69,7 @@ def load_detector(spark: SparkSession, location: str, name: str | None = None) -
     """
     if _is_catalog(spark, location):
         return load_catalog(spark, location, [name or DEPLOYED])[0]
-    folder = Versions(spark, location).latest()
-    if folder is None:
-        raise FileNotFoundError(f"No detector is saved at {location}. Train one first.")
-
-    models = spark.read.schema(MODEL_SCHEMA).parquet(folder)
+    models = load_models(spark, location)
     if name is not None:
         models = models.where(F.col("detector") == name)
     found = models.limit(2).toArrow()

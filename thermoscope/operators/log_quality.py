@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoscope.functions.clock import epoch_of, utc_hour
+from thermoscope.functions.clock import DAY_S, epoch_of, has_usable_time, utc_hour
 from thermoscope.functions.payload import field_types
 from thermoscope.functions.temperature import finite
-from thermoscope.operators.messages import last_readings, validate_messages
+from thermoscope.operators.messages import last_readings, parse_messages, validate_messages
 from thermoscope.operators.ordered import Series, previous
 from thermoscope.schemas import RESULT_KEY
 
@@ -50,6 +50,38 @@ def hourly_quality(messages: DataFrame, late_after_s: float = 600) -> DataFrame:
     )
 
 
+def clock_faults(
+    messages: DataFrame, max_ahead_s: float = 600, max_age_s: float = 365 * DAY_S
+) -> DataFrame:
+    """The sensors that sent a wrong clock, with how often each fault occurred and when last.
+
+    A clock is *missing* unless it is a number, *impossible* if it cannot be a time in seconds,
+    *ahead* if more than ``max_ahead_s`` after the arrival, and *reset* if more than ``max_age_s``
+    before it. ``min_delay_s``, the shortest delay of the sound clocks, bounds the sensor's offset.
+    """
+    delay = epoch_of("ingest_ts") - F.col("epoch_s")
+    faults = {
+        "missing": F.col("epoch_s").isNull(),
+        "impossible": ~has_usable_time(),
+        "ahead": delay < -max_ahead_s,
+        "reset": delay > max_age_s,
+    }
+    fault = F.col("fault")
+    return (
+        parse_messages(messages)
+        .where(F.col("sensor_id") != "")
+        .withColumn("fault", F.coalesce(*(F.when(test, name) for name, test in faults.items())))
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("n_messages"),
+            *(F.count_if(fault == name).alias(f"n_{name}") for name in faults),
+            F.max(F.when(fault.isNotNull(), F.col("ingest_ts"))).alias("last_fault_at"),
+            F.min(F.when(fault.isNull(), delay)).alias("min_delay_s"),
+        )
+        .where(F.col("last_fault_at").isNotNull())
+    )
+
+
 def field_census(messages: DataFrame) -> DataFrame:
     """How often, and between which arrivals, each top-level field came with each JSON type."""
     expected_type = F.create_map(*(F.lit(text) for pair in EXPECTED_TYPES.items() for text in pair))

@@ -10,15 +10,18 @@ quadratic. Instead:
 3. Cells are totalled into aligned *blocks* of 1, 2, 4, ... cells, as in a segment tree. A range
    is the union of at most two blocks of each size, which an equi-join looks up.
 
-Each result is shuffled twice, once per scope, however many selections there are.
+The results are scanned once and totalled before the first shuffle, however many selections there
+are.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.functions.clock import usable_epoch
+from thermoscope.functions.temperature import LARGEST_DOUBLE, is_finite
 from thermoscope.operators.ordered import Series, running_sum
 from thermoscope.operators.selection import (
     ALL,
@@ -30,13 +33,16 @@ from thermoscope.operators.selection import (
     range_cutoff,
 )
 from thermoscope.operators.skew import Lookup
-from thermoscope.schemas import RESULT_KEY
+from thermoscope.operators.steps import look_up_steps
 from thermoscope.workspace import checkpoint, materialize
 
 _RANGE = ["scope", "low", "high"]
 _CLASS = ["age", "is_anomaly"]
 _BLOCK = ["scope", "level", "block"]
 
+# With more distinct range ends than this, results are totalled by their exact temperatures.
+MAX_ROUNDING_ENDS = 50_000
+
 # The order at one temperature, which makes both ends of a range inclusive.
 _OPENS, _RESULT, _CLOSES = 0, 1, 2
 
@@ -52,7 +58,8 @@ def summarize_selections(selections: DataFrame, results: DataFrame, now: float)
     )
     is_valid = F.col("max_age").isNotNull()
     requests = _requests(selections.where(is_valid))
-    cells = materialize(_cell_totals(requests.select(*_RANGE).distinct(), results, now))
+    points = _point_totals(_with_rounded_value(results, requests), now)
+    cells = materialize(_cell_totals(requests.select(*_RANGE).distinct(), points))
     blocks = _blocks_of_ranges(cells).join(_block_totals(cells), _BLOCK)
     range_totals = Lookup(checkpoint(_total(blocks, *_RANGE, *_CLASS)), _RANGE)
 
@@ -92,35 +99,47 @@ def _requests(selections: DataFrame) -> DataFrame:
     )
 
 
-def _cell_totals(ranges: DataFrame, results: DataFrame, now: float) -> DataFrame:
-    """The totals of each cell, and a row with ``low`` and ``high`` in the cell each end starts."""
-    ends = ranges.withColumn("side", F.explode(F.lit([_OPENS, _CLOSES]))).withColumns(
-        {
-            "value": F.when(F.col("side") == _OPENS, F.col("low")).otherwise(F.col("high")),
-            "tiebreak": F.xxhash64("low", "high"),
-        }
-    )
+def _with_rounded_value(results: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add ``value``: the temperature, raised as far as it can go without crossing a range's end.
+
+    Users choose round limits, so this leaves few distinct values to total. Null becomes NaN.
+    """
+    ends = ranges.select(F.explode(F.array("low", "high")).alias("end")).where(is_finite("end"))
+    ends = ends.distinct().limit(MAX_ROUNDING_ENDS + 1).toArrow()["end"].to_numpy()
+    exact = F.coalesce("temperature", F.lit(math.nan))
+    if len(ends) > MAX_ROUNDING_ENDS:
+        return results.withColumn("value", exact)
+    edges = np.union1d(ends, np.nextafter(ends, -LARGEST_DOUBLE))
+    raised = look_up_steps(results, "temperature", edges, np.append(edges, LARGEST_DOUBLE), "value")
+    return raised.withColumn("value", F.coalesce("value", exact))
+
+
+def _point_totals(results: DataFrame, now: float) -> DataFrame:
+    """The totals of each scope's results by value, age and flag."""
     ages = [F.when(is_since(range_cutoff(name, now)), age) for age, name in enumerate(TIME_RANGES)]
     points = results.select(
         F.explode(F.array_distinct(F.array(F.lit(ALL), "sensor_id"))).alias("scope"),
-        F.coalesce("temperature", F.lit(math.nan)).alias("value"),
-        F.lit(_RESULT).alias("side"),
-        F.xxhash64(*RESULT_KEY).alias("tiebreak"),
-        "epoch_s",
+        "value",
+        F.coalesce(*ages).alias("age"),
         "is_anomaly",
+        F.lit(1).alias("n_readings"),
+        F.col("is_anomaly").cast("int").alias("n_anomalies"),
+        usable_epoch().alias("first_epoch_s"),
+        usable_epoch().alias("last_epoch_s"),
     )
-    axis = Series(
-        points.unionByName(ends, allowMissingColumns=True), ["scope"], ["value", "side", "tiebreak"]
-    )
-    placed = axis.accumulate(cell=running_sum((F.col("side") != _RESULT).cast("int"))).withColumns(
-        {
-            "age": F.coalesce(*ages),
-            "n_readings": F.lit(1),
-            "n_anomalies": F.col("is_anomaly").cast("int"),
-            "first_epoch_s": usable_epoch(),
-            "last_epoch_s": usable_epoch(),
-        }
+    return _total(points, "scope", "value", *_CLASS)
+
+
+def _cell_totals(ranges: DataFrame, points: DataFrame) -> DataFrame:
+    """The totals of each cell, and a row with ``low`` and ``high`` in the cell each end starts."""
+    side = F.col("side")
+    ends = ranges.withColumn("side", F.explode(F.lit([_OPENS, _CLOSES]))).withColumn(
+        "value", F.when(side == _OPENS, F.col("low")).otherwise(F.col("high"))
     )
+    marks = points.withColumn("side", F.lit(_RESULT)).unionByName(ends, allowMissingColumns=True)
+    marks = materialize(marks).withColumn("tiebreak", F.xxhash64("low", "high"))
+    axis = Series(marks, ["scope"], ["value", "side", "tiebreak"])
+    placed = axis.accumulate(cell=running_sum((side != _RESULT).cast("int")))
     return _total(placed.where(F.col("cell") > 0), *_RANGE, "slice_no", "cell", *_CLASS)
 
 

@@ -10,9 +10,12 @@ from thermoscope.functions.temperature import finite, is_finite
 from thermoscope.model import evaluation
 from thermoscope.model.calibration import calibrate, sweep_contamination
 from thermoscope.model.detector import CANDIDATE, DEPLOYED
-from thermoscope.model.store import compile_catalog, load_catalog, load_detector
+from thermoscope.model.store import compile_catalog, load_catalog, load_detector, save_detector
 from thermoscope.plans.context import EXPORT_TIME_S, stored_results, training_samples
 from thermoscope.sources.inputs import read_table
+from thermoscope.sources.versions import Versions
+from thermoscope.workflows.deployment import PromotionPolicy, promote
+from thermoscope.workspace import work_folder
 
 _DETECTIONS_PER_SENSOR = """
 SELECT sensor_id,
@@ -97,6 +100,25 @@ def tune_threshold(spark: SparkSession, data_dir: str, now: float = EXPORT_TIME_
     return evaluation.tune_cuts(labeled, load_catalog(spark, data_dir), now - 7 * DAY_S)
 
 
+def promote_detector(
+    spark: SparkSession,
+    data_dir: str,
+    policy: PromotionPolicy = PromotionPolicy(),
+    folder: str | None = None,
+) -> DataFrame:
+    """Deploy the candidate only if the labels show that it beats the deployed detector.
+
+    ``folder`` is a model location, which starts out with the catalog's deployed detector. The
+    candidate replaces it if it is right clearly more often and misses hardly more spikes. Returns
+    the recorded decision with the counts behind it.
+    """
+    folder = folder or work_folder(spark, "promotion")
+    current, candidate = load_catalog(spark, data_dir, [DEPLOYED, CANDIDATE])
+    if Versions(spark, folder).latest() is None:
+        save_detector(spark, current, folder)
+    return promote(candidate, read_table(spark, data_dir, "labeled_readings"), folder, policy)
+
+
 def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history with labelled random spikes added, for back-testing a detector."""
     return evaluation.add_spikes(stored_results(spark, data_dir).drop("is_anomaly"))

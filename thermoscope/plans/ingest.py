@@ -8,6 +8,7 @@ from thermoscope.functions.payload import payload_text
 from thermoscope.operators import log_quality
 from thermoscope.operators.messages import parse_messages
 from thermoscope.plans.context import EXPORT_TIME_S, retained_topic, stored_results
+from thermoscope.schemas import MESSAGE_KEY
 from thermoscope.sources.inputs import read_table, stream_table
 from thermoscope.sources.topics import FolderTopic
 from thermoscope.streaming.feeds import publish, subscribe_from
@@ -15,7 +16,6 @@ from thermoscope.streaming.runner import StreamRun
 from thermoscope.workflows.maintenance import split_messages
 from thermoscope.workspace import work_folder
 
-_POSITION = ("partition_id", "log_offset")
 _FIELDS = ("sensor_id", "temperature", "epoch_s")
 
 
@@ -55,7 +55,7 @@ def read_message_stream(
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fields of every message, parsed leniently: what cannot be read is null."""
-    return parse_messages(retained_topic(spark, data_dir).read()).select(*_POSITION, *_FIELDS)
+    return parse_messages(retained_topic(spark, data_dir).read()).select(*MESSAGE_KEY, *_FIELDS)
 
 
 def split_invalid_readings(
@@ -66,8 +66,8 @@ def split_invalid_readings(
     readings, rejects = split_messages(
         retained_topic(spark, data_dir).read(), f"{folder}/readings", f"{folder}/quarantine"
     )
-    return readings.select(*_POSITION, F.lit("accepted").alias("outcome")).unionByName(
-        rejects.select(*_POSITION, F.col("reject_reason").alias("outcome"))
+    return readings.select(*MESSAGE_KEY, F.lit("accepted").alias("outcome")).unionByName(
+        rejects.select(*MESSAGE_KEY, F.col("reject_reason").alias("outcome"))
     )
 
 
@@ -81,6 +81,15 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quality.field_census(retained_topic(spark, data_dir).read())
 
 
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks need attention, judged by the broker's arrival times.
+
+    Clocks that run ahead or were reset pass validation and put results on the wrong dates, so no
+    quarantine shows them. One row per sensor with a fault, with a count for each kind.
+    """
+    return log_quality.clock_faults(retained_topic(spark, data_dir).read())
+
+
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in every partition of the retained log, which a replay could not fill."""
     return log_quality.offset_gaps(read_table(spark, data_dir, "sensor_messages"))

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from thermoscope.functions.clock import DAY_S, epoch_of
 from thermoscope.functions.temperature import result_counts
 from thermoscope.model.detector import CANDIDATE, DEPLOYED
+from thermoscope.model.grouped import train_per_sensor
 from thermoscope.model.store import load_catalog, load_detector, save_detector
-from thermoscope.plans.context import EXPORT_TIME_S, retained_topic
-from thermoscope.schemas import RESULT_COLUMNS
+from thermoscope.plans.context import EXPORT_TIME_S, retained_topic, stored_results
+from thermoscope.schemas import MESSAGE_KEY, RESULT_COLUMNS
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import FolderTopic, Topic
+from thermoscope.sources.versions import Versions
 from thermoscope.streaming.adaptive import AdaptiveScorer, DriftPolicy
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.streaming.scoring import ScoringSink, start_scoring
+from thermoscope.workflows.maintenance import recover
 from thermoscope.workspace import work_folder
 
 # The arrival time at which the rehearsals stop the stream.
@@ -33,6 +36,40 @@ def score_stream(spark: SparkSession, data_dir: str, folder: str | None = None)
     return sink.results.read().select(*RESULT_COLUMNS)
 
 
+def stream_per_sensor_scoring(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Score the log as a stream, judging each sensor by a detector of its own stored history.
+
+    The fleet's detector would flag every reading of a cold room. The first run trains and saves
+    the sensors' detectors; sensors with too little history keep the deployed one. Returns the
+    results table, in which ``detector`` is the sensor's id where its own model decided.
+    """
+    folder = folder or work_folder(spark, "sensor_scoring")
+    models = f"{folder}/sensor_models"
+    if Versions(spark, models).latest() is None:
+        train_per_sensor(stored_results(spark, data_dir), models)
+    topic, sink = retained_topic(spark, data_dir), _sink(spark, folder)
+    run = StreamRun(f"{folder}/progress")
+    start_scoring(topic, data_dir, sink, run, sensor_models_location=models).awaitTermination()
+    return sink.results.read().select(*RESULT_COLUMNS, "detector")
+
+
+def recover_quarantined(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Score the log, then store the readings that can be salvaged from its quarantine.
+
+    Salvageable are readings sent inside an array, under field names in another case, with quoted
+    numbers or with a clock finer than seconds. Returns the results that now come from such a
+    message, each with the ``reject_reason`` that had kept it out.
+    """
+    folder = folder or work_folder(spark, "recovery")
+    sink = _score_available(spark, retained_topic(spark, data_dir), data_dir, folder)
+    recover(sink.quarantine, load_detector(spark, data_dir), sink.results)
+    results = sink.results.read().withColumnRenamed("position", "log_offset")
+    rejects = sink.quarantine.scan().select(*MESSAGE_KEY, "reject_reason").distinct()
+    return results.join(rejects, list(MESSAGE_KEY)).select(*RESULT_COLUMNS, "reject_reason")
+
+
 def score_stream_restart(
     spark: SparkSession, data_dir: str, stop_s: float = STOP_TIME_S
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 SELECT l.*, s.score, coalesce(s.flagged, false) AS flagged
 FROM (
-    SELECT detector, epoch_s, is_spike,
+    SELECT detector, review_id, epoch_s, is_spike,
            CASE WHEN isfinite(temperature) THEN temperature END AS measured
     FROM labeled_readings, detectors
     WHERE is_spike IS NOT NULL

@@ -1,11 +1,11 @@
 """Live alerts. None of these streams has a watermark: a late row always counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoscope.functions.clock import MINUTE_S, bucket_no, has_usable_time
-from thermoscope.functions.temperature import is_finite, result_counts
+from thermoscope.functions.temperature import is_finite
 from thermoscope.operators.skew import Lookup
 from thermoscope.operators.throttling import ALERT_SCHEMA, throttle
 from thermoscope.schemas import READING, RESULT_KEY
@@ -13,6 +13,8 @@ from thermoscope.sources.tables import KeyedTable, LiveTable
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached, checkpoint
 
+_WINDOWS_PER_STATE_ROW = 10
+
 
 def rate_alerts_table(spark: SparkSession, location: str) -> LiveTable:
     """The sliding windows in which a sensor's readings were largely anomalies."""
@@ -32,13 +34,7 @@ def start_rate_alerts(
 
     An alert is withdrawn when later rows bring its window's rate down.
     """
-    minute = bucket_no(MINUTE_S)
-    windows = (
-        results.where(has_usable_time())
-        .withColumn("minute", F.explode(F.sequence(minute - (window_minutes - 1), minute)))
-        .groupBy("sensor_id", F.timestamp_seconds(F.col("minute") * MINUTE_S).alias("window_start"))
-        .agg(*result_counts())
-    )
+    windows = _sliding_counts(results.where(has_usable_time()), window_minutes)
     n_readings, n_anomalies = F.col("n_readings"), F.col("n_anomalies")
     # Counts only grow, so any other window has never had an alert that could be withdrawn.
     may_have_alerted = (n_readings >= min_readings) & (n_anomalies >= min_rate * min_readings)
@@ -117,6 +113,33 @@ def start_deviation_alerts(
     return run.for_each_batch(readings.where(is_finite() & has_usable_time()), update)
 
 
+def _sliding_counts(results: DataFrame, window_minutes: int) -> DataFrame:
+    """Running ``n_readings`` and ``n_anomalies`` of each sensor's windows, one starting a minute.
+
+    A row of state counts a whole block of consecutive windows. A reading then updates one or two
+    rows, rather than one for each of its windows.
+    """
+    minute, size = F.col("minute"), _WINDOWS_PER_STATE_ROW
+    blocks = F.sequence(F.floor((minute - (window_minutes - 1)) / size), F.floor(minute / size))
+
+    def window(start: int) -> Column:
+        inside = F.col("minute_in_block").between(start, start + window_minutes - 1)
+        return F.struct(
+            F.timestamp_seconds((F.col("block") * size + start) * MINUTE_S).alias("window_start"),
+            F.count_if(inside).alias("n_readings"),
+            F.count_if(inside & F.col("is_anomaly")).alias("n_anomalies"),
+        )
+
+    return (
+        results.withColumn("minute", bucket_no(MINUTE_S))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("minute_in_block", minute - F.col("block") * size)
+        .groupBy("sensor_id", "block")
+        .agg(F.array(*map(window, range(size))).alias("windows"))
+        .select("sensor_id", F.inline("windows"))
+    )
+
+
 def _replay_starts(earliest: DataFrame, issued: DataFrame) -> DataFrame:
     """Per sensor in the batch, its last alert up to its earliest new row, or else that row."""
     unaffected = F.when(F.col("epoch_s") <= F.col("earliest"), F.col("epoch_s"))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoscope import schemas
 from thermoscope.functions.clock import event_date, utc_date
 from thermoscope.operators.messages import encode_readings, valid_readings
-from thermoscope.operators.skew import Lookup
+from thermoscope.operators.skew import Lookup, fan_out
 from thermoscope.sources.tables import KeyedTable
 from thermoscope.sources.topics import Topic, end_offsets
 from thermoscope.streaming.runner import StreamRun
@@ -48,15 +48,19 @@ def archive_table(spark: SparkSession, location: str) -> KeyedTable:
     """Every delivery of every valid reading, under the UTC date on which it was measured."""
     delivery = "ingest_ts TIMESTAMP, partition_id BIGINT, log_offset BIGINT"
     schema = f"{schemas.READING}, {delivery}, event_date DATE"
-    key = [*schemas.RESULT_KEY, "partition_id", "log_offset"]
+    key = [*schemas.RESULT_KEY, *schemas.MESSAGE_KEY]
     return KeyedTable(spark, location, schema, key, partition_by="event_date")
 
 
 def start_archiving(messages: DataFrame, archive: KeyedTable, run: StreamRun) -> StreamingQuery:
     """File each valid reading under its own date. There is no watermark, so none is too late."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        readings = valid_readings(fan_out(batch, schemas.MESSAGE_KEY))
+        archive.append(readings.withColumn("event_date", event_date()))
+
     archive.ensure()
-    readings = valid_readings(messages).withColumn("event_date", event_date())
-    return run.for_each_batch(readings, lambda batch, _: archive.append(batch))
+    return run.for_each_batch(messages, store)
 
 
 def lateness_by_date(archive: KeyedTable) -> DataFrame:

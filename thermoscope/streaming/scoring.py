@@ -4,14 +4,16 @@ The stream has no state and no watermark. Late, corrected and redelivered readin
 by the results table, in which the message that arrived last wins.
 """
 
+import logging
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoscope.model.detector import Detector
-from thermoscope.model.store import load_detector
+from thermoscope.model.detector import Judge
+from thermoscope.model.grouped import SensorDetectors
+from thermoscope.model.store import load_detector, load_models
 from thermoscope.operators.messages import accepted, rejected, validate_messages
 from thermoscope.operators.skew import fan_out
 from thermoscope.schemas import MESSAGE_KEY
@@ -21,6 +23,8 @@ from thermoscope.sources.topics import Topic
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MessageCounts:
@@ -53,37 +57,55 @@ class ScoringSink:
         self.results.ensure()
         self.quarantine.ensure()
 
-    def write(self, messages: DataFrame, detector: Detector) -> MessageCounts:
+    def write(self, messages: DataFrame, judge: Judge) -> MessageCounts:
         """Judge and store one batch. Writing it again changes nothing that readers see."""
         invalid = F.col("reject_reason").isNotNull()
-        with cached(detector.flag(validate_messages(fan_out(messages, MESSAGE_KEY)))) as batch:
-            totals = batch.agg(
+        with cached(validate_messages(fan_out(messages, MESSAGE_KEY))) as batch:
+            judged = judge.label(batch)
+            totals = judged.agg(
                 F.count("*"),
                 F.count_if(invalid),
                 F.count_if(~invalid & F.col("temperature").isNotNull()),
                 F.count_if(~invalid & F.col("is_anomaly")),
             )
             counts = MessageCounts(*totals.first())
-            readings = accepted(batch).withColumn("detector", F.lit(detector.name))
-            self.results.append(detector.score(readings) if self.keep_scores else readings)
+            readings = accepted(judged)
+            self.results.append(judge.score(readings) if self.keep_scores else readings)
             if counts.rejected:
                 self.quarantine.append(rejected(batch))
+        _log.info("Stored a batch: %s", counts)
         self.counts += counts
         return counts
 
 
+def load_judge(
+    spark: SparkSession,
+    model_location: str,
+    detector_name: str | None = None,
+    sensor_models_location: str | None = None,
+) -> Judge:
+    """The saved detector, which gives way to a sensor's own model where there is one."""
+    detector = load_detector(spark, model_location, detector_name)
+    if sensor_models_location is None:
+        return detector
+    return SensorDetectors(load_models(spark, sensor_models_location), fallback=detector)
+
+
 def start_scoring(
     topic: Topic,
     model_location: str,
     sink: ScoringSink,
     run: StreamRun,
     detector_name: str | None = None,
+    sensor_models_location: str | None = None,
 ) -> StreamingQuery:
     """Score the topic with the detector that is saved at the location when the stream starts.
 
+    Sensors that have a model at ``sensor_models_location`` are judged by that one instead.
+
     Raises:
         FileNotFoundError: if there is no such detector. Nothing has been created by then.
     """
-    detector = load_detector(sink.results.spark, model_location, detector_name)
+    judge = load_judge(sink.results.spark, model_location, detector_name, sensor_models_location)
     sink.ensure()
-    return run.for_each_batch(topic.subscribe(), lambda batch, _: sink.write(batch, detector))
+    return run.for_each_batch(topic.subscribe(), lambda batch, _: sink.write(batch, judge))

@@ -1,22 +1,40 @@
-"""Bringing the system up: training the deployed detector, and one whole run from end to end."""
+"""Deploying detectors: training one, promoting a better one, and a whole run from end to end."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.model.detector import Detector
+from thermoscope.model.evaluation import compare_on_labels
 from thermoscope.model.forest import ForestSettings
 from thermoscope.model.store import load_detector, save_detector
 from thermoscope.model.training import SAMPLE_KEY, train
 from thermoscope.schemas import RESULT_KEY
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import FolderTopic
+from thermoscope.sources.versions import Versions
 from thermoscope.streaming.feeds import publish
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.streaming.scoring import ScoringSink, start_scoring
 
 
+@dataclass(frozen=True)
+class PromotionPolicy:
+    """What a candidate has to show on labelled readings before it is deployed.
+
+    Attributes:
+        min_evidence: how clearly it must be right more often, in standard deviations. By default
+            one in a hundred equally good candidates passes.
+        max_recall_loss: the share of real spikes that it may miss on top. Spikes are rare, so
+            without this a detector could win by flagging next to nothing.
+    """
+
+    min_evidence: float = 2.33
+    max_recall_loss: float = 0.02
+
+
 def train_and_save(
     rows: DataFrame,
     model_location: str,
@@ -28,6 +46,36 @@ def train_and_save(
     return load_detector(rows.sparkSession, model_location)
 
 
+def promote(
+    candidate: Detector,
+    labeled: DataFrame,
+    model_location: str,
+    policy: PromotionPolicy = PromotionPolicy(),
+) -> DataFrame:
+    """Make the candidate the model at the location if the labels show it to be the better one.
+
+    The decision, one row as from ``compare_on_labels`` with both names and ``promoted``, is
+    recorded as a version under ``decisions`` at the location, and returned.
+    """
+    spark = labeled.sparkSession
+    if Versions(spark, model_location).latest() is None:
+        raise FileNotFoundError(f"{model_location} holds no saved model that could be replaced.")
+    current = load_detector(spark, model_location)
+    is_better = F.col("evidence") >= policy.min_evidence
+    is_as_alert = F.col("current_recall") - F.col("candidate_recall") <= policy.max_recall_loss
+    decision = Versions(spark, f"{model_location}/decisions").write(
+        compare_on_labels(labeled, current, candidate).select(
+            F.lit(current.name).alias("current_detector"),
+            F.lit(candidate.name).alias("candidate_detector"),
+            "*",
+            F.coalesce(is_better & is_as_alert, F.lit(False)).alias("promoted"),
+        )
+    )
+    if decision.first()["promoted"]:
+        save_detector(spark, candidate, model_location)
+    return decision
+
+
 def run_system(
     samples: DataFrame,
     readings: DataFrame,

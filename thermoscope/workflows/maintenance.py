@@ -1,14 +1,17 @@
-"""Keeping stored results right: merging writes, splitting, replaying and rescoring."""
+"""Keeping stored results right: merging, splitting, recovering, replaying and rescoring."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoscope.model.detector import Detector
+from thermoscope.model.detector import Detector, Judge
 from thermoscope.operators.keyed import last_per_key
 from thermoscope.operators.messages import accepted, rejected, validate_messages
+from thermoscope.operators.salvage import salvage_readings
+from thermoscope.operators.skew import fan_out
 from thermoscope.operators.writes import validate_writes
-from thermoscope.schemas import MESSAGE_ORDER, RESULT_COLUMNS, RESULT_KEY
+from thermoscope.schemas import MESSAGE_KEY, MESSAGE_ORDER, RESULT_COLUMNS, RESULT_KEY
 from thermoscope.sources.results import ResultsTable, message_quarantine, write_quarantine
+from thermoscope.sources.tables import Table
 from thermoscope.sources.versions import Versions
 from thermoscope.workspace import cached
 
@@ -38,13 +41,25 @@ def split_messages(
     """Write the readings of valid messages, quarantine the rest, and return both as read back."""
     spark = messages.sparkSession
     quarantine = message_quarantine(spark, quarantine_location)
-    with cached(validate_messages(messages)) as validated:
+    with cached(validate_messages(fan_out(messages, MESSAGE_KEY))) as validated:
         readings = accepted(validated).select(*RESULT_KEY, "temperature", *MESSAGE_ORDER)
         readings = Versions(spark, readings_location).write(readings)
         quarantine.append(rejected(validated))
     return readings, quarantine.read()
 
 
+def recover(quarantine: Table, judge: Judge, results: Table) -> int:
+    """Judge and store what can be salvaged from a message quarantine; return how many readings.
+
+    A reading keeps its message's arrival, so it cannot undo a later correction, and recovering
+    again changes nothing. The quarantine stays as it is, as the record of what devices sent.
+    """
+    results.ensure()
+    with cached(salvage_readings(quarantine.read())) as readings:
+        results.append(judge.label(readings))
+        return readings.count()
+
+
 def backfill(
     messages: DataFrame,
     stored: DataFrame,
@@ -58,7 +73,7 @@ def backfill(
     row and is marked ``replayed``; stored rows without a message are copied as they are.
     """
     spark = messages.sparkSession
-    with cached(validate_messages(messages)) as validated:
+    with cached(validate_messages(fan_out(messages, MESSAGE_KEY))) as validated:
         message_quarantine(spark, quarantine_location).append(rejected(validated))
         replayed = detector.flag(accepted(validated)).select(*RESULT_COLUMNS, *MESSAGE_ORDER)
         # Stored rows have no arrival, and null sorts first, so any message wins over them.
