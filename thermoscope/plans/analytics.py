@@ -13,61 +13,103 @@ from thermoscope.workspace import work_folder
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive anomalies of a sensor as incidents with a start, an end and a peak."""
+    """Consecutive anomalies of a sensor as incidents with a start, an end and a peak.
+
+    An unflagged result ends an incident, as does a pause of more than five minutes. A lone anomaly
+    is an incident too.
+    """
     return timelines.episodes(stored_results(spark, data_dir))
 
 
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each anomaly between its sensor's last normal reading before it and first one after it."""
+    """Each anomaly between its sensor's last normal reading before it and first one after it.
+
+    Normal means unflagged and finite, at any distance. A side without such a reading is null.
+    """
     return timelines.normal_neighbours(stored_results(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outages in which a sensor reported nothing for more than five minutes."""
+    """The outages in which a sensor reported nothing for more than five minutes.
+
+    A gap runs from one report to the next, whatever their temperatures. The time before a sensor's
+    first report and after its last is no gap.
+    """
     return timelines.silences(stored_results(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probes frozen on one value, a fault that a detector of unusual temperatures misses."""
+    """Probes frozen on one value, a fault that a detector of unusual temperatures misses.
+
+    One row per run of at least ten consecutive results with the very same finite temperature,
+    however long the pauses between them.
+    """
     return timelines.stuck_runs(stored_results(spark, data_dir))
 
 
 def rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's trailing five minutes, which tell sustained heat from a single spike."""
+    """Each reading's trailing five minutes, which tell sustained heat from a single spike.
+
+    The window is the sensor's own and includes both ends. It gives the counts of readings and
+    anomalies, and the mean and maximum of the finite temperatures.
+    """
     return timelines.trailing_measures(stored_results(spark, data_dir))
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor on a common one-minute grid, without bridging outages."""
+    """Every sensor on a common one-minute grid, without bridging outages.
+
+    A minute takes the finite reading made exactly then, or else is ``interpolated`` between its two
+    neighbours if those are at most five minutes apart. Other minutes have no row.
+    """
     return timelines.resample(stored_results(spark, data_dir))
 
 
 def downsample_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor thinned to what a chart can draw, with all its peaks and dips."""
+    """Every sensor thinned to what a chart can draw, with all its peaks and dips.
+
+    Of a sensor's finite readings in each ten minutes, the first, last, coldest and hottest are
+    kept.
+    """
     return timelines.thin(stored_results(spark, data_dir))
 
 
 def latest_sensor_status(
     spark: SparkSession, data_dir: str, now: float = EXPORT_TIME_S
 ) -> DataFrame:
-    """Every sensor's latest reading, its last anomaly and whether it has gone silent."""
+    """Every sensor's latest reading, its last anomaly and whether it has gone silent.
+
+    Silent means no result in the hour before ``now``. Results dated later do not count, so that a
+    clock that runs ahead cannot hide an outage.
+    """
     return fleet.sensor_status(stored_results(spark, data_dir), now)
 
 
 def results_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and anomalies per sensor and day, per sensor, per day and overall."""
+    """Readings and anomalies per sensor and day, per sensor, per day and overall.
+
+    ``grain`` names the level: ``sensor_day``, ``sensor``, ``day`` or ``total``. Days are UTC, and
+    the temperature measures cover finite values only.
+    """
     return fleet.rollup(stored_results(spark, data_dir))
 
 
 def top_anomalous_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten sensors with the most anomalies."""
+    """Each day's ten sensors with the most anomalies.
+
+    Ties go by sensor id. A sensor without an anomaly on that UTC date is not ranked.
+    """
     return fleet.most_anomalous(stored_results(spark, data_dir))
 
 
 def approx_active_sensors(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store a small sketch per day, and estimate from those the sensors of each day and week."""
+    """Store a small sketch per day, and estimate from those the sensors of each day and week.
+
+    A week is the date and the six before it. The estimates have a standard error below 1%, and the
+    sketches in ``folder`` can answer for any other span without a new scan.
+    """
     sketches = Versions(spark, folder or work_folder(spark, "sketches")).write(
         fleet.daily_sketches(stored_results(spark, data_dir))
     )
@@ -84,25 +126,45 @@ def approx_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each sensor's usual temperature band and median."""
+    """An estimate of each sensor's usual temperature band and median.
+
+    ``p05``, ``p50`` and ``p95`` are finite temperatures of the sensor whose ranks are within 0.4%
+    of the true ones.
+    """
     return distributions.sensor_bands(stored_results(spark, data_dir))
 
 
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the stored temperatures are distributed, and where the flags fall."""
+    """How the stored temperatures are distributed, and where the flags fall.
+
+    One row per occupied one-degree bin from ``bin_low`` upwards, with its readings, anomalies and
+    distinct sensors. Fault codes get bins of their own.
+    """
     return distributions.histogram(stored_results(spark, data_dir))
 
 
 def temperature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's temperatures lie from the training samples, to tell when to retrain."""
+    """How far each day's temperatures lie from the training samples, to tell when to retrain.
+
+    ``distance`` is the exact two-sample Kolmogorov-Smirnov statistic: 0 for equal distributions, 1
+    for ones that do not overlap.
+    """
     return daily_drift(stored_results(spark, data_dir), training_samples(spark, data_dir))
 
 
 def temperature_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's real cold, normal and hot bands, to check the ranges that training assumes."""
+    """The fleet's real cold, normal and hot bands, to check the ranges that training assumes.
+
+    This is k-means over the temperatures that a working probe can give, from the centres 10, 30 and
+    55 °C, for at most 20 iterations.
+    """
     return find_regimes(stored_results(spark, data_dir))
 
 
 def clipped_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's normal level and band, once spikes and fault codes are clipped away."""
+    """Each sensor's normal level and band, once spikes and fault codes are clipped away.
+
+    Temperatures more than three deviations from the mean are dropped, up to ten times over. The
+    stored flags play no part, so a poor detector cannot bias the result.
+    """
     return clipped_baselines(stored_results(spark, data_dir))

@@ -28,13 +28,21 @@ def dashboard_refresh(
     now: float = EXPORT_TIME_S,
     folder: str | None = None,
 ) -> DataFrame:
-    """Write the summary, both chart series and the sensor list, and return the summary."""
+    """Write the summary, both chart series and the sensor list, and return the summary.
+
+    The four tables appear together, as one new version in ``folder``. The summary gives the
+    selection's readings, anomalies and time span, and the number of sensors in the whole table.
+    """
     folder = folder or work_folder(spark, "dashboard")
     return refresh_dashboard(_stored_table(spark, data_dir), folder, selection, now).summary
 
 
 def anomaly_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write a text report of every stored anomaly, and return the anomalies with their lines."""
+    """Write a text report of every stored anomaly, and return the anomalies with their lines.
+
+    It covers all sensors and all time. A missing results table is created, which gives an empty
+    report rather than an error.
+    """
     folder = folder or work_folder(spark, "report")
     return write_anomaly_report(_stored_table(spark, data_dir), folder)
 
@@ -45,7 +53,10 @@ def query_results(
     selection: Selection = HOT_ANOMALIES_OF_THE_MONTH,
     now: float = EXPORT_TIME_S,
 ) -> DataFrame:
-    """The results that meet all four choices of a selection, with their UTC times."""
+    """The results that meet all four choices of a selection, with their UTC times.
+
+    The choices are time range, sensors, temperature and anomaly status; see ``Selection``.
+    """
     return _select(spark, data_dir, selection, now).withColumn("event_time", event_time())
 
 
@@ -65,14 +76,20 @@ def filter_time_range(
     time_range: str = "Last 24 Hours",
     now: float = EXPORT_TIME_S,
 ) -> DataFrame:
-    """The results of one time range."""
+    """The results of one time range.
+
+    The cutoff is included and there is no upper bound, so clocks that run ahead are shown.
+    """
     return _select(spark, data_dir, Selection(time_range), now)
 
 
 def filter_sensors(
     spark: SparkSession, data_dir: str, sensor_ids: Sequence[str] | None = WATCHED_SENSORS
 ) -> DataFrame:
-    """All results of the chosen sensors."""
+    """All results of the chosen sensors.
+
+    Ids must match exactly. No ids, or ``All`` among them, means every sensor.
+    """
     return _select(spark, data_dir, Selection(ALL_TIME, sensor_ids))
 
 
@@ -89,7 +106,11 @@ def filter_below(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_between(
     spark: SparkSession, data_dir: str, low: float | None = 20.0, high: float | None = 40.0
 ) -> DataFrame:
-    """All results in a temperature range that includes both ends."""
+    """All results in a temperature range that includes both ends.
+
+    Reversed bounds match nothing. If either is missing, every row matches, even without a
+    temperature.
+    """
     return _select(spark, data_dir, Selection(ALL_TIME, None, CUSTOM_RANGE, low, high))
 
 
@@ -106,25 +127,39 @@ def filter_normal(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_range_summaries(
     spark: SparkSession, data_dir: str, now: float = EXPORT_TIME_S
 ) -> DataFrame:
-    """The cutoff and the summary of each of the five time ranges."""
+    """The cutoff and the summary of each of the five time ranges.
+
+    A summary counts the readings and anomalies from the cutoff on, and gives their first and last
+    usable time. All five come from one scan.
+    """
     return panels.summarize_time_ranges(stored_results(spark, data_dir), now)
 
 
 def saved_filter_summaries(
     spark: SparkSession, data_dir: str, now: float = EXPORT_TIME_S
 ) -> DataFrame:
-    """The summary of every selection that users have saved."""
+    """The summary of every selection that users have saved.
+
+    One row per ``filter_id``, with its readings, anomalies and first and last usable clock. A
+    selection with an unknown time range has ``is_valid`` false and no measures.
+    """
     selections = read_table(spark, data_dir, "saved_filters")
     return summarize_selections(selections, stored_results(spark, data_dir), now)
 
 
 def sorted_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor picker's options, in its order."""
+    """The sensor picker's options, in its order.
+
+    ``seq_no`` counts the distinct ids by code point, so ``sensor_10`` comes before ``sensor_2``.
+    """
     return panels.sensor_options(stored_results(spark, data_dir))
 
 
 def sensor_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor's results, numbered in ascending time."""
+    """Every sensor's results, numbered in ascending time.
+
+    ``seq_no`` starts at 1 for each sensor. Impossible clocks keep their numeric place, NaN last.
+    """
     return panels.sensor_histories(stored_results(spark, data_dir))
 
 
@@ -134,7 +169,11 @@ def temperature_series(
     selection: Selection = Selection(),
     now: float = EXPORT_TIME_S,
 ) -> DataFrame:
-    """The ordered points of the temperature chart, one line per flag value."""
+    """The ordered points of the temperature chart, one line per flag value.
+
+    ``seq_no`` counts each line's points by time, then by sensor. Results without a usable time
+    cannot be drawn and are left out.
+    """
     return panels.chart_lines(_select(spark, data_dir, selection, now))
 
 
@@ -144,13 +183,20 @@ def anomaly_series(
     selection: Selection = Selection(),
     now: float = EXPORT_TIME_S,
 ) -> DataFrame:
-    """The ordered points of the anomaly chart."""
+    """The ordered points of the anomaly chart.
+
+    These are the selection's flagged results with a usable time, counted by time, then by sensor.
+    """
     anomalies = _select(spark, data_dir, selection, now).where("is_anomaly")
     return panels.anomaly_points(panels.chart_lines(anomalies))
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each result's clock as a UTC time and date; both are null if it cannot be a real time."""
+    """Each result's clock as a UTC time and date; both are null if it cannot be a real time.
+
+    Times are rounded to the microsecond. A clock in milliseconds lies beyond the year 2262 and so
+    gives null.
+    """
     timed = stored_results(spark, data_dir).withColumn("event_time", event_time())
     date = utc_date("event_time").alias("event_date")
     return timed.select(*schemas.RESULT_KEY, "event_time", date)

@@ -28,26 +28,41 @@ GROUP BY sensor_id
 
 
 def anomaly_score(spark: SparkSession, data_dir: str, detector: str = DEPLOYED) -> DataFrame:
-    """Every stored reading with its anomaly score, by which anomalies can be ranked."""
+    """Every stored reading with its anomaly score, by which anomalies can be ranked.
+
+    Scores lie in (0, 1], and higher is more anomalous. A temperature that is not finite has none.
+    """
     readings = stored_results(spark, data_dir).drop("is_anomaly")
     return load_detector(spark, data_dir, detector).score(readings)
 
 
 def flag_readings(spark: SparkSession, data_dir: str, detector: str = DEPLOYED) -> DataFrame:
-    """Every raw reading, valid or not, with the detector's verdict."""
+    """Every raw reading, valid or not, with the detector's verdict.
+
+    The verdict is the same as in the stream and never null: a temperature that is not finite is not
+    flagged. A missing detector raises ``FileNotFoundError``.
+    """
     model = load_detector(spark, data_dir, detector)
     return model.flag(read_table(spark, data_dir, "sensor_readings"))
 
 
 def detect_anomaly_sql(spark: SparkSession, data_dir: str, detector: str = DEPLOYED) -> DataFrame:
-    """Offer ``detect_anomaly`` to the session's SQL, and count its detections per sensor."""
+    """Offer ``detect_anomaly`` to the session's SQL, and count its detections per sensor.
+
+    The function takes a double, works on tables and streams, and replaces an earlier one of that
+    name. ``hottest_normal`` is the sensor's highest finite temperature that it does not flag.
+    """
     load_detector(spark, data_dir, detector).register(spark)
     results = stored_results(spark, data_dir).withColumn("measured", finite())
     return spark.sql(_DETECTIONS_PER_SENSOR, results=results)
 
 
 def detector_anomaly_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each detector explained as the temperature ranges that it flags."""
+    """Each detector explained as the temperature ranges that it flags.
+
+    A range runs from just over ``above`` up to and including ``up_to``; null means unbounded.
+    Besides both tails, a forest usually flags a few narrow pockets.
+    """
     models = compile_catalog(
         read_table(spark, data_dir, "detectors"), read_table(spark, data_dir, "detector_trees")
     )
@@ -55,14 +70,22 @@ def detector_anomaly_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, where the candidate agrees with the deployed detector on the raw readings."""
+    """Per day, where the candidate agrees with the deployed detector on the raw readings.
+
+    Each reading with a usable time counts once on its UTC date: as flagged by both, by only one of
+    them, or by neither.
+    """
     current, candidate = load_catalog(spark, data_dir, [DEPLOYED, CANDIDATE])
     readings = read_table(spark, data_dir, "sensor_readings")
     return evaluation.compare_daily(readings, current, candidate)
 
 
 def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cut at which each detector flags its contamination share of the training samples."""
+    """The cut at which each detector flags its contamination share of the training samples.
+
+    ``new_cut`` is the exact, interpolated quantile of the finite samples' scores. ``n_flagged``
+    counts those strictly above it, so ties at the cut lower the share.
+    """
     cuts = calibrate(training_samples(spark, data_dir), load_catalog(spark, data_dir))
     return cuts.withColumnRenamed("n_scored", "n_samples")
 
@@ -79,7 +102,11 @@ def approx_calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_sweep(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 2, 5, 10, 20)
 ) -> DataFrame:
-    """How many stored readings and sensors the deployed forest flags at each contamination."""
+    """How many stored readings and sensors the deployed forest flags at each contamination.
+
+    Each percentage gives the cut that would flag that share of the training samples. The counts
+    show what choosing it would mean for the real history.
+    """
     return sweep_contamination(
         training_samples(spark, data_dir),
         stored_results(spark, data_dir),
@@ -89,13 +116,21 @@ def contamination_sweep(
 
 
 def evaluate_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each detector's hits, misses, precision, recall and ROC AUC by the technicians' labels."""
+    """Each detector's hits, misses, precision, recall and ROC AUC by the technicians' labels.
+
+    Undecided reviews are left out. A reading without a finite temperature counts as not flagged and
+    plays no part in the AUC. A ratio of nothing is null.
+    """
     labeled = read_table(spark, data_dir, "labeled_readings")
     return evaluation.evaluate(labeled, load_catalog(spark, data_dir))
 
 
 def tune_threshold(spark: SparkSession, data_dir: str, now: float = EXPORT_TIME_S) -> DataFrame:
-    """Each detector's best cut by the older labels, checked on those of the last week."""
+    """Each detector's best cut by the older labels, checked on those of the last week.
+
+    Best means the highest F1, and the greater cut on a tie. The last week never affects the cut, so
+    ``test_f1`` shows how well it carries over.
+    """
     labeled = read_table(spark, data_dir, "labeled_readings")
     return evaluation.tune_cuts(labeled, load_catalog(spark, data_dir), now - 7 * DAY_S)
 
@@ -120,11 +155,19 @@ def promote_detector(
 
 
 def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history with labelled random spikes added, for back-testing a detector."""
+    """The stored history with labelled random spikes added, for back-testing a detector.
+
+    A tenth of the finite temperatures are raised by 10 to 20 °C in ``new_temperature`` and marked
+    ``is_spike``. The same rows always get the same spikes.
+    """
     return evaluation.add_spikes(stored_results(spark, data_dir).drop("is_anomaly"))
 
 
 def spike_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many spikes added to the unflagged history each detector catches, and at what cost."""
+    """How many spikes added to the unflagged history each detector catches, and at what cost.
+
+    All detectors judge the same spiked temperatures. The cost is ``n_false_alarms``, the rows that
+    a detector flags although they got no spike.
+    """
     calm = stored_results(spark, data_dir).where(~F.col("is_anomaly") & is_finite())
     return evaluation.backtest(evaluation.add_spikes(calm), load_catalog(spark, data_dir))

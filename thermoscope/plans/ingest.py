@@ -20,7 +20,11 @@ _FIELDS = ("sensor_id", "temperature", "epoch_s")
 
 
 def publish_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Publish every raw reading as a JSON message, and return the topic's messages decoded."""
+    """Publish every raw reading as a JSON message, and return the topic's messages decoded.
+
+    Nothing is validated or merged: each row becomes a message with an offset and an arrival time in
+    the topic at ``folder``, and decodes to exactly the values that it had.
+    """
     topic = FolderTopic(spark, folder or work_folder(spark, "topic"))
     publish(read_table(spark, data_dir, "sensor_readings"), topic)
     text = payload_text().alias("payload_text")
@@ -45,7 +49,12 @@ def read_message_stream(
     start_s: float = EXPORT_TIME_S - DAY_S,
     folder: str | None = None,
 ) -> DataFrame:
-    """The messages that a consumer receives if it subscribes at ``start_s``, byte for byte."""
+    """The messages that a consumer receives if it subscribes at ``start_s``, byte for byte.
+
+    Each partition's backlog, up to its greatest offset that had arrived before then, is skipped.
+    That happens at the first start only: run again with the same ``folder``, the consumer also gets
+    what arrived while it was down.
+    """
     folder = folder or work_folder(spark, "subscription")
     run = StreamRun(f"{folder}/progress")
     messages = subscribe_from(retained_topic(spark, data_dir), start_s, run).drop("topic")
@@ -54,14 +63,23 @@ def read_message_stream(
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three fields of every message, parsed leniently: what cannot be read is null."""
+    """The three fields of every message, parsed leniently: what cannot be read is null.
+
+    No message is dropped. A missing or mistyped field, such as a quoted number, is null on its own;
+    all three are null unless the payload is one JSON object. Names are case-sensitive.
+    """
     return parse_messages(retained_topic(spark, data_dir).read()).select(*MESSAGE_KEY, *_FIELDS)
 
 
 def split_invalid_readings(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write storable readings and quarantine the rest; return the outcome of each message."""
+    """Write storable readings and quarantine the rest; return the outcome of each message.
+
+    The outcome is the first that applies of ``malformed``, ``missing_sensor`` and
+    ``bad_timestamp``, or else ``accepted``. The quarantine keeps a rejected message's bytes and
+    place in the log.
+    """
     folder = folder or work_folder(spark, "split")
     readings, rejects = split_messages(
         retained_topic(spark, data_dir).read(), f"{folder}/readings", f"{folder}/quarantine"
@@ -72,12 +90,20 @@ def split_invalid_readings(
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour of arrival, the messages that were invalid, unscorable, repeated or late."""
+    """Per hour of arrival, the messages that were invalid, unscorable, repeated or late.
+
+    A valid message is unscorable without a finite temperature, a repeat if its sensor and time had
+    arrived before, and late if it took more than ten minutes. These three may overlap.
+    """
     return log_quality.hourly_quality(retained_topic(spark, data_dir).read())
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that devices really send, and whether the schema expects them."""
+    """The fields and JSON types that devices really send, and whether the schema expects them.
+
+    Parsing silently ignores unknown fields and nulls mistyped ones, so this is where a firmware
+    change shows. One row per top-level name and type, with its count and first and last arrival.
+    """
     return log_quality.field_census(retained_topic(spark, data_dir).read())
 
 
@@ -91,11 +117,18 @@ def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in every partition of the retained log, which a replay could not fill."""
+    """The holes in every partition of the retained log, which a replay could not fill.
+
+    One row per range of absent offsets between two present ones, in any topic.
+    """
     return log_quality.offset_gaps(read_table(spark, data_dir, "sensor_messages"))
 
 
 def reconcile_log_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, whether the logged readings reached the results with the right temperature."""
+    """Per sensor, whether the logged readings reached the results with the right temperature.
+
+    Each reading's last valid message is counted as missing, different or equal. Temperatures that
+    are not finite compare as null. Results without a message are ignored, since the log expires.
+    """
     messages = retained_topic(spark, data_dir).read()
     return log_quality.reconcile(messages, stored_results(spark, data_dir))

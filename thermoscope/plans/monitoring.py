@@ -13,7 +13,11 @@ from thermoscope.workspace import work_folder
 
 
 def stream_late_data(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive readings under the day they were measured, and report how late each day's came."""
+    """Archive readings under the day they were measured, and report how late each day's came.
+
+    No reading is too late to be stored. Its delay is the number of UTC days from its measurement to
+    its first arrival; a date's ``n_late`` counts those with any delay.
+    """
     folder, run = _place(spark, folder, "archive")
     archive = feeds.archive_table(spark, f"{folder}/readings")
     messages = retained_topic(spark, data_dir).subscribe()
@@ -22,7 +26,11 @@ def stream_late_data(spark: SparkSession, data_dir: str, folder: str | None = No
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Per-minute statistics of each sensor, right under corrections and late arrivals."""
+    """Per-minute statistics of each sensor, right under corrections and late arrivals.
+
+    Each sensor and time counts once, by its last message, as judged by the deployed detector. The
+    table in ``folder`` is updated after every batch, and replaced messages leave no trace in it.
+    """
     folder, run = _place(spark, folder, "statistics")
     table = windows.statistics_table(spark, f"{folder}/statistics")
     messages = retained_topic(spark, data_dir).subscribe()
@@ -34,7 +42,11 @@ def stream_window_stats(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_timely_windows(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The fleet's on-time messages, readings and sensors per ten minutes, with bounded state."""
+    """The fleet's on-time messages, readings and sensors per ten minutes, with bounded state.
+
+    A message is on time if its clock is within ten minutes of its arrival; other valid ones are set
+    aside in ``untimely``. A window's state is dropped once nothing on time can reach it.
+    """
     folder, run = _place(spark, folder, "timely")
     table = windows.timely_counts_table(spark, f"{folder}/counts")
     # The retained files are in no order. Taken as one batch, none of them can come too late.
@@ -47,7 +59,11 @@ def stream_timely_windows(
 def stream_anomaly_rate_alerts(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The sliding five-minute windows in which at least half of a sensor's readings are flagged."""
+    """The sliding five-minute windows in which at least half of a sensor's readings are flagged.
+
+    A window starts every minute and needs at least five readings. Its alert is withdrawn if later
+    rows bring the share down.
+    """
     folder, run = _place(spark, folder, "rate_alerts")
     table = alerts.rate_alerts_table(spark, f"{folder}/alerts")
     results = stream_table(spark, data_dir, "stored_results")
@@ -58,7 +74,11 @@ def stream_anomaly_rate_alerts(
 def stream_throttled_alerts(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The anomalies that notify someone if a sensor is kept quiet for ten minutes after each."""
+    """The anomalies that notify someone if a sensor is kept quiet for ten minutes after each.
+
+    ``n_suppressed`` counts the anomalies in an alert's quiet time, which they do not extend. A late
+    anomaly revises the alerts after it.
+    """
     folder, run = _place(spark, folder, "throttled_alerts")
     table = alerts.throttled_alerts_table(spark, f"{folder}/alerts")
     results = stream_table(spark, data_dir, "stored_results")
@@ -69,7 +89,11 @@ def stream_throttled_alerts(
 def stream_baseline_deviation(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The raw readings more than three deviations from their own sensor's stored normal level."""
+    """The raw readings more than three deviations from their own sensor's stored normal level.
+
+    The level is the mean of at least 30 unflagged finite results, fixed at the stream's first
+    start. A repeated reading is reported once.
+    """
     folder, run = _place(spark, folder, "deviations")
     table = alerts.deviations_table(spark, f"{folder}/deviations")
     readings = stream_table(spark, data_dir, "sensor_readings")
@@ -81,7 +105,11 @@ def stream_baseline_deviation(
 def stream_sensor_sessions(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Each sensor's periods of reporting without a pause of more than five minutes."""
+    """Each sensor's periods of reporting without a pause of more than five minutes.
+
+    Open sessions are listed too, and a late reading can join two into one. Each has its span, its
+    number of rows and its highest finite temperature.
+    """
     folder, run = _place(spark, folder, "sessions")
     table = sensors.sessions_table(spark, f"{folder}/sessions")
     readings = stream_table(spark, data_dir, "sensor_readings")
@@ -90,7 +118,11 @@ def stream_sensor_sessions(
 
 
 def stream_sensor_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Each sensor's newest result in the write log, which late or repeated writes cannot undo."""
+    """Each sensor's newest result in the write log, which late or repeated writes cannot undo.
+
+    Newest goes by the device's clock. A clock more than ten minutes ahead of its write is ignored,
+    or it would stay the newest for as long as it is wrong.
+    """
     folder, run = _place(spark, folder, "sensor_state")
     table = sensors.newest_results_table(spark, f"{folder}/newest")
     writes = stream_table(spark, data_dir, "result_writes")
@@ -101,7 +133,11 @@ def stream_sensor_state(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_write_latency(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """How long each valid message waited for its write; null if none came within ten minutes."""
+    """How long each valid message waited for its write; null if none came within ten minutes.
+
+    A message is confirmed by the first write of its sensor and time from its arrival on. It does
+    not matter which of the two streams runs ahead.
+    """
     folder, run = _place(spark, folder, "latency")
     table = latency.latencies_table(spark, f"{folder}/latencies")
     messages = retained_topic(spark, data_dir).subscribe()

@@ -30,7 +30,13 @@ _RUN_SCHEMA = "run_no INT, n_consumed BIGINT, n_rejected BIGINT, n_rows BIGINT,
 
 
 def score_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Score the log as a stream with the deployed detector, and return the results table."""
+    """Score the log as a stream with the deployed detector, and return the results table.
+
+    Messages without a usable sensor and time are quarantined with a reason. Of the rest, the last
+    to arrive for each sensor and time is the result, however late it is. A missing or non-finite
+    temperature is stored as null and not flagged. ``folder`` receives ``results``, ``quarantine``
+    and ``progress``.
+    """
     folder = folder or work_folder(spark, "scoring")
     sink = _score_available(spark, retained_topic(spark, data_dir), data_dir, folder)
     return sink.results.read().select(*RESULT_COLUMNS)
@@ -98,7 +104,11 @@ def score_stream_restart(
 
 
 def stream_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse lost progress: score the log twice into one table, then count per sensor."""
+    """Rehearse lost progress: score the log twice into one table, then count per sensor.
+
+    ``n_deliveries`` counts the valid messages of both passes. ``n_rows`` and ``n_anomalies`` are
+    what readers see, and must be the same as after one pass.
+    """
     folder, topic = work_folder(spark, "redelivery"), retained_topic(spark, data_dir)
     _score_available(spark, topic, data_dir, folder)
     results = _score_available(spark, topic, data_dir, folder, progress="fresh_progress").results
@@ -113,7 +123,11 @@ def stream_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_detector_swap(
     spark: SparkSession, data_dir: str, stop_s: float = STOP_TIME_S
 ) -> DataFrame:
-    """Rehearse a rollout: stop at ``stop_s``, save the candidate as the model, and resume."""
+    """Rehearse a rollout: stop at ``stop_s``, save the candidate as the model, and resume.
+
+    The stream loads its model once per start and keeps its progress, so no message is skipped or
+    judged twice. Each result names the ``detector`` that judged it.
+    """
     folder = work_folder(spark, "rollout")
     log, inbox = retained_topic(spark, data_dir).read(), FolderTopic(spark, f"{folder}/inbox")
     early, model_location = _arrived_before(stop_s), f"{folder}/model"

@@ -21,7 +21,11 @@ from thermoscope.workspace import work_folder
 def ensure_results_table(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Set up the catalog's results table, load it, set it up again harmlessly, and scan it."""
+    """Set up the catalog's results table, load it, set it up again harmlessly, and scan it.
+
+    The namespace and the table are created only where missing, so every job can run the setup at
+    its start. The stored rows come back unchanged, odd values included.
+    """
     folder = folder or work_folder(spark, "setup")
     namespace = f"telemetry_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     table = ResultsTable(spark, f"{folder}/results", name=f"{namespace}.results")
@@ -32,7 +36,11 @@ def ensure_results_table(
 
 
 def upsert_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Load a results table, merge the write log into it, and tell what became of each key."""
+    """Load a results table, merge the write log into it, and tell what became of each key.
+
+    A key's last write replaces its whole row, and writes without a usable key are quarantined. The
+    ``outcome`` is ``inserted``, ``replaced`` or ``kept``. Merging the log again changes nothing.
+    """
     folder = folder or work_folder(spark, "upsert")
     table = ResultsTable(spark, f"{folder}/results")
     table.append(stored_results(spark, data_dir))
@@ -42,21 +50,34 @@ def upsert_results(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def latest_per_key(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Compact the write log into a table with the last write of each sensor and time."""
+    """Compact the write log into a table with the last write of each sensor and time.
+
+    Writes without a usable key are ignored, and ``n_writes`` counts a retried write once. The log
+    stays as it is; each run writes a new version of the table to ``folder``.
+    """
     compacted = last_writes(read_table(spark, data_dir, "result_writes"))
     output = Versions(spark, folder or work_folder(spark, "compacted"))
     return output.write(compacted.select(*RESULT_COLUMNS, "write_id", "n_writes"))
 
 
 def overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The writes that silently changed a result, beside the values that they replaced."""
+    """The writes that silently changed a result, beside the values that they replaced.
+
+    A write is listed if its temperature or flag differs from that of the key's write just before
+    it. A retry is no change, and null and NaN each equal only themselves.
+    """
     return overwrites(read_table(spark, data_dir, "result_writes"))
 
 
 def refresh_hourly_rollup(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store the hourly summary of the results, update the hours that writes touch, and read it."""
+    """Store the hourly summary of the results, update the hours that writes touch, and read it.
+
+    One row per sensor and UTC hour, with its counts and the mean and maximum of its finite
+    temperatures. An hour with a new, late or corrected result is summarised afresh and marked
+    ``touched``; the others are not rewritten.
+    """
     stored = stored_results(spark, data_dir)
     summary = HourlySummary(spark, folder or work_folder(spark, "hourly"))
     summary.build(stored)
@@ -67,7 +88,12 @@ def refresh_hourly_rollup(
 def replay_log_backfill(
     spark: SparkSession, data_dir: str, detector: str = CANDIDATE, folder: str | None = None
 ) -> DataFrame:
-    """Replay the retained log with a new detector into a new version of the results."""
+    """Replay the retained log with a new detector into a new version of the results.
+
+    Messages are parsed, quarantined and judged as by the live stream. A key's last message replaces
+    its stored row and is marked ``replayed``; other rows are copied as they are. The old table
+    stays readable.
+    """
     folder = folder or work_folder(spark, "backfill")
     return maintenance.backfill(
         retained_topic(spark, data_dir).read(),
@@ -81,7 +107,11 @@ def replay_log_backfill(
 def rescore_results(
     spark: SparkSession, data_dir: str, detector: str = CANDIDATE, folder: str | None = None
 ) -> DataFrame:
-    """Flag all results again into a new version, and return the verdicts that changed."""
+    """Flag all results again into a new version, and return the verdicts that changed.
+
+    ``was_anomaly`` is the stored flag and ``is_anomaly`` the new one. The version in ``folder``
+    holds every row, changed or not, and the old table stays readable.
+    """
     rescored = maintenance.rescore(
         stored_results(spark, data_dir),
         load_detector(spark, data_dir, detector),

@@ -16,14 +16,24 @@ from thermoscope.workspace import work_folder
 
 
 def train_detector(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Train on the normal and hot samples, save the model, and judge the samples by it."""
+    """Train on the normal and hot samples, save the model, and judge the samples by it.
+
+    Every finite sample counts, repeats too, and the cut is set so that a tenth of them is flagged.
+    ``folder`` is the model location, where the new model takes the place of an older one. Each
+    sample comes back with the score and verdict of the model as reloaded from there.
+    """
     samples = training_samples(spark, data_dir)
     detector = train_and_save(samples, folder or work_folder(spark, "model"), key=SAMPLE_KEY)
     return detector.judge(samples)
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow a forest on the raw readings and return its nodes for inspection."""
+    """Grow a forest on the raw readings and return its nodes for inspection.
+
+    Each of the 100 trees draws 256 of the finite temperatures. A row gives a node's sample count,
+    lowest and highest value and split, which is null in a leaf; node k has the children 2k and 2k +
+    1. Fewer than two usable readings raise ``ValueError``.
+    """
     return fit_forest(read_table(spark, data_dir, "sensor_readings"))
 
 
@@ -34,7 +44,12 @@ def retrain_on_history(
     now: float = EXPORT_TIME_S,
     folder: str | None = None,
 ) -> DataFrame:
-    """Train on the recent stored readings, save the model, and judge those readings by it."""
+    """Train on the recent stored readings, save the model, and judge those readings by it.
+
+    Real readings replace the prepared samples, so that the detector follows the fleet. Flagged
+    readings are used too, but none dated after ``now``. The scoring stream can load the model from
+    ``folder``.
+    """
     is_recent = F.col("epoch_s").between(now - history_days * DAY_S, now)
     readings = stored_results(spark, data_dir).where(is_recent & is_finite()).drop("is_anomaly")
     detector = train_and_save(readings, folder or work_folder(spark, "model"), key=RESULT_KEY)
@@ -44,7 +59,12 @@ def retrain_on_history(
 def per_sensor_detectors(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Judge each sensor against its own history, so that a cold room is not one long anomaly."""
+    """Judge each sensor against its own history, so that a cold room is not one long anomaly.
+
+    A sensor with at least 256 finite temperatures gets its own forest and cut, saved in ``folder``
+    under its id. The others keep the deployed detector and have ``own_model`` false. Returns each
+    finite reading with its score and verdict.
+    """
     return judge_per_sensor(
         stored_results(spark, data_dir),
         load_detector(spark, data_dir),
@@ -55,13 +75,22 @@ def per_sensor_detectors(
 def walk_forward_retrain(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Replay nightly retraining: judge each day by a detector trained on the week before."""
+    """Replay nightly retraining: judge each day by a detector trained on the week before.
+
+    This shows what retraining every night would have flagged, with no day seeing its own readings.
+    A UTC date whose week holds fewer than 256 finite temperatures (``n_train``) is left out. The
+    models are saved in ``folder`` under their dates.
+    """
     folder = folder or work_folder(spark, "daily_models")
     return judge_walking_forward(stored_results(spark, data_dir), folder).drop("temperature")
 
 
 def train_publish_score(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run the whole system: train, publish the raw readings, score the stream, read the results."""
+    """Run the whole system: train, publish the raw readings, score the stream, read the results.
+
+    ``folder`` receives the model, the topic, the results table, the quarantine and the stream's
+    progress. Returns one result per sensor and time, with its score and the cut.
+    """
     return run_system(
         training_samples(spark, data_dir),
         read_table(spark, data_dir, "sensor_readings"),
