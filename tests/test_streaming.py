@@ -1,15 +1,17 @@
 """What the streams do beyond their final result."""
 
+import os
 import random
 import threading
 
 import pytest
 
 from tests import fleet
-from tests.compare import assert_rows, rows_of, utc
+from tests.compare import assert_matches_sql, assert_rows, rows_of, utc
 from tests.fleet import NOW, frame, message, stepped
 from thermoscope.model.store import load_detector, save_detector
 from thermoscope.plans import monitoring, scoring
+from thermoscope.plans.context import retained_topic
 from thermoscope.sources import inputs
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import FolderTopic
@@ -42,6 +44,15 @@ def deliver(topic, messages):
     topic.mirror(frame(topic.spark, "sensor_messages", messages).coalesce(1))
 
 
+def add_log_file(folder, messages, written_s):
+    """Add a file to the folder's log, with the given modification time."""
+    older = set(folder.glob("sensor_messages.parquet/*"))
+    data_dir = fleet.write_tables(folder, {"sensor_messages": messages})
+    (added,) = set(folder.glob("sensor_messages.parquet/*")) - older
+    os.utime(added, (written_s, written_s))
+    return data_dir
+
+
 def test_a_missing_model_stops_the_job_before_anything_is_created(topic, sink, tmp_path):
     with pytest.raises(FileNotFoundError):
         start_scoring(topic, str(tmp_path / "model"), sink, StreamRun(str(tmp_path / "progress")))
@@ -141,6 +152,33 @@ def test_timely_windows_drop_their_state_but_never_a_timely_message(spark, topic
     assert_rows(spark.read.parquet(untimely).select("log_offset"), [(1,)])
 
 
+@pytest.mark.parametrize(
+    "written, disorder_s",
+    [((1, 2, 3, 4), 0), ((4, 3, 2, 1), 30_010), ((4, 1, 2, 3), 30_010), ((1, 1, 1, 1), 30_010)],
+    ids=["in_order", "reversed", "one_straggler", "equally_old"],
+)
+def test_timely_windows_wait_for_files_in_any_order(
+    spark, tmp_path, monkeypatch, written, disorder_s
+):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    for file_no, written_s in enumerate(written):
+        seconds = (file_no * 10_000, file_no * 10_000 + 10)
+        messages = [message(second, NOW + second, ("a", NOW + second, 25.0)) for second in seconds]
+        data_dir = add_log_file(tmp_path, messages, NOW + written_s)
+    assert retained_topic(spark, data_dir).disorder_s() == disorder_s
+    counts = monitoring.stream_timely_windows(spark, data_dir, str(tmp_path / "job"))
+    assert_matches_sql(counts, "stream_timely_windows", data_dir)
+    batches = spark.read.parquet(str(tmp_path / "job" / "counts")).select("batch_id")
+    assert batches.distinct().count() == len(written)
+
+
+def test_a_file_restored_with_its_old_modification_time_is_read(spark, tmp_path):
+    for offset, written_s in enumerate([NOW, NOW - 100 * 86_400]):
+        data_dir = add_log_file(tmp_path, [message(offset, NOW, ("a", offset, 25.0))], written_s)
+        dates = monitoring.stream_late_data(spark, data_dir, str(tmp_path / "job"))
+    assert_rows(dates.select("n_readings"), [(2,)])
+
+
 def test_a_broker_clock_at_the_epoch_loses_no_window(spark, tmp_path):
     messages = [message(1, 0, ("a", -1.0, 25.0)), message(2, 0, ("a", 0.0, 25.0))]
     data_dir = fleet.write_tables(tmp_path, {"sensor_messages": messages})

@@ -8,7 +8,7 @@ from thermoscope.plans.context import retained_topic, stored_results
 from thermoscope.sources.inputs import stream_table
 from thermoscope.sources.results import ResultsTable
 from thermoscope.streaming import alerts, feeds, latency, sensors, windows
-from thermoscope.streaming.runner import StreamRun
+from thermoscope.streaming.runner import StreamRun, await_all
 from thermoscope.workspace import work_folder
 
 
@@ -49,10 +49,12 @@ def stream_timely_windows(
     """
     folder, run = _place(spark, folder, "timely")
     table = windows.timely_counts_table(spark, f"{folder}/counts")
-    # The retained files are in no order. Taken as one batch, none of them can come too late.
-    messages = retained_topic(spark, data_dir, maxBytesPerTrigger=None).subscribe()
-    for query in windows.start_timely_counts(messages, table, f"{folder}/untimely", run):
-        query.awaitTermination()
+    topic, untimely = retained_topic(spark, data_dir), f"{folder}/untimely"
+    # Windows stay open for as long as the order of the retained files makes necessary.
+    disorder_s = max(topic.disorder_s(), windows.LIVE_DISORDER_S)
+    await_all(
+        windows.start_timely_counts(topic.subscribe(), table, untimely, run, disorder_s=disorder_s)
+    )
     return table.read()
 
 

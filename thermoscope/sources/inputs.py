@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
 }
 
 BATCH_BYTES_PER_CORE = 512 << 20
+_ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -36,17 +37,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
 
 
-def stream_parquet(
-    spark: SparkSession, location: str, schema: str, **options: str | None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:
     """Follow a Parquet file or folder. ``options`` are those of Spark's file stream source.
 
-    A large backlog is taken in batches sized to the cluster; ``maxBytesPerTrigger=None`` takes it
-    in one.
+    A large backlog is taken in batches sized to the cluster. A new file is read however old its
+    modification time is, where Spark by itself would silently skip it after a week.
     """
+    defaults = {"maxFileAge": _ANY_FILE_AGE}
     if "maxFilesPerTrigger" not in options:
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
-    given = {name: value for name, value in options.items() if value is not None}
-    reader = spark.readStream.schema(schema).options(**given)
+        n_cores = spark.sparkContext.defaultParallelism
+        defaults["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_CORE * n_cores)
+    reader = spark.readStream.schema(schema).options(**defaults | options)
     return reader.parquet(files.stream_path(spark, location))

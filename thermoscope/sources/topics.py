@@ -1,11 +1,14 @@
 """Message topics: on a Kafka broker, or in a Parquet folder when there is none."""
 
+import math
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope import schemas
+from thermoscope.functions.clock import epoch_of
 from thermoscope.operators.skew import Lookup
 from thermoscope.sources import files
 from thermoscope.sources.inputs import stream_parquet
@@ -39,7 +42,7 @@ class FolderTopic:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, name: str = DEFAULT_TOPIC, **options: str | None
+        self, spark: SparkSession, location: str, name: str = DEFAULT_TOPIC, **options: str
     ):
         self.spark = spark
         self.location = location
@@ -80,6 +83,30 @@ class FolderTopic:
         """Append messages of another log, keeping their offsets and arrival times."""
         messages.write.mode("append").parquet(self.location)
 
+    def disorder_s(self) -> int:
+        """How far, in seconds of arrival, a message can lag behind one of an earlier batch.
+
+        A subscriber takes whole files, oldest first. So this is next to nothing for a log that
+        was written as it arrived, and up to its whole span for one exported in any order.
+        """
+        arrival = epoch_of("ingest_ts")
+        # At most a row per file, which is less than Spark's own listing of them holds.
+        spans = (
+            self.read()
+            .groupBy(F.col("_metadata.file_modification_time").alias("written"))
+            .agg(
+                F.min(arrival).alias("first"),
+                F.max(arrival).alias("last"),
+                F.count_distinct("_metadata.file_path").alias("n_files"),
+            )
+            .toArrow()
+            .sort_by("written")
+        )
+        first, last, n_files = (spans[name].to_numpy() for name in ("first", "last", "n_files"))
+        behind_older = np.maximum.accumulate(last)[:-1] - first[1:]
+        among_equally_old = (last - first)[n_files > 1]
+        return math.ceil(np.concatenate([behind_older, among_equally_old]).max(initial=0))
+
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("topic") == self.name)
 

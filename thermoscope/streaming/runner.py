@@ -1,6 +1,6 @@
 """Starting streams with saved progress."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -58,6 +58,16 @@ class StreamRun:
             return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job's queries to end. If one fails, none is left running."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the session can be left as it was."""

@@ -15,6 +15,9 @@ from thermoscope.sources.tables import LiveTable
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached
 
+# How far one partition of a live topic is taken to lag behind another, at most.
+LIVE_DISORDER_S = 600
+
 _SENSOR_WINDOW = ["sensor_id", "window_start"]
 _FLEET_COUNTS = ("n_messages", "n_readings", "n_sensors")
 
@@ -73,7 +76,7 @@ def start_timely_counts(
     run: StreamRun,
     window_s: int = 600,
     tolerance_s: int = 600,
-    disorder_s: int = 600,
+    disorder_s: int = LIVE_DISORDER_S,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Count on-time readings in windows that become final, and set the others aside.
 
