@@ -189,8 +189,9 @@ class GroupedReadings:
     def _cut_large(self, routes: Lookup, forests: DataFrame, contamination: float) -> DataFrame:
         """The exact cut of each large target, from the score histograms of its shards."""
         visits = routes.table.select(self.key, F.explode("large_targets.target").alias("target"))
+        training = routes.join(self.readings, "semi")
         histogram = (
-            self.shards.cogroup(routes.join(self.readings, "semi"), visits.join(forests, "target"))
+            self.shards.cogroup(training, visits.join(forests, "target"), keep=["temperature"])
             .applyInArrow(_count_scores, f"target {self.key_type}, score DOUBLE, n_rows BIGINT")
             .groupBy("target", "score")
             .agg(F.sum("n_rows").alias("n_rows"))

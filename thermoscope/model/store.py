@@ -27,8 +27,14 @@ MODEL_SCHEMA = (
 # Loaded detectors are held in memory and broadcast. More than this are joined as a model table.
 MAX_LOADED_DETECTORS = 64
 MAX_LOADED_TREES = 20_000
-# A model is a row of some 200 KB; small row groups keep reader batches and lookups by name small.
-_ROW_GROUP_BYTES = 16 << 20
+# A model is a row of some 100 KB. Small row groups keep reader batches small, and a Bloom filter
+# lets a lookup by name skip all of them but one.
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.enable.dictionary": False,
+    "parquet.bloom.filter.enabled#detector": True,
+    "parquet.bloom.filter.expected.ndv#detector": 2_000,
+}
 
 
 def save_detector(spark: SparkSession, detector: Detector, location: str) -> None:
@@ -47,7 +53,7 @@ def save_models(models: DataFrame, location: str) -> DataFrame:
     """Write a model table as the next version at the location and return it as read back."""
     spark = models.sparkSession
     with Versions(spark, location).new() as folder:
-        models.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+        models.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(MODEL_SCHEMA).parquet(folder)
 
 

@@ -93,10 +93,17 @@ class Shards:
         joined = self.salt(rows).join(self._replicate(per_key), [*self.key, "shard_no"], how)
         return joined.drop("shard_no")
 
-    def cogroup(self, rows: DataFrame, per_key: DataFrame) -> PandasCogroupedOps:
-        """Each shard's rows together with the rows of ``per_key`` for its key."""
-        shard = [*self.key, "shard_no"]
-        return self.salt(rows).groupBy(*shard).cogroup(self._replicate(per_key).groupBy(*shard))
+    def cogroup(
+        self, rows: DataFrame, per_key: DataFrame, keep: Sequence[str] | None = None
+    ) -> PandasCogroupedOps:
+        """Each shard's rows together with the rows of ``per_key`` for its key.
+
+        With ``keep``, the rows' other columns serve only to tell them apart and are not shuffled.
+        """
+        shard, salted = [*self.key, "shard_no"], self.salt(rows)
+        if keep is not None:
+            salted = salted.select(*shard, *keep)
+        return salted.groupBy(*shard).cogroup(self._replicate(per_key).groupBy(*shard))
 
     def _replicate(self, per_key: DataFrame) -> DataFrame:
         shard_no = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard_no")

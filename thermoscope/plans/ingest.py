@@ -7,6 +7,7 @@ from thermoscope.functions.clock import DAY_S
 from thermoscope.functions.payload import payload_text
 from thermoscope.operators import log_quality
 from thermoscope.operators.messages import parse_messages
+from thermoscope.operators.skew import fan_out
 from thermoscope.plans.context import EXPORT_TIME_S, retained_topic, stored_results
 from thermoscope.schemas import MESSAGE_KEY
 from thermoscope.sources.inputs import read_table, stream_table
@@ -104,7 +105,7 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Parsing silently ignores unknown fields and nulls mistyped ones, so this is where a firmware
     change shows. One row per top-level name and type, with its count and first and last arrival.
     """
-    return log_quality.field_census(retained_topic(spark, data_dir).read())
+    return log_quality.field_census(fan_out(retained_topic(spark, data_dir).read(), MESSAGE_KEY))
 
 
 def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from thermoscope.operators.throttling import ALERT_SCHEMA, throttle
 from thermoscope.schemas import READING, RESULT_KEY
 from thermoscope.sources.tables import KeyedTable, LiveTable
 from thermoscope.streaming.runner import StreamRun
-from thermoscope.workspace import cached, checkpoint
+from thermoscope.workspace import cached
 
 _WINDOWS_PER_STATE_ROW = 10
 
@@ -66,16 +66,20 @@ def start_throttled_alerts(
     """
     journal = KeyedTable(alerts.spark, journal_location, READING, RESULT_KEY)
 
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.groupBy("sensor_id").agg(F.min("epoch_s").alias("earliest"))
+        # A sensor has at most one alert per quiet time, so plain joins on alerts cannot be skewed.
+        issued = alerts.resolve(alerts.scan_before(batch_id).join(earliest, "sensor_id", "semi"))
+        with cached(_replay_starts(earliest, issued)) as replay_starts:
+            starts = Lookup(replay_starts, ["sensor_id"])
+            with cached(journal.resolve(_since(journal.scan(), starts))) as anomalies:
+                withdrawn = _since(issued, starts)
+                alerts.revise(batch_id, throttle(anomalies, quiet_s), withdrawn)
+
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             journal.append(batch)
-            first_new = F.min("epoch_s").alias("earliest")
-            earliest = checkpoint(batch.groupBy("sensor_id").agg(first_new))
-        # A sensor has at most one alert per quiet time, so plain joins on alerts cannot be skewed.
-        issued = alerts.resolve(alerts.scan_before(batch_id).join(earliest, "sensor_id", "semi"))
-        starts = Lookup(checkpoint(_replay_starts(earliest, issued)), ["sensor_id"])
-        with cached(journal.resolve(_since(journal.scan(), starts))) as anomalies:
-            alerts.revise(batch_id, throttle(anomalies, quiet_s), withdrawn=_since(issued, starts))
+            replay(batch, batch_id)
 
     journal.ensure()
     alerts.ensure()
