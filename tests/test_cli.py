@@ -73,3 +73,9 @@ def test_a_missing_model_ends_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["score", *locations, f"--progress={tmp_path}"])
     assert "Train one first" in capsys.readouterr().err
+
+
+def test_a_missing_table_ends_with_a_plain_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "filter_above", "--data", str(tmp_path)])
+    assert "stored_results.parquet" in capsys.readouterr().err

@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from thermoscope import plans, schemas
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("thermoscope").setLevel(args.log_level)
     try:
         args.command(args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

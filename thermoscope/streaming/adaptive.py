@@ -50,7 +50,8 @@ class AdaptiveScorer:
 
     Each batch is judged by the newest version at the model location, whoever saved it. Training
     runs as Spark jobs beside the stream, one at a time; if it fails, the old detector stays. It
-    learns from the sink's results, which must be a ``ResultsTable``.
+    learns from the sink's results, which must be a ``ResultsTable``. It has a scheduler pool of its
+    own, so that with ``spark.scheduler.mode=FAIR`` batches do not queue behind it.
     """
 
     def __init__(self, model_location: str, sink: ScoringSink, policy: DriftPolicy = DriftPolicy()):
@@ -97,6 +98,7 @@ class AdaptiveScorer:
             self._version, self._observed = version, MessageCounts()
 
     def _retrain(self, drifted: Detector, newest_us: int, batch_id: int) -> None:
+        self.spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
         oldest_us = newest_us - self.policy.history_s * MICROS
         span = (F.timestamp_micros(F.lit(micros)) for micros in (oldest_us, newest_us))
         results = self.sink.results
