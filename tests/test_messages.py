@@ -4,6 +4,7 @@ import datetime
 import json
 import random
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 
@@ -126,6 +127,17 @@ def test_tables_and_streams_continue_the_log_without_holes_or_repeats(spark, tmp
         publish(stream_table(spark, data_dir, "sensor_readings"), topic)
 
 
+def test_offset_gaps_inside_and_across_blocks(spark):
+    rng = random.Random(5)
+    offsets = {0, 63, 64, 127, 129, 191, 2**62, 2**62 + 2, *range(256, 512)}
+    offsets = sorted(offsets | set(rng.sample(range(1_000, 3_000), 1_500)))
+    log = frame(spark, "sensor_messages", [message(offset, NOW, None) for offset in offsets])
+    assert_rows(
+        offset_gaps(log).select("first_missing", "last_missing", "n_missing"),
+        [(low + 1, high - 1, high - low - 1) for low, high in pairwise(offsets) if high > low + 1],
+    )
+
+
 def test_the_backlog_is_skipped_at_the_first_start_only(spark, tmp_path):
     def received(arrivals, start_s):
         data_dir = fleet.write_tables(tmp_path, {"sensor_messages": arrivals})

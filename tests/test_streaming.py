@@ -172,6 +172,16 @@ def test_timely_windows_wait_for_files_in_any_order(
     assert batches.distinct().count() == len(written)
 
 
+def test_timely_windows_resume_on_a_backlog_in_worse_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    for delivery in ({1: 0}, {2: 50_000, 3: 20_000, 4: 10}):
+        for written_s, second in delivery.items():
+            messages = [message(second, NOW + second, ("a", NOW + second, 25.0))]
+            data_dir = add_log_file(tmp_path, messages, NOW + written_s)
+        counts = monitoring.stream_timely_windows(spark, data_dir, str(tmp_path / "job"))
+        assert_matches_sql(counts, "stream_timely_windows", data_dir)
+
+
 def test_a_file_restored_with_its_old_modification_time_is_read(spark, tmp_path):
     for offset, written_s in enumerate([NOW, NOW - 100 * 86_400]):
         data_dir = add_log_file(tmp_path, [message(offset, NOW, ("a", offset, 25.0))], written_s)

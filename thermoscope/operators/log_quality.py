@@ -9,10 +9,13 @@ from thermoscope.functions.temperature import finite
 from thermoscope.operators.messages import last_readings, parse_messages, validate_messages
 from thermoscope.operators.ordered import Series, previous
 from thermoscope.schemas import RESULT_KEY
+from thermoscope.workspace import materialize
 
 # The JSON type in which each field of the wire format is understood.
 EXPECTED_TYPES = {"sensor_id": "string", "temperature": "number", "timestamp": "number"}
 
+_PARTITION = ("topic", "partition_id")
+
 
 def hourly_quality(messages: DataFrame, late_after_s: float = 600) -> DataFrame:
     """Per UTC hour of arrival, how many messages were invalid, unscorable, repeated or late.
@@ -100,15 +103,15 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each maximal range of absent offsets between two present ones, per topic and partition."""
-    partition, offset = ["topic", "partition_id"], F.col("log_offset")
-    log = Series(messages.select(*partition, offset), partition, ["log_offset"])
+    runs = Series(materialize(_offset_runs(messages)), _PARTITION, ["first"])
+    before, after = F.col("offset_before"), F.col("first")
     return (
-        log.accumulate(offset_before=previous(offset))
+        runs.accumulate(offset_before=previous(F.col("last")))
         .select(
-            *partition,
-            (F.col("offset_before") + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - F.col("offset_before") - 1).alias("n_missing"),
+            *_PARTITION,
+            (before + 1).alias("first_missing"),
+            (after - 1).alias("last_missing"),
+            (after - before - 1).alias("n_missing"),
         )
         .where(F.col("n_missing") > 0)
     )
@@ -129,3 +132,23 @@ def reconcile(messages: DataFrame, results: DataFrame) -> DataFrame:
             F.count_if(found & same).alias("n_equal"),
         )
     )
+
+
+def _offset_runs(messages: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` of each run of consecutive offsets within a block of 64.
+
+    A block's offsets are the bits of one number, so only a row per block is shuffled.
+    """
+    offset, present = F.col("log_offset"), F.col("present")
+    blocks = messages.groupBy(*_PARTITION, F.shiftright(offset, 6)).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(log_offset & 63))")).alias("present"),
+        F.sequence(F.min(offset), F.max(offset)).alias("offsets"),
+    )
+
+    def lacking(neighbours: Column) -> Column:
+        bits = present.bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter("offsets", lambda each: F.getbit(bits, each.bitwiseAND(63)) == 1)
+
+    firsts, lasts = lacking(F.shiftleft(present, 1)), lacking(F.shiftrightunsigned(present, 1))
+    runs = F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
+    return blocks.select(*_PARTITION, F.inline(runs))
