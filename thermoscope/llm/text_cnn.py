@@ -138,5 +138,7 @@ class TextCnn:
         self.embeddings[_PADDING] = 0
         self.filters[:] = 0.2 * random.standard_normal(self.filters.shape) * self._in_filter
         self.filters[:, 0] += 0.5
-        self.filter_bias[:] = -random.uniform(0, 1.5, len(self.filters))
+        # From filters that are active from the start to ones that need a very typical word.
+        levels = np.linspace(0.3, -1.5, self.settings.filters_per_width)
+        self.filter_bias[:] = np.tile(levels, len(self.settings.widths))
         self.weights[:] = 0.1
