@@ -1,9 +1,14 @@
-"""Removal of lines or paragraphs that the corpus already holds, by global grouping of digests."""
+"""Removal of lines or paragraphs that the corpus already holds, by global grouping of digests.
+
+Prose often has a whole paragraph on one line, and a passage copied into the middle of it would
+never match as a line. So the sentences of a line or paragraph are hashed as units too.
+"""
 
 import re
 import string
 import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -17,15 +22,20 @@ from thermoscope.operators.skew import Shards
 from thermoscope.workspace import materialize
 
 MIN_UNIT_CHARS = 30
+MIN_SENTENCE_CHARS = 40
 
 # What ends a unit: a line feed, or one that is followed by blank lines.
 UNIT_ENDS = {"line": r"\n", "paragraph": r"\n\s*\n"}
 
+_SENTENCE_END = re.compile(r"[.!?][ \t]+|[。！？]")
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = MIN_UNIT_CHARS
+    docs: DataFrame,
+    unit: str = "line",
+    min_chars: int = MIN_UNIT_CHARS,
+    sentence_chars: int | None = MIN_SENTENCE_CHARS,
 ) -> DataFrame:
     """Keep only the earliest occurrence of every ``"line"`` or ``"paragraph"`` in the corpus.
 
@@ -34,12 +44,15 @@ def remove_repeated_units(
     breaks that end it along. Units whose normal form is shorter than ``min_chars`` always stay,
     since a closing brace or a "Yes." recurs without having been copied.
 
+    Inside a unit, each sentence of at least ``sentence_chars`` is a further unit, together with
+    any shorter ones just before it. With ``None``, only whole lines or paragraphs are compared.
+
     Returns one row per document: ``doc_id``, the remaining ``text``, ``removed_chars``, and the
     ``removed`` spans as code point offsets into the original text. Null and empty texts come back
     as they are, rows equal in id and text give one row, and an empty table gives none.
     """
     texts = texts_of(docs)
-    units = materialize(unit_digests(docs, unit, min_chars))
+    units = materialize(unit_digests(docs, unit, min_chars, sentence_chars))
     place = F.struct(*KEY, "start")
     # Each task reduces a digest to one row, so the most frequent line is no larger than any other.
     seen = units.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
@@ -48,7 +61,9 @@ def remove_repeated_units(
     return cut_spans(texts.dropDuplicates(KEY), later)
 
 
-def unit_digests(docs: DataFrame, unit: str = "line", min_chars: int = MIN_UNIT_CHARS) -> DataFrame:
+def unit_digests(
+    docs: DataFrame, unit: str, min_chars: int, sentence_chars: int | None
+) -> DataFrame:
     """``KEY, start, end`` and the 128-bit ``digest`` of every unit that is long enough."""
     if unit not in UNIT_ENDS:
         raise ValueError(f"The unit must be one of {sorted(UNIT_ENDS)}, not {unit!r}.")
@@ -58,8 +73,7 @@ def unit_digests(docs: DataFrame, unit: str = "line", min_chars: int = MIN_UNIT_
         for batch in text_slices(batches):
             units = []
             for row, text in enumerate(batch["text"].fill_null("").to_pylist()):
-                ends = [match.end() for match in unit_end.finditer(text)]
-                for start, end in zip([0, *ends], [*ends, len(text)]):
+                for start, end in _unit_spans(text, unit_end, sentence_chars):
                     normal = normal_form(text[start:end])
                     if normal and len(normal) >= min_chars:
                         units.append((row, start, end, xxhash.xxh3_128_digest(normal.encode())))
@@ -81,3 +95,20 @@ def normal_form(unit: str) -> str:
     """In NFKC, case-folded, with one space for each run of ASCII punctuation and white space."""
     folded = unicodedata.normalize("NFKC", unit).casefold()
     return b" ".join(folded.encode().translate(_BLANK_PUNCTUATION).split()).decode()
+
+
+def _unit_spans(
+    text: str, unit_end: re.Pattern, sentence_chars: int | None
+) -> Iterator[tuple[int, int]]:
+    for whole in _cut_after(unit_end, text, 0, len(text)):
+        yield whole
+        if sentence_chars is not None:
+            # Without the line break, which has to stay if only the last sentence goes.
+            content = whole[0], whole[0] + len(text[slice(*whole)].rstrip())
+            sentences = _cut_after(_SENTENCE_END, text, *content)
+            ends = [end for start, end in sentences if end - start >= sentence_chars]
+            yield from (part for part in pairwise([whole[0], *ends]) if part != content)
+
+
+def _cut_after(pattern: re.Pattern, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    return pairwise([start, *(match.end() for match in pattern.finditer(text, start, end)), end])
