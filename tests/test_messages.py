@@ -48,6 +48,8 @@ PAYLOADS = [
     (b'{"sensor_id":"a","timestamp":7}{"sensor_id":"b","timestamp":7}', NOTHING, "malformed"),
     (b'{"sensor_id":"a","timestamp":7},{}', NOTHING, "malformed"),
     (b'{"sensor_id":"a","timestamp":7}]', NOTHING, "malformed"),
+    (b'{"sensor_id":"a","timestamp":7},null]', NOTHING, "malformed"),
+    (b'{"sensor_id":"a","timestamp":7},{"seal":"0"}]', NOTHING, "malformed"),
     (b'{"sensor_id":"a","timestamp":7}\x00', NOTHING, "malformed"),
     (b'{"sensor_id":"a","timestamp":7,"tags":[1', NOTHING, "malformed"),
     (b"null", NOTHING, "malformed"),

@@ -51,7 +51,7 @@ def is_json_object(payload: str = "payload") -> Column:
 def json_objects(payload: str = "payload") -> Column:
     """The payload's JSON object, or the objects of its JSON array, each as a map of texts."""
     text = F.col(payload).cast("string")
-    listed = _whole_value(text, "ARRAY<MAP<STRING, STRING>>")
+    listed = _whole_value(text, in_array=True)
     return F.coalesce(listed, F.array(_fields(text)))
 
 
@@ -109,11 +109,23 @@ def _lenient_field_types(text: Column) -> Column:
 
 def _fields(text: Column) -> Column:
     """A JSON object's top level, or null for any other text."""
-    return _whole_value(text, "MAP<STRING, STRING>")
+    return _whole_value(text, in_array=False)
 
 
-def _whole_value(text: Column, sql_type: str) -> Column:
-    """One JSON value of the type, else null. Inside an array, text after the value is an error."""
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = F.from_json(enclosed, f"ARRAY<{sql_type}>", _JSON_OPTIONS)
-    return F.when(F.size(items) == 2, F.get(items, 0))
+def _whole_value(text: Column, in_array: bool) -> Column:
+    """One JSON object, or one array of them, as maps of texts; null for anything else.
+
+    Spark overlooks text after a value, but not inside an array. So the text is put in one, before
+    a last item that holds its own hash. A text that closes the array itself cannot supply that.
+    """
+    seal = F.md5(text)
+    before, after = ('[{"seal":"', '"}]') if in_array else ('{"seal":"', '"}')
+    enclosed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+    item_type = "ARRAY<MAP<STRING, STRING>>" if in_array else "MAP<STRING, STRING>"
+
+    def if_sealed(items: Column) -> Column:
+        last = F.get(F.get(items, 1), 0) if in_array else F.get(items, 1)
+        return F.when(F.try_element_at(last, F.lit("seal")) == seal, F.get(items, 0))
+
+    parsed = F.from_json(enclosed, f"ARRAY<{item_type}>", _JSON_OPTIONS)
+    return F.get(F.transform(F.array(parsed), if_sealed), 0)

@@ -16,6 +16,9 @@ from thermoscope.schemas import MESSAGE_ORDER, RESULT_KEY
 # Ticks per second of clocks in seconds, milliseconds, microseconds and nanoseconds.
 CLOCK_RATES = (1.0, 1e3, 1e6, 1e9)
 
+# A number as JSON spells it. A cast alone would also take "77F" and "0x1p4".
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 
 def salvage_readings(
     rejects: DataFrame, max_age_s: float = 90 * DAY_S, max_ahead_s: float = 600
@@ -25,11 +28,19 @@ def salvage_readings(
     Readings may come in an array, field names in any case and numbers in quotes. Nothing is
     guessed: a clock counts only in the unit that puts it at most ``max_age_s`` before and
     ``max_ahead_s`` after the message's arrival, and a reading without sensor or clock is left out.
+    The exact name of a field goes first. Without it, other spellings that disagree count as
+    missing, as does anything but a plain number, such as one with a unit.
     """
     arrival = epoch_of("ingest_ts")
 
     def field(name: str) -> Column:
-        return F.get(F.map_values(F.map_filter("fields", lambda key, _: F.lower(key) == name)), 0)
+        spellings = F.filter(F.map_entries("fields"), lambda entry: F.lower(entry["key"]) == name)
+        values = F.array_distinct(spellings["value"])
+        exact = F.when(F.map_contains_key("fields", name), F.col("fields")[name])
+        return exact.when(F.size(values) == 1, F.get(values, 0))
+
+    def number(name: str) -> Column:
+        return F.regexp_substr(field(name), F.lit(_JSON_NUMBER)).cast("double")
 
     def if_plausible(seconds: Column) -> Column:
         return F.when(seconds.between(arrival - max_age_s, arrival + max_ahead_s), seconds)
@@ -40,8 +51,8 @@ def salvage_readings(
         .withColumns(
             {
                 "sensor_id": field("sensor_id"),
-                "clock": field("timestamp").try_cast("double"),
-                "temperature": field("temperature").try_cast("double"),
+                "clock": number("timestamp"),
+                "temperature": number("temperature"),
             }
         )
         .withColumns({"epoch_s": epoch, "temperature": finite()})

@@ -13,13 +13,22 @@ items AS (
     SELECT *, unnest(if(json_type(document) = 'ARRAY', document -> '$[*]', [document])) AS item
     FROM rejects
 ),
-texts AS (
-    SELECT *, epoch_us(ingest_ts) / 1e6 AS arrival_s,
-           item ->> [k FOR k IN json_keys(item) IF lower(k) = 'sensor_id'][1] AS sensor_id,
-           item ->> [k FOR k IN json_keys(item) IF lower(k) = 'timestamp'][1] AS clock,
-           item ->> [k FOR k IN json_keys(item) IF lower(k) = 'temperature'][1] AS degrees
+spellings AS (
+    SELECT *, [
+        if(name IN json_keys(item), [item ->> name],
+           [item ->> k FOR k IN json_keys(item) IF lower(k) = name])
+        FOR name IN ['sensor_id', 'timestamp', 'temperature']
+    ] AS offered,
+    [if(len([v FOR v IN o IF v IS DISTINCT FROM o[1]]) = 0, o[1], NULL) FOR o IN offered] AS agreed,
+    '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?' AS json_number
     FROM items
 ),
+texts AS (
+    SELECT *, epoch_us(ingest_ts) / 1e6 AS arrival_s, agreed[1] AS sensor_id,
+           if(regexp_full_match(agreed[2], json_number), agreed[2], NULL) AS clock,
+           if(regexp_full_match(agreed[3], json_number), agreed[3], NULL) AS degrees
+    FROM spellings
+),
 salvaged AS (
     SELECT partition_id, log_offset, ingest_ts, sensor_id, reject_reason,
            TRY_CAST(clock AS DOUBLE) / rate AS epoch_s,
