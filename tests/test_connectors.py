@@ -103,7 +103,10 @@ def test_the_scoring_stream_follows_a_kafka_topic(spark, broker, tmp_path):
 
 
 def test_cassandra_is_sent_each_result_as_of_its_arrival(spark, tmp_path, monkeypatch):
-    messages = frame(spark, "sensor_messages", [message(1, 100, ("a", 5.5, 55.0))])
+    # All arrive in the same instant, so the partition and then the offset decide.
+    tied = [(9, 0, 99.0), (2, 1, 55.0), (1, 1, 77.0)]
+    messages = [message(offset, 100, ("a", 5.5, value), part) for offset, part, value in tied]
+    messages = frame(spark, "sensor_messages", messages)
     sent, writer = {}, Mock()
 
     def write_to(rows, name):
@@ -118,6 +121,21 @@ def test_cassandra_is_sent_each_result_as_of_its_arrival(spark, tmp_path, monkey
     writer.option.assert_called_once_with("writetime", "arrived_us")
 
 
+def test_cassandra_setup_creates_only_what_is_missing_with_the_right_key():
+    session = Mock()
+    CassandraResults(session, "ring.fleet.results", replication_factor=2).ensure()
+    keyspace, table = (call.args[0] for call in session.sql.call_args_list)
+    assert keyspace.startswith("CREATE DATABASE IF NOT EXISTS ring.fleet ")
+    assert "replication_factor = '2'" in keyspace
+    assert table.startswith("CREATE TABLE IF NOT EXISTS ring.fleet.results (sensor_id STRING, ")
+    assert "PARTITIONED BY (sensor_id)" in table and "clustering_key = 'timestamp.asc'" in table
+
+
+def test_cassandra_setup_is_valid_spark_sql(spark):
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    CassandraResults(Mock(sql=parser.parsePlan), "ring.fleet.results").ensure()
+
+
 def test_a_table_in_the_cassandra_layout_reads_as_results(spark):
     stored = "SELECT 'a' AS sensor_id, 5.5D AS timestamp, true AS is_anomaly, 55D AS temperature"
     spark.sql(stored).write.saveAsTable("served")

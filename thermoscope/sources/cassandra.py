@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.schemas import RESULT_COLUMNS
+from thermoscope.operators.keyed import last_per_key
+from thermoscope.schemas import MESSAGE_ORDER, RESULT_COLUMNS, RESULT_KEY
 
 
 class CassandraResults:
@@ -35,8 +36,13 @@ class CassandraResults:
         )
 
     def append(self, rows: DataFrame) -> None:
-        """Upsert scored messages, each as of its arrival, so a replay cannot undo a correction."""
-        cells = rows.select(*RESULT_COLUMNS, F.unix_micros("ingest_ts").alias("arrived_us"))
+        """Upsert scored messages, each as of its arrival, so a replay cannot undo a correction.
+
+        Arrivals have ties, which Cassandra would settle by value. So of a batch's messages for one
+        key, only the last in the log's order is sent.
+        """
+        last = last_per_key(rows.select(*RESULT_COLUMNS, *MESSAGE_ORDER), RESULT_KEY, MESSAGE_ORDER)
+        cells = last.select(*RESULT_COLUMNS, F.unix_micros("ingest_ts").alias("arrived_us"))
         writer = cells.withColumnRenamed("epoch_s", "timestamp").writeTo(self.name)
         writer.option("writetime", "arrived_us").append()
 
