@@ -1,5 +1,7 @@
 """Recovering from the quarantine and promoting detectors. The faulty payloads are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.compare import assert_rows, rows_of
@@ -8,7 +10,8 @@ from thermoscope.model.store import load_detector, save_detector
 from thermoscope.operators.salvage import salvage_readings
 from thermoscope.sources.results import ResultsTable
 from thermoscope.streaming.scoring import ScoringSink
-from thermoscope.workflows.deployment import promote
+from thermoscope.workflows import deployment
+from thermoscope.workflows.deployment import PromotionPolicy, promote
 from thermoscope.workflows.maintenance import recover
 
 SALVAGE = [
@@ -21,6 +24,13 @@ SALVAGE = [
         b'[{"sensor_id":"a","timestamp":1706659199},null,{"sensor_id":"b","timestamp":1706659200}]',
         [("a", NOW - 1, None), ("b", NOW, None)],
     ),
+    (b'{"sensor_id":"a","temperature":"77F","timestamp":"1706659200"}', [("a", NOW, None)]),
+    (b'{"sensor_id":"a","temperature":"-2.5e1","timestamp":"1706659200"}', [("a", NOW, -25)]),
+    (b'{"Sensor_ID":"x","sensor_id":"a","timestamp":"1706659200"}', [("a", NOW, None)]),
+    (b'{"Sensor_ID":"a","SENSOR_ID":"a","timestamp":1706659200}', [("a", NOW, None)]),
+    (b'{"Sensor_ID":"x","SENSOR_ID":"a","timestamp":1706659200}', []),
+    (b'{"sensor_id":"a","timestamp":"1706659200d"}', []),
+    (b'[{"sensor_id":"a","timestamp":1706659200}],null]', []),
     (b'{"Sensor_ID":"a","timestamp":1706659801}', []),
     (b'{"sensor_id":"a","timestamp":17066592000}', []),
     (b'{"sensor_id":"a","timestamp":"NaN"}', []),
@@ -83,6 +93,27 @@ def test_a_candidate_is_deployed_only_on_evidence(spark, tmp_path, flags_above,
     assert load_detector(spark, str(tmp_path)).name == ("new" if expected[2] else "old")
 
 
+@pytest.mark.parametrize("miss_cost, deployed", [(1, "blind"), (10, "alert")])
+def test_a_miss_outweighs_a_few_false_alarms(spark, tmp_path, miss_cost, deployed):
+    reviews = [(45.0, True), *[(45.0, False)] * 2, *[(25.0, False)] * 20] * 20
+    labeled = frame(spark, "labeled_readings", [(0, "a", NOW, *review) for review in reviews])
+    save_detector(spark, stepped([], [0.1], "blind"), str(tmp_path))
+    policy = PromotionPolicy(miss_cost=miss_cost)
+    decision = promote(stepped([40], [0.1, 0.9], "alert"), labeled, str(tmp_path), policy).first()
+    saving, spread = 20 * miss_cost - 40, (20 * miss_cost**2 + 40) ** 0.5
+    assert decision.evidence == pytest.approx(saving / spread)
+    assert load_detector(spark, str(tmp_path)).name == deployed
+
+
+def test_a_promotion_that_fails_is_not_recorded(spark, tmp_path, monkeypatch):
+    labeled = frame(spark, "labeled_readings", [(i, "a", NOW, 45.0, True) for i in range(20)])
+    save_detector(spark, stepped([], [0.1]), str(tmp_path))
+    monkeypatch.setattr(deployment, "save_detector", Mock(side_effect=OSError("made-up failure")))
+    with pytest.raises(OSError, match="made-up failure"):
+        promote(stepped([40], [0.1, 0.9]), labeled, str(tmp_path))
+    assert not (tmp_path / "decisions").exists()
+
+
 def test_a_catalog_is_not_a_place_to_promote_to(spark, awkward_dir):
     with pytest.raises(FileNotFoundError, match="no saved model"):
         promote(stepped([40], [0.1, 0.9]), frame(spark, "labeled_readings", []), awkward_dir)

@@ -108,28 +108,31 @@ def compare_daily(readings: DataFrame, current: Detector, candidate: Detector) -
     )
 
 
-def compare_on_labels(labeled: DataFrame, current: Detector, candidate: Detector) -> DataFrame:
+def compare_on_labels(
+    labeled: DataFrame, current: Detector, candidate: Detector, miss_cost: float = 1.0
+) -> DataFrame:
     """One row on how two detectors fare with the very same labelled readings.
 
     ``n_fixed`` counts the readings that only the candidate gets right, ``n_broken`` those that
-    only the current detector does. ``evidence`` is McNemar's statistic: by how many standard
-    deviations the first exceeds the second if both detectors are really equally good.
+    only the current detector does. ``evidence`` is McNemar's statistic, with each real spike
+    weighing ``miss_cost`` false alarms: by how many standard deviations the candidate's mistakes
+    cost less, if both detectors are really equally good.
     """
     spike = F.col("is_spike")
     judged = current.flag(labeled.where(spike.isNotNull()), result="by_current")
     judged = candidate.flag(judged, result="by_candidate")
     by_current, by_candidate = F.col("by_current"), F.col("by_candidate")
-    fixed = F.count_if((by_candidate == spike) & (by_current != spike))
-    broken = F.count_if((by_current == spike) & (by_candidate != spike))
+    gain = (by_candidate == spike).cast("int") - (by_current == spike).cast("int")
+    saving = gain * F.when(spike, float(miss_cost)).otherwise(1.0)
 
     def recall(flagged: Column) -> Column:
         return F.try_divide(F.count_if(flagged & spike), F.count_if(spike))
 
     return judged.agg(
         F.count("*").alias("n_labeled"),
-        fixed.alias("n_fixed"),
-        broken.alias("n_broken"),
-        F.try_divide(fixed - broken, F.sqrt(fixed + broken)).alias("evidence"),
+        F.count_if(gain > 0).alias("n_fixed"),
+        F.count_if(gain < 0).alias("n_broken"),
+        F.try_divide(F.sum(saving), F.sqrt(F.sum(saving * saving))).alias("evidence"),
         recall(by_current).alias("current_recall"),
         recall(by_candidate).alias("candidate_recall"),
     )

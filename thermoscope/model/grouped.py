@@ -22,11 +22,18 @@ from thermoscope.model.calibration import quantile_cuts
 from thermoscope.model.detector import Detector, flagged_ranges, with_verdict
 from thermoscope.model.forest import ForestSettings, ScoreCurve, curve_of_forest, grow_forest
 from thermoscope.model.sampling import POOL_COLUMNS, draw_pool, grow_from_pool, pool_rows
-from thermoscope.model.store import CURVE_SCHEMA, MODEL_SCHEMA, save_models
+from thermoscope.model.store import CURVE_SCHEMA, MODEL_FILE_OPTIONS, MODEL_SCHEMA, save_models
 from thermoscope.operators.skew import Lookup, Shards, task_count
 from thermoscope.schemas import RESULT_KEY
 from thermoscope.workspace import materialize
 
+_NO_MODEL = {
+    "n_train": pa.nulls(1, pa.int64()),
+    "score_cut": pa.nulls(1, pa.float64()),
+    "edges": pa.nulls(1, pa.list_(pa.float64())),
+    "scores": pa.nulls(1, pa.list_(pa.float64())),
+}
+
 
 def train_per_sensor(
     results: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()
@@ -51,8 +58,9 @@ def judge_per_sensor(
     A sensor without a model is judged by ``fallback`` and has ``own_model`` false.
     """
     readings = results.where(is_finite()).select(*RESULT_KEY, "temperature")
-    models = train_per_sensor(readings, model_location, settings)
-    return with_verdict(_score_by_sensor(readings, models, fallback))
+    models, scored = GroupedReadings(readings, "sensor_id").train_and_score(settings)
+    save_models(models, model_location)
+    return with_verdict(_or_fallback(scored, readings.columns, fallback))
 
 
 def judge_walking_forward(
@@ -103,8 +111,11 @@ class SensorDetectors:
         return self._ranges.join(self.fallback.label(rows), "left").withColumns(labels).drop("own")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``. This reads whole models, and so costs far more than a verdict."""
-        return _score_by_sensor(rows, self.models, self.fallback).select(*rows.columns, "score")
+        """Add ``score``. This takes the whole models of the rows' sensors, unlike a verdict."""
+        sensors = GroupedReadings(rows, "sensor_id")
+        present = Lookup(rows.select(F.col("sensor_id").alias("detector")).distinct(), ["detector"])
+        scored = sensors.score(present.join(self.models, "semi"), Shards(rows, ["sensor_id"]))
+        return _or_fallback(scored, rows.columns, self.fallback).select(*rows.columns, "score")
 
 
 class GroupedReadings:
@@ -115,10 +126,15 @@ class GroupedReadings:
         self.key = key
         self.key_type = readings.schema[key].dataType.simpleString()
 
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Each key with the ``count`` of its readings, worked out when it is first needed."""
+        return materialize(self.readings.groupBy(self.key).count())
+
     @cached_property
     def shards(self) -> Shards:
-        """How the readings are split, worked out when it is first needed."""
-        return Shards(self.readings, [self.key])
+        """How the readings are split."""
+        return Shards(self.counts, [self.key], is_counted=True)
 
     def train(self, trains: Column, settings: ForestSettings) -> DataFrame:
         """A model table with a detector, named by its key, for each key with enough to learn from.
@@ -139,28 +155,58 @@ class GroupedReadings:
             forests = materialize(self._grow_large(routes, settings))
             cuts = self._cut_large(routes, forests, settings.contamination)
             models = models.unionByName(forests.join(cuts, "target"))
-        labels = {name: F.lit(value) for name, value in asdict(settings).items()}
-        named = models.withColumns({"detector": F.col("target").cast("string"), **labels})
-        return named.to(StructType.fromDDL(MODEL_SCHEMA))
+        return _as_model_table(models, settings)
 
-    def score(self, models: DataFrame) -> DataFrame:
+    def train_and_score(self, settings: ForestSettings) -> tuple[DataFrame, DataFrame]:
+        """What ``train`` and ``score`` give if each key learns from its own rows, for less work.
+
+        A small key's rows are scored in the task that trains on them. A large key's rows are scored
+        once, and its cut is read from those scores. The readings are scanned four times at most.
+        """
+        others = [name for name in self.readings.columns if name != self.key]
+        routes = self._routes_to_large_targets(F.array(self.key), settings)
+        small = routes.join(self.readings, "anti").select(F.col(self.key).alias("target"), *others)
+        row_type = small.select(*others, F.lit(0.0).alias("score")).schema.simpleString()
+        schema = f"n_train BIGINT, score_cut DOUBLE, {CURVE_SCHEMA}, rows ARRAY<{row_type}>"
+        fitted = self._per_target(small, lambda rows: _train_and_score(rows, settings), schema)
+        fitted = materialize(fitted, **MODEL_FILE_OPTIONS)
+        models = fitted.where(F.col("score_cut").isNotNull()).drop("rows")
+        scored = fitted.select(F.col("target").alias(self.key), "score_cut", F.inline("rows"))
+        if not routes.is_empty:
+            large_models, large_scored = self._train_and_score_large(routes, settings)
+            models = models.unionByName(large_models)
+            scored = scored.unionByName(large_scored.select(*scored.columns))
+        return _as_model_table(models, settings), scored
+
+    def score(self, models: DataFrame, shards: Shards | None = None) -> DataFrame:
         """Add ``n_train``, ``score`` and ``score_cut`` by each row's model; nulls without one."""
         keyed = models.withColumn(self.key, F.col("detector").cast(self.key_type))
         added = StructType.fromDDL("n_train BIGINT, score DOUBLE, score_cut DOUBLE")
         schema = StructType([*self.readings.schema, *added])
         # Times arrive labelled with the session's zone, but Spark takes them back only as UTC.
         returned = to_arrow_schema(schema)
-        return self.shards.cogroup(self.readings, keyed).applyInArrow(
+        meetings = (shards or self.shards).cogroup(self.readings, keyed)
+        return meetings.applyInArrow(
             lambda rows, model: _score_shard(rows, model).cast(returned), schema
         )
 
+    def _train_and_score_large(
+        self, routes: Lookup, settings: ForestSettings
+    ) -> tuple[DataFrame, DataFrame]:
+        forests = materialize(self._grow_large(routes, settings))
+        uncut = _as_model_table(forests, settings)
+        large = GroupedReadings(routes.join(self.readings, "semi"), self.key)
+        scored = materialize(large.score(uncut, self.shards).drop("n_train", "score_cut"))
+        histogram = scored.groupBy(self.key, "score").agg(F.count("*").alias("n_rows"))
+        cuts = materialize(_cuts(histogram, self.key, settings.contamination))
+        models = forests.join(cuts.withColumnRenamed(self.key, "target"), "target")
+        return models, self.shards.join(scored, cuts)
+
     def _routes_to_large_targets(self, trains: Column, settings: ForestSettings) -> Lookup:
         """For each key that feeds a large target, its small targets and its large ones."""
         is_large = F.col("n_train") > pool_rows(settings)
         routes = (
-            self.readings.groupBy(self.key)
-            .count()
-            .withColumn("target", F.explode(trains))
+            self.counts.withColumn("target", F.explode(trains))
             .withColumn("n_train", F.sum("count").over(Window.partitionBy("target")))
             .groupBy(self.key)
             .agg(
@@ -195,10 +241,8 @@ class GroupedReadings:
             .applyInArrow(_count_scores, f"target {self.key_type}, score DOUBLE, n_rows BIGINT")
             .groupBy("target", "score")
             .agg(F.sum("n_rows").alias("n_rows"))
-            .withColumn("contamination", F.lit(contamination))
         )
-        cuts = quantile_cuts(histogram, "target")
-        return cuts.select("target", F.col("new_cut").alias("score_cut"))
+        return _cuts(histogram, "target", contamination)
 
     def _per_target(
         self, pools: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str
@@ -208,10 +252,20 @@ class GroupedReadings:
         return spread.groupBy("target").applyInArrow(fit, f"target {self.key_type}, {schema}")
 
 
-def _score_by_sensor(readings: DataFrame, models: DataFrame, fallback: Detector) -> DataFrame:
-    own = GroupedReadings(readings, "sensor_id").score(models)
-    return fallback.score(own, result="fallback_score").select(
-        *readings.columns,
+def _as_model_table(models: DataFrame, settings: ForestSettings) -> DataFrame:
+    labels = {name: F.lit(value) for name, value in asdict(settings).items()}
+    named = models.withColumns({"detector": F.col("target").cast("string"), **labels})
+    return named.to(StructType.fromDDL(MODEL_SCHEMA))
+
+
+def _cuts(histogram: DataFrame, group: str, contamination: float) -> DataFrame:
+    cuts = quantile_cuts(histogram.withColumn("contamination", F.lit(contamination)), group)
+    return cuts.select(group, F.col("new_cut").alias("score_cut"))
+
+
+def _or_fallback(scored: DataFrame, columns: list[str], fallback: Detector) -> DataFrame:
+    return fallback.score(scored, result="fallback_score").select(
+        *columns,
         F.col("score_cut").isNotNull().alias("own_model"),
         F.when(is_finite(), F.coalesce("score", "fallback_score")).alias("score"),
         F.coalesce("score_cut", F.lit(fallback.score_cut)).alias("score_cut"),
@@ -228,6 +282,18 @@ def _train_on_all(rows: pa.Table, settings: ForestSettings) -> pa.Table:
     return pa.table(head | curve.as_row())
 
 
+def _train_and_score(rows: pa.Table, settings: ForestSettings) -> pa.Table:
+    """One row: the model, all null for too few readings, and the readings with their scores."""
+    model, readings = _train_on_all(rows, settings), rows.drop_columns("target")
+    if model.num_rows:
+        scores = ScoreCurve.from_row(model).at(rows["temperature"].to_numpy())
+    else:
+        model = pa.table({"target": rows["target"][:1], **_NO_MODEL})
+        scores = pa.nulls(rows.num_rows, pa.float64())
+    scored = readings.append_column("score", [scores]).to_struct_array().combine_chunks()
+    return model.append_column("rows", pa.ListArray.from_arrays([0, len(scored)], scored))
+
+
 def _grow_on_pool(pool: pa.Table, settings: ForestSettings) -> pa.Table:
     curve = curve_of_forest(grow_from_pool(pool, settings))
     return pa.table({name: pool[name][:1] for name in ("target", "n_train")} | curve.as_row())

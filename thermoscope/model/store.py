@@ -5,7 +5,9 @@ a new version of one at a model location. A *catalog* is a folder with the table
 and ``detector_trees``, which hold forests node by node. Scoring jobs load from either.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict, fields
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,7 @@ from thermoscope.model.forest import ForestSettings, ScoreCurve, curve_of_trees
 from thermoscope.sources import files
 from thermoscope.sources.inputs import read_table, table_path
 from thermoscope.sources.versions import Versions
+from thermoscope.workspace import materialize
 
 CURVE_SCHEMA = "edges ARRAY<DOUBLE>, scores ARRAY<DOUBLE>"
 MODEL_SCHEMA = (
@@ -24,12 +27,12 @@ MODEL_SCHEMA = (
     f"n_trees INT, sample_size INT, contamination DOUBLE, seed BIGINT, {CURVE_SCHEMA}"
 )
 
-# Loaded detectors are held in memory and broadcast. More than this are joined as a model table.
+# Loaded detectors are held in memory and broadcast, so a larger catalog is taken in groups.
 MAX_LOADED_DETECTORS = 64
 MAX_LOADED_TREES = 20_000
 # A model is a row of some 100 KB. Small row groups keep reader batches small, and a Bloom filter
 # lets a lookup by name skip all of them but one.
-_PARQUET_OPTIONS = {
+MODEL_FILE_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.enable.dictionary": False,
     "parquet.bloom.filter.enabled#detector": True,
@@ -53,7 +56,7 @@ def save_models(models: DataFrame, location: str) -> DataFrame:
     """Write a model table as the next version at the location and return it as read back."""
     spark = models.sparkSession
     with Versions(spark, location).new() as folder:
-        models.write.options(**_PARQUET_OPTIONS).parquet(folder)
+        models.write.options(**MODEL_FILE_OPTIONS).parquet(folder)
     return spark.read.schema(MODEL_SCHEMA).parquet(folder)
 
 
@@ -118,6 +121,27 @@ def load_catalog(
     return [assemble(name) for name in names]
 
 
+def for_whole_catalog(
+    spark: SparkSession, location: str, report: Callable[[list[Detector]], DataFrame]
+) -> DataFrame:
+    """The rows of ``report`` for all detectors of a catalog, however many it holds.
+
+    They are loaded in groups within the limits on detectors and trees. Each group's rows are
+    computed before the next is loaded.
+    """
+    if not _is_catalog(spark, location):
+        raise FileNotFoundError(f"There is no detector catalog at {location}.")
+    sizes = read_table(spark, location, "detector_trees").groupBy("detector").count()
+    parts, names, n_trees = [], [], 0
+    for name, size in sizes.orderBy("detector").toLocalIterator():
+        if names and (len(names) == MAX_LOADED_DETECTORS or n_trees + size > MAX_LOADED_TREES):
+            parts.append(materialize(report(load_catalog(spark, location, names))))
+            names, n_trees = [], 0
+        names, n_trees = [*names, name], n_trees + size
+    parts.append(report(load_catalog(spark, location, names)))
+    return reduce(lambda some, more: some.unionByName(more), parts)
+
+
 def compile_catalog(detectors: DataFrame, trees: DataFrame) -> DataFrame:
     """The name, cut and curve of every detector in a catalog of any size, one task per forest."""
 

@@ -30,6 +30,12 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def piece_rows(spark: SparkSession, n_rows: int) -> int:
+    """The size of the equal pieces in which work on a table of ``n_rows`` is planned."""
+    even = n_rows // (PIECES_PER_TASK * task_count(spark))
+    return min(max(even, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
+
+
 def fan_out(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Spread a source that would leave most cores idle, before costly work on each of its rows.
 
@@ -53,11 +59,10 @@ class PieceSample:
 
     def __init__(self, table: DataFrame, max_pieces: int):
         n_rows = table.count()
-        piece_rows = n_rows // (PIECES_PER_TASK * task_count(table.sparkSession))
-        piece_rows = min(max(piece_rows, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
-        self.size = SAMPLE_ROWS_PER_PIECE * min(n_rows // piece_rows + 1, max_pieces)
+        per_piece = piece_rows(table.sparkSession, n_rows)
+        self.size = SAMPLE_ROWS_PER_PIECE * min(n_rows // per_piece + 1, max_pieces)
         self.rows = table.sample(fraction=self.size / max(n_rows, self.size), seed=0)
-        self.is_needed = n_rows > _LIGHT_PIECES * piece_rows
+        self.is_needed = n_rows > _LIGHT_PIECES * per_piece
 
 
 class Shards:
@@ -66,13 +71,23 @@ class Shards:
     Each key gets as many shards as its size needs, so ordinary keys stay whole and what is joined
     to them is not copied. The methods take the table's rows or some of them. Identical rows share
     a shard, so drop or count copies first.
+
+    The sizes come from a sample of ``table``. If ``is_counted``, it is instead a table of each key
+    with the ``count`` of its rows, and the rows themselves are not read.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str]):
+    def __init__(self, table: DataFrame, key: Sequence[str], is_counted: bool = False):
         self.key = list(key)
-        sample = PieceSample(table.select(F.xxhash64(*key).alias("key_hash")), _MAX_SHARDS)
-        n_shards = F.ceil(F.count("*") / SAMPLE_ROWS_PER_PIECE).alias("n_shards")
-        sizes = sample.rows.where(F.lit(sample.is_needed)).groupBy("key_hash").agg(n_shards)
+        key_hash = F.xxhash64(*key).alias("key_hash")
+        if is_counted:
+            n_rows = table.agg(F.sum("count")).first()[0] or 0
+            per_shard = max(piece_rows(table.sparkSession, n_rows), n_rows // _MAX_SHARDS)
+            n_shards = F.ceil(F.sum("count") / per_shard).alias("n_shards")
+            sizes = table.groupBy(key_hash).agg(n_shards)
+        else:
+            sample = PieceSample(table.select(key_hash), _MAX_SHARDS)
+            n_shards = F.ceil(F.count("*") / SAMPLE_ROWS_PER_PIECE).alias("n_shards")
+            sizes = sample.rows.where(F.lit(sample.is_needed)).groupBy("key_hash").agg(n_shards)
         # A heavy key fills more than two pieces, so there are at most 2^19 of these 16-byte rows.
         heavy = sizes.where(F.col("n_shards") > _LIGHT_PIECES).toArrow()
         self.has_heavy_keys = heavy.num_rows > 0

@@ -1,6 +1,7 @@
 """Using, explaining, calibrating and judging the detectors of the folder's catalog."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,13 @@ from thermoscope.functions.temperature import finite, is_finite
 from thermoscope.model import evaluation
 from thermoscope.model.calibration import calibrate, sweep_contamination
 from thermoscope.model.detector import CANDIDATE, DEPLOYED
-from thermoscope.model.store import compile_catalog, load_catalog, load_detector, save_detector
+from thermoscope.model.store import (
+    compile_catalog,
+    for_whole_catalog,
+    load_catalog,
+    load_detector,
+    save_detector,
+)
 from thermoscope.plans.context import EXPORT_TIME_S, stored_results, training_samples
 from thermoscope.sources.inputs import read_table
 from thermoscope.sources.versions import Versions
@@ -86,7 +93,7 @@ def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     ``new_cut`` is the exact, interpolated quantile of the finite samples' scores. ``n_flagged``
     counts those strictly above it, so ties at the cut lower the share.
     """
-    cuts = calibrate(training_samples(spark, data_dir), load_catalog(spark, data_dir))
+    cuts = for_whole_catalog(spark, data_dir, partial(calibrate, training_samples(spark, data_dir)))
     return cuts.withColumnRenamed("n_scored", "n_samples")
 
 
@@ -95,7 +102,7 @@ def approx_calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An estimate would do, but the exact score histogram is as small as a quantile sketch.
     """
-    cuts = calibrate(stored_results(spark, data_dir), load_catalog(spark, data_dir))
+    cuts = for_whole_catalog(spark, data_dir, partial(calibrate, stored_results(spark, data_dir)))
     return cuts.withColumnRenamed("n_scored", "n_readings").drop("n_flagged")
 
 
@@ -122,7 +129,7 @@ def evaluate_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     plays no part in the AUC. A ratio of nothing is null.
     """
     labeled = read_table(spark, data_dir, "labeled_readings")
-    return evaluation.evaluate(labeled, load_catalog(spark, data_dir))
+    return for_whole_catalog(spark, data_dir, partial(evaluation.evaluate, labeled))
 
 
 def tune_threshold(spark: SparkSession, data_dir: str, now: float = EXPORT_TIME_S) -> DataFrame:
@@ -132,7 +139,8 @@ def tune_threshold(spark: SparkSession, data_dir: str, now: float = EXPORT_TIME_
     ``test_f1`` shows how well it carries over.
     """
     labeled = read_table(spark, data_dir, "labeled_readings")
-    return evaluation.tune_cuts(labeled, load_catalog(spark, data_dir), now - 7 * DAY_S)
+    tune = partial(evaluation.tune_cuts, labeled, test_from_s=now - 7 * DAY_S)
+    return for_whole_catalog(spark, data_dir, tune)
 
 
 def promote_detector(
@@ -144,8 +152,8 @@ def promote_detector(
     """Deploy the candidate only if the labels show that it beats the deployed detector.
 
     ``folder`` is a model location, which starts out with the catalog's deployed detector. The
-    candidate replaces it if it is right clearly more often and misses hardly more spikes. Returns
-    the recorded decision with the counts behind it.
+    candidate replaces it if its mistakes clearly cost less, a missed spike counting as ten false
+    alarms, and it misses hardly more spikes. Returns the recorded decision with its counts.
     """
     folder = folder or work_folder(spark, "promotion")
     current, candidate = load_catalog(spark, data_dir, [DEPLOYED, CANDIDATE])
@@ -170,4 +178,5 @@ def spike_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     a detector flags although they got no spike.
     """
     calm = stored_results(spark, data_dir).where(~F.col("is_anomaly") & is_finite())
-    return evaluation.backtest(evaluation.add_spikes(calm), load_catalog(spark, data_dir))
+    backtest = partial(evaluation.backtest, evaluation.add_spikes(calm))
+    return for_whole_catalog(spark, data_dir, backtest)

@@ -18,6 +18,7 @@ from thermoscope.sources.versions import Versions
 from thermoscope.streaming.feeds import publish
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.streaming.scoring import ScoringSink, start_scoring
+from thermoscope.workspace import small_frame
 
 
 @dataclass(frozen=True)
@@ -25,14 +26,16 @@ class PromotionPolicy:
     """What a candidate has to show on labelled readings before it is deployed.
 
     Attributes:
-        min_evidence: how clearly it must be right more often, in standard deviations. By default
+        min_evidence: how clearly its mistakes must cost less, in standard deviations. By default
             one in a hundred equally good candidates passes.
-        max_recall_loss: the share of real spikes that it may miss on top. Spikes are rare, so
-            without this a detector could win by flagging next to nothing.
+        max_recall_loss: the share of real spikes that it may miss on top, whatever it saves.
+        miss_cost: how many false alarms are as bad as one missed spike. Spikes are rare, so by
+            plain accuracy a detector that flags nothing would be hard to beat.
     """
 
     min_evidence: float = 2.33
     max_recall_loss: float = 0.02
+    miss_cost: float = 10.0
 
 
 def train_and_save(
@@ -55,7 +58,8 @@ def promote(
     """Make the candidate the model at the location if the labels show it to be the better one.
 
     The decision, one row as from ``compare_on_labels`` with both names and ``promoted``, is
-    recorded as a version under ``decisions`` at the location, and returned.
+    recorded as a version under ``decisions`` at the location, and returned. That comes last, so
+    no record claims a promotion that a crash prevented.
     """
     spark = labeled.sparkSession
     if Versions(spark, model_location).latest() is None:
@@ -63,17 +67,16 @@ def promote(
     current = load_detector(spark, model_location)
     is_better = F.col("evidence") >= policy.min_evidence
     is_as_alert = F.col("current_recall") - F.col("candidate_recall") <= policy.max_recall_loss
-    decision = Versions(spark, f"{model_location}/decisions").write(
-        compare_on_labels(labeled, current, candidate).select(
-            F.lit(current.name).alias("current_detector"),
-            F.lit(candidate.name).alias("candidate_detector"),
-            "*",
-            F.coalesce(is_better & is_as_alert, F.lit(False)).alias("promoted"),
-        )
-    )
-    if decision.first()["promoted"]:
+    compared = compare_on_labels(labeled, current, candidate, policy.miss_cost)
+    decision = compared.select(
+        F.lit(current.name).alias("current_detector"),
+        F.lit(candidate.name).alias("candidate_detector"),
+        "*",
+        F.coalesce(is_better & is_as_alert, F.lit(False)).alias("promoted"),
+    ).toArrow()
+    if decision["promoted"][0].as_py():
         save_detector(spark, candidate, model_location)
-    return decision
+    return Versions(spark, f"{model_location}/decisions").write(small_frame(spark, decision))
 
 
 def run_system(
