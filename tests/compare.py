@@ -2,18 +2,20 @@
 
 import datetime
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import plain_forest
 from thermoscope.plans.sql import statements
 from thermoscope.sources.inputs import TABLE_SCHEMAS, table_path
+from thermoscope.workspace import work_folder
 
 # Computed doubles may differ in their last digits. Every other column must match exactly.
 COMPUTED = {
@@ -27,6 +29,7 @@ COMPUTED = {
     "roc_auc",
     "score",
     "score_cut",
+    "slope_per_day",
 }
 
 
@@ -51,6 +54,28 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's tasks read from files and caches, by an event log of its own."""
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(work_folder(spark, "log"))
+    folder.mkdir()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    where, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener("log", no_attempt, where, settings)
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    counts = re.findall(r'"Input Metrics":{[^}]*"Records Read":(\d+)', (folder / "log").read_text())
+    return sum(map(int, counts))
+
+
 def utc(epoch_s: float) -> datetime.datetime:
     """Epoch seconds as ``rows_of`` shows a time."""
     return datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=epoch_s)

@@ -1,10 +1,11 @@
 """The command line, from training to the report."""
 
 import re
+import time
 
 import pytest
 
-from tests.fleet import NOW, stepped
+from tests.fleet import NOW, message, stepped, write_tables
 from thermoscope.cli import main
 from thermoscope.model.store import load_detector, save_detector
 from thermoscope.sources.inputs import read_table, table_path
@@ -45,8 +46,8 @@ def test_sensor_models_recovery_and_promotion(spark, export_dir, tmp_path, capsy
     labels = table_path(export_dir, "labeled_readings")
     log = table_path(export_dir, "sensor_messages")
 
-    # The catalog's candidate raises so many false alarms that it loses even to a blind detector.
-    for tried, deployed in [("candidate", "blind"), ("current", "current")]:
+    # The catalog's candidate raises many false alarms, but is better than flagging nothing.
+    for tried, deployed in [("candidate",) * 2, ("current",) * 2, ("candidate", "current")]:
         candidate = ["--candidate", export_dir, "--detector", tried]
         main(["promote", *at("model"), *candidate, "--labels", labels])
         assert load_detector(spark, str(tmp_path / "model")).name == deployed
@@ -68,6 +69,37 @@ def test_ready_made_jobs_are_listed_and_run(spark, awkward_dir, tmp_path, capsys
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
 
 
+def test_a_job_answers_for_the_present_and_takes_a_selection(spark, tmp_path, capsys):
+    rows = [("a", time.time(), 25.0, False), ("b", time.time(), 35.0, True), ("b", NOW, 35.0, True)]
+    data = ["--data", write_tables(tmp_path, {"stored_results": rows})]
+    runs = {
+        2: ["filter_time_range"],
+        3: ["filter_time_range", "--time-range", "Last Hour", "--now", str(NOW)],
+        1: ["query_results", "--sensor", "b", "--temp-filter", "Above 30°C"],
+    }
+    for n_rows, arguments in runs.items():
+        main(["run", *arguments, *data, "--output", f"{tmp_path}/{n_rows}"])
+        assert spark.read.parquet(f"{tmp_path}/{n_rows}").count() == n_rows
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "filter_above", *data, "--sensor", "b"])
+    assert "takes no sensor ids" in capsys.readouterr().err
+
+
+def test_going_live_catching_up_and_archiving(spark, tmp_path, capsys):
+    def at(*names):
+        return [part for name in names for part in (f"--{name}", str(tmp_path / name))]
+
+    messages = [message(offset, NOW, ("a", offset, 25.0)) for offset in range(3)]
+    data_dir = write_tables(tmp_path, {"sensor_messages": messages})
+    log = ["--log", table_path(data_dir, "sensor_messages")]
+    save_detector(spark, stepped([40], [0.1, 0.9]), str(tmp_path / "model"))
+    main(["score", "--latest", *log, *at("model", "results", "quarantine", "progress")])
+    main(["catch-up", *log, *at("model", "results", "quarantine", "progress")])
+    assert re.search("Read 0 messages.*\nCaught up on 3 messages", capsys.readouterr().out)
+    main(["archive", *log, *at("archive"), "--progress", str(tmp_path / "archived")])
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == 3
+
+
 def test_a_missing_model_ends_with_a_plain_message(spark, tmp_path, capsys):
     locations = [f"--{name}={tmp_path}" for name in ("log", "model", "results", "quarantine")]
     with pytest.raises(SystemExit, match="1"):

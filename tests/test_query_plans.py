@@ -2,10 +2,17 @@
 
 import pytest
 
-from tests.fleet import NOW, frame
+from tests.compare import assert_rows, rows_scanned
+from tests.fleet import NAN, NOW, frame, message, stepped, write_tables
+from thermoscope.model.forest import ForestSettings
+from thermoscope.model.grouped import judge_per_sensor
 from thermoscope.operators.selection import Selection
 from thermoscope.plans import jobs
+from thermoscope.plans.context import retained_topic, stored_results
 from thermoscope.sources.results import ResultsTable
+from thermoscope.streaming.backlog import Backlog
+from thermoscope.streaming.runner import StreamRun
+from thermoscope.workspace import work_folder
 
 
 @pytest.fixture
@@ -66,5 +73,56 @@ def test_a_time_range_prunes_the_partitions_of_the_results_table(spark, tmp_path
     assert "temperature" not in filters["PushedFilters"]
 
 
+def test_dates_not_written_since_compaction_are_plain_scans(spark, tmp_path, plan_of):
+    written, table = (ResultsTable(spark, str(tmp_path / name)) for name in ("old", "compacted"))
+    rows = [("a", NOW - age, 55.0, True) for age in (0, 1, 86_400, 90_000)]
+    written.append(frame(spark, "stored_results", [*rows, *rows, ("a", NAN, 55.0, True)]))
+    written.compact_into(table)
+    plan = plan_of(table.read().where("is_anomaly"))
+    assert "Exchange" not in plan and "EqualTo(is_anomaly,true)" in plan
+
+    corrections = [(1, 0, "a", NOW - 1, 25.0, False), (2, 0, "a", NAN, 25.0, False)]
+    table.append(frame(spark, "result_writes", corrections))
+    anomalies = table.read().where("is_anomaly").select("epoch_s")
+    assert_rows(anomalies, [(NOW,), (NOW - 86_400,), (NOW - 90_000,)])
+    assert_rows(table.split()[1].select("epoch_s"), [(NOW - 1,), (NAN,)] * 2)
+    assert "EqualTo(is_anomaly,true)" in plan_of(anomalies)
+
+
+def test_retraining_skips_the_files_of_older_arrivals(spark, tmp_path, plan_of):
+    table = ResultsTable(spark, str(tmp_path))
+    for batch in range(3):
+        writes = [(i, batch * 1_000, "a", NOW + i, 25.0, False) for i in range(100)]
+        table.append(frame(spark, "result_writes", writes))
+    recent = table.arrived_between(1_500, 2_000)
+    assert "GreaterThanOrEqual(arrived_at" in plan_of(recent)
+    assert rows_scanned(spark, recent.collect) == 100
+
+
+@pytest.mark.parametrize("n_partitions", [3, 200])
+def test_the_offsets_of_a_skipped_backlog_reach_the_scan(spark, tmp_path, plan_of, n_partitions):
+    known = [*range(n_partitions), 1_000]
+    old = [message(offset, NOW - 1, None, partition) for partition in known for offset in range(9)]
+    new = [message(9, NOW, None, 2), *(message(0, NOW, None, p) for p in (-1, 500, 2_000))]
+    for messages in (old[:-9], old[-9:] + new):
+        topic = retained_topic(spark, write_tables(tmp_path, {"sensor_messages": messages}))
+    later = Backlog.at(topic, NOW, StreamRun(str(tmp_path / "progress"))).skip(topic.read())
+    assert "GreaterThan(log_offset,8)" in plan_of(later)
+    assert_rows(later.select("partition_id", "log_offset"), [row[1:3] for row in new])
+    assert rows_scanned(spark, later.collect) <= 13 + len(known)
+
+
+def test_per_sensor_training_scans_its_table_four_times(spark, export_dir):
+    n_rows = stored_results(spark, export_dir).count()
+    small_pools = ForestSettings(n_trees=10, sample_size=32)
+
+    def judge() -> None:
+        results, folder = stored_results(spark, export_dir), work_folder(spark, "models")
+        judge_per_sensor(results, stepped([40], [0.1, 0.9]), folder, small_pools).collect()
+
+    # Beyond those, only counts, models and the scores of the large sensors are read back.
+    assert rows_scanned(spark, judge) < 4.6 * n_rows
+
+
 def test_the_daily_top_ten_is_limited_before_the_shuffle(spark, export_dir, plan_of):
     assert "10, Partial" in plan_of(jobs()["top_anomalous_sensors"](spark, export_dir))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import fleet
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.fleet import NOW, frame
 from thermoscope.operators import saved_selections, skew, throttling
@@ -91,8 +92,6 @@ def test_a_table_too_large_to_broadcast_joins_the_same(spark, skewed, monkeypatc
         "refresh_hourly_rollup",
         "saved_filter_summaries",
         "stream_baseline_deviation",
-        "stream_throttled_alerts",
-        "stream_window_stats",
     ],
 )
 def test_jobs_are_right_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch, job):
@@ -100,6 +99,19 @@ def test_jobs_are_right_when_nothing_may_be_broadcast(spark, awkward_dir, monkey
     assert_matches_sql(jobs()[job](spark, awkward_dir), job, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [("stream_throttled_alerts", "stored_results"), ("stream_window_stats", "sensor_messages")],
+)
+def test_a_second_batch_meets_history_without_a_broadcast(spark, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    rows = fleet.awkward_tables()[table]
+    data_dir = fleet.write_tables(tmp_path, fleet.catalog_tables())
+    for half in (rows[::2], rows[1::2]):
+        fleet.write_tables(tmp_path, {table: half})
+        assert_matches_sql(jobs()[job](spark, data_dir, str(tmp_path / "job")), job, data_dir)
+
+
 def test_selections_with_too_many_limits_to_round_to(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(saved_selections, "MAX_ROUNDING_ENDS", 3)
     job = "saved_filter_summaries"

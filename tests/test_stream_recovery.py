@@ -12,6 +12,7 @@ from thermoscope.streaming.runner import StreamRun
 
 STREAMED_TABLES = {
     "score_stream": ["sensor_messages"],
+    "stream_publish_readings": ["sensor_readings"],
     "stream_late_data": ["sensor_messages"],
     "stream_window_stats": ["sensor_messages"],
     "stream_timely_windows": ["sensor_messages"],
@@ -44,8 +45,6 @@ def test_three_deliveries_with_a_crash_in_the_second(spark, tmp_path, monkeypatc
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
     for rows in streamed.values():
         random.Random(3).shuffle(rows)
-        if job == "stream_timely_windows":
-            rows.sort(key=lambda message: message[3])
     data_dir = fleet.write_tables(tmp_path / "tables", tables)
 
     def run():

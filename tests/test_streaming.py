@@ -3,6 +3,7 @@
 import os
 import random
 import threading
+from unittest.mock import Mock
 
 import pytest
 
@@ -17,7 +18,7 @@ from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import FolderTopic
 from thermoscope.streaming import adaptive, sensors, windows
 from thermoscope.streaming.adaptive import AdaptiveScorer, DriftPolicy
-from thermoscope.streaming.runner import StreamRun
+from thermoscope.streaming.runner import StreamRun, await_all
 from thermoscope.streaming.scoring import MessageCounts, ScoringSink, start_scoring
 
 
@@ -134,8 +135,7 @@ def test_timely_windows_drop_their_state_but_never_a_timely_message(spark, topic
 
     def state_rows_after(*messages):
         deliver(topic, list(messages))
-        stream = topic.subscribe()
-        queries = windows.start_timely_counts(stream, counts, untimely, run, disorder_s=0)
+        queries = windows.start_timely_counts(topic, counts, untimely, run, disorder_s=0)
         for query in queries:
             query.awaitTermination()
         return queries[0].lastProgress["stateOperators"][0]["numRowsTotal"]
@@ -151,25 +151,46 @@ def test_timely_windows_drop_their_state_but_never_a_timely_message(spark, topic
     )
     assert_rows(spark.read.parquet(untimely).select("log_offset"), [(1,)])
 
+    # Stragglers for a closed window: one repeats a reading, one brings a new sensor.
+    assert state_rows_after(message(6, NOW, ("a", NOW, 1.0)), message(7, NOW, ("c", NOW, 1.0))) == 3
+    assert state_rows_after(message(8, NOW + 700, ("c", NOW + 700, 1.0))) == 3
+    assert_rows(
+        counts.read().where(f"unix_seconds(window_start) < {NOW + 1_200}"),
+        [(utc(NOW), 4, 3, 2), (utc(NOW + 600), 1, 1, 1)],
+    )
+
+
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_timely_counts_and_state_do_not_depend_on_the_files(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    messages = [message(t, NOW + t, (f"s{t % 7}", NOW + t - 50, 1.0)) for t in range(0, 90_000, 60)]
+    random.Random(5).shuffle(messages)
+    for file_no in range(n_files):
+        data_dir = fleet.write_tables(tmp_path, {"sensor_messages": messages[file_no::n_files]})
+    monkeypatch.setattr(monitoring, "await_all", awaited := Mock(wraps=monitoring.await_all))
+    counts = monitoring.stream_timely_windows(spark, data_dir)
+    assert_matches_sql(counts, "stream_timely_windows", data_dir)
+    counting, _ = awaited.call_args.args[0]
+    # The last four windows, each with ten readings, seven sensors and a count of messages.
+    assert counting.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4 * 18
+
 
 @pytest.mark.parametrize(
-    "written, disorder_s",
-    [((1, 2, 3, 4), 0), ((4, 3, 2, 1), 30_010), ((4, 1, 2, 3), 30_010), ((1, 1, 1, 1), 30_010)],
+    "written",
+    [(1, 2, 3, 4), (4, 3, 2, 1), (4, 1, 2, 3), (1, 1, 1, 1)],
     ids=["in_order", "reversed", "one_straggler", "equally_old"],
 )
-def test_timely_windows_wait_for_files_in_any_order(
-    spark, tmp_path, monkeypatch, written, disorder_s
-):
+def test_timely_windows_count_files_that_come_in_any_order(spark, tmp_path, monkeypatch, written):
     monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
     for file_no, written_s in enumerate(written):
         seconds = (file_no * 10_000, file_no * 10_000 + 10)
         messages = [message(second, NOW + second, ("a", NOW + second, 25.0)) for second in seconds]
         data_dir = add_log_file(tmp_path, messages, NOW + written_s)
-    assert retained_topic(spark, data_dir).disorder_s() == disorder_s
-    counts = monitoring.stream_timely_windows(spark, data_dir, str(tmp_path / "job"))
-    assert_matches_sql(counts, "stream_timely_windows", data_dir)
-    batches = spark.read.parquet(str(tmp_path / "job" / "counts")).select("batch_id")
-    assert batches.distinct().count() == len(written)
+    counts = windows.timely_counts_table(spark, str(tmp_path / "counts"))
+    untimely, run = str(tmp_path / "untimely"), StreamRun(str(tmp_path / "progress"))
+    await_all(windows.start_timely_counts(retained_topic(spark, data_dir), counts, untimely, run))
+    assert_matches_sql(counts.read(), "stream_timely_windows", data_dir)
+    assert counts.scan().select("batch_id").distinct().count() == len(written)
 
 
 def test_timely_windows_resume_on_a_backlog_in_worse_order(spark, tmp_path, monkeypatch):
@@ -273,5 +294,12 @@ class TestAdaptiveScoring:
         first = replayed.where("detector = 'current'")
         assert_rows(first, rows_of(load_detector(spark, awkward_dir).flag(first)))
 
+    def test_a_heat_wave_sets_off_the_default_policy(self, spark, export_dir):
+        replayed = scoring.stream_heatwave_retrain(spark, export_dir, periods=7)
+        unadapted = load_detector(spark, export_dir).flag(replayed)
+        assert replayed.select("detector").distinct().count() >= 2
+        retrained = "is_anomaly AND detector != 'current' AND temperature > 30"
+        assert replayed.where(retrained).count() < unadapted.where(retrained).count()
+
     def test_replay_of_an_empty_log(self, spark, empty_dir):
         assert scoring.stream_adaptive_retrain(spark, empty_dir).isEmpty()

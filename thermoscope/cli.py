@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -20,7 +21,7 @@ from thermoscope.sources.inputs import stream_parquet
 from thermoscope.sources.results import ResultsTable, message_quarantine
 from thermoscope.sources.tables import Table
 from thermoscope.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from thermoscope.streaming import feeds
+from thermoscope.streaming import feeds, scoring
 from thermoscope.streaming.adaptive import AdaptiveScorer
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.streaming.scoring import ScoringSink, load_judge, start_scoring
@@ -80,18 +81,32 @@ def score(args: Namespace) -> None:
     if args.adaptive and args.sensor_models:
         raise ValueError("--adaptive retrains the fleet's detector and takes no --sensor-models.")
     sink = ScoringSink(_results(args), args.quarantine, args.keep_scores)
-    run = _from_args(StreamRun, args)
+    run, start = _from_args(StreamRun, args), {"latest_at_s": time.time() if args.latest else None}
     if args.adaptive:
         scorer = AdaptiveScorer(args.model, sink)
-        scorer.start(_topic(args), run).awaitTermination()
+        scorer.start(_topic(args), run, **start).awaitTermination()
         scorer.await_training()
     else:
         judges = {"detector_name": args.detector, "sensor_models_location": args.sensor_models}
-        start_scoring(_topic(args), args.model, sink, run, **judges).awaitTermination()
+        start_scoring(_topic(args), args.model, sink, run, **judges, **start).awaitTermination()
     counts = sink.counts
     print(f"Read {counts.consumed} messages: {counts.rejected} rejected, {counts.flagged} flagged.")
 
 
+def catch_up(args: Namespace) -> None:
+    """Score the backlog that score --latest skipped. Stop the stream first."""
+    judge = load_judge(_session(), args.model, args.detector, args.sensor_models)
+    sink = ScoringSink(_results(args), args.quarantine)
+    counts = scoring.catch_up(_topic(args), judge, sink, StreamRun(args.progress))
+    print(f"Caught up on {counts.consumed} messages, of which {counts.rejected} were rejected.")
+
+
+def archive(args: Namespace) -> None:
+    """Copy the messages of all topics in a log folder to a lasting archive, each once."""
+    run = _from_args(StreamRun, args)
+    feeds.start_log_archiving(_session(), args.log, args.archive, run).awaitTermination()
+
+
 def recover(args: Namespace) -> None:
     """Store the readings that can be salvaged from the quarantine. Stop the stream first."""
     spark = _session()
@@ -121,8 +136,16 @@ def run(args: Namespace) -> None:
     """Run a ready-made job on a telemetry folder, and show or write its result."""
     job = plans.jobs()[args.job]
     options = {name: vars(args)[name] for name in ("folder", "now") if vars(args)[name] is not None}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"{args.job} takes no --{min(unknown)}.")
+    choices = {choice.name: vars(args)[choice.name] for choice in fields(Selection)}
+    choices = {name: choice for name, choice in choices.items() if choice is not None}
+    parameters = inspect.signature(job).parameters
+    if choices and "selection" in parameters:
+        choices = {"selection": Selection(**choices)}
+    options |= choices
+    if unknown := options.keys() - parameters.keys():
+        raise ValueError(f"{args.job} takes no {min(unknown).replace('_', ' ')}.")
+    if "now" in parameters:
+        options.setdefault("now", time.time())
     result = job(_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -182,18 +205,26 @@ def _parser() -> ArgumentParser:
     _add_results_options(options)
     options.add_argument("--keep-scores", action="store_true", help="store scores with the flags")
     options.add_argument("--sensor-models", metavar="PATH", help="as saved by train-sensors")
+    options.add_argument("--latest", action="store_true", help="skip the backlog at a first start")
     judge = options.add_mutually_exclusive_group()
     judge.add_argument("--detector", help="which of several saved detectors to use")
     judge.add_argument("--adaptive", action="store_true", help="retrain when flagging drifts")
 
-    options = add(recover, model="model location or detector catalog", quarantine="as for score")
-    _add_results_options(options)
-    options.add_argument("--sensor-models", metavar="PATH", help="as for score")
-    options.add_argument("--detector", help="as for score")
+    as_for_score = {"model": "as for score", "quarantine": "as for score"}
+    catching_up = add(catch_up, **as_for_score, progress="that of the stream")
+    _add_topic_options(catching_up)
+    for options in (catching_up, add(recover, **as_for_score)):
+        _add_results_options(options)
+        options.add_argument("--sensor-models", metavar="PATH", help="as for score")
+        options.add_argument("--detector", help="as for score")
+
+    options = add(archive, log="log folder", archive="its archive", progress="as for score")
+    options.add_argument("--every", help="as for score")
 
     options = add(dashboard, output="where each refresh is written as a new version")
     _add_results_options(options)
     _add_selection_options(options)
+    options.set_defaults(**{choice.name: choice.default for choice in fields(Selection)})
 
     _add_results_options(add(report, output="where each report is written as a new version"))
     add(compact, results="results table", into="location of the new table")
@@ -202,7 +233,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("job", choices=plans.jobs(), metavar="job", help="see the jobs command")
     options.add_argument("--output", metavar="PATH", help="new Parquet folder for the result")
     options.add_argument("--folder", metavar="PATH", help="where the job keeps its own tables")
-    options.add_argument("--now", type=float, help="in epoch seconds")
+    _add_selection_options(options)
     add(jobs).add_argument("job", nargs="?", choices=plans.jobs(), metavar="job")
     return parser
 
@@ -215,6 +246,11 @@ def _add_settings(options: ArgumentParser, settings: type) -> None:
 
 
 def _add_stream_options(options: ArgumentParser) -> None:
+    _add_topic_options(options)
+    options.add_argument("--every", help="run until stopped, at an interval such as '10 seconds'")
+
+
+def _add_topic_options(options: ArgumentParser) -> None:
     log = options.add_mutually_exclusive_group(required=True)
     log.add_argument("--log", metavar="PATH", help="folder that holds the topic")
     log.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
@@ -227,7 +263,6 @@ def _add_stream_options(options: ArgumentParser) -> None:
         metavar=("NAME", "VALUE"),
         help="option of the Kafka connector or of the file source",
     )
-    options.add_argument("--every", help="run until stopped, at an interval such as '10 seconds'")
 
 
 def _add_results_options(options: ArgumentParser) -> None:
@@ -245,7 +280,6 @@ def _add_selection_options(options: ArgumentParser) -> None:
     options.add_argument("--temp-max", type=float)
     options.add_argument("--anomaly-filter", choices=STATUSES)
     options.add_argument("--now", type=float, help="in epoch seconds; the present by default")
-    options.set_defaults(**{choice.name: choice.default for choice in fields(Selection)})
 
 
 def _dashed(name: str) -> str:

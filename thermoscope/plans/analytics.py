@@ -6,6 +6,7 @@ from thermoscope.operators import distributions, fleet, timelines
 from thermoscope.operators.baselines import clipped_baselines
 from thermoscope.operators.drift import daily_drift
 from thermoscope.operators.regimes import find_regimes
+from thermoscope.operators.trends import level_trends
 from thermoscope.plans.context import EXPORT_TIME_S, stored_results, training_samples
 from thermoscope.sources.inputs import read_table
 from thermoscope.sources.versions import Versions
@@ -168,3 +169,12 @@ def clipped_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     stored flags play no part, so a poor detector cannot bias the result.
     """
     return clipped_baselines(stored_results(spark, data_dir))
+
+
+def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each sensor's level creeps up or down, which no detector sees while it is normal.
+
+    A sensor's level on a UTC date is the median of its finite temperatures. ``slope_per_day`` is
+    the median slope between any two of its dates, in °C per day, and null if it has only one.
+    """
+    return level_trends(stored_results(spark, data_dir))

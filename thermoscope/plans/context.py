@@ -7,7 +7,8 @@ from thermoscope.sources.inputs import read_table, table_path
 from thermoscope.sources.topics import FolderTopic
 
 # 2024-01-31 00:00 UTC. Jobs that depend on the time take this as now unless told otherwise, so
-# that they give the same answer about the same export on any day.
+# that they give the same answer about the same export on any day. The command line
+# tells them the present.
 EXPORT_TIME_S = 1_706_659_200.0
 
 

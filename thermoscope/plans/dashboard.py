@@ -104,14 +104,14 @@ def filter_below(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_between(
-    spark: SparkSession, data_dir: str, low: float | None = 20.0, high: float | None = 40.0
+    spark: SparkSession, data_dir: str, temp_min: float | None = 20.0, temp_max: float | None = 40.0
 ) -> DataFrame:
     """All results in a temperature range that includes both ends.
 
     Reversed bounds match nothing. If either is missing, every row matches, even without a
     temperature.
     """
-    return _select(spark, data_dir, Selection(ALL_TIME, None, CUSTOM_RANGE, low, high))
+    return _select(spark, data_dir, Selection(ALL_TIME, None, CUSTOM_RANGE, temp_min, temp_max))
 
 
 def filter_anomalous(spark: SparkSession, data_dir: str) -> DataFrame:

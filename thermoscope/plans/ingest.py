@@ -12,8 +12,9 @@ from thermoscope.plans.context import EXPORT_TIME_S, retained_topic, stored_resu
 from thermoscope.schemas import MESSAGE_KEY
 from thermoscope.sources.inputs import read_table, stream_table
 from thermoscope.sources.topics import FolderTopic
-from thermoscope.streaming.feeds import publish, subscribe_from
+from thermoscope.streaming.feeds import log_archive, log_manifest, publish, start_log_archiving
 from thermoscope.streaming.runner import StreamRun
+from thermoscope.streaming.scoring import subscribe
 from thermoscope.workflows.maintenance import split_messages
 from thermoscope.workspace import work_folder
 
@@ -35,7 +36,10 @@ def publish_readings(spark: SparkSession, data_dir: str, folder: str | None = No
 def stream_publish_readings(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Publish raw readings as their files arrive, and return the readings in the topic."""
+    """Publish raw readings as their files arrive, and return the readings in the topic.
+
+    Each reading becomes exactly one message, also if the stream crashes and is started again.
+    """
     folder = folder or work_folder(spark, "publisher")
     topic = FolderTopic(spark, f"{folder}/topic")
     topic.create()
@@ -58,11 +62,38 @@ def read_message_stream(
     """
     folder = folder or work_folder(spark, "subscription")
     run = StreamRun(f"{folder}/progress")
-    messages = subscribe_from(retained_topic(spark, data_dir), start_s, run).drop("topic")
+    messages = subscribe(retained_topic(spark, data_dir), run, start_s).drop("topic")
     run.to_parquet(messages, f"{folder}/received").awaitTermination()
     return spark.read.schema(messages.schema).parquet(f"{folder}/received")
 
 
+def archive_message_log(
+    spark: SparkSession,
+    data_dir: str,
+    first_run_s: float = EXPORT_TIME_S - 3 * DAY_S,
+    overlap_s: float = 2 * DAY_S,
+    folder: str | None = None,
+) -> DataFrame:
+    """Archive the log of all topics in two overlapping runs, and return the archive's manifest.
+
+    The first run finds what arrived before ``first_run_s``. By the second, all but the last
+    ``overlap_s`` of that has expired and the rest has come. Each message is archived once, byte for
+    byte, in ``archive`` under ``folder``, from where the scoring stream can replay it. The manifest
+    has the counts, offsets, bytes and checksum of each topic, partition and UTC date of arrival.
+    """
+    folder = folder or work_folder(spark, "log_archive")
+    log = read_table(spark, data_dir, "sensor_messages")
+    broker = FolderTopic(spark, f"{folder}/log")
+    arrival, archive, run = F.col("ingest_ts"), f"{folder}/archive", StreamRun(f"{folder}/progress")
+    for is_retained in (
+        arrival < F.timestamp_seconds(F.lit(first_run_s)),
+        arrival >= F.timestamp_seconds(F.lit(first_run_s - overlap_s)),
+    ):
+        broker.mirror(log.where(is_retained))
+        start_log_archiving(spark, broker.location, archive, run).awaitTermination()
+    return log_manifest(log_archive(spark, archive))
+
+
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fields of every message, parsed leniently: what cannot be read is null.
 

@@ -7,6 +7,7 @@ from thermoscope.operators.baselines import unflagged_baselines
 from thermoscope.plans.context import retained_topic, stored_results
 from thermoscope.sources.inputs import stream_table
 from thermoscope.sources.results import ResultsTable
+from thermoscope.sources.topics import FolderTopic
 from thermoscope.streaming import alerts, feeds, latency, sensors, windows
 from thermoscope.streaming.runner import StreamRun, await_all
 from thermoscope.workspace import work_folder
@@ -45,16 +46,15 @@ def stream_timely_windows(
     """The fleet's on-time messages, readings and sensors per ten minutes, with bounded state.
 
     A message is on time if its clock is within ten minutes of its arrival; other valid ones are set
-    aside in ``untimely``. A window's state is dropped once nothing on time can reach it.
+    aside in ``untimely``. The retained log is first put in order of arrival, and a window's state
+    is dropped 40 minutes after its start. A straggler that comes later still is counted too.
     """
     folder, run = _place(spark, folder, "timely")
     table = windows.timely_counts_table(spark, f"{folder}/counts")
-    topic, untimely = retained_topic(spark, data_dir), f"{folder}/untimely"
-    # Windows stay open for as long as the order of the retained files makes necessary.
-    disorder_s = max(topic.disorder_s(), windows.LIVE_DISORDER_S)
-    await_all(
-        windows.start_timely_counts(topic.subscribe(), table, untimely, run, disorder_s=disorder_s)
-    )
+    topic = FolderTopic(spark, f"{folder}/in_arrival_order")
+    ordering = feeds.start_ordering(retained_topic(spark, data_dir), topic, run.part("ordering"))
+    ordering.awaitTermination()
+    await_all(windows.start_timely_counts(topic, table, f"{folder}/untimely", run))
     return table.read()
 
 

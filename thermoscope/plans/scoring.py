@@ -1,5 +1,8 @@
 """The scoring stream over the retained log, and rehearsals of what it meets in operation."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,21 +13,29 @@ from thermoscope.functions.temperature import result_counts
 from thermoscope.model.detector import CANDIDATE, DEPLOYED
 from thermoscope.model.grouped import train_per_sensor
 from thermoscope.model.store import load_catalog, load_detector, save_detector
+from thermoscope.operators.selection import ALL_TIME, Selection
 from thermoscope.plans.context import EXPORT_TIME_S, retained_topic, stored_results
 from thermoscope.schemas import MESSAGE_KEY, RESULT_COLUMNS
+from thermoscope.sources.inputs import table_path
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import FolderTopic, Topic
 from thermoscope.sources.versions import Versions
 from thermoscope.streaming.adaptive import AdaptiveScorer, DriftPolicy
+from thermoscope.streaming.backlog import Backlog
 from thermoscope.streaming.runner import StreamRun
-from thermoscope.streaming.scoring import ScoringSink, start_scoring
+from thermoscope.streaming.scoring import ScoringSink, catch_up, start_scoring
 from thermoscope.workflows.maintenance import recover
+from thermoscope.workflows.serving import refresh_dashboards
 from thermoscope.workspace import work_folder
 
 # The arrival time at which the rehearsals stop the stream.
 STOP_TIME_S = EXPORT_TIME_S - 3 * DAY_S
-# More sensitive than the default, so that the mild drift within one week's log sets it off.
-REHEARSAL_POLICY = DriftPolicy(tolerance=0.01, min_readings=256)
+# What the live dashboard shows at each refresh, by name.
+LIVE_SELECTIONS = {
+    "default": Selection(),
+    "anomalies": Selection(ALL_TIME, anomaly_filter="Anomalies Only"),
+    "hot": Selection("Last 24 Hours", ("sensor_1", "sensor_2"), "Above 30°C"),
+}
 
 _RUN_SCHEMA = "run_no INT, n_consumed BIGINT, n_rejected BIGINT, n_rows BIGINT, n_anomalies BIGINT"
 
@@ -42,6 +53,55 @@ def score_stream(spark: SparkSession, data_dir: str, folder: str | None = None)
     return sink.results.read().select(*RESULT_COLUMNS)
 
 
+def serve_live_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    selections: Mapping[str, Selection] = LIVE_SELECTIONS,
+    first_refresh_s: float = STOP_TIME_S,
+    now: float = EXPORT_TIME_S,
+) -> DataFrame:
+    """Serve the dashboard from the table that the stream writes, and return the summaries.
+
+    The table starts with the stored results. Refresh 1 follows the messages that arrived before
+    ``first_refresh_s`` and answers for that moment; refresh 2 follows the rest and answers for
+    ``now``. Each delivers every selection's series and the sensor list. A replaced row never shows.
+    """
+    folder = work_folder(spark, "live_dashboard")
+    log, inbox = retained_topic(spark, data_dir).read(), FolderTopic(spark, f"{folder}/inbox")
+    results = ResultsTable(spark, f"{folder}/results")
+    results.load(stored_results(spark, data_dir))
+    early, summaries = _arrived_before(first_refresh_s), []
+    for refresh_no, (arrivals, moment) in enumerate([(early, first_refresh_s), (~early, now)], 1):
+        inbox.mirror(log.where(arrivals))
+        _score_available(spark, inbox, data_dir, folder)
+        pages = refresh_dashboards(results, f"{folder}/dashboard", selections, moment)
+        for name, page in pages.items():
+            labels = F.lit(refresh_no).alias("refresh_no"), F.lit(name).alias("selection")
+            summaries.append(page.summary.select(*labels, "*"))
+    return reduce(lambda some, more: some.union(more), summaries)
+
+
+def go_live_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    start_s: float = EXPORT_TIME_S - DAY_S,
+    folder: str | None = None,
+) -> DataFrame:
+    """Start scoring at the latest offsets of ``start_s``, then fill in the backlog that it skipped.
+
+    Live results are thus stored first, and the catch-up cannot overwrite a newer one. Returns the
+    results table, where ``origin`` says whether the winning message was ``live`` or ``backlog``.
+    """
+    folder = folder or work_folder(spark, "go_live")
+    topic, sink = retained_topic(spark, data_dir), _sink(spark, folder)
+    run = StreamRun(f"{folder}/progress")
+    start_scoring(topic, data_dir, sink, run, latest_at_s=start_s).awaitTermination()
+    catch_up(topic, load_detector(spark, data_dir), sink, run)
+    results = Backlog.recorded(spark, run).mark(sink.results.read(), offset="position")
+    origin = F.when(F.col("in_backlog"), "backlog").otherwise("live")
+    return results.select(*RESULT_COLUMNS, origin.alias("origin"))
+
+
 def stream_per_sensor_scoring(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -112,7 +172,7 @@ def stream_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, topic = work_folder(spark, "redelivery"), retained_topic(spark, data_dir)
     _score_available(spark, topic, data_dir, folder)
     results = _score_available(spark, topic, data_dir, folder, progress="fresh_progress").results
-    keys = results.read(n_writes=F.count("*"))
+    keys = results.resolve(results.scan(), n_writes=F.count("*"))
     return keys.groupBy("sensor_id").agg(
         F.sum("n_writes").alias("n_deliveries"),
         F.count("*").alias("n_rows"),
@@ -140,15 +200,34 @@ def stream_detector_swap(
 
 
 def stream_adaptive_retrain(
-    spark: SparkSession, data_dir: str, policy: DriftPolicy = REHEARSAL_POLICY, periods: int = 3
+    spark: SparkSession, data_dir: str, policy: DriftPolicy = DriftPolicy(), periods: int = 7
 ) -> DataFrame:
     """Replay the log to a stream that retrains on drift; each result names its detector.
 
-    The log arrives in equal periods while the one stream keeps running. A period stands for far
-    more time than a training takes, so the next one is held back until training has ended.
+    The log arrives in equal periods while the one stream keeps running. The period after a drift
+    is scored while the training goes on, and the new detector judges the one after it at the
+    latest. An ordinary week sets off no training.
     """
+    return _replay_adaptively(spark, data_dir, retained_topic(spark, data_dir), policy, periods)
+
+
+def stream_heatwave_retrain(
+    spark: SparkSession, data_dir: str, policy: DriftPolicy = DriftPolicy(), periods: int = 14
+) -> DataFrame:
+    """Replay a week with a heat wave to the adaptive stream; each result names its detector.
+
+    As the whole fleet warms up, the deployed detector flags far too much. The stream retrains while
+    it goes on scoring, switches, and does so again as the heat passes.
+    """
+    topic = FolderTopic(spark, table_path(data_dir, "heatwave_messages"))
+    return _replay_adaptively(spark, data_dir, topic, policy, periods)
+
+
+def _replay_adaptively(
+    spark: SparkSession, data_dir: str, topic: Topic, policy: DriftPolicy, periods: int
+) -> DataFrame:
     folder = work_folder(spark, "adaptive")
-    log, inbox = retained_topic(spark, data_dir).read(), FolderTopic(spark, f"{folder}/inbox")
+    log, inbox = topic.read(), FolderTopic(spark, f"{folder}/inbox")
     save_detector(spark, load_detector(spark, data_dir), f"{folder}/model")
     scorer = AdaptiveScorer(f"{folder}/model", _sink(spark, folder), policy)
 
@@ -160,9 +239,12 @@ def stream_adaptive_retrain(
     query = scorer.start(inbox, StreamRun(f"{folder}/progress", every="100 milliseconds"))
     try:
         for start, end in zip(bounds, bounds[1:]):
+            began_earlier = scorer.training
             inbox.mirror(log.where(~_arrived_before(start) & _arrived_before(end)))
             query.processAllAvailable()
-            scorer.await_training()
+            if began_earlier is not None:
+                began_earlier.result()
+        scorer.await_training()
     finally:
         query.stop()
     return scorer.sink.results.read().select(*RESULT_COLUMNS, "detector")

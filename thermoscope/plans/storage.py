@@ -30,7 +30,7 @@ def ensure_results_table(
     namespace = f"telemetry_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     table = ResultsTable(spark, f"{folder}/results", name=f"{namespace}.results")
     table.ensure()
-    table.append(stored_results(spark, data_dir))
+    table.load(stored_results(spark, data_dir))
     table.ensure()
     return table.read().select(*RESULT_COLUMNS)
 
@@ -43,7 +43,7 @@ def upsert_results(spark: SparkSession, data_dir: str, folder: str | None = None
     """
     folder = folder or work_folder(spark, "upsert")
     table = ResultsTable(spark, f"{folder}/results")
-    table.append(stored_results(spark, data_dir))
+    table.load(stored_results(spark, data_dir))
     writes = read_table(spark, data_dir, "result_writes")
     maintenance.apply_writes(table, writes, f"{folder}/quarantine")
     return maintenance.read_with_outcomes(table)

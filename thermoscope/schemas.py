@@ -6,6 +6,7 @@ RESULT_COLUMNS = (*RESULT_KEY, "temperature", "is_anomaly")
 
 # A message is identified, within its topic, by its place in the log.
 MESSAGE_KEY = ("partition_id", "log_offset")
+MESSAGE_COLUMNS = ("topic", *MESSAGE_KEY, "ingest_ts", "message_key", "payload")
 
 # Of two messages or two writes for one key, the greater in this order is the later.
 MESSAGE_ORDER = ("ingest_ts", *MESSAGE_KEY)

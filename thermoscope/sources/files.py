@@ -24,6 +24,19 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new, unused name."""
+    file_system, path = _resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def set_modified(spark: SparkSession, location: str, epoch_ms: int) -> None:
+    """Set a file's modification time. Object stores ignore this."""
+    file_system, path = _resolve(spark, location)
+    file_system.setTimes(path, epoch_ms, -1)
+
+
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = _resolve(spark, location)

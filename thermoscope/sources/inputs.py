@@ -8,6 +8,7 @@ from thermoscope.sources import files
 TABLE_SCHEMAS = {
     "stored_results": schemas.RESULT,
     "sensor_messages": schemas.MESSAGE,
+    "heatwave_messages": schemas.MESSAGE,
     "sensor_readings": schemas.READING,
     "result_writes": schemas.WRITE,
     "normal_samples": schemas.SAMPLE,

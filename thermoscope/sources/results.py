@@ -32,7 +32,7 @@ class ResultsTable(KeyedTable):
             f"{schemas.RESULT}, score DOUBLE, {_PROVENANCE}, event_date DATE",
             schemas.RESULT_KEY,
             _ARRIVAL_ORDER,
-            partition_by="event_date",
+            partition_by=["event_date"],
             name=name,
         )
 
@@ -41,10 +41,13 @@ class ResultsTable(KeyedTable):
         dated = rows.withColumn("event_date", event_date())
         return super().as_stored(dated.withColumnsRenamed(_ARRIVAL_NAMES))
 
-    def scan_dates_of(self, rows: DataFrame) -> DataFrame:
-        """Every write in the partitions that hold the times of ``rows``; others are not read."""
-        dates = [row[0] for row in rows.select(event_date()).distinct().collect()]
-        return self.scan().where(F.col("event_date").isin(dates))
+    def arrived_between(self, first_us: int, last_us: int) -> DataFrame:
+        """The last write of each key among those that arrived in a span of epoch microseconds.
+
+        A file holds the arrivals of one batch, so the scan skips all others by their statistics.
+        """
+        span = (F.timestamp_micros(F.lit(micros)) for micros in (first_us, last_us))
+        return self.resolve(self.scan().where(F.col("arrived_at").between(*span)))
 
 
 def message_quarantine(spark: SparkSession, location: str) -> KeyedTable:

@@ -15,8 +15,11 @@ from pyspark.sql.types import StructType
 
 from thermoscope.operators.keyed import last_per_key
 from thermoscope.sources import files
+from thermoscope.workspace import PRUNABLE_TIMES, session_defaults
 
 _TABLE_NAME = re.compile(r"\w+\.\w+", re.ASCII)
+# Spark puts one UUID into the names of all files of a write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 class Table(Protocol):
@@ -38,7 +41,7 @@ class Table(Protocol):
 
 
 class ParquetTable:
-    """A Parquet folder with a declared schema, optionally partitioned by one column.
+    """A Parquet folder with a declared schema, optionally partitioned by some of its last columns.
 
     With a ``name`` of the form ``namespace.table`` it is also a table in the session's catalog.
     """
@@ -49,7 +52,7 @@ class ParquetTable:
         location: str,
         schema: str,
         *,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
         name: str | None = None,
     ):
         if name is not None and not _TABLE_NAME.fullmatch(name):
@@ -57,7 +60,7 @@ class ParquetTable:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.schema = StructType.fromDDL(schema)
-        self.partition_by = [partition_by] if partition_by else []
+        self.partition_by = list(partition_by)
         self.name = name
 
     def ensure(self) -> None:
@@ -79,10 +82,15 @@ class ParquetTable:
         rows = self.as_stored(rows)
         if self.partition_by:
             rows = self._cluster(rows)
-        if self.name is None:
-            rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
-        else:
-            rows.write.insertInto(self.name)
+        with session_defaults(rows.sparkSession, PRUNABLE_TIMES):
+            if self.name is None:
+                rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
+            else:
+                rows.write.insertInto(self.name)
+
+    def is_new(self) -> bool:
+        """Whether the table has no data files yet."""
+        return all(name[0] in "._" for name in files.child_names(self.spark, self.location))
 
     def scan(self) -> DataFrame:
         """Every row appended so far."""
@@ -101,7 +109,8 @@ class ParquetTable:
     def _register(self) -> None:
         namespace = self.name.partition(".")[0]
         parent = self.location.rpartition("/")[0]
-        partitioning = "".join(f"PARTITIONED BY ({column})" for column in self.partition_by)
+        columns = ", ".join(self.partition_by)
+        partitioning = f"PARTITIONED BY ({columns})" if columns else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(parent)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
@@ -120,8 +129,12 @@ class ParquetTable:
 class KeyedTable(ParquetTable):
     """A table whose readers see one row per ``key``: the one that is greatest in ``order``.
 
-    The partition column must follow from the key. Filters on either reach the scan. In the
+    The partition columns must follow from the key. Filters on either reach the scan. In the
     catalog, the table holds every write and the view ``<name>_current`` one row per key.
+
+    A table that began with ``load``, as a compacted one does, has a *base* with one row per key.
+    Readers merge only the keys that have been written since. The other partitions are plain
+    scans, without a shuffle and with every filter pushed down.
     """
 
     def __init__(
@@ -132,7 +145,7 @@ class KeyedTable(ParquetTable):
         key: Sequence[str],
         order: Sequence[str] = (),
         *,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
         name: str | None = None,
     ):
         super().__init__(spark, location, schema, partition_by=partition_by, name=name)
@@ -144,22 +157,63 @@ class KeyedTable(ParquetTable):
             raise ValueError(f"Rows for {self.location} lack the key columns {sorted(missing)}.")
         return super().as_stored(rows)
 
-    def read(self, **extras: Column) -> DataFrame:
-        """One row per key, plus any extra aggregates over all of the key's writes."""
-        return self.resolve(self.scan(), **extras)
+    def load(self, rows: DataFrame) -> None:
+        """Append rows whose keys are all different. In a new table they become its base."""
+        self.ensure()
+        was_new = self.is_new()
+        self.append(rows)
+        if was_new and (written := self.scan().select("_metadata.file_name").first()):
+            files.touch(self.spark, f"{self.location}/_base/{_WRITE_ID.search(written[0])[0]}")
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        settled, contested = self.split()
+        return settled.unionByName(self.resolve(contested))
+
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """``scan()`` in two parts: base rows whose keys have no other write, and all the rest."""
+        writes = self.scan()
+        write_ids = files.child_names(self.spark, f"{self.location}/_base")
+        if not write_ids:
+            return writes.limit(0), writes
+        in_base = F.col("_metadata.file_name").contains(write_ids[0])
+        is_touched = self._in_partitions_of(writes.where(~in_base))
+        later, exposed = writes.where(~in_base & is_touched), writes.where(in_base & is_touched)
+        keys = later.select(*(F.col(name).alias(f"later_{name}") for name in self.key)).distinct()
+        same_key = [F.col(name).eqNullSafe(F.col(f"later_{name}")) for name in self.key]
+        untouched = writes.where(in_base & ~is_touched)
+        return (
+            untouched.union(exposed.join(keys, same_key, "anti")),
+            later.union(exposed.join(keys, same_key, "semi")),
+        )
 
     def resolve(self, writes: DataFrame, **extras: Column) -> DataFrame:
-        """What readers see of some rows of ``scan()``, which must include their keys' last."""
+        """What readers see of some rows of ``scan()``, which must include their keys' last.
+
+        ``extras`` are further aggregates over each key's writes.
+        """
         return last_per_key(writes, self.key, self.order, **extras)
 
     def compact_into(self, target: "KeyedTable") -> None:
         """Copy only the last write of each key to ``target``, which can then take over."""
-        target.ensure()
-        target.append(last_per_key(self.scan(), self.key, self.order))
+        settled, contested = self.split()
+        target.load(settled.unionByName(last_per_key(contested, self.key, self.order)))
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        """A condition on the partition columns, never null, that all of the rows meet."""
+        values = [F.collect_set(F.struct(name)) for name in self.partition_by]
+        n_rows, *found = rows.agg(F.count("*"), *values).first()
+        condition = F.lit(n_rows > 0)
+        for name, structs in zip(self.partition_by, found):
+            seen = [value for (value,) in structs]
+            is_listed = F.col(name).isin([value for value in seen if value is not None])
+            condition &= F.when(F.col(name).isNull(), None in seen).otherwise(is_listed)
+        return condition
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Files are in key order, so that a filter on the key skips most of their pages."""
-        return super()._cluster(rows).sortWithinPartitions(*self.key)
+        order = dict.fromkeys([*self.partition_by, *self.key])
+        return super()._cluster(rows).sortWithinPartitions(*order)
 
     def _register(self) -> None:
         super()._register()
@@ -175,14 +229,26 @@ class KeyedTable(ParquetTable):
 class LiveTable(KeyedTable):
     """A keyed table that one stream revises batch by batch, and that can withdraw rows.
 
-    Later batches win, so the table and the stream's saved progress belong together.
+    Later batches win, so the table and the stream's saved progress belong together. ``dates`` are
+    computed from each write and partition the table, so that a batch can read just the dates near
+    its rows. Unlike the key, they may change from one write to the next; readers do not see them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
-        schema = f"{schema}, batch_id BIGINT, is_live BOOLEAN"
-        super().__init__(spark, location, schema, key, order=["batch_id", "is_live"])
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], **dates: Column
+    ):
+        stored = [schema, "batch_id BIGINT, is_live BOOLEAN", *(f"{name} DATE" for name in dates)]
+        super().__init__(spark, location, ", ".join(stored), key, order=["batch_id", "is_live"])
+        self.partition_by = list(dates)
+        self._dates = dates
         self._last_batch_id: int | None = None
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        return super().as_stored(rows).withColumns(self._dates)
+
+    def read(self) -> DataFrame:
+        return self.resolve(self.scan())
+
     def revise(self, batch_id: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Withdraw the keys of ``withdrawn``, then put ``rows``, in a single write.
 
@@ -200,7 +266,7 @@ class LiveTable(KeyedTable):
         return self.scan().where(F.col("batch_id") < batch_id)
 
     def resolve(self, writes: DataFrame, **extras: Column) -> DataFrame:
-        return super().resolve(writes, **extras).where("is_live").drop(*self.order)
+        return super().resolve(writes, **extras).where("is_live").drop(*self.order, *self._dates)
 
     def _check_progress(self, batch_id: int) -> None:
         """A stream that lost its progress counts from 0 again, and would never be heard."""

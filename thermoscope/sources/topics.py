@@ -1,19 +1,21 @@
 """Message topics: on a Kafka broker, or in a Parquet folder when there is none."""
 
-import math
+import time
+from collections.abc import Callable
 from typing import Protocol
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope import schemas
-from thermoscope.functions.clock import epoch_of
 from thermoscope.operators.skew import Lookup
 from thermoscope.sources import files
 from thermoscope.sources.inputs import stream_parquet
+from thermoscope.sources.versions import Versions
+from thermoscope.workspace import PRUNABLE_TIMES, session_defaults
 
 DEFAULT_TOPIC = "temperature-data"
+END_OFFSETS = "topic STRING, partition_id BIGINT, last_offset BIGINT"
 
 # A backlog on a broker is taken in batches of this size.
 _BATCH_MESSAGES_PER_CORE = 5_000_000
@@ -30,15 +32,22 @@ class Topic(Protocol):
     def subscribe(self) -> DataFrame:
         """The messages as a stream."""
 
-    def send(self, records: DataFrame) -> None:
-        """Append one message per row of ``message_key`` and ``payload``."""
+    def send(self, records: DataFrame, send_id: str | None = None) -> None:
+        """Append one message per row of ``message_key`` and ``payload``.
+
+        A log that can tell ignores a ``send_id`` that it has had before.
+        """
 
 
 class FolderTopic:
     """A topic in a Parquet folder, which other topics may share.
 
     A subscriber starts at the oldest message. ``options`` go to Spark's file stream source, for
-    example ``maxBytesPerTrigger``. Only one job at a time may send.
+    example ``maxBytesPerTrigger``. Only one job at a time may add to the folder, and once it has
+    been sent to, only through this class.
+
+    An append is first written whole to the hidden folder ``_appends`` and then moved into view. One
+    that a crash interrupts is either ignored or, if it was whole, finished by the next.
     """
 
     def __init__(
@@ -48,28 +57,78 @@ class FolderTopic:
         self.location = location
         self.name = name
         self.options = options
+        self._appends = Versions(spark, f"{location}/_appends")
+        self._send_ids = f"{location}/_send_ids"
 
     def create(self) -> None:
         """Create the topic's folder if it is missing."""
         files.make_folder(self.spark, self.location)
 
     def read(self) -> DataFrame:
-        return self._own(self.spark.read.schema(schemas.MESSAGE).parquet(self.location))
+        return self._own(self._messages_at(self.location))
 
     def subscribe(self) -> DataFrame:
         return self._own(stream_parquet(self.spark, self.location, schemas.MESSAGE, **self.options))
 
-    def send(self, records: DataFrame) -> None:
-        """Append without a shuffle: each task continues the log partition of its own number."""
+    def send(self, records: DataFrame, send_id: str | None = None) -> None:
+        """Append without a shuffle: each task continues the log partition of its own number.
+
+        The end offsets are saved with each send, so its cost does not depend on the log's length.
+        """
+
+        def write(folder: str) -> None:
+            ends = self._end_offsets()
+            _write_messages(self._placed_after(ends, records), folder)
+            sent = end_offsets(self._messages_at(folder))
+            both = ends.union(sent).withColumnRenamed("last_offset", "log_offset")
+            end_offsets(both).write.parquet(f"{folder}/end_offsets")
+
+        self._append_once(write, send_id)
+
+    def mirror(self, messages: DataFrame, send_id: str | None = None) -> None:
+        """Append messages of another log, keeping their offsets and arrival times.
+
+        Subscribers get them in the order of the DataFrame's partitions.
+        """
+        self._append_once(lambda folder: _write_messages(messages, folder), send_id)
+
+    def _append_once(self, write: Callable[[str], None], send_id: str | None) -> None:
+        self._reveal(self._appends.latest())
+        if send_id is not None and files.exists(self.spark, f"{self._send_ids}/{send_id}.id"):
+            return
+        with self._appends.new() as folder:
+            write(folder)
+            if send_id is not None:
+                files.touch(self.spark, f"{folder}/{send_id}.id")
+        self._reveal(folder)
+
+    def _reveal(self, folder: str | None) -> None:
+        """Move what is left of a whole append into the log, stamping its files in order."""
+        names = sorted(files.child_names(self.spark, folder)) if folder else []
+        for stamp_ms, name in enumerate(names, start=time.time_ns() // 1_000_000):
+            if name.endswith(".parquet"):
+                files.set_modified(self.spark, f"{folder}/{name}", stamp_ms)
+                files.move(self.spark, f"{folder}/{name}", f"{self.location}/{name}")
+            elif name.endswith(".id"):
+                files.touch(self.spark, f"{self._send_ids}/{name}")
+
+    def _end_offsets(self) -> DataFrame:
+        """As the last send saved them. Only a log that was filled another way is scanned."""
+        latest = self._appends.latest()
+        if latest and files.exists(self.spark, f"{latest}/end_offsets"):
+            return self.spark.read.schema(END_OFFSETS).parquet(f"{latest}/end_offsets")
         self.create()
-        last_offsets = Lookup(end_offsets(self.read()), ["partition_id"])
-        placed = records.withColumns(
-            {
-                "partition_id": F.spark_partition_id().cast("long"),
-                "row_no": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK),
-            }
+        return end_offsets(self._messages_at(self.location))
+
+    def _placed_after(self, ends: DataFrame, records: DataFrame) -> DataFrame:
+        last_offsets = Lookup(ends.where(F.col("topic") == self.name), ["partition_id"])
+        placed = records.select(
+            "message_key",
+            "payload",
+            F.spark_partition_id().cast("long").alias("partition_id"),
+            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK).alias("row_no"),
         )
-        messages = last_offsets.join(placed, "left").select(
+        return last_offsets.join(placed, "left").select(
             F.lit(self.name).alias("topic"),
             "partition_id",
             (F.coalesce(F.col("last_offset") + 1, F.lit(0)) + F.col("row_no")).alias("log_offset"),
@@ -77,38 +136,12 @@ class FolderTopic:
             "message_key",
             "payload",
         )
-        self.mirror(messages)
 
-    def mirror(self, messages: DataFrame) -> None:
-        """Append messages of another log, keeping their offsets and arrival times."""
-        messages.write.mode("append").parquet(self.location)
-
-    def disorder_s(self) -> int:
-        """How far, in seconds of arrival, a message can lag behind one of an earlier batch.
-
-        A subscriber takes whole files, oldest first. So this is next to nothing for a log that
-        was written as it arrived, and up to its whole span for one exported in any order.
-        """
-        arrival = epoch_of("ingest_ts")
-        # At most a row per file, which is less than Spark's own listing of them holds.
-        spans = (
-            self.read()
-            .groupBy(F.col("_metadata.file_modification_time").alias("written"))
-            .agg(
-                F.min(arrival).alias("first"),
-                F.max(arrival).alias("last"),
-                F.count_distinct("_metadata.file_path").alias("n_files"),
-            )
-            .toArrow()
-            .sort_by("written")
-        )
-        first, last, n_files = (spans[name].to_numpy() for name in ("first", "last", "n_files"))
-        behind_older = np.maximum.accumulate(last)[:-1] - first[1:]
-        among_equally_old = (last - first)[n_files > 1]
-        return math.ceil(np.concatenate([behind_older, among_equally_old]).max(initial=0))
+    def _messages_at(self, location: str) -> DataFrame:
+        return self.spark.read.schema(schemas.MESSAGE).parquet(location)
 
     def _own(self, messages: DataFrame) -> DataFrame:
-        return messages.where(F.col("topic") == self.name)
+        return messages.where(F.col("topic") == self.name).select(*schemas.MESSAGE_COLUMNS)
 
 
 class KafkaTopic:
@@ -142,11 +175,17 @@ class KafkaTopic:
         options = {**self.options, "subscribe": self.name}
         return _from_kafka(self.spark.readStream.load(format=self.connector, **options))
 
-    def send(self, records: DataFrame) -> None:
+    def send(self, records: DataFrame, send_id: str | None = None) -> None:
+        """At least once: Spark's connector has no transactions, so a retry may repeat messages."""
         records = records.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
         records.write.save(format=self.connector, mode="append", topic=self.name, **self.options)
 
 
+def _write_messages(messages: DataFrame, folder: str) -> None:
+    with session_defaults(messages.sparkSession, PRUNABLE_TIMES):
+        messages.write.parquet(folder)
+
+
 def _from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows in the shape of ``schemas.MESSAGE``."""
     return records.select(
@@ -160,5 +199,5 @@ def _from_kafka(records: DataFrame) -> DataFrame:
 
 
 def end_offsets(messages: DataFrame) -> DataFrame:
-    """The ``last_offset`` of each ``partition_id`` among one topic's messages."""
-    return messages.groupBy("partition_id").agg(F.max("log_offset").alias("last_offset"))
+    """The ``last_offset`` of each ``topic`` and ``partition_id`` among the messages."""
+    return messages.groupBy("topic", "partition_id").agg(F.max("log_offset").alias("last_offset"))

@@ -17,7 +17,7 @@ from thermoscope.schemas import RESULT_KEY
 from thermoscope.sources.topics import Topic
 from thermoscope.sources.versions import Versions
 from thermoscope.streaming.runner import StreamRun
-from thermoscope.streaming.scoring import MessageCounts, ScoringSink
+from thermoscope.streaming.scoring import MessageCounts, ScoringSink, subscribe
 from thermoscope.workspace import cached
 
 _log = logging.getLogger(__name__)
@@ -52,6 +52,9 @@ class AdaptiveScorer:
     runs as Spark jobs beside the stream, one at a time; if it fails, the old detector stays. It
     learns from the sink's results, which must be a ``ResultsTable``. It has a scheduler pool of its
     own, so that with ``spark.scheduler.mode=FAIR`` batches do not queue behind it.
+
+    Attributes:
+        training: the latest retraining, running or ended, if there has been one.
     """
 
     def __init__(self, model_location: str, sink: ScoringSink, policy: DriftPolicy = DriftPolicy()):
@@ -62,22 +65,24 @@ class AdaptiveScorer:
         self._version: str | None = None
         self._detector: Detector | None = None
         self._observed = MessageCounts()
-        self._training: Future | None = None
+        self.training: Future | None = None
 
-    def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
-        """Start scoring. Raises ``FileNotFoundError`` unless a first detector has been saved."""
+    def start(
+        self, topic: Topic, run: StreamRun, latest_at_s: float | None = None
+    ) -> StreamingQuery:
+        """Start as ``start_scoring`` does. A first detector must have been saved."""
         self._adopt_newest_detector()
         self.sink.ensure()
-        return run.for_each_batch(topic.subscribe(), self._score_batch)
+        return run.for_each_batch(subscribe(topic, run, latest_at_s), self._score_batch)
 
     def await_training(self) -> None:
         """Wait for the latest retraining, and raise its error if it failed."""
-        if self._training is not None:
-            self._training.result()
+        if self.training is not None:
+            self.training.result()
 
     def _score_batch(self, messages: DataFrame, batch_id: int) -> None:
         # Asked first: a detector that is replaced during this batch must not be replaced twice.
-        may_retrain = self._training is None or self._training.done()
+        may_retrain = self.training is None or self.training.done()
         self._adopt_newest_detector()
         self._observed += self.sink.write(messages, self._detector)
         if self._observed.judged < self.policy.min_readings:
@@ -87,8 +92,8 @@ class AdaptiveScorer:
             _log.info("Retraining, as %s has drifted: %s", self._detector.name, observed)
             newest_us = messages.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]
             trainer = ThreadPoolExecutor(max_workers=1, thread_name_prefix="retrain")
-            self._training = trainer.submit(self._retrain, self._detector, newest_us, batch_id)
-            self._training.add_done_callback(_log_failure)
+            self.training = trainer.submit(self._retrain, self._detector, newest_us, batch_id)
+            self.training.add_done_callback(_log_failure)
             trainer.shutdown(wait=False)
 
     def _adopt_newest_detector(self) -> None:
@@ -100,9 +105,7 @@ class AdaptiveScorer:
     def _retrain(self, drifted: Detector, newest_us: int, batch_id: int) -> None:
         self.spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
         oldest_us = newest_us - self.policy.history_s * MICROS
-        span = (F.timestamp_micros(F.lit(micros)) for micros in (oldest_us, newest_us))
-        results = self.sink.results
-        recent = results.resolve(results.scan().where(F.col("arrived_at").between(*span)))
+        recent = self.sink.results.arrived_between(oldest_us, newest_us)
         settings = replace(drifted.settings, seed=self.policy.seed)
         with cached(recent.where(is_finite()).select(*RESULT_KEY, "temperature")) as rows:
             if rows.count() < self.policy.min_readings:

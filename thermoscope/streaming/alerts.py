@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoscope.functions.clock import MINUTE_S, bucket_no, has_usable_time
+from thermoscope.functions.clock import DAY_S, MINUTE_S, bucket_no, event_date, has_usable_time
 from thermoscope.functions.temperature import is_finite
 from thermoscope.operators.skew import Lookup
 from thermoscope.operators.throttling import ALERT_SCHEMA, throttle
 from thermoscope.schemas import READING, RESULT_KEY
 from thermoscope.sources.tables import KeyedTable, LiveTable
+from thermoscope.streaming.reach import Reach
 from thermoscope.streaming.runner import StreamRun
-from thermoscope.workspace import cached
+from thermoscope.workspace import cached, checkpoint
 
 _WINDOWS_PER_STATE_ROW = 10
+_SENSOR_DAY = ["sensor_id", "day"]
 
 
 def rate_alerts_table(spark: SparkSession, location: str) -> LiveTable:
@@ -49,7 +51,7 @@ def start_rate_alerts(
 
 def throttled_alerts_table(spark: SparkSession, location: str) -> LiveTable:
     """The anomalies that were notified, each with the number suppressed after it."""
-    return LiveTable(spark, location, ALERT_SCHEMA, RESULT_KEY)
+    return LiveTable(spark, location, ALERT_SCHEMA, RESULT_KEY, event_date=event_date())
 
 
 def start_throttled_alerts(
@@ -61,25 +63,28 @@ def start_throttled_alerts(
 ) -> StreamingQuery:
     """Notify on a sensor's anomaly, then stay quiet about that sensor for ``quiet_s``.
 
-    A late anomaly can shift every later alert, so all anomalies are kept in a journal. A batch
-    replays each of its sensors from the last alert that it cannot affect.
+    A late anomaly can shift the alerts after it, up to the sensor's next pause of ``quiet_s``. So
+    all anomalies are kept in a journal, and a batch replays just the stretches that it can affect.
+    Both tables are partitioned by date, and no other dates are read.
     """
-    journal = KeyedTable(alerts.spark, journal_location, READING, RESULT_KEY)
-
-    def replay(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.groupBy("sensor_id").agg(F.min("epoch_s").alias("earliest"))
-        # A sensor has at most one alert per quiet time, so plain joins on alerts cannot be skewed.
-        issued = alerts.resolve(alerts.scan_before(batch_id).join(earliest, "sensor_id", "semi"))
-        with cached(_replay_starts(earliest, issued)) as replay_starts:
-            starts = Lookup(replay_starts, ["sensor_id"])
-            with cached(journal.resolve(_since(journal.scan(), starts))) as anomalies:
-                withdrawn = _since(issued, starts)
-                alerts.revise(batch_id, throttle(anomalies, quiet_s), withdrawn)
+    schema, by_date = f"{READING}, event_date DATE", ["event_date"]
+    journal = KeyedTable(alerts.spark, journal_location, schema, RESULT_KEY, partition_by=by_date)
+
+    def replay(writes: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:
+        with cached(journal.resolve(writes).drop("event_date")) as anomalies:
+            alerts.revise(batch_id, throttle(anomalies, quiet_s), withdrawn)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            journal.append(batch)
-            replay(batch, batch_id)
+        with cached(batch.withColumn("event_date", event_date())) as arrived:
+            journal.append(arrived)
+            if batch_id == 0:
+                return replay(arrived, batch_id)
+            history, issued = journal.scan(), alerts.scan_before(batch_id)
+            tails = _tails_up_to_a_pause(arrived, history, quiet_s)
+            before = _tails(tails, F.col("from_s") - quiet_s - 1, F.col("from_s"))
+            last_alerts = alerts.resolve(_within(issued, before))
+            tails = checkpoint(_from_last_alert(tails, last_alerts, quiet_s))
+            replay(_within(history, tails), batch_id, alerts.resolve(_within(issued, tails)))
 
     journal.ensure()
     alerts.ensure()
@@ -144,17 +149,48 @@ def _sliding_counts(results: DataFrame, window_minutes: int) -> DataFrame:
     )
 
 
-def _replay_starts(earliest: DataFrame, issued: DataFrame) -> DataFrame:
-    """Per sensor in the batch, its last alert up to its earliest new row, or else that row."""
-    unaffected = F.when(F.col("epoch_s") <= F.col("earliest"), F.col("epoch_s"))
-    return (
-        earliest.join(issued, "sensor_id", "left")
-        .groupBy("sensor_id")
-        .agg(F.coalesce(F.max(unaffected), F.min("earliest")).alias("replay_from"))
-    )
+def _tails(rows: DataFrame, from_s: Column, to_s: Column) -> DataFrame:
+    """The time from each row's ``from_s`` to the end of the day of its ``to_s``, as *tails*.
+
+    A tail is the part of one ``day`` of a sensor from its own ``from_s`` on.
+    """
+    days = F.explode(F.sequence(F.floor(from_s / DAY_S), F.floor(to_s / DAY_S))).alias("day")
+    start = F.min(F.greatest("from_s", F.col("day").cast("double") * DAY_S)).alias("from_s")
+    return rows.select("sensor_id", from_s.alias("from_s"), days).groupBy(*_SENSOR_DAY).agg(start)
+
 
+def _united(some: DataFrame, more: DataFrame) -> DataFrame:
+    return some.unionByName(more).groupBy(*_SENSOR_DAY).agg(F.min("from_s").alias("from_s"))
 
-def _since(rows: DataFrame, starts: Lookup) -> DataFrame:
-    # The overall start reaches the scan, which then skips the files of older batches.
-    recent = rows.where(F.col("epoch_s") >= starts.table.agg(F.min("replay_from")).scalar())
-    return starts.join(recent).where("epoch_s >= replay_from").drop("replay_from")
+
+def _within(rows: DataFrame, tails: DataFrame) -> DataFrame:
+    """The rows of a table partitioned by date that lie in the tails."""
+    reach = Reach(tails.withColumn("to_s", (F.col("day") + 1.0) * DAY_S))
+    near = rows.where(reach.covers()).withColumn("day", bucket_no(DAY_S))
+    return Lookup(tails, _SENSOR_DAY).join(near).where("epoch_s >= from_s").select(*rows.columns)
+
+
+def _tails_up_to_a_pause(arrived: DataFrame, history: DataFrame, quiet_s: float) -> DataFrame:
+    """Tails from the new anomalies on, such that no quiet time that starts in them leaves them.
+
+    Anomalies that run on across midnight are followed in doubling steps.
+    """
+    time, quiet_until = F.col("epoch_s"), F.col("epoch_s") + quiet_s
+    tails, n_days_ahead = checkpoint(_tails(arrived, time, quiet_until)), 0
+    while True:
+        needed = _tails(_within(history, tails), time, quiet_until)
+        compared = needed.join(tails.withColumnRenamed("from_s", "known_s"), _SENSOR_DAY, "left")
+        with cached(compared.where("known_s IS NULL OR from_s < known_s")) as missing:
+            if missing.isEmpty():
+                return tails
+            more = _tails(missing, F.col("from_s"), F.col("from_s") + n_days_ahead * DAY_S)
+            tails, n_days_ahead = checkpoint(_united(tails, more)), 2 * n_days_ahead + 1
+
+
+def _from_last_alert(tails: DataFrame, alerts: DataFrame, quiet_s: float) -> DataFrame:
+    """The tails, each extended back to the alert in whose quiet time it starts, if there is one."""
+    time, quiet_until = F.col("epoch_s"), F.col("epoch_s") + quiet_s
+    days = F.explode(F.sequence(F.floor(time / DAY_S), F.floor(quiet_until / DAY_S)))
+    met = alerts.withColumn("day", days).join(tails, _SENSOR_DAY)
+    silencing = met.where(F.col("from_s").between(time, quiet_until))
+    return _united(tails, _tails(silencing, time, F.col("from_s")))

@@ -7,10 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoscope import schemas
 from thermoscope.functions.clock import event_date, utc_date
 from thermoscope.operators.messages import encode_readings, valid_readings
-from thermoscope.operators.skew import Lookup, fan_out
-from thermoscope.sources.tables import KeyedTable
-from thermoscope.sources.topics import Topic, end_offsets
+from thermoscope.operators.skew import fan_out
+from thermoscope.sources.inputs import stream_parquet
+from thermoscope.sources.tables import KeyedTable, ParquetTable
+from thermoscope.sources.topics import FolderTopic, Topic
 from thermoscope.streaming.runner import StreamRun
+from thermoscope.workspace import cached
+
+_PLACE_IN_LOG = ["topic", *schemas.MESSAGE_KEY]
+_ANY_NUMBER_OF_BYTES = str(1 << 62)
 
 
 def publish(
@@ -18,29 +23,78 @@ def publish(
 ) -> StreamingQuery | None:
     """Send one JSON message per reading, from a table or, given ``run``, from a stream.
 
-    A stream's batch may be sent twice after a failure; the results table absorbs the repeats.
+    A folder gets each batch of a stream exactly once, even after a crash; a broker at least once.
     """
     records = encode_readings(readings)
     if not readings.isStreaming:
         return topic.send(records)
     if run is None:
         raise ValueError("Publishing a stream needs a StreamRun to save its progress.")
-    return run.for_each_batch(records, lambda batch, _: topic.send(batch))
+    sender = run.identity(readings.sparkSession)
+    return run.for_each_batch(records, lambda batch, no: topic.send(batch, f"{sender}-{no}"))
+
+
+def start_ordering(log: FolderTopic, ordered: FolderTopic, run: StreamRun) -> StreamingQuery:
+    """Copy what is new in ``log``, in whatever files it lies, to files in order of arrival.
+
+    A subscriber of ``ordered`` then gets an exported log as a live one would have come.
+    """
+    sender = run.identity(log.spark)
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        ranges = batch.repartitionByRange(*schemas.MESSAGE_ORDER)
+        ordered.mirror(ranges.sortWithinPartitions("ingest_ts"), f"{sender}-{batch_id}")
+
+    ordered.create()
+    whole = FolderTopic(log.spark, log.location, log.name, maxBytesPerTrigger=_ANY_NUMBER_OF_BYTES)
+    return run.for_each_batch(whole.subscribe(), forward)
+
+
+def log_archive(spark: SparkSession, location: str) -> ParquetTable:
+    """Raw messages of all topics by UTC date of arrival. A ``FolderTopic`` there replays them."""
+    schema = f"{schemas.MESSAGE}, arrival_date DATE"
+    return ParquetTable(spark, location, schema, partition_by=["arrival_date"])
 
 
-def subscribe_from(topic: Topic, start_s: float, run: StreamRun) -> DataFrame:
-    """The stream of a consumer that joins at ``start_s`` and skips the backlog of that moment.
+def start_log_archiving(
+    spark: SparkSession, log_location: str, archive_location: str, run: StreamRun
+) -> StreamingQuery:
+    """Copy every message of a log folder to an archive, byte for byte and exactly once.
 
-    A partition's backlog ends with its greatest offset that had arrived by then. It is fixed at
-    the first start, so what arrives while the consumer is down is not skipped.
+    A batch leaves out what the archive has for the same span of arrivals, and reads no more of it
+    than that. So retries, lost progress and overlapping exports add nothing twice.
     """
-    backlog = topic.read().where(F.col("ingest_ts") < F.timestamp_seconds(F.lit(start_s)))
-    messages = topic.subscribe()
+    archive = log_archive(spark, archive_location)
+
+    def store(batch: DataFrame, _: int) -> None:
+        with cached(batch.withColumn("arrival_date", utc_date("ingest_ts"))) as messages:
+            arrival = F.unix_micros("ingest_ts")
+            first, last, dates = messages.agg(
+                F.min(arrival), F.max(arrival), F.collect_set("arrival_date")
+            ).first()
+            span = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
+            is_near = F.col("arrival_date").isin(dates) & F.col("ingest_ts").between(*span)
+            known = archive.scan().where(is_near).select(*_PLACE_IN_LOG)
+            distinct = messages.dropDuplicates(_PLACE_IN_LOG)
+            archive.append(distinct.join(known, _PLACE_IN_LOG, "anti"))
+
+    archive.ensure()
+    return run.for_each_batch(stream_parquet(spark, log_location, schemas.MESSAGE), store)
+
+
+def log_manifest(archive: ParquetTable) -> DataFrame:
+    """Counts, offsets, bytes and a checksum of each topic, partition and date in a log archive."""
     return (
-        Lookup(run.frozen("backlog", end_offsets(backlog)), ["partition_id"])
-        .join(messages, "left")
-        .where(F.col("last_offset").isNull() | (F.col("log_offset") > F.col("last_offset")))
-        .select(*messages.columns)
+        archive.read()
+        .groupBy("topic", "partition_id", "arrival_date")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+            F.count_if(F.col("payload").isNull()).alias("n_null_payloads"),
+            F.sum(F.zeroifnull(F.octet_length("payload"))).alias("payload_bytes"),
+            F.sum(F.zeroifnull(F.crc32("payload"))).alias("payload_checksum"),
+        )
     )
 
 
@@ -49,7 +103,7 @@ def archive_table(spark: SparkSession, location: str) -> KeyedTable:
     delivery = "ingest_ts TIMESTAMP, partition_id BIGINT, log_offset BIGINT"
     schema = f"{schemas.READING}, {delivery}, event_date DATE"
     key = [*schemas.RESULT_KEY, *schemas.MESSAGE_KEY]
-    return KeyedTable(spark, location, schema, key, partition_by="event_date")
+    return KeyedTable(spark, location, schema, key, partition_by=["event_date"])
 
 
 def start_archiving(messages: DataFrame, archive: KeyedTable, run: StreamRun) -> StreamingQuery:

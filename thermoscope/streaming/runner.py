@@ -1,13 +1,14 @@
 """Starting streams with saved progress."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from thermoscope.sources import files
 from thermoscope.sources.versions import Versions
+from thermoscope.workspace import PRUNABLE_TIMES, session_defaults
 
 # Unless the session says otherwise, state lives on disk rather than in the executors' heaps, and
 # a batch, which is cached only for a moment, is not compressed.
@@ -17,6 +18,7 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    **PRUNABLE_TIMES,
 }
 
 
@@ -52,9 +54,22 @@ class StreamRun:
         saved = Versions(rows.sparkSession, f"{self.progress}/{name}")
         return saved.read(rows.schema) if saved.latest() else saved.write(rows)
 
+    def has_begun(self, spark: SparkSession) -> bool:
+        """Whether a stream has ever taken a batch with this progress."""
+        return bool(files.child_names(spark, f"{self.progress}/offsets"))
+
+    def identity(self, spark: SparkSession) -> str:
+        """A name that lasts as long as the progress does, and that no other stream has."""
+        saved = Versions(spark, f"{self.progress}/identity")
+        if saved.latest() is None:
+            with saved.new() as folder:
+                files.make_folder(spark, folder)
+        return saved.latest().rpartition("/")[2]
+
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _stream_defaults(stream.sparkSession):
+        # A query copies the session's settings as it starts, so the session is left as it was.
+        with session_defaults(stream.sparkSession, _STREAM_DEFAULTS):
             return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
 
@@ -66,16 +81,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the session can be left as it was."""
-    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

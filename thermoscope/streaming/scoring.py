@@ -20,6 +20,7 @@ from thermoscope.schemas import MESSAGE_KEY
 from thermoscope.sources.results import message_quarantine
 from thermoscope.sources.tables import Table
 from thermoscope.sources.topics import Topic
+from thermoscope.streaming.backlog import Backlog
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached
 
@@ -98,14 +99,42 @@ def start_scoring(
     run: StreamRun,
     detector_name: str | None = None,
     sensor_models_location: str | None = None,
+    latest_at_s: float | None = None,
 ) -> StreamingQuery:
     """Score the topic with the detector that is saved at the location when the stream starts.
 
     Sensors that have a model at ``sensor_models_location`` are judged by that one instead.
+    Given ``latest_at_s``, usually the present, a new stream starts at the offsets that were the
+    latest then, and leaves the backlog to ``catch_up``. A restart continues where it stopped.
 
     Raises:
         FileNotFoundError: if there is no such detector. Nothing has been created by then.
     """
     judge = load_judge(sink.results.spark, model_location, detector_name, sensor_models_location)
     sink.ensure()
-    return run.for_each_batch(topic.subscribe(), lambda batch, _: sink.write(batch, judge))
+    messages = subscribe(topic, run, latest_at_s)
+    return run.for_each_batch(messages, lambda batch, _: sink.write(batch, judge))
+
+
+def subscribe(topic: Topic, run: StreamRun, latest_at_s: float | None = None) -> DataFrame:
+    """The topic as a stream, without the backlog that this or the run's first start records."""
+    messages = topic.subscribe()
+    backlog = Backlog.recorded(messages.sparkSession, run)
+    if backlog is None and latest_at_s is not None and not run.has_begun(messages.sparkSession):
+        backlog = Backlog.at(topic, latest_at_s, run)
+    return messages if backlog is None else backlog.skip(messages)
+
+
+def catch_up(topic: Topic, judge: Judge, sink: ScoringSink, run: StreamRun) -> MessageCounts:
+    """Score the backlog that the stream with this progress skipped. Stop that stream first.
+
+    Each message keeps its arrival, so none undoes a newer result, and a repeat changes nothing.
+
+    Raises:
+        FileNotFoundError: if the stream has recorded no backlog.
+    """
+    backlog = Backlog.recorded(sink.results.spark, run)
+    if backlog is None:
+        raise FileNotFoundError(f"The stream at {run.progress} has skipped no backlog.")
+    sink.ensure()
+    return sink.write(backlog.only(topic.read()), judge)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoscope import schemas
-from thermoscope.functions.clock import bucket_no, epoch_of
+from thermoscope.functions.clock import DAY_S, bucket_no, epoch_of, event_date
 from thermoscope.functions.temperature import finite
 from thermoscope.operators.keyed import last_per_key
 from thermoscope.operators.messages import has_key
 from thermoscope.operators.spans import merge_close_spans
 from thermoscope.sources.tables import LiveTable
+from thermoscope.streaming.reach import Reach
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached
 
@@ -42,7 +43,8 @@ def sessions_table(spark: SparkSession, location: str) -> LiveTable:
         "sensor_id STRING, start_epoch_s DOUBLE, end_epoch_s DOUBLE, n_rows BIGINT, "
         "max_temperature DOUBLE"
     )
-    return LiveTable(spark, location, schema, ["sensor_id", "start_epoch_s"])
+    dates = {"end_date": event_date("end_epoch_s"), "start_date": event_date("start_epoch_s")}
+    return LiveTable(spark, location, schema, ["sensor_id", "start_epoch_s"], **dates)
 
 
 def start_sessions(
@@ -51,9 +53,9 @@ def start_sessions(
     """Group each sensor's readings into sessions, which a gap of more than ``max_gap_s`` ends.
 
     Spark's session windows would drop late rows and hold open sessions back, so the table itself
-    is the state: a batch withdraws the sessions within its reach and puts the merged ones.
+    is the state: a batch withdraws the sessions within its reach and puts the merged ones. It reads
+    only the sessions that overlap the dates of its own rows.
     """
-    start, end = F.col("start_epoch_s"), F.col("end_epoch_s")
     measures = {"n_rows": F.sum, "max_temperature": F.max}
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -66,20 +68,27 @@ def start_sessions(
             F.max(finite()).alias("max_temperature"),
         )
         with cached(bucket_spans.drop("bucket")) as spans:
-            reach = spans.groupBy("sensor_id").agg(
-                F.min(start).alias("earliest"), F.max(end).alias("latest")
-            )
-            # A session only grows, so a write within reach is followed only by such writes. The
-            # first, loose bound lets the scan skip the files of older batches.
-            nearby = (
-                sessions.scan_before(batch_id)
-                .where(end >= spans.agg(F.min(start) - 2 * max_gap_s).scalar())
-                .join(reach, "sensor_id")
-                .where(F.greatest(F.col("earliest") - end, start - F.col("latest")) <= max_gap_s)
-            )
-            known = sessions.resolve(nearby.drop("earliest", "latest"))
+            known = _sessions_near(spans, sessions, batch_id, max_gap_s)
             merged = merge_close_spans(spans.unionByName(known), measures, max_gap_s)
             sessions.revise(batch_id, merged, withdrawn=known)
 
     sessions.ensure()
     return run.for_each_batch(readings.where(has_key()), update)
+
+
+def _sessions_near(
+    spans: DataFrame, sessions: LiveTable, batch_id: int, max_gap_s: float
+) -> DataFrame:
+    """The sessions of earlier batches that the spans could join, and a few that they cannot."""
+    if batch_id == 0:
+        return spans.limit(0)
+    start, end, margin_s = F.col("start_epoch_s"), F.col("end_epoch_s"), max_gap_s + 1
+    around = spans.groupBy("sensor_id", bucket_no(DAY_S, "start_epoch_s").alias("day")).agg(
+        (F.min(start) - margin_s).alias("from_s"), (F.max(end) + margin_s).alias("to_s")
+    )
+    may_overlap = Reach(around).overlaps("start_epoch_s", "end_epoch_s", "start_date", "end_date")
+    writes = sessions.scan_before(batch_id).where(may_overlap)
+    # A session only grows, so a write within reach is followed only by such writes.
+    overlaps = F.expr("sensor_id = touched AND start_epoch_s <= to_s AND end_epoch_s >= from_s")
+    touched = around.withColumnRenamed("sensor_id", "touched")
+    return sessions.resolve(writes.join(touched, overlaps, "semi"))

@@ -1,5 +1,8 @@
 """Live statistics over time windows of the raw messages."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,14 +15,17 @@ from thermoscope.operators.skew import Lookup, fan_out
 from thermoscope.schemas import MESSAGE_KEY
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.tables import LiveTable
+from thermoscope.sources.topics import Topic
+from thermoscope.streaming.reach import Reach
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached
 
-# How far one partition of a live topic is taken to lag behind another, at most.
+# How far one partition of a live topic usually lags behind another, at most.
 LIVE_DISORDER_S = 600
 
 _SENSOR_WINDOW = ["sensor_id", "window_start"]
 _FLEET_COUNTS = ("n_messages", "n_readings", "n_sensors")
+_MAX_RECOUNT_SPANS = 64
 
 
 def statistics_table(spark: SparkSession, location: str) -> LiveTable:
@@ -43,17 +49,18 @@ def start_statistics(
 
     A correction can lower a maximum, which no running aggregate can undo. Readings are therefore
     kept in ``results``, and the windows that a batch touches are computed afresh from its own
-    readings and the stored ones.
+    readings and the stored ones. On each date, only the batch's own times and sensors are read.
     """
     window_start = bucket_start(window_s).alias("window_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(detector.label(valid_readings(fan_out(batch, MESSAGE_KEY)))) as readings:
             writes = results.as_stored(readings).select("*", window_start)
-            stored = results.scan_dates_of(readings).select("*", window_start)
-            if not stored.isEmpty():
-                touched = Lookup(writes.select(*_SENSOR_WINDOW).distinct(), _SENSOR_WINDOW)
-                writes = writes.unionByName(touched.join(stored, "semi"))
+            if not results.is_new():
+                touched, start = writes.select(*_SENSOR_WINDOW).distinct(), epoch_of("window_start")
+                reach = Reach(writes.withColumns({"from_s": start, "to_s": start + window_s}))
+                near = results.scan().where(reach.covers()).select("*", window_start)
+                writes = writes.unionByName(Lookup(touched, _SENSOR_WINDOW).join(near, "semi"))
             windows = results.resolve(writes).groupBy(*_SENSOR_WINDOW)
             statistics.revise(batch_id, windows.agg(*result_measures()))
             results.append(readings)
@@ -70,7 +77,7 @@ def timely_counts_table(spark: SparkSession, location: str) -> LiveTable:
 
 
 def start_timely_counts(
-    messages: DataFrame,
+    topic: Topic,
     counts: LiveTable,
     untimely_location: str,
     run: StreamRun,
@@ -82,38 +89,73 @@ def start_timely_counts(
 
     A reading is timely if its clock is within ``tolerance_s`` of its arrival. Only these move the
     watermark, so a wrong clock cannot close a window early. The state of a window is dropped once
-    no timely message can reach it, given messages in arrival order to within ``disorder_s``.
+    no timely message can reach it, given messages in arrival order to within ``disorder_s``. Should
+    one come even so, its window is counted again from the topic's log; none is ever dropped.
     Counts are written from a window's first batch on, so the newest windows are there too.
 
     Returns:
         The query that counts and the query that sets aside.
     """
-    readings = valid_readings(messages)
     is_timely = F.abs(epoch_of("ingest_ts") - F.col("epoch_s")) <= tolerance_s
-    sightings = _first_sightings(
-        readings.where(is_timely).withColumn("window_start", bucket_start(window_s)),
-        final_after_s=window_s + 2 * tolerance_s + disorder_s,
-    )
+
+    def timely_readings(messages: DataFrame) -> DataFrame:
+        readings = valid_readings(messages).where(is_timely)
+        return readings.withColumn("window_start", bucket_start(window_s))
+
+    def recount(closed: DataFrame) -> DataFrame:
+        arrived_near = _arrived_near(closed, tolerance_s + 1, window_s + tolerance_s + 1)
+        readings = timely_readings(topic.read().where(arrived_near))
+        return _count_fleet(Lookup(closed, ["window_start"]).join(readings, "semi"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        gains = batch.groupBy("window_start").agg(
-            *(
-                F.sum(F.when(F.col("counter") == name, F.col("gain")).otherwise(0)).alias(name)
-                for name in _FLEET_COUNTS
-            )
-        )
-        with cached(gains):
+        by_counter = batch.groupBy("window_start").pivot("counter", ["n_offered", *_FLEET_COUNTS])
+        with cached(by_counter.sum("gain").fillna(0)) as gains:
             earlier = counts.scan_before(batch_id).join(gains, "window_start", "semi")
-            parts = gains.unionByName(counts.resolve(earlier)).groupBy("window_start")
-            counts.revise(batch_id, parts.agg(*(F.sum(n).alias(n) for n in _FLEET_COUNTS)))
-
+            totals = _combined(gains.drop("n_offered"), counts.resolve(earlier), F.sum)
+            closed = gains.where("n_offered > n_messages").select("window_start")
+            if not closed.isEmpty():
+                # Counts never fall, even if the log has meanwhile expired part of the window.
+                totals = _combined(totals, recount(closed), F.max)
+            counts.revise(batch_id, totals)
+
+    messages = topic.subscribe()
+    timely = timely_readings(messages)
+    sightings = _first_sightings(timely, final_after_s=window_s + 2 * tolerance_s + disorder_s)
+    # These bypass the state, and so show where it has turned messages away.
+    offered = timely.select("window_start", F.lit("n_offered"), F.lit(1))
+    untimely = valid_readings(messages).where(~is_timely)
     counts.ensure()
     return (
-        run.part("counts").for_each_batch(sightings, update, mode="update"),
-        run.part("untimely").to_parquet(readings.where(~is_timely), untimely_location),
+        run.part("counts").for_each_batch(sightings.union(offered), update, mode="update"),
+        run.part("untimely").to_parquet(untimely, untimely_location),
     )
 
 
+def _arrived_near(windows: DataFrame, before_s: int, after_s: int) -> Column:
+    """A few spans of ``ingest_ts`` that cover the time around each ``window_start``."""
+    # One number per window, so bounded by the log's retention and not by its traffic.
+    starts = sorted(start for (start,) in windows.select(F.unix_seconds("window_start")).collect())
+    step, spans = len(starts) // _MAX_RECOUNT_SPANS + 1, []
+    for group in (starts[i : i + step] for i in range(0, len(starts), step)):
+        edges = (F.timestamp_seconds(F.lit(s)) for s in (group[0] - before_s, group[-1] + after_s))
+        spans.append(F.col("ingest_ts").between(*edges))
+    return reduce(operator.or_, spans)
+
+
+def _count_fleet(readings: DataFrame) -> DataFrame:
+    copies = readings.groupBy("window_start", "sensor_id", "epoch_s").count()
+    return copies.groupBy("window_start").agg(
+        F.sum("count").alias("n_messages"),
+        F.count("*").alias("n_readings"),
+        F.count_distinct("sensor_id").alias("n_sensors"),
+    )
+
+
+def _combined(some: DataFrame, more: DataFrame, aggregate) -> DataFrame:
+    windows = some.unionByName(more).groupBy("window_start")
+    return windows.agg(*(aggregate(name).alias(name) for name in _FLEET_COUNTS))
+
+
 def _first_sightings(readings: DataFrame, final_after_s: int) -> DataFrame:
     """By how much each batch raises each ``counter`` of each window.
 

@@ -32,7 +32,10 @@ def read_with_outcomes(table: ResultsTable) -> DataFrame:
         .when(F.col("was_loaded"), "replaced")
         .otherwise("inserted")
     )
-    return table.read(was_loaded=was_loaded).select(*RESULT_COLUMNS, outcome.alias("outcome"))
+    settled, contested = table.split()
+    merged = table.resolve(contested, was_loaded=was_loaded)
+    results = settled.withColumn("was_loaded", F.col("arrived_at").isNull()).unionByName(merged)
+    return results.select(*RESULT_COLUMNS, outcome.alias("outcome"))
 
 
 def split_messages(

@@ -1,5 +1,6 @@
 """Delivering results to people: the dashboard's data and the anomaly report."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,23 +32,25 @@ def refresh_dashboard(
 ) -> Dashboard:
     """Write the dashboard's four tables for a selection, together, as a new version.
 
-    The sensor list is that of the whole table, whatever the selection.
+    The sensor list is that of the whole table, whatever the selection. ``now`` is in epoch seconds
+    and defaults to the present.
     """
-    spark = table.spark
-    matches = selection.apply(table.read(), now).select(*RESULT_COLUMNS)
-    with Versions(spark, location).new() as folder, cached(matches):
-
-        def deliver(name: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-        lines = deliver("temperature_series", panels.chart_lines(matches))
-        anomalies = deliver("anomaly_series", panels.anomaly_points(lines))
-        # Replaced writes name no other sensors, so the list needs no merge of the table.
-        sensors = deliver("sensors", panels.sensor_options(table.scan()))
-        n_sensors = sensors.agg(F.count("*")).scalar()
-        summary = panels.summarize(matches).withColumn("n_sensor_options", n_sensors)
-        return Dashboard(deliver("summary", summary), lines, anomalies, sensors)
+    with Versions(table.spark, location).new() as folder:
+        sensors = _deliver_sensors(table, folder)
+        return _deliver_page(selection.apply(table.read(), now), sensors, folder)
+
+
+def refresh_dashboards(
+    table: Table, location: str, selections: Mapping[str, Selection], now: float | None = None
+) -> dict[str, Dashboard]:
+    """The same for several selections, each in a folder of its name beside one sensor list."""
+    results = table.read()
+    with Versions(table.spark, location).new() as folder:
+        sensors = _deliver_sensors(table, folder)
+        return {
+            name: _deliver_page(selection.apply(results, now), sensors, f"{folder}/pages/{name}")
+            for name, selection in selections.items()
+        }
 
 
 def write_anomaly_report(table: Table, location: str) -> DataFrame:
@@ -60,3 +63,22 @@ def write_anomaly_report(table: Table, location: str) -> DataFrame:
     with Versions(table.spark, location).new() as folder:
         anomalies.select("report_line").write.text(folder)
     return anomalies
+
+
+def _deliver_sensors(table: Table, folder: str) -> DataFrame:
+    # Replaced writes name no other sensors, so the list needs no merge of the table.
+    return _deliver(panels.sensor_options(table.scan()), f"{folder}/sensors")
+
+
+def _deliver_page(matches: DataFrame, sensors: DataFrame, folder: str) -> Dashboard:
+    with cached(matches.select(*RESULT_COLUMNS)) as rows:
+        lines = _deliver(panels.chart_lines(rows), f"{folder}/temperature_series")
+        anomalies = _deliver(panels.anomaly_points(lines), f"{folder}/anomaly_series")
+        n_sensors = sensors.agg(F.count("*")).scalar()
+        summary = panels.summarize(rows).withColumn("n_sensor_options", n_sensors)
+        return Dashboard(_deliver(summary, f"{folder}/summary"), lines, anomalies, sensors)
+
+
+def _deliver(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
