@@ -1,5 +1,6 @@
 """The convolutional classifier and its thresholds. The insults are made up for the tests."""
 
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -13,13 +14,7 @@ import pytest
 from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows
 from thermoscope.llm import jobs
 from thermoscope.llm.text_cnn import CnnSettings, TextCnn
-from thermoscope.llm.toxicity import (
-    TrainingSample,
-    calibrate_thresholds,
-    drop_toxic,
-    judge_toxicity,
-    train_classifier,
-)
+from thermoscope.llm.toxicity import ToxicityFilter, TrainingSample, calibrate_thresholds
 
 SMALL = CnnSettings(hash_bits=14)
 
@@ -70,8 +65,8 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark):
     rows = [*insulting_rows(400), (5_000, "w1 w2 " * 60_000 + "grumbleworm"), *ODD_ROWS]
     known = [*((i, int(i % 4 == 0)) for i in range(300)), (0, 0), (1, None), (None, 1), (777, 1)]
     docs, labels = documents(spark, rows), label_table(spark, known)
-    model = train_classifier(docs, labels, TrainingSample(max_clean=150), SMALL)
-    kept = drop_toxic(docs, labels, model)
+    trained = ToxicityFilter.train(docs, labels, TrainingSample(max_clean=150), SMALL)
+    kept, model = trained.drop_toxic(docs), trained.model
     assert kept.dtypes == docs.dtypes
     clean = [row for row in rows[:400] if row[0] % 4] + ODD_ROWS
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
@@ -84,10 +79,24 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     rows = [(lang, pair[label], label) for lang, pair in scored.items() for label in (0, 1)] * 3
     rows += [("rare", 0.1, 1), ("rare", 0.0, 0)]
     langs, scores, labels = zip(*rows)
-    table = pa.table({"doc_id": range(len(rows)), "lang": langs, "score": scores})
-    labels = label_table(spark, list(enumerate(labels)))
-    thresholds = calibrate_thresholds(spark.createDataFrame(table), labels, min_labels=3)
-    assert dict(thresholds.collect()) == {"low": 0.3, "high": 0.8, "usual": 0.5}
+    table = spark.createDataFrame(pa.table({"lang": langs, "score": scores, "toxic": labels}))
+    thresholds = dict(calibrate_thresholds(table, min_labels=3).collect())
+    assert thresholds == {"low": 0.3, "high": 0.8, "usual": 0.5}
+
+    # An untrained network scores every text one half.
+    undecided = ToxicityFilter(TextCnn(SMALL), thresholds)
+    docs = documents(spark, [(i, "text", lang) for i, lang in enumerate(scored)], "lang")
+    judged = sorted(row[:1] + row[2:] for row in undecided.judge(docs).collect())
+    assert judged == [(0, 0.3, True), (1, 0.8, False), (2, 0.5, True), (3, 0.5, True)]
+    assert [row.lang for row in undecided.drop_toxic(docs).collect()] == ["high"]
+
+
+def test_a_saved_network_is_small_and_scores_the_same():
+    texts = [text for _, text in insulting_rows(100)]
+    model, _ = fitted(texts, [int(i % 4 == 0) for i in range(100)], CnnSettings())
+    saved = pickle.dumps(model)
+    assert len(saved) < model.embeddings.nbytes / 20
+    assert (pickle.loads(saved).score(pa.array(texts)) == model.score(pa.array(texts))).all()
 
 
 def test_held_out_labels_and_languages_do_not_move_a_score(spark, tmp_path):
@@ -117,6 +126,7 @@ def test_held_out_accuracy_on_the_largest_export(spark, export_dir):
 
 def test_no_labels_reject_nothing_and_no_documents_give_no_rows(spark):
     no_labels = label_table(spark, [])
-    judged = judge_toxicity(documents(spark, ODD_ROWS), no_labels, settings=SMALL).collect()
+    untaught = ToxicityFilter.train(documents(spark, ODD_ROWS), no_labels, settings=SMALL)
+    judged = untaught.judge(documents(spark, ODD_ROWS)).collect()
     assert len(judged) == len(ODD_ROWS) and not any(row.rejected for row in judged)
-    assert judge_toxicity(documents(spark, []), no_labels, settings=SMALL).isEmpty()
+    assert untaught.judge(documents(spark, [])).isEmpty()

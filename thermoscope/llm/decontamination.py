@@ -9,18 +9,20 @@ The index goes to the documents, so no text is shuffled.
 """
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.llm.bm25 import Bm25Index
-from thermoscope.llm.corpus import texts_of, without_documents
-from thermoscope.llm.tasks import over_all_cores, share, text_slices
+from thermoscope.llm.corpus import texts_of
+from thermoscope.llm.tasks import over_all_cores, per_text, share, text_slices
 from thermoscope.llm.words import Words, gram_hashes, ranges
 
 SEGMENT_WORDS = 32
@@ -75,32 +77,40 @@ def find_leaks(
     An index holds about ``max_index_bytes`` of item text. A larger benchmark is split into several
     indexes, and the documents are read once for each.
     """
-    question, answer = (F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer"))
-    items = items.select(F.col("item_id").cast("long"), question, answer)
-    size = F.octet_length("question") + F.octet_length("answer") + _ITEM_BYTES
-    n_indexes = max(math.ceil((items.agg(F.sum(size)).first()[0] or 0) / max_index_bytes), 1)
-    index_no = F.pmod(F.xxhash64(*items.columns), n_indexes)
     texts = over_all_cores(texts_of(docs).select("doc_id", "text_hash", "text"))
-    found = [
-        _search(texts, IndexedItems(items.where(index_no == i).distinct().toArrow(), rules))
-        for i in range(n_indexes)
-    ]
+    found = [_search(texts, index) for index in _shared_indexes(items, rules, max_index_bytes)]
     return reduce(lambda some, more: some.union(more), found)
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+    docs: DataFrame,
+    items: DataFrame,
+    rules: LeakRules = LeakRules(),
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, into which no test item has leaked."""
-    return without_documents(docs, find_leaks(docs, items, rules))
+    """The rows of ``docs`` for which ``find_leaks`` finds nothing. This is a filter, not a join."""
 
+    def has_leak(index: Broadcast) -> Column:
+        return per_text(lambda texts: index.value.have_leaks(texts), "boolean")
 
-def _search(texts: DataFrame, items: "IndexedItems") -> DataFrame:
-    shared_items = share(texts.sparkSession, items)
+    leaks = map(has_leak, _shared_indexes(items, rules, max_index_bytes))
+    return over_all_cores(docs).where(~reduce(operator.or_, leaks))
 
+
+def _shared_indexes(items: DataFrame, rules: LeakRules, max_index_bytes: int) -> list[Broadcast]:
+    question, answer = (F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer"))
+    items = items.select(F.col("item_id").cast("long"), question, answer)
+    size = F.octet_length("question") + F.octet_length("answer") + _ITEM_BYTES
+    n_indexes = max(math.ceil((items.agg(F.sum(size)).first()[0] or 0) / max_index_bytes), 1)
+    index_no = F.pmod(F.xxhash64(*items.columns), n_indexes)
+    parts = (items.where(index_no == i).distinct().toArrow() for i in range(n_indexes))
+    return [share(items.sparkSession, IndexedItems(part, rules)) for part in parts]
+
+
+def _search(texts: DataFrame, index: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            if leaks := list(shared_items.value.leaks_in(batch["text"])):
+            if leaks := list(index.value.leaks_in(batch["text"])):
                 rows, item_ids, *measures = zip(*leaks)
                 found = batch.drop_columns("text").take(pa.array(rows))
                 found = found.append_column("item_id", pa.array(item_ids, pa.int64()))
@@ -135,6 +145,10 @@ class IndexedItems:
         sizes = np.array([len(segment) for segment in segments])
         self._index = Bm25Index(np.concatenate(segments), sizes) if segments else None
 
+    def have_leaks(self, texts: pa.Array) -> np.ndarray:
+        """For each text, whether any item has leaked into it."""
+        return np.isin(np.arange(len(texts)), [row for row, *_ in self.leaks_in(texts)])
+
     def leaks_in(self, texts: pa.Array) -> Iterator[tuple]:
         """``(row, item_id, bm25_share, question_overlap, answer_overlap)`` for each leak."""
         if self._index is None:

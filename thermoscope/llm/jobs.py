@@ -1,7 +1,8 @@
 """Ready-made runs of the corpus operators, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds Parquet tables: ``documents`` (``doc_id, text, lang``), ``labels`` (``doc_id,
-toxic``), ``benchmark`` (``item_id, text``) and ``embeddings`` (``vec_id, embedding``).
+``data_dir`` holds those of these Parquet tables that a job needs: ``documents`` (``doc_id, text,
+lang``), ``labels`` (``doc_id, toxic``), ``benchmark`` (``item_id, text``), ``embeddings``
+(``vec_id, embedding``) and ``files`` (``doc_id, repo, path, text``).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from thermoscope.llm import credentials, packing
 from thermoscope.llm.decontamination import find_leaks
+from thermoscope.llm.licenses import scan_licenses
 from thermoscope.llm.line_dedup import remove_repeated_units
 from thermoscope.llm.neighbours import nearest_neighbours
 from thermoscope.llm.simhash import near_duplicate_groups
 from thermoscope.llm.suffix_dedup import remove_repeated_passages
 from thermoscope.llm.token_files import TokenFiles
 from thermoscope.llm.tokens import Encoder
-from thermoscope.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from thermoscope.llm.toxicity import DEFAULT_THRESHOLD, ToxicityFilter
 from thermoscope.workspace import work_folder
 
 PACKING_END_ID = 0
@@ -35,9 +37,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that are not held out."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out())
+def toxicity_filter(spark: SparkSession, data_dir: str) -> ToxicityFilter:
+    """A filter trained on the folder's documents, with the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return ToxicityFilter.train(read_table(spark, data_dir, "documents"), labels)
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +96,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``predicted`` is 1 from a score of one half up. Held-out labels are used for nothing.
     """
-    docs = read_table(spark, data_dir, "documents")
-    return judge_toxicity(docs, training_labels(spark, data_dir)).select(
+    judged = toxicity_filter(spark, data_dir).judge(read_table(spark, data_dir, "documents"))
+    return judged.select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
@@ -134,6 +137,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own or inherited licence of every row of the table ``files``."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner products for every id that is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")

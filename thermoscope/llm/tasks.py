@@ -1,14 +1,15 @@
 """Getting data and models into Python tasks in pieces of bounded size."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 16
@@ -30,6 +31,16 @@ def text_slices(
             yield batch.slice(start, stop - start)
 
 
+def per_text(compute: Callable[[pa.Array], np.ndarray], sql_type: str) -> Column:
+    """One value per ``text``, computed a slice at a time. Only the text goes to Python."""
+
+    def in_slices(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([compute(part["text"]) for part in slices]))
+
+    return F.arrow_udf(in_slices, sql_type)(F.col("text").cast("string"))
+
+
 def even_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Index ranges that cover ``sizes``, each adding up to at most ``limit`` plus its last item."""
     run_no = (np.cumsum(sizes) - sizes) // limit

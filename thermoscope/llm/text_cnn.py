@@ -16,6 +16,7 @@ from thermoscope.llm.words import Words
 
 _STEM_BYTES = 6
 _PADDING = 0
+_NOISE = 0.02
 _WINDOWS_AT_ONCE = 1 << 14
 
 
@@ -50,7 +51,7 @@ class TextCnn:
         widths = np.repeat(settings.widths, settings.filters_per_width)
         # All filters are stored at the largest width; the narrower ones end in zeros.
         self._in_filter = np.arange(self._span * settings.dims) < widths[:, None] * settings.dims
-        self.embeddings = np.zeros((1 << settings.hash_bits, settings.dims), np.float32)
+        self.embeddings = self._untrained_embeddings()
         self.filters = np.zeros(self._in_filter.shape, np.float32)
         self.filter_bias = np.zeros(len(widths), np.float32)
         self.weights = np.zeros(len(widths), np.float32)
@@ -99,6 +100,25 @@ class TextCnn:
         dense = [at_filters, at_maxima.sum(axis=0), error @ hidden, error.sum()]
         return [(rows, at_rows), *((slice(None), gradient) for gradient in dense)]
 
+    def __getstate__(self) -> dict:
+        """Only the few embeddings that training has moved. The seed gives the others."""
+        rows = np.flatnonzero((self.embeddings != self._untrained_embeddings()).any(axis=1))
+        return vars(self) | {"embeddings": (rows, self.embeddings[rows])}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        rows, trained = state["embeddings"]
+        self.embeddings = self._untrained_embeddings()
+        self.embeddings[rows] = trained
+
+    def _untrained_embeddings(self) -> np.ndarray:
+        shape = (1 << self.settings.hash_bits, self.settings.dims)
+        # The raw stream, unlike NumPy's distributions, is the same in every version.
+        raw = np.random.PCG64(self.settings.seed).random_raw(shape[0] * shape[1] // 8 + 1)
+        noise = np.ndarray(shape, np.int8, raw) * np.float32(_NOISE / 128)
+        noise[:, 0] = noise[_PADDING] = 0
+        return noise
+
     def _pool(self, example: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's largest response in a text, and the features of the window that gave it."""
         padding = np.full((self._span, 2), _PADDING, np.int32)
@@ -133,9 +153,7 @@ class TextCnn:
         # A low bound of one count over a high bound of the other, so that chance starts at 0.
         ratio = (np.maximum(np.sqrt(own) - 1, 0) / (np.sqrt(others) + 1)) ** 2
         odds = np.log(np.maximum(ratio * (others.sum() + 1) / (own.sum() + 1), 1))
-        self.embeddings[:] = 0.01 * random.standard_normal(self.embeddings.shape, np.float32)
         self.embeddings[:, 0] = odds / 2
-        self.embeddings[_PADDING] = 0
         self.filters[:] = 0.2 * random.standard_normal(self.filters.shape) * self._in_filter
         self.filters[:, 0] += 0.5
         # From filters that are active from the start to ones that need a very typical word.

@@ -4,18 +4,20 @@
 document with conflicting labels counts as toxic. A score depends on the text alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermoscope.llm.corpus import texts_of, without_documents
-from thermoscope.llm.tasks import over_all_cores, share, text_slices
+from thermoscope.llm.corpus import texts_of
+from thermoscope.llm.tasks import over_all_cores, per_text, share, text_slices
 from thermoscope.llm.text_cnn import CnnSettings, TextCnn
+from thermoscope.operators.skew import Lookup
 from thermoscope.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -45,34 +47,49 @@ class TrainingSample:
         return F.pmod(F.hash("doc_id"), self.calibration_every) == 0
 
 
-def judge_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample: TrainingSample = TrainingSample(),
-    settings: CnnSettings = CnnSettings(),
-    model: TextCnn | None = None,
-) -> DataFrame:
-    """Score every whole text, and reject it from the threshold of its ``lang`` up.
-
-    Without a ``model``, one is trained on the labelled ones among ``docs``. Returns, for every
-    input row, ``doc_id, text_hash, lang, score, threshold, rejected``. A null text is scored as an
-    empty one, repeated rows get equal scores, and an empty table gives no rows. A language that
-    is null or has too few labels gets ``DEFAULT_THRESHOLD``.
-    """
-    model = model or train_classifier(docs, labels, sample, settings)
-    scores = materialize(score_documents(docs, model))
-    thresholds = calibrate_thresholds(scores, _clean(labels).where(sample.is_set_aside()))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return scores.join(materialize(thresholds), "lang", "left").select(
-        *scores.columns,
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
-    )
+class ToxicityFilter:
+    """A trained network, and the score from which it rejects a text of each language.
 
+    A language that is null or has no threshold gets ``DEFAULT_THRESHOLD``, as do all rows of a
+    table without a ``lang`` column. A null text is scored as an empty one, repeated rows get equal
+    scores, and an empty table gives no rows. Neither method needs a shuffle or a join.
+    """
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``judge_toxicity`` does not reject."""
-    return without_documents(docs, judge_toxicity(docs, labels, model=model).where("rejected"))
+    def __init__(self, model: TextCnn, thresholds: Mapping[str, float]):
+        self.model = model
+        self.thresholds = dict(thresholds)
+
+    @classmethod
+    def train(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        sample: TrainingSample = TrainingSample(),
+        settings: CnnSettings = CnnSettings(),
+    ) -> "ToxicityFilter":
+        """Fit the network on the ``sample``, and the thresholds on all labels set aside."""
+        model = train_classifier(docs, labels, sample, settings)
+        set_aside = Lookup(materialize(_clean(labels).where(sample.is_set_aside())), ["doc_id"])
+        labelled = set_aside.join(texts_of(docs, _lang(docs).alias("lang")))
+        scores = labelled.select("lang", "toxic", _score(docs.sparkSession, model).alias("score"))
+        return cls(model, dict(calibrate_thresholds(scores).collect()))
+
+    def judge(self, docs: DataFrame) -> DataFrame:
+        """Every row's ``doc_id``, ``score`` of its whole text, ``threshold`` and ``rejected``."""
+        texts = over_all_cores(texts_of(docs, self._threshold(docs).alias("threshold")))
+        score = _score(docs.sparkSession, self.model).alias("score")
+        scored = texts.select("doc_id", score, "threshold")
+        return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
+
+    def drop_toxic(self, docs: DataFrame) -> DataFrame:
+        """The rows that are not rejected, with all their columns."""
+        is_kept = _score(docs.sparkSession, self.model) < self._threshold(docs)
+        return over_all_cores(docs).where(is_kept)
+
+    def _threshold(self, docs: DataFrame) -> Column:
+        by_lang = F.create_map(*map(F.lit, chain.from_iterable(self.thresholds.items())))
+        own = F.try_element_at(by_lang.cast("map<string, double>"), _lang(docs))
+        return F.coalesce(own, F.lit(DEFAULT_THRESHOLD))
 
 
 def train_classifier(
@@ -108,35 +125,16 @@ def train_classifier(
     return cloudpickle.loads(fitted[0].model) if fitted else TextCnn(settings).fit([], np.zeros(0))
 
 
-def score_documents(docs: DataFrame, model: TextCnn) -> DataFrame:
-    """``doc_id, text_hash, lang, score`` for every row. A missing ``lang`` column is null."""
-    shared_model = share(docs.sparkSession, model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            scores = pa.array(shared_model.value.score(batch["text"]))
-            yield batch.drop_columns("text").append_column("score", scores)
-
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = texts_of(docs, lang.cast("string").alias("lang"))
-    texts = over_all_cores(texts.select("doc_id", "text_hash", "lang", "text"))
-    return texts.mapInArrow(score, "doc_id long, text_hash int, lang string, score double")
-
-
-def calibrate_thresholds(
-    scores: DataFrame, labels: DataFrame, min_labels: int = MIN_CALIBRATION_LABELS
-) -> DataFrame:
+def calibrate_thresholds(scores: DataFrame, min_labels: int = MIN_CALIBRATION_LABELS) -> DataFrame:
     """``lang, threshold`` for each language with at least ``min_labels`` scores of either label.
 
-    The threshold is the hundredth with the best F1 over all of the language's labelled scores,
-    and among equals the one nearest to ``DEFAULT_THRESHOLD``. It is read from a histogram, so a
-    language has a hundred rows however many documents it has.
+    ``scores`` has ``lang, toxic, score``. The threshold is the hundredth with the best F1 over all
+    of the language's rows, and among equals the one nearest to ``DEFAULT_THRESHOLD``. It is read
+    from a histogram, so a language has a hundred rows however many documents it has.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
-    histogram = (
-        scores.join(_clean(labels), "doc_id")
-        .groupBy("lang", step.alias("step"))
-        .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
+    histogram = scores.groupBy("lang", step.alias("step")).agg(
+        F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean")
     )
     cuts = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)))
     is_rejected = (F.col("step") >= F.col("cut")).cast("int")
@@ -157,6 +155,15 @@ def calibrate_thresholds(
     )
 
 
+def _score(spark: SparkSession, model: TextCnn) -> Column:
+    shared_model = share(spark, model)
+    return per_text(lambda texts: shared_model.value.score(texts), "double")
+
+
+def _lang(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+
+
 def _clean(labels: DataFrame) -> DataFrame:
     toxic = (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")
     known = labels.select(F.col("doc_id").cast("long"), toxic).dropna()
