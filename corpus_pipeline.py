@@ -10,15 +10,12 @@ from thermoscope.llm import jobs
 from thermoscope.llm.credentials import redact_secrets
 from thermoscope.llm.decontamination import drop_contaminated
 from thermoscope.llm.simhash import drop_near_duplicates
-from thermoscope.llm.toxicity import drop_toxic, train_classifier
 from thermoscope.workspace import work_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, rejects as toxic."""
-    labels = jobs.training_labels(spark, sf_dir)
-    model = train_classifier(jobs.read_table(spark, sf_dir, "documents"), labels)
-    return drop_toxic(docs, labels, model)
+    return jobs.toxicity_filter(spark, sf_dir).drop_toxic(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
