@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoscope.operators.skew import Lookup
 from thermoscope.workspace import materialize
 
 KEY = ["doc_rank", "text_hash"]
@@ -43,14 +44,9 @@ def join_decisions(
 ) -> DataFrame:
     """Join ``docs`` with rows that have ``doc_id, text_hash``. ``keep`` goes into a struct ``row``.
 
-    The decisions are written first. Spark then knows their size, and leaves the texts where they
-    are if the decisions are below its broadcast threshold.
+    The decisions are written and measured first. While they are small enough to broadcast, the
+    texts stay where they are; beyond that, both sides are shuffled by document.
     """
     rows = texts_of(docs, F.struct(*keep).alias("row")).select(*KEY, "row")
-    keyed = decisions.withColumn("doc_rank", doc_rank()).drop("doc_id")
-    return rows.join(materialize(keyed), KEY, how)
-
-
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all columns, except those that ``unwanted`` names."""
-    return join_decisions(docs, unwanted.select("doc_id", "text_hash"), "anti").select("row.*")
+    keyed = materialize(decisions.withColumn("doc_rank", doc_rank()).drop("doc_id"))
+    return rows.join(F.broadcast(keyed) if Lookup(keyed, KEY).is_small else keyed, KEY, how)

@@ -67,13 +67,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group, that of the earliest document, with all its columns."""
     members = near_duplicate_groups(docs, shingle_words, radius)
-    documents = members.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("n_rows"))
-    earliest = F.min(F.struct(corpus.doc_rank(), "text_hash", "doc_id", "n_rows")).alias("kept")
-    kept = materialize(documents.groupBy("group").agg(earliest).select("kept.*"))
-    rows = corpus.join_decisions(docs, kept.where("n_rows = 1"), "semi")
-    repeated = kept.where("n_rows > 1")
-    if not repeated.isEmpty():
-        rows = rows.union(corpus.join_decisions(docs, repeated, "semi").dropDuplicates(corpus.KEY))
+    documents = materialize(members.groupBy("group", "doc_id", "text_hash").count())
+    place = F.struct(corpus.doc_rank(), "text_hash")
+    sizes = documents.groupBy("group").agg(F.min(place).alias("first"), F.sum("count").alias("n"))
+    alike = Shards(documents, ["group"]).join(documents, sizes.where("n > 1"))
+    is_first = place == F.col("first")
+    # Identical rows cannot be told apart. So they all go, and one of a first document comes back.
+    dropped = alike.where(~is_first | (F.col("count") > 1))
+    dropped = materialize(dropped.select("doc_id", "text_hash", is_first.alias("is_first")))
+    rows, firsts = corpus.join_decisions(docs, dropped, "anti"), dropped.where("is_first")
+    if not firsts.isEmpty():
+        rows = rows.union(corpus.join_decisions(docs, firsts, "semi").dropDuplicates(corpus.KEY))
     return rows.select("row.*")
 
 
