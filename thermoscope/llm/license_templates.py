@@ -35,6 +35,18 @@ NAMES = {
 # The sentences in which those names usually stand.
 PHRASES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}."]
 
+# The titles of the licences that are too long to be given whole.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 # The licences' own standard notices and short texts, as their stewards publish them.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -114,7 +126,7 @@ TEXTS = {
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """``(licence, wording)`` for the texts, the SPDX tags and every name in every phrase."""
+    """``(licence, wording)`` for the texts, titles and SPDX tags, and each name in each phrase."""
     notices = [
         (licence, phrase.format(name))
         for licence, names in NAMES.items()
@@ -122,4 +134,4 @@ def standard_templates() -> list[tuple[str, str]]:
         for phrase in PHRASES
     ]
     tags = [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES]
-    return [*TEXTS.items(), *tags, *notices]
+    return [*TEXTS.items(), *TITLES.items(), *tags, *notices]

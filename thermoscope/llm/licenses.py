@@ -29,6 +29,7 @@ LICENSE_FILE_NAME = (
 
 _MAX_LINES_BETWEEN_CUES = 2
 _SENTENCE_END = r"(?<=[.!?])\s"
+_PARAGRAPH_END = r"\n\s*\n"
 
 
 def scan_licenses(
@@ -39,10 +40,10 @@ def scan_licenses(
     """The licence of every row of ``files``, which has ``doc_id, repo, path, text``.
 
     A file's own licence is the best match among its headers, wherever in the text they stand, and
-    for a licence file also its whole text. A grant beats a bare "all rights reserved"; then the
-    higher similarity wins, and then the first identifier. A file without one inherits the best
-    licence file of the nearest directory above it in its ``repo``. A licence file that matches no
-    template passes on an unknown licence, rather than let a more distant one through.
+    for a licence file also its whole text and each paragraph. A grant beats a bare "all rights
+    reserved"; then the higher similarity wins, and then the first identifier. A file without one
+    inherits the best licence file of the nearest directory above it in its ``repo``. A licence file
+    that matches no template passes on an unknown licence, rather than let a distant one through.
 
     ``templates`` are ``(licence, wording)`` pairs, by default ``standard_templates()``. Returns
     ``doc_id, repo, path, license, similarity, origin`` (``own``, ``inherited`` or ``none``) and the
@@ -113,9 +114,10 @@ def _own_licenses(
     A wording is scored once, however many files have it. Its users are salted, so that the
     commonest notice is spread over all tasks.
     """
-    whole_files = files.where("is_license_file").select(*KEY, F.col("text").alias("wording"))
-    uses = _headers(files).union(whole_files)
-    uses = materialize(uses.withColumns({"wording_id": F.md5("wording"), "salt": _salt(uses, *KEY)}))
+    whole_and_parts = F.explode(F.array_union(F.array("text"), F.split("text", _PARAGRAPH_END)))
+    uses = _headers(files).union(files.where("is_license_file").select(*KEY, whole_and_parts))
+    labels = {"wording_id": F.md5("wording"), "salt": _salt(uses, *KEY)}
+    uses = materialize(uses.withColumns(labels))
     distinct = uses.select("wording_id", "wording").distinct()
     match = F.struct(
         (F.col("license") == RESERVED).alias("is_reserved"),
