@@ -1,4 +1,4 @@
-"""The five stages together. The insult and the secret are made up for the test."""
+"""The five stages and the command line. The insult and the secret are made up for the test."""
 
 import random
 from collections import Counter
@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.llm.test_tokens import plain_ids
+from thermoscope.llm.__main__ import main
 
 
 @pytest.fixture
@@ -59,3 +60,10 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, write_corpus, tmp
 
 def test_empty_tables_pass_through_every_stage(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], {}, [])).isEmpty()
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    rows = [(1, "Released under the MIT License.", "a", "LICENSE"), (2, "", "a", "src/x.py")]
+    documents(spark, rows, "repo", "path").write.parquet(str(tmp_path / "files.parquet"))
+    main(["file_licenses", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert [row.license for row in spark.read.parquet(f"{tmp_path}/out").collect()] == ["MIT"] * 2
