@@ -18,6 +18,8 @@ from thermoscope.sources import files
 from thermoscope.workspace import PRUNABLE_TIMES, session_defaults
 
 _TABLE_NAME = re.compile(r"\w+\.\w+", re.ASCII)
+# Scans skip whole pages by their statistics, so small pages make a lookup by key read little.
+_PRUNABLE_FILES = {**PRUNABLE_TIMES, "parquet.page.row.count.limit": "1000"}
 # Spark puts one UUID into the names of all files of a write.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -82,7 +84,7 @@ class ParquetTable:
         rows = self.as_stored(rows)
         if self.partition_by:
             rows = self._cluster(rows)
-        with session_defaults(rows.sparkSession, PRUNABLE_TIMES):
+        with session_defaults(rows.sparkSession, _PRUNABLE_FILES):
             if self.name is None:
                 rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
             else:

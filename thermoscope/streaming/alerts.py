@@ -1,5 +1,7 @@
 """Live alerts. None of these streams has a watermark: a late row always counts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,9 +84,9 @@ def start_throttled_alerts(
             history, issued = journal.scan(), alerts.scan_before(batch_id)
             tails = _tails_up_to_a_pause(arrived, history, quiet_s)
             before = _tails(tails, F.col("from_s") - quiet_s - 1, F.col("from_s"))
-            last_alerts = alerts.resolve(_within(issued, before))
-            tails = checkpoint(_from_last_alert(tails, last_alerts, quiet_s))
-            replay(_within(history, tails), batch_id, alerts.resolve(_within(issued, tails)))
+            last_alerts = alerts.resolve(_selector(before)(issued))
+            affected = _selector(checkpoint(_from_last_alert(tails, last_alerts, quiet_s)))
+            replay(affected(history), batch_id, alerts.resolve(affected(issued)))
 
     journal.ensure()
     alerts.ensure()
@@ -163,11 +165,16 @@ def _united(some: DataFrame, more: DataFrame) -> DataFrame:
     return some.unionByName(more).groupBy(*_SENSOR_DAY).agg(F.min("from_s").alias("from_s"))
 
 
-def _within(rows: DataFrame, tails: DataFrame) -> DataFrame:
-    """The rows of a table partitioned by date that lie in the tails."""
-    reach = Reach(tails.withColumn("to_s", (F.col("day") + 1.0) * DAY_S))
-    near = rows.where(reach.covers()).withColumn("day", bucket_no(DAY_S))
-    return Lookup(tails, _SENSOR_DAY).join(near).where("epoch_s >= from_s").select(*rows.columns)
+def _selector(tails: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that reads, from a table partitioned by date, the rows that lie in the tails."""
+    is_near = Reach(tails.withColumn("to_s", (F.col("day") + 1.0) * DAY_S)).covers()
+    starts = Lookup(tails, _SENSOR_DAY)
+
+    def select(rows: DataFrame) -> DataFrame:
+        near = rows.where(is_near).withColumn("day", bucket_no(DAY_S))
+        return starts.join(near).where("epoch_s >= from_s").select(*rows.columns)
+
+    return select
 
 
 def _tails_up_to_a_pause(arrived: DataFrame, history: DataFrame, quiet_s: float) -> DataFrame:
@@ -178,7 +185,7 @@ def _tails_up_to_a_pause(arrived: DataFrame, history: DataFrame, quiet_s: float)
     time, quiet_until = F.col("epoch_s"), F.col("epoch_s") + quiet_s
     tails, n_days_ahead = checkpoint(_tails(arrived, time, quiet_until)), 0
     while True:
-        needed = _tails(_within(history, tails), time, quiet_until)
+        needed = _tails(_selector(tails)(history), time, quiet_until)
         compared = needed.join(tails.withColumnRenamed("from_s", "known_s"), _SENSOR_DAY, "left")
         with cached(compared.where("known_s IS NULL OR from_s < known_s")) as missing:
             if missing.isEmpty():

@@ -6,32 +6,35 @@ One bound for a whole batch would not do: nearly every batch has some device who
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoscope.functions.clock import DAY_S
 
 _MAX_STRETCHES = 96
-_MAX_LISTED_SENSORS = 16
+_MAX_LISTED_SENSORS = 40
+# Parquet tests the values of a short list one by one, but a longer list only as a range.
+_SHORT_LIST = 10
 
 
 class Reach:
-    """A few stretches of time, each with its sensors, that cover some ``spans``.
+    """A few stretches of time that cover some ``spans``, each with its sensors if they are few.
 
     ``spans`` has ``sensor_id``, ``from_s`` and ``to_s``. Those that start on the same date make one
-    stretch; if there are very many dates, neighbouring ones do.
+    stretch; if there are very many dates, neighbouring ones do. The conditions may let more rows
+    pass than the spans hold, but never fewer.
     """
 
     def __init__(self, spans: DataFrame):
-        day, sensor = F.floor(F.col("from_s") / DAY_S).alias("day"), F.col("sensor_id")
+        day = F.floor(F.col("from_s") / DAY_S).alias("day")
         extent = [F.min("from_s").alias("from_s"), F.max("to_s").alias("to_s")]
-        # Each of a few hash slots names its least and greatest sensor, which is all of them for a
-        # date that only some late readings touch.
-        slot = F.pmod(F.hash(sensor), _MAX_LISTED_SENSORS)
-        bounds = F.array(F.min(sensor), F.max(sensor)).alias("bounds")
-        dates = spans.groupBy(day, slot).agg(*extent, bounds).groupBy("day")
+        sensor_days = spans.groupBy(day, "sensor_id").agg(*extent)
+        sensor_no = F.row_number().over(Window.partitionBy("day").orderBy("sensor_id"))
+        first_few = sensor_days.withColumn("no", sensor_no).where(f"no <= {_MAX_LISTED_SENSORS}")
+        lists = first_few.groupBy("day").agg(F.array_agg("sensor_id").alias("sensors"))
+        days = sensor_days.groupBy("day").agg(*extent, F.count("*").alias("n_sensors"))
         # One row per date, of which usable clocks have some 200,000.
-        rows = sorted(dates.agg(*extent, F.array_agg("bounds").alias("sensors")).collect())
+        rows = sorted(days.join(lists, "day").collect())
         per_stretch = len(rows) // _MAX_STRETCHES + 1
         self._stretches = [rows[i : i + per_stretch] for i in range(0, len(rows), per_stretch)]
 
@@ -47,14 +50,13 @@ class Reach:
             first, last = (f"date_from_unix_date({int(edge // DAY_S)})" for edge in (low, high))
             by_date.append(f"{start_date} <= {last} AND {end_date} >= {first}")
             in_time = F.expr(f"{start} <= {high!r}D AND {end} >= {low!r}D")
-            by_value.append(in_time & _is_among([pair for row in rows for pair in row.sensors]))
+            by_value.append(in_time & _is_sensor_of(rows))
         return F.expr(" OR ".join(by_date)) & reduce(operator.or_, by_value)
 
 
-def _is_among(bounds: list[list[str | None]]) -> Column:
-    sensor, named = F.col("sensor_id"), {name for pair in bounds for name in pair}
-    if None in named:
+def _is_sensor_of(days: list) -> Column:
+    names = sorted({name for day in days for name in day.sensors})
+    if len(names) > _MAX_LISTED_SENSORS or any(day.n_sensors > len(day.sensors) for day in days):
         return F.lit(True)
-    if all(least == greatest for least, greatest in bounds):
-        return sensor.isin(sorted(named))
-    return sensor.between(min(named), max(named))
+    lists = (names[i : i + _SHORT_LIST] for i in range(0, len(names), _SHORT_LIST))
+    return reduce(operator.or_, map(F.col("sensor_id").isin, lists))
