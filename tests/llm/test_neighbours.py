@@ -9,13 +9,13 @@ import pytest
 
 from tests.llm.samples import stored_rows
 from thermoscope.llm import jobs
-from thermoscope.llm.multiprobe import HashSettings, MultiprobeIndex, probe_sequence
+from thermoscope.llm.multiprobe import HashFamily, HashSettings, probe_sequence
 from thermoscope.llm.neighbours import nearest_neighbours
 
 
 def table(spark, rows: list[tuple]):
-    schema = pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float64()), "shard": "string"})
-    listed = [{"vec_id": i, "embedding": vector, "shard": "clutter"} for i, vector in rows]
+    schema = pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float64()), "part": "string"})
+    listed = [{"vec_id": i, "embedding": vector, "part": "clutter"} for i, vector in rows]
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema))
 
 
@@ -48,21 +48,22 @@ def test_more_probes_find_more_without_looking_at_everything():
     vectors = rng.normal(size=(100, 32)).repeat(40, axis=0) + 0.4 * rng.normal(size=(4_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     shares = []
-    for n_probes in (1, 128):
-        index = MultiprobeIndex(np.arange(4_000), vectors, 1.3, HashSettings(n_probes=n_probes))
-        candidates = list(index.candidates(vectors[::40]))
-        shares.append(np.mean([np.sum(rows // 40 == i) / 40 for i, rows in enumerate(candidates)]))
-        assert np.mean([len(rows) for rows in candidates]) < 200
+    for n_probes in (1, 256):
+        family = HashFamily(32, 1.0, 1.5, HashSettings(n_probes=n_probes))
+        keys, probes = family.keys(vectors), family.probed_keys(vectors[::40]).swapaxes(0, 1)
+        is_candidate = np.array([np.any(list(map(np.isin, keys, own)), axis=0) for own in probes])
+        shares.append(is_candidate.reshape(100, 100, 40).diagonal().mean())
+        assert is_candidate.mean() < 0.05
     assert shares[0] < 0.5 and shares[1] > 0.9
 
 
-def test_recall_over_several_shards_with_uneven_lengths_and_a_crowd_of_copies(spark):
+def test_recall_over_many_parts_with_uneven_lengths_and_a_crowd_of_copies(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(6_000, 16)) * rng.uniform(0.2, 3, size=(6_000, 1))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     everything, queries = table(spark, rows), table(spark, rows[::20])
-    found = nearest_neighbours(everything, queries, 10, shard_values=80_000).collect()
+    found = nearest_neighbours(everything, queries, 10, part_values=8_000).collect()
     assert recall(found, rows, list(range(0, 6_000, 20)), 10) >= 0.9
 
 

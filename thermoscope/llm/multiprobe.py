@@ -1,4 +1,4 @@
-"""Multiprobe p-stable hash tables for the largest inner products among one shard of vectors.
+"""Multiprobe p-stable hashing for the largest inner products.
 
 One extra coordinate puts all vectors on a sphere, where the largest inner product is the smallest
 Euclidean distance (Bachrach et al., 2014). A table hashes a point to the slots in which some
@@ -7,82 +7,54 @@ slot away, first across the slot boundaries that it is nearest to (Lv et al., 20
 """
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from thermoscope.llm.words import ranges
-
-_QUERIES_AT_ONCE = 64
+_KEY_BITS = 60
 
 
 @dataclass(frozen=True)
 class HashSettings:
     """The number of tables, of projections in each, and of buckets that a query visits in each."""
 
-    n_tables: int = 24
+    n_tables: int = 8
     n_projections: int = 12
-    n_probes: int = 128
+    n_probes: int = 256
     seed: int = 0
 
 
-class MultiprobeIndex:
-    """Hash tables over nonzero ``vectors``. ``width`` is a slot's, on a sphere of radius one."""
+class HashFamily:
+    """The hash functions of all tables, for vectors of ``dims`` numbers no longer than ``radius``.
+
+    ``width`` is that of a slot, relative to the radius. A bucket's key has a digit per slot. So a
+    step to the next slot is a sum, and the buckets that a query visits lie close in key order.
+    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, width: float, settings: HashSettings):
-        self.ids, self.vectors = ids, vectors
+    def __init__(self, dims: int, radius: float, width: float, settings: HashSettings):
+        self.dims, self.radius, self.n_tables = dims, radius, settings.n_tables
         shape = (settings.n_tables, settings.n_projections)
         random = np.random.default_rng(settings.seed)
-        self._axes = random.standard_normal((*shape, vectors.shape[1] + 1)) / width
-        self._shifts = random.random(shape)
-        # A bucket's key is a random linear form of its slots, so a step to the next slot is a sum.
-        self._strides = random.integers(1 << 62, size=shape)
+        self._axes = random.standard_normal((shape[0], dims + 1, shape[1])) / width
+        self._shifts = random.random(shape)[:, None]
+        self._strides = 1 << _KEY_BITS // shape[1] * np.arange(shape[1])
         self._probes = probe_sequence(settings.n_projections, settings.n_probes)
 
-        points = _on_sphere(vectors)
-        keys = np.array(
-            [
-                np.floor(points @ axes.T + shifts).astype(np.int64) @ strides
-                for axes, shifts, strides in zip(self._axes, self._shifts, self._strides)
-            ]
-        )
-        self._rows = np.argsort(keys, axis=1)
-        self._keys = np.take_along_axis(keys, self._rows, axis=1)
-
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each query's ``k`` best candidates. If its buckets hold too few, all rows are ranked."""
-        for query_id, query, rows in zip(query_ids, queries, self.candidates(queries)):
-            rows = rows if len(rows) > k else np.arange(len(self.ids))
-            yield best_rows(self.ids[rows], self.vectors.take(rows, axis=0), query_id, query, k)
-
-    def candidates(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query the distinct rows in the buckets it visits, merged over all tables."""
-        table_starts = np.arange(len(self._keys))[:, None] * len(self.ids)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            wanted = self._probed_keys(queries[start : start + _QUERIES_AT_ONCE])
-            firsts, ends = (
-                np.stack([keys.searchsorted(own, side) for keys, own in zip(self._keys, wanted)], 1)
-                for side in ("left", "right")
-            )
-            for first, end in zip(firsts, ends):
-                places = ranges((table_starts + first).ravel(), (end - first).ravel())
-                is_candidate = np.zeros(len(self.ids), bool)
-                is_candidate[self._rows.take(places)] = True
-                yield np.flatnonzero(is_candidate)
-
-    def _probed_keys(self, queries: np.ndarray) -> np.ndarray:
-        """Bucket keys by table, query and probe."""
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """The bucket of each stored vector, by table and vector."""
+        inside = vectors / self.radius
+        height = np.sqrt(np.maximum(1 - (inside**2).sum(axis=1), 0))
+        places = np.column_stack([inside, height]) @ self._axes + self._shifts
+        return np.floor(places).astype(np.int64) @ self._strides
+
+    def probed_keys(self, queries: np.ndarray) -> np.ndarray:
+        """The buckets that nonzero queries visit, by table, query and probe, likeliest first."""
         directions = queries / np.abs(queries).max(axis=1, keepdims=True)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        places = directions @ self._axes[:, :, :-1].transpose(0, 2, 1) + self._shifts[:, None]
-        slots, below = np.divmod(places, 1)
-        strides = np.broadcast_to(self._strides[:, None], slots.shape)
+        slots, below = np.divmod(directions @ self._axes[:, :-1] + self._shifts, 1)
         nearest_first = np.argsort(np.concatenate([below, 1 - below], axis=2), axis=2)
-        steps = np.take_along_axis(np.concatenate([-strides, strides], axis=2), nearest_first, 2)
-        return (slots.astype(np.int64) * strides).sum(axis=2, keepdims=True) + steps @ self._probes
+        steps = np.concatenate([-self._strides, self._strides])[nearest_first]
+        return (slots.astype(np.int64) @ self._strides)[:, :, None] + steps @ self._probes
 
 
 def probe_sequence(n_projections: int, n_probes: int) -> np.ndarray:
@@ -105,27 +77,3 @@ def probe_sequence(n_projections: int, n_probes: int) -> np.ndarray:
             for successor in ((*crossed[:-1], following), (*crossed, following)):
                 heapq.heappush(waiting, (sum(cost[boundary] for boundary in successor), successor))
     return np.array([[int(boundary in probe) for probe in probes] for boundary in range(2 * m)])
-
-
-def best_rows(
-    ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and inner products of the ``k`` best rows but the query's own, ties to smaller ids.
-
-    A fast product picks the contenders. Theirs are then summed from left to right, so that equal
-    vectors tie exactly wherever they lie.
-    """
-    rough = vectors @ query
-    is_contender = ids != query_id
-    if is_contender.sum() > k:
-        cut = np.partition(rough[is_contender], -k)[-k]
-        is_contender &= ~(rough < cut - 1e-9 * np.abs(rough).max())
-    ids, scores = ids[is_contender], np.cumsum(vectors[is_contender] * query, axis=1)[:, -1]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
-
-
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = (scaled**2).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())

@@ -1,39 +1,49 @@
 """Approximate nearest neighbours by inner product, through multiprobe p-stable hashing.
 
-Rows are dealt into shards of bounded size by a hash of their id, and each shard has its own hash
-tables. So a vector is stored once and not once per table, and a crowded bucket is spread over all
-shards. Queries visit the shards in blocks, and each shard returns only its best ``k``.
+Each hash table is cut, at sampled quantiles of its bucket keys, into *parts* of bounded size, so a
+crowded bucket spans several. A query is sent only to the parts that hold the buckets it probes.
+Each of those ranks its candidates by their exact inner products and returns the best ``k``, and
+these lists are merged over all tables.
 """
 
 import math
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoscope.llm.multiprobe import HashSettings, MultiprobeIndex, best_rows
+from thermoscope.llm.multiprobe import HashFamily, HashSettings
+from thermoscope.llm.words import ranges
+from thermoscope.operators.skew import task_count
 from thermoscope.workspace import materialize
 
-SHARD_VALUES = 1 << 21
-BLOCK_QUERIES = 1 << 13
+PART_VALUES = 1 << 21
 
-_MIN_BLOCK_QUERIES = 128
-_WIDTHS = [1.1**step for step in range(-20, 44)]
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# This bounds the cuts that every task gets. Beyond a billion rows or so, parts grow instead.
+_MAX_PARTS = 1 << 15
+_SAMPLE_ROWS_PER_PART = 64
+_ROWS_AT_ONCE = 256
+_WIDTHS = [1.03**step for step in range(-150, 250)]
+_ROUTED = "part int, is_query boolean, vec_id long, keys array<long>"
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class Tuning:
-    """The slot width is fitted on a bounded sample: one shard and at most ``n_queries`` queries.
+    """The slot width is fitted on a bounded sample of at most ``n_queries`` queries.
 
-    It is the narrowest at which their recall against brute force reaches ``recall``. The nearest
-    rows of all shards are nearer than those of one, so the search as a whole tends to do better.
+    Their true neighbours among all rows are found by brute force. The width is the narrowest at
+    which the probes reach the share ``recall`` of those.
     """
 
-    recall: float = 0.96
-    n_queries: int = 128
+    recall: float = 0.95
+    n_queries: int = 256
 
 
 def nearest_neighbours(
@@ -42,13 +52,13 @@ def nearest_neighbours(
     k: int,
     settings: HashSettings = HashSettings(),
     tuning: Tuning = Tuning(),
-    shard_values: int = SHARD_VALUES,
+    part_values: int = PART_VALUES,
 ) -> DataFrame:
     """For each query, the ``k`` rows found with the largest inner products, other than its own id.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id, rank`` (from 1), ``vec_id``
-    and the exact ``score`` in double precision; ties go to the smaller id. A query gets ``k`` rows
-    whenever there are that many. A shard holds about ``shard_values`` numbers.
+    and the exact ``score`` in double precision; ties go to the smaller id. Where the probed buckets
+    hold fewer than ``k`` rows, adjacent ones fill up. A part has about ``part_values`` numbers.
 
     Rows with a null id, or whose vector is null, zero or has a null or non-finite component, take
     no part. Of rows with the same id, the one with the smallest vector counts. Shorter vectors are
@@ -57,83 +67,190 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
     vectors, queries = materialize(usable_vectors(vectors)), materialize(usable_vectors(queries))
-    extent = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))]
-    n_rows, row_dims = vectors.agg(*extent).first()
-    n_queries, query_dims = queries.agg(*extent).first()
-    dims, n_cores = max(row_dims, query_dims), vectors.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_rows * (dims + settings.n_tables) / shard_values), 1)
-    n_blocks = _block_count(n_queries, n_shards, n_cores)
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards))
-    width = _fit_width(vectors, queries, dims, k, settings, tuning)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        query_ids, asked = _as_matrix(block, dims)
-        index = MultiprobeIndex(*_as_matrix(shard, dims), width, settings)
-        ids, scores = zip(*index.search(query_ids, asked, k))
-        query_ids = np.repeat(query_ids, [len(own) for own in ids])
-        return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    def by_visit(rows: DataFrame):
-        return rows.repartition(4 * n_shards * n_blocks, "shard", "block").groupBy("shard", "block")
-
-    shards = vectors.withColumn("block", _each_of(n_blocks))
-    blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
-    visits = by_visit(shards).cogroup(by_visit(blocks.withColumn("shard", _each_of(n_shards))))
-    found = visits.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    size, length = F.size("embedding"), F.aggregate("embedding", F.lit(0.0), F.hypot)
+    n_rows, row_dims, radius = vectors.agg(F.count("*"), F.max(size), F.max(length)).first()
+    dims = max(row_dims or 1, queries.agg(F.max(size)).first()[0] or 1)
+    family = _fit_family(vectors, queries, k, dims, radius or 1.0, settings, tuning)
+    n_parts = min(n_rows * dims // part_values + 1, _MAX_PARTS)
+    cuts = _cut_tables(vectors, family, n_rows, n_parts)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), key=lambda run: run["part"][0].as_py()):
+            yield from _search_part(runs, dims, k)
+
+    routed = _route(vectors, family, cuts, False).union(_route(queries, family, cuts, True))
+    n_tasks = min(settings.n_tables * n_parts, 4 * task_count(vectors.sparkSession))
+    parts = routed.repartitionById(n_tasks, "part").sortWithinPartitions("part", "is_query")
+    return _best(parts.mapInArrow(search, _FOUND), k).select("query_id", "rank", "vec_id", "score")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """One finite, nonzero ``embedding`` of doubles for each ``vec_id`` that has any."""
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """One finite, nonzero ``embedding`` for each ``vec_id`` that has any."""
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
     return rows.where(is_usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _fit_width(
+def exact_neighbours(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """The true ``k`` best of ``usable_vectors`` for a few queries, from one scan of all rows."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _as_matrix(batch, queries.shape[1])
+            yield _found(ids, [_best_rows(*rows, *query, k) for query in zip(ids, queries)])
+
+    return _best(vectors.mapInArrow(scan, _FOUND), k)
+
+
+def _fit_family(
     vectors: DataFrame,
     queries: DataFrame,
-    dims: int,
     k: int,
+    dims: int,
+    radius: float,
     settings: HashSettings,
     tuning: Tuning,
-) -> float:
-    def fit(shard: pa.Table, sample: pa.Table) -> pa.Table:
-        low, high = 0, len(_WIDTHS) - 1
-        if len(shard) and len(sample):
-            rows, asked = _as_matrix(shard, dims), _as_matrix(sample, dims)
-            truth = [best_rows(*rows, query_id, query, k)[0] for query_id, query in zip(*asked)]
-            while low < high:
-                middle = (low + high) // 2
-                found = MultiprobeIndex(*rows, _WIDTHS[middle], settings).search(*asked, k)
-                n_found = sum(np.isin(true, ids).sum() for true, (ids, _) in zip(truth, found))
-                is_enough = n_found >= tuning.recall * sum(map(len, truth))
-                low, high = (low, middle) if is_enough else (middle + 1, high)
-        return pa.table({"width": [_WIDTHS[high]]})
-
-    sample = queries.orderBy(F.hash("vec_id"), "vec_id").limit(tuning.n_queries)
-    sample = sample.withColumn("shard", F.lit(0).cast("long")).groupBy("shard")
-    first_shard = vectors.where("shard = 0").groupBy("shard")
-    fitted = first_shard.cogroup(sample).applyInArrow(fit, "width double").collect()
-    return fitted[0].width if fitted else _WIDTHS[-1]
-
-
-def _block_count(n_queries: int, n_shards: int, n_cores: int) -> int:
-    """Enough blocks to bound their size, and more if the shards alone would leave cores idle."""
-    to_fill_cores = min(math.ceil(n_cores / n_shards), n_queries // _MIN_BLOCK_QUERIES)
-    return max(math.ceil(n_queries / BLOCK_QUERIES), to_fill_cores, 1)
-
-
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1).cast("long")))
-
-
-def _as_matrix(rows: pa.Table, dims: int) -> tuple[np.ndarray, np.ndarray]:
-    embeddings = rows["embedding"].combine_chunks()
+) -> HashFamily:
+    sample = queries.orderBy(F.xxhash64("vec_id")).limit(tuning.n_queries).toArrow()
+    ids, asked = _as_matrix(sample.sort_by("vec_id"), dims)
+    # At most k rows for each query of the sample.
+    truth = vectors.join(F.broadcast(exact_neighbours(vectors, ids, asked, k)), "vec_id").toArrow()
+    asker, (_, neighbours) = ids.searchsorted(truth["query_id"]), _as_matrix(truth, dims)
+
+    def is_enough(width: float) -> bool:
+        family = HashFamily(dims, radius, width, settings)
+        is_probed = np.zeros(len(truth), bool)
+        for probed, keys in zip(family.probed_keys(asked), family.keys(neighbours)):
+            is_probed |= (probed[asker] == keys[:, None]).any(axis=1)
+        return is_probed.sum() >= tuning.recall * len(truth)
+
+    width = _WIDTHS[bisect_left(_WIDTHS[:-1], True, key=is_enough)]
+    return HashFamily(dims, radius, width, settings)
+
+
+def _cut_tables(vectors: DataFrame, family: HashFamily, n_rows: int, n_parts: int) -> np.ndarray:
+    """For each table, the ascending keys at which one part ends and the next begins."""
+    cuts = np.zeros((family.n_tables, n_parts - 1), np.int64)
+    if n_parts > 1:
+        one_in = n_rows // (n_parts * _SAMPLE_ROWS_PER_PART) + 1
+        sample = vectors.where(F.pmod(F.xxhash64("vec_id"), one_in) == 0)
+        tables = _route(sample, family, cuts[:, :0], is_query=False).groupBy("part")
+        ascending = tables.agg(F.sort_array(F.flatten(F.array_agg("keys"))).alias("keys"))
+        quantile = f"keys[int(i * size(keys) div {n_parts})]"
+        quantiles = f"transform(sequence(1L, {n_parts - 1}), i -> {quantile})"
+        for table, keys in ascending.selectExpr("part", quantiles).collect():
+            cuts[table] = keys
+    return cuts
+
+
+def _route(rows: DataFrame, family: HashFamily, cuts: np.ndarray, is_query: bool) -> DataFrame:
+    """Copy rows to parts, with the ``keys`` that they have or probe there.
+
+    A stored row goes to one of its bucket's parts in each table, and a probe to all of them.
+    """
+
+    def in_table(batch: pa.RecordBatch, table: int, keys: np.ndarray) -> pa.RecordBatch:
+        row, keys = np.repeat(np.arange(len(keys)), keys.shape[1]), np.sort(keys).ravel()
+        first = cuts[table].searchsorted(keys)
+        n_parts = cuts[table].searchsorted(keys, side="right") - first + 1
+        if is_query:
+            row, keys, part = row.repeat(n_parts), keys.repeat(n_parts), ranges(first, n_parts)
+        else:
+            part = first + batch["spread"].to_numpy() % n_parts
+        starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(part, prepend=-1))
+        return pa.record_batch(
+            {
+                "part": pa.array(part[starts] * family.n_tables + table, pa.int32()),
+                "is_query": pa.repeat(is_query, len(starts)),
+                "vec_id": batch["vec_id"].take(row[starts]),
+                "keys": pa.ListArray.from_arrays(np.append(starts, len(keys)), keys),
+                "embedding": batch["embedding"].take(row[starts]),
+            }
+        )
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), _ROWS_AT_ONCE):
+                batch = whole.slice(start, _ROWS_AT_ONCE)
+                _, matrix = _as_matrix(batch, family.dims)
+                keys = family.probed_keys(matrix) if is_query else family.keys(matrix)[:, :, None]
+                yield from (in_table(batch, *table) for table in enumerate(keys))
+
+    schema = f"{_ROUTED}, embedding {rows.schema['embedding'].dataType.simpleString()}"
+    return rows.withColumn("spread", F.hash("vec_id")).mapInArrow(route, schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that each hold only stored rows or only queries, of one part."""
+    for batch in batches:
+        run_no = 2 * batch["part"].to_numpy() + np.asarray(batch["is_query"])
+        for start, stop in pairwise([*np.flatnonzero(np.diff(run_no, prepend=-1)), len(batch)]):
+            yield batch[start:stop]
+
+
+def _search_part(runs: Iterator[pa.RecordBatch], dims: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Hold a part's stored rows, which come first, while its queries stream past."""
+    keys = None
+    for is_query, batches in groupby(runs, key=lambda run: run["is_query"][0].as_py()):
+        if not is_query:
+            stored = pa.concat_batches(list(batches))
+            stored = stored.take(np.argsort(stored["keys"].flatten()))
+            keys, (ids, matrix) = stored["keys"].flatten().to_numpy(), _as_matrix(stored, dims)
+        elif keys is not None:
+            for batch in batches:
+                (query_ids, queries), best = _as_matrix(batch, dims), []
+                for query_id, query, probed in zip(query_ids, queries, batch["keys"]):
+                    rows = _candidates(keys, probed.values.to_numpy(), k + 1)
+                    best.append(_best_rows(ids[rows], matrix.take(rows, 0), query_id, query, k))
+                yield _found(query_ids, best)
+
+
+def _candidates(keys: np.ndarray, probed: np.ndarray, at_least: int) -> np.ndarray:
+    """The places in ascending ``keys`` of the probed buckets, and of adjacent ones if too few."""
+    first = keys.searchsorted(probed)
+    rows = ranges(first, keys.searchsorted(probed, side="right") - first)
+    if len(rows) >= min(at_least, len(keys)):
+        return rows
+    adjacent = keys[max(first[0] - at_least, 0) : first[0] + at_least]
+    return _candidates(keys, np.union1d(probed, adjacent), 0)
+
+
+def _best_rows(
+    ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and inner products of the ``k`` best rows but the query's own, ties to smaller ids.
+
+    A fast product picks the contenders. Theirs are then summed from left to right, so that equal
+    vectors tie exactly wherever they lie.
+    """
+    rough = vectors @ query
+    is_contender = ids != query_id
+    if len(rough) > k + 1:
+        cut = np.partition(rough, -k - 1)[-k - 1]
+        is_contender &= ~(rough < cut - 1e-9 * np.abs(rough).max())
+    rows = np.flatnonzero(is_contender)
+    scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
+    order = np.lexsort((ids[rows], -scores))[:k]
+    return ids[rows[order]], scores[order]
+
+
+def _found(query_ids: np.ndarray, best: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    ids, scores = zip((query_ids[:0], np.zeros(0)), *best)
+    asker = np.repeat(query_ids, [len(own) for own, _ in best])
+    columns = [asker, np.concatenate(ids), np.concatenate(scores)]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best distinct rows with their ``rank``. Tasks cut theirs down first."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.dense_rank().over(nearest_first))
+    return ranked.where(F.col("rank") <= k).distinct()
+
+
+def _as_matrix(rows: pa.Table | pa.RecordBatch, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.asarray(pc.list_value_length(rows["embedding"]))
     matrix = np.zeros((len(rows), dims))
-    matrix[np.arange(dims) < embeddings.value_lengths().to_numpy()[:, None]] = embeddings.flatten()
+    matrix[np.arange(dims) < sizes[:, None]] = pc.list_flatten(rows["embedding"])
     return rows["vec_id"].to_numpy(), matrix
