@@ -17,7 +17,7 @@ LINKS_PER_TASK = 500_000
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node, root`` for every linked node, where ``root`` is the smallest node that it reaches.
 
-    ``links`` has the columns of ``LINK_SCHEMA``, with ``node > parent``. Each pass contracts
+    ``links`` has the columns of ``LINK_SCHEMA``, with ``node > parent``. Each pass collapses
     shards of about ``links_per_task`` links into stars, and then moves every link up to its
     parent's smallest parent. These are the small-star and large-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), so even a chain needs only a
@@ -25,7 +25,7 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     and every pass is written to the shared folder.
     """
 
-    def contract(shard: pa.Table) -> pa.Table:
+    def to_stars(shard: pa.Table) -> pa.Table:
         stars = star_links(shard["node"].to_numpy(), shard["parent"].to_numpy())
         return pa.Table.from_batches([stars])
 
@@ -33,7 +33,7 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
         links = materialize(links)
         n_shards = max(math.ceil(links.count() / links_per_task), 1)
         shards = links.withColumn("shard", F.pmod(F.xxhash64("node"), n_shards)).groupBy("shard")
-        stars = materialize(shards.applyInArrow(contract, LINK_SCHEMA))
+        stars = materialize(shards.applyInArrow(to_stars, LINK_SCHEMA))
         if _are_disjoint(stars):
             members = F.explode(F.array("node", "parent")).alias("node")
             return stars.select(members, F.col("parent").alias("root")).distinct()

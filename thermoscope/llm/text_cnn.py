@@ -6,6 +6,7 @@ forms of a word share what is learnt. Filters of several widths slide over the w
 max-pooled, and a logistic unit combines the maxima.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 
 from thermoscope.llm.words import Words
 
+_DENSE_LAYERS = ("filters", "filter_bias", "weights", "bias")
 _STEM_BYTES = 6
 _PADDING = 0
 _NOISE = 0.02
@@ -70,7 +72,7 @@ class TextCnn:
         if labels.all() or not labels.any():
             return self
         self._start_from_word_odds(examples, labels, random)
-        parameters = [self.embeddings, self.filters, self.filter_bias, self.weights, self.bias]
+        parameters = [getattr(self, name) for name in ("embeddings", *_DENSE_LAYERS)]
         squares = [np.full_like(parameter, 0.01) for parameter in parameters]
         n_epochs = max(settings.epochs, settings.min_steps * settings.batch_size // len(labels) + 1)
         order = np.concatenate([random.permutation(len(labels)) for _ in range(n_epochs)])
@@ -100,16 +102,24 @@ class TextCnn:
         dense = [at_filters, at_maxima.sum(axis=0), error @ hidden, error.sum()]
         return [(rows, at_rows), *((slice(None), gradient) for gradient in dense)]
 
-    def __getstate__(self) -> dict:
-        """Only the few embeddings that training has moved. The seed gives the others."""
+    def to_bytes(self) -> bytes:
+        """The weights, with only the embeddings that training moved. The seed gives the rest."""
         rows = np.flatnonzero((self.embeddings != self._untrained_embeddings()).any(axis=1))
-        return vars(self) | {"embeddings": (rows, self.embeddings[rows])}
-
-    def __setstate__(self, state: dict) -> None:
-        vars(self).update(state)
-        rows, trained = state["embeddings"]
-        self.embeddings = self._untrained_embeddings()
-        self.embeddings[rows] = trained
+        layers, file = {name: getattr(self, name) for name in _DENSE_LAYERS}, io.BytesIO()
+        np.savez(file, rows=rows, embeddings=self.embeddings[rows], **layers)
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, settings: CnnSettings, weights: bytes) -> "TextCnn":
+        """The network with these settings that ``to_bytes`` saved."""
+        model, saved = cls(settings), np.load(io.BytesIO(weights))
+        model.embeddings[saved["rows"]] = saved["embeddings"]
+        for name in _DENSE_LAYERS:
+            setattr(model, name, saved[name])
+        return model
+
+    def __reduce__(self):
+        return self.from_bytes, (self.settings, self.to_bytes())
 
     def _untrained_embeddings(self) -> np.ndarray:
         shape = (1 << self.settings.hash_bits, self.settings.dims)

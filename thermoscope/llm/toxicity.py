@@ -10,8 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.llm.corpus import texts_of
@@ -116,13 +115,15 @@ def train_classifier(
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = TextCnn(settings).fit(*_examples(batches, settings, sample.max_words))
         model.bias += np.log(weights[1] / weights[0])
-        yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+        yield pa.record_batch({"model": [model.to_bytes()]})
 
     chosen = texts_of(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
     distinct = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
     in_one_task = distinct.repartition(1).sortWithinPartitions(F.xxhash64("text"))
     fitted = in_one_task.mapInArrow(fit, "model binary").collect()
-    return cloudpickle.loads(fitted[0].model) if fitted else TextCnn(settings).fit([], np.zeros(0))
+    if not fitted:
+        return TextCnn(settings).fit([], np.zeros(0))
+    return TextCnn.from_bytes(settings, fitted[0].model)
 
 
 def calibrate_thresholds(scores: DataFrame, min_labels: int = MIN_CALIBRATION_LABELS) -> DataFrame:
