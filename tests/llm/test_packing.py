@@ -108,7 +108,7 @@ def test_pieces_of_odd_rows_reassemble_and_any_layout_packs_alike(spark):
 
 
 def test_other_columns_are_carried_whatever_their_names(spark):
-    pieces = documents(spark, [(1, "a"), (2, "b")])
+    pieces = documents(spark, [(1, "a"), (2, "b")]).withColumn("size", F.create_map("text", "text"))
     packed = pack(pieces.withColumns({"length": F.lit(3), "offset": F.lit("stale")}), 6).collect()
     assert sorted((row.offset, row["rank"], row["a.b"]) for row in packed) == [
         (0, "clutter", "clutter"),
@@ -125,7 +125,7 @@ def test_the_job_comes_close_to_the_lower_bound(spark, export_dir):
 
 
 def test_an_empty_table_and_impossible_lengths(spark):
-    assert jobs.packing_manifest(documents(spark, [])).isEmpty()
+    assert pack(jobs.checked_pieces(documents(spark, []))).isEmpty()
     for length in (None, 0, 9):
         with pytest.raises(ValueError, match="between 1 and 8"):
             pack(spark.range(1).withColumn("length", F.lit(length).cast("long")), 8)

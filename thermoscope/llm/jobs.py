@@ -68,17 +68,17 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_manifest`` of all documents."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     """
+    return packing.pack(checked_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
+
+
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The ``token_pieces`` in the default vocabulary, each with the checksum ``ids_crc32``."""
     pieces = packing.token_pieces(docs, Encoder(), PACKING_END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def token_id_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Packing tokenised documents into as few training sequences of a fixed length as possible."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,8 +67,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     1 or above ``capacity`` is a ``ValueError``.
     """
     spark = pieces.sparkSession
-    size, order = F.col("length").cast("long").alias("size"), F.xxhash64("*").alias("order")
-    items = materialize(pieces.select(size, order, F.struct("*").alias("row")))
+    hashable = [f"`{name}`" for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
+    size, order = F.col("length").cast("long").alias("size"), F.xxhash64(*hashable).alias("order")
+    items = materialize(pieces.select(size, order, F.struct("*").alias("row")), compression="zstd")
     valid_size = F.when(F.col("size").between(1, capacity), F.col("size"))
     plan = BinPlan(dict(items.groupBy(valid_size).count().collect()), capacity)
 
