@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoscope.llm import jobs
 from thermoscope.llm.credentials import redact_secrets
 from thermoscope.llm.decontamination import drop_contaminated
+from thermoscope.llm.packing import pack
 from thermoscope.llm.simhash import drop_near_duplicates
 from thermoscope.workspace import work_folder
 
@@ -34,8 +35,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and give each piece its place in a sequence."""
-    return jobs.packing_manifest(docs)
+    """Tokenise what is left and give each piece, with its ids, its place in a sequence."""
+    return pack(jobs.checked_pieces(docs))
 
 
 STAGES = [
