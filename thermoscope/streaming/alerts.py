@@ -1,7 +1,5 @@
 """Live alerts. None of these streams has a watermark: a late row always counts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,12 +79,13 @@ def start_throttled_alerts(
             journal.append(arrived)
             if batch_id == 0:
                 return replay(arrived, batch_id)
-            history, issued = journal.scan(), alerts.scan_before(batch_id)
-            tails = _tails_up_to_a_pause(arrived, history, quiet_s)
-            before = _tails(tails, F.col("from_s") - quiet_s - 1, F.col("from_s"))
-            last_alerts = alerts.resolve(_selector(before)(issued))
-            affected = _selector(checkpoint(_from_last_alert(tails, last_alerts, quiet_s)))
-            replay(affected(history), batch_id, alerts.resolve(affected(issued)))
+            history = journal.scan()
+            tails, is_near = _tails_up_to_a_pause(arrived, history, quiet_s)
+            issued = alerts.resolve(alerts.scan_before(batch_id).where(is_near))
+            with cached(_from_last_alert(tails, issued, quiet_s)) as extended:
+                affected = Lookup(extended, _SENSOR_DAY)
+                anomalies = _within(history.where(is_near), affected)
+                replay(anomalies, batch_id, withdrawn=_within(issued, affected))
 
     journal.ensure()
     alerts.ensure()
@@ -165,31 +164,30 @@ def _united(some: DataFrame, more: DataFrame) -> DataFrame:
     return some.unionByName(more).groupBy(*_SENSOR_DAY).agg(F.min("from_s").alias("from_s"))
 
 
-def _selector(tails: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that reads, from a table partitioned by date, the rows that lie in the tails."""
-    is_near = Reach(tails.withColumn("to_s", (F.col("day") + 1.0) * DAY_S)).covers()
-    starts = Lookup(tails, _SENSOR_DAY)
-
-    def select(rows: DataFrame) -> DataFrame:
-        near = rows.where(is_near).withColumn("day", bucket_no(DAY_S))
-        return starts.join(near).where("epoch_s >= from_s").select(*rows.columns)
-
-    return select
+def _within(rows: DataFrame, tails: Lookup) -> DataFrame:
+    dated = rows.withColumn("day", bucket_no(DAY_S))
+    return tails.join(dated).where("epoch_s >= from_s").select(*rows.columns)
 
 
-def _tails_up_to_a_pause(arrived: DataFrame, history: DataFrame, quiet_s: float) -> DataFrame:
+def _tails_up_to_a_pause(
+    arrived: DataFrame, history: DataFrame, quiet_s: float
+) -> tuple[DataFrame, Column]:
     """Tails from the new anomalies on, such that no quiet time that starts in them leaves them.
 
-    Anomalies that run on across midnight are followed in doubling steps.
+    Anomalies that run on across midnight are followed in doubling steps. Also returns a condition
+    for scans that covers the tails and a quiet time before each.
     """
     time, quiet_until = F.col("epoch_s"), F.col("epoch_s") + quiet_s
+    extent = {"from_s": F.col("from_s") - quiet_s - 1, "to_s": (F.col("day") + 1.0) * DAY_S}
     tails, n_days_ahead = checkpoint(_tails(arrived, time, quiet_until)), 0
     while True:
-        needed = _tails(_selector(tails)(history), time, quiet_until)
-        compared = needed.join(tails.withColumnRenamed("from_s", "known_s"), _SENSOR_DAY, "left")
-        with cached(compared.where("known_s IS NULL OR from_s < known_s")) as missing:
+        is_near = Reach(tails.withColumns(extent)).covers()
+        anomalies = _within(history.where(is_near), Lookup(tails, _SENSOR_DAY))
+        known = tails.withColumnRenamed("from_s", "known_s")
+        needed = _tails(anomalies, time, quiet_until).join(known, _SENSOR_DAY, "left")
+        with cached(needed.where("known_s IS NULL OR from_s < known_s")) as missing:
             if missing.isEmpty():
-                return tails
+                return tails, is_near
             more = _tails(missing, F.col("from_s"), F.col("from_s") + n_days_ahead * DAY_S)
             tails, n_days_ahead = checkpoint(_united(tails, more)), 2 * n_days_ahead + 1
 
