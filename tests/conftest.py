@@ -19,6 +19,12 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The tests are many tiny queries, so they are spared some of the fixed cost of each.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # Five and three quarter hours from UTC, so that any use of the session's zone shows.

@@ -10,6 +10,7 @@ import pytest
 from tests import fleet
 from tests.compare import assert_matches_sql, assert_rows, rows_of, utc
 from tests.fleet import NOW, frame, message, stepped
+from thermoscope.cli import main
 from thermoscope.model.store import load_detector, save_detector
 from thermoscope.plans import monitoring, scoring
 from thermoscope.plans.context import retained_topic
@@ -103,7 +104,7 @@ def test_a_stream_continues_on_a_compacted_live_table(spark, tmp_path):
     old, new = (sensors.sessions_table(spark, str(tmp_path / name)) for name in ("old", "new"))
     assert run(old, 0.0, 600.0, 1_200.0) == [(0, 0, 1), (600, 600, 1), (1_200, 1_200, 1)]
     assert run(old, 300.0) == [(0, 600, 3), (1_200, 1_200, 1)]
-    old.compact_into(new)
+    main(["compact", "--kind", "sessions", "--results", old.location, "--into", new.location])
     assert new.scan().count() < old.scan().count()
     assert run(new, 900.0) == [(0, 1_200, 5)]
 

@@ -21,7 +21,7 @@ from thermoscope.sources.inputs import stream_parquet
 from thermoscope.sources.results import ResultsTable, message_quarantine
 from thermoscope.sources.tables import Table
 from thermoscope.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from thermoscope.streaming import feeds, scoring
+from thermoscope.streaming import alerts, feeds, latency, scoring, sensors, windows
 from thermoscope.streaming.adaptive import AdaptiveScorer
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.streaming.scoring import ScoringSink, load_judge, start_scoring
@@ -29,6 +29,19 @@ from thermoscope.workflows import deployment, maintenance
 from thermoscope.workflows.deployment import PromotionPolicy, train_and_save
 from thermoscope.workflows.serving import refresh_dashboard, write_anomaly_report
 
+_KEYED_TABLES = {
+    "results": ResultsTable,
+    "quarantine": message_quarantine,
+    "deviations": alerts.deviations_table,
+    "latencies": latency.latencies_table,
+    "newest": sensors.newest_results_table,
+    "rate-alerts": alerts.rate_alerts_table,
+    "sessions": sensors.sessions_table,
+    "statistics": windows.statistics_table,
+    "throttled-alerts": alerts.throttled_alerts_table,
+    "timely-counts": windows.timely_counts_table,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The master and Spark's settings come from ``spark-submit``."""
@@ -127,9 +140,9 @@ def report(args: Namespace) -> None:
 
 
 def compact(args: Namespace) -> None:
-    """Copy a results table without its replaced writes, into few files."""
-    spark = _session()
-    ResultsTable(spark, args.results).compact_into(ResultsTable(spark, args.into))
+    """Copy a results table, or a monitor's, without its replaced writes, into few files."""
+    spark, table = _session(), _KEYED_TABLES[args.kind]
+    table(spark, args.results).compact_into(table(spark, args.into))
 
 
 def run(args: Namespace) -> None:
@@ -227,7 +240,8 @@ def _parser() -> ArgumentParser:
     options.set_defaults(**{choice.name: choice.default for choice in fields(Selection)})
 
     _add_results_options(add(report, output="where each report is written as a new version"))
-    add(compact, results="results table", into="location of the new table")
+    options = add(compact, results="the table", into="location of the new table")
+    options.add_argument("--kind", choices=_KEYED_TABLES, default="results")
 
     options = add(run, data="telemetry folder")
     options.add_argument("job", choices=plans.jobs(), metavar="job", help="see the jobs command")
