@@ -71,13 +71,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     size, order = F.col("length").cast("long").alias("size"), F.xxhash64(*hashable).alias("order")
     items = materialize(pieces.select(size, order, F.struct("*").alias("row")), compression="zstd")
     valid_size = F.when(F.col("size").between(1, capacity), F.col("size"))
-    plan = BinPlan(dict(items.groupBy(valid_size).count().collect()), capacity)
+    counts = dict(items.groupBy(valid_size).count().collect())
+    plan = BinPlan(counts, capacity)
 
     # The plan has a few runs of sequences per length, however many rows there are.
     columns = np.array(plan.slots, np.int64).reshape(-1, len(Slot._fields)).T
     slots = F.broadcast(small_frame(spark, pa.table(dict(zip(Slot._fields, columns)))))
     rank = F.col("rank")
-    placed = _rank_within_size(items).join(slots, "size")
+    placed = _rank_within_size(items, counts).join(slots, "size")
     placed = placed.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
     sequence_id = F.expr("first_bin + (rank - first_rank) div per_bin")
     offset = F.expr("first_offset + (rank - first_rank) % per_bin * size")
@@ -96,12 +97,21 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.withColumns({"ids": ids, "lengths": F.col("pieces.length")}).drop("pieces")
 
 
-def _rank_within_size(items: DataFrame) -> DataFrame:
-    """Add ``rank``, from 0 by the hash ``order``. Each size is numbered in many hash ranges."""
-    n_bits = (PIECES_PER_TASK * task_count(items.sparkSession)).bit_length()
-    items = items.withColumn("range_no", F.shiftright("order", 64 - n_bits))
+def _rank_within_size(items: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Add ``rank``, from 0 by the hash ``order``.
+
+    Each size is numbered in as many ranges of the hash as its share of the rows calls for. So the
+    two broadcast tables have at most a row per size and a few per task.
+    """
+    spark = items.sparkSession
+    sizes, n_rows = np.array(list(counts.items()), np.int64).reshape(-1, 2).T
+    n_ranges = n_rows * PIECES_PER_TASK * task_count(spark) // max(n_rows.sum(), 1) + 1
+    splits = F.broadcast(small_frame(spark, pa.table({"size": sizes, "n_ranges": n_ranges})))
+    range_no = F.shiftright(F.shiftright("order", 32) * F.col("n_ranges"), 32)
+    items = items.join(splits, "size").withColumn("range_no", range_no)
+
     so_far = F.sum("count").over(Window.partitionBy("size").orderBy("range_no"))
-    counts = items.groupBy("size", "range_no").count()
-    bases = counts.select("size", "range_no", (so_far - F.col("count")).alias("base"))
+    bases = items.groupBy("size", "range_no").count().withColumn("base", so_far - F.col("count"))
     in_range = F.row_number().over(Window.partitionBy("size", "range_no").orderBy("order"))
-    return items.join(bases, ["size", "range_no"]).withColumn("rank", F.col("base") + in_range - 1)
+    numbered = items.join(F.broadcast(bases), ["size", "range_no"])
+    return numbered.withColumn("rank", F.col("base") + in_range - 1)
