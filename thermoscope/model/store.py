@@ -133,7 +133,7 @@ def for_whole_catalog(
         raise FileNotFoundError(f"There is no detector catalog at {location}.")
     sizes = read_table(spark, location, "detector_trees").groupBy("detector").count()
     parts, names, n_trees = [], [], 0
-    for name, size in sizes.orderBy("detector").toLocalIterator():
+    for name, size in sorted(sizes.collect()):
         if names and (len(names) == MAX_LOADED_DETECTORS or n_trees + size > MAX_LOADED_TREES):
             parts.append(materialize(report(load_catalog(spark, location, names))))
             names, n_trees = [], 0

@@ -65,17 +65,21 @@ class Selection:
         ``now`` is in epoch seconds and defaults to the present. Where the results have an
         ``event_date``, it is bounded too, so that older partitions are not read.
         """
+        return results.where(self.condition(results.columns, now))
+
+    def condition(self, columns: Collection[str], now: float | None = None) -> Column:
+        """What ``apply`` filters by, for results that have these columns."""
         cutoff = range_cutoff(self.time_range, time.time() if now is None else now)
-        results = results.where(is_since(cutoff))
-        if cutoff is not None and "event_date" in results.columns:
+        matches = is_since(cutoff)
+        if cutoff is not None and "event_date" in columns:
             first_date = datetime.date(1970, 1, 1) + datetime.timedelta(days=cutoff // DAY_S)
             date = F.col("event_date")
-            results = results.where((date >= first_date) | date.isNull())
+            matches &= (date >= first_date) | date.isNull()
         if self.sensor_ids and ALL not in self.sensor_ids:
-            results = results.where(F.col("sensor_id").isin(list(self.sensor_ids)))
+            matches &= F.col("sensor_id").isin(list(self.sensor_ids))
         if (flag := STATUSES[self.anomaly_filter]) is not None:
-            results = results.where(F.col("is_anomaly") == flag)
-        return results.where(self._temperature_matches())
+            matches &= F.col("is_anomaly") == flag
+        return matches & self._temperature_matches()
 
     def _temperature_matches(self) -> Column:
         ranges = {**TEMPERATURE_PRESETS, CUSTOM_RANGE: (self.temp_min, self.temp_max)}

@@ -45,6 +45,17 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def any_data_file(spark: SparkSession, location: str) -> str | None:
+    """The name of one file in or below the folder that Spark would read, if there is any."""
+    file_system, path = _resolve(spark, location)
+    for status in file_system.listStatus(path) if file_system.exists(path) else []:
+        name = status.getPath().getName()
+        if not name.startswith((".", "_")):
+            if found := name if status.isFile() else any_data_file(spark, f"{location}/{name}"):
+                return found
+    return None
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
     file_system, path = _resolve(spark, location)

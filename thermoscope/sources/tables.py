@@ -92,7 +92,7 @@ class ParquetTable:
 
     def is_new(self) -> bool:
         """Whether the table has no data files yet."""
-        return all(name[0] in "._" for name in files.child_names(self.spark, self.location))
+        return files.any_data_file(self.spark, self.location) is None
 
     def scan(self) -> DataFrame:
         """Every row appended so far."""
@@ -164,8 +164,8 @@ class KeyedTable(ParquetTable):
         self.ensure()
         was_new = self.is_new()
         self.append(rows)
-        if was_new and (written := self.scan().select("_metadata.file_name").first()):
-            files.touch(self.spark, f"{self.location}/_base/{_WRITE_ID.search(written[0])[0]}")
+        if was_new and (written := files.any_data_file(self.spark, self.location)):
+            files.touch(self.spark, f"{self.location}/_base/{_WRITE_ID.search(written)[0]}")
 
     def read(self) -> DataFrame:
         """One row per key."""

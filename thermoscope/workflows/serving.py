@@ -1,7 +1,11 @@
 """Delivering results to people: the dashboard's data and the anomaly report."""
 
+import operator
+import time
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +17,9 @@ from thermoscope.sources.tables import Table
 from thermoscope.sources.versions import Versions
 from thermoscope.workspace import cached
 
+# A page is a chain of small jobs, so this many are delivered side by side.
+_MAX_PAGES = 4
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -35,22 +42,30 @@ def refresh_dashboard(
     The sensor list is that of the whole table, whatever the selection. ``now`` is in epoch seconds
     and defaults to the present.
     """
-    with Versions(table.spark, location).new() as folder:
-        sensors = _deliver_sensors(table, folder)
-        return _deliver_page(selection.apply(table.read(), now), sensors, folder)
+    matches = selection.apply(table.read(), now).select(*RESULT_COLUMNS)
+    with Versions(table.spark, location).new() as folder, cached(matches):
+        return _deliver_page(matches, _deliver_sensors(table, folder), folder)
 
 
 def refresh_dashboards(
     table: Table, location: str, selections: Mapping[str, Selection], now: float | None = None
 ) -> dict[str, Dashboard]:
-    """The same for several selections, each in a folder of its name beside one sensor list."""
-    results = table.read()
-    with Versions(table.spark, location).new() as folder:
+    """The same for several selections, each in a folder of its name beside one sensor list.
+
+    The table is merged once, for the results that any of them wants, which are kept as ``matches``.
+    """
+    results, now = table.read(), time.time() if now is None else now
+    conditions = (selection.condition(results.columns, now) for selection in selections.values())
+    wanted = results.where(reduce(operator.or_, conditions, F.lit(False))).select(*RESULT_COLUMNS)
+    with Versions(table.spark, location).new() as folder, ThreadPoolExecutor(_MAX_PAGES) as pool:
         sensors = _deliver_sensors(table, folder)
-        return {
-            name: _deliver_page(selection.apply(results, now), sensors, f"{folder}/pages/{name}")
-            for name, selection in selections.items()
-        }
+        matches = _deliver(wanted.hint("rebalance"), f"{folder}/matches")
+
+        def deliver(name: str) -> Dashboard:
+            own = selections[name].apply(matches, now)
+            return _deliver_page(own, sensors, f"{folder}/pages/{name}")
+
+        return dict(zip(selections, pool.map(deliver, selections)))
 
 
 def write_anomaly_report(table: Table, location: str) -> DataFrame:
@@ -71,12 +86,11 @@ def _deliver_sensors(table: Table, folder: str) -> DataFrame:
 
 
 def _deliver_page(matches: DataFrame, sensors: DataFrame, folder: str) -> Dashboard:
-    with cached(matches.select(*RESULT_COLUMNS)) as rows:
-        lines = _deliver(panels.chart_lines(rows), f"{folder}/temperature_series")
-        anomalies = _deliver(panels.anomaly_points(lines), f"{folder}/anomaly_series")
-        n_sensors = sensors.agg(F.count("*")).scalar()
-        summary = panels.summarize(rows).withColumn("n_sensor_options", n_sensors)
-        return Dashboard(_deliver(summary, f"{folder}/summary"), lines, anomalies, sensors)
+    lines = _deliver(panels.chart_lines(matches), f"{folder}/temperature_series")
+    anomalies = _deliver(panels.anomaly_points(lines), f"{folder}/anomaly_series")
+    n_sensors = sensors.agg(F.count("*")).scalar()
+    summary = panels.summarize(matches).withColumn("n_sensor_options", n_sensors)
+    return Dashboard(_deliver(summary, f"{folder}/summary"), lines, anomalies, sensors)
 
 
 def _deliver(rows: DataFrame, location: str) -> DataFrame:
