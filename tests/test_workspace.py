@@ -1,11 +1,20 @@
 """Where intermediate results go."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from thermoscope.workspace import cached, materialize, shared_folder
+from thermoscope import schemas
+from thermoscope.sources.results import ResultsTable
+from thermoscope.workflows.serving import refresh_dashboard
+from thermoscope.workspace import cached, materialize, shared_folder, temporary_intermediates
+
+
+def intermediates(spark) -> set[Path]:
+    return set(Path(shared_folder(spark)).glob("intermediate_*"))
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -21,6 +30,29 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_removes_only_the_tables_that_it_wrote_itself(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_intermediates(spark), ThreadPoolExecutor(1) as pool:
+        of_another_thread = pool.submit(materialize, spark.range(2)).result()
+        staying = intermediates(spark)
+        outer = materialize(spark.range(3))
+        with pytest.raises(ZeroDivisionError), temporary_intermediates(spark):
+            materialize(outer)
+            raise ZeroDivisionError
+        assert len(intermediates(spark) - staying) == 1 and outer.count() == 3
+    assert intermediates(spark) == staying
+    assert earlier.union(of_another_thread).count() == 3
+
+
+def test_a_dashboard_refresh_leaves_no_intermediate_table(spark, tmp_path):
+    table = ResultsTable(spark, str(tmp_path / "results"))
+    table.append(spark.sql("SELECT 'a', 5D, 5D, true").toDF(*schemas.RESULT_COLUMNS))
+    before = intermediates(spark)
+    page = refresh_dashboard(table, str(tmp_path / "dashboard"), now=10)
+    assert intermediates(spark) == before
+    assert [row.sensor_id for row in page.sensors.collect()] == ["a"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_shared_folder("yarn"))

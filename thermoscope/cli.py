@@ -28,6 +28,7 @@ from thermoscope.streaming.scoring import ScoringSink, load_judge, start_scoring
 from thermoscope.workflows import deployment, maintenance
 from thermoscope.workflows.deployment import PromotionPolicy, train_and_save
 from thermoscope.workflows.serving import refresh_dashboard, write_anomaly_report
+from thermoscope.workspace import temporary_intermediates
 
 _KEYED_TABLES = {
     "results": ResultsTable,
@@ -159,11 +160,13 @@ def run(args: Namespace) -> None:
         raise ValueError(f"{args.job} takes no {min(unknown).replace('_', ' ')}.")
     if "now" in parameters:
         options.setdefault("now", time.time())
-    result = job(_session(), args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    spark = _session()
+    with temporary_intermediates(spark):
+        result = job(spark, args.data, **options)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show()
 
 
 def jobs(args: Namespace) -> None:

@@ -7,39 +7,39 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create the folder and its parents, unless something is there already."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         file_system.mkdirs(path)
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.createNewFile(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new, unused name."""
-    file_system, path = _resolve(spark, source)
-    if exists(spark, target) or not file_system.rename(path, _resolve(spark, target)[1]):
+    file_system, path = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
 
 
 def set_modified(spark: SparkSession, location: str, epoch_ms: int) -> None:
     """Set a file's modification time. Object stores ignore this."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.setTimes(path, epoch_ms, -1)
 
 
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
@@ -47,7 +47,7 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
 
 def any_data_file(spark: SparkSession, location: str) -> str | None:
     """The name of one file in or below the folder that Spark would read, if there is any."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     for status in file_system.listStatus(path) if file_system.exists(path) else []:
         name = status.getPath().getName()
         if not name.startswith((".", "_")):
@@ -58,18 +58,19 @@ def any_data_file(spark: SparkSession, location: str) -> str | None:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def stream_path(spark: SparkSession, location: str) -> str:
     """A path that a file stream accepts. It refuses a lone file unless a pattern names it."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if file_system.isFile(path):
         return re.sub(r"([^/]+)$", r"{\1}", location)
     return location
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The location's Hadoop file system and path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

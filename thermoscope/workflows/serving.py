@@ -15,7 +15,7 @@ from thermoscope.operators.selection import Selection
 from thermoscope.schemas import RESULT_COLUMNS
 from thermoscope.sources.tables import Table
 from thermoscope.sources.versions import Versions
-from thermoscope.workspace import cached
+from thermoscope.workspace import cached, temporary_intermediates
 
 # A page is a chain of small jobs, so this many are delivered side by side.
 _MAX_PAGES = 4
@@ -82,7 +82,8 @@ def write_anomaly_report(table: Table, location: str) -> DataFrame:
 
 def _deliver_sensors(table: Table, folder: str) -> DataFrame:
     # Replaced writes name no other sensors, so the list needs no merge of the table.
-    return _deliver(panels.sensor_options(table.scan()), f"{folder}/sensors")
+    with temporary_intermediates(table.spark):
+        return _deliver(panels.sensor_options(table.scan()), f"{folder}/sensors")
 
 
 def _deliver_page(matches: DataFrame, sensors: DataFrame, folder: str) -> Dashboard:

@@ -4,14 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoscope.sources import files
+
 # Spark's default type for times in Parquet has no statistics, so no scan could skip by time.
 PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -37,14 +42,33 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, **options: object) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, for plans that read them again.
 
-    ``options`` go to the Parquet writer.
+    ``options`` go to the Parquet writer. The table stays, unless it is written within
+    ``temporary_intermediates``.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "intermediate")
     rows.write.options(**options).parquet(path)
+    _own_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When a ``with`` block ends, remove the tables that ``materialize`` wrote in it, and no more.
+
+    So the block must write or collect its results. Tables of other threads are left alone.
+    """
+    written: list[str] = []
+    outer = _own_tables.set(written)
+    try:
+        yield
+    finally:
+        _own_tables.reset(outer)
+        for table in written:
+            file_system, path = files.resolve(spark, table)
+            file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a loop's state, keeping the state in the shared folder."""
     shared_folder(rows.sparkSession)
