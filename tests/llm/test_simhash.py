@@ -4,6 +4,7 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows
 from thermoscope.llm import jobs
 from thermoscope.llm.components import component_roots
 from thermoscope.llm.simhash import (
+    BLOCK_ROWS,
     CountGrid,
     close_fingerprints,
+    close_pairs,
     drop_near_duplicates,
     near_duplicate_groups,
 )
@@ -85,16 +88,36 @@ def test_no_grid_loses_a_link_at_the_radius(spark, monkeypatch, n_segments, radi
             value ^= sum(1 << bit for bit in rng.sample(range(64), radius + (rng.random() < 0.3)))
     prints = np.array(sorted(prints), np.uint64).view(np.int64)
     table = spark.createDataFrame(pa.table({"fingerprint": prints}))
-    roots = dict(component_roots(close_fingerprints(table, radius, tile_rows=4)).collect())
+    links = close_fingerprints(table, radius, tile_rows=2, block_rows=4)
+    roots = dict(component_roots(links).collect())
     expected = smallest_reachable(prints, prints, radius).tolist()
     assert [roots.get(value, value) for value in prints.tolist()] == expected
 
 
-def test_only_tiles_with_close_counts_are_paired_and_grids_grow_finer(spark):
-    cells = spark.range(20, 30).select(F.col("id").alias("cell"), F.lit(2).alias("n_tiles"))
-    pairs = CountGrid(1, 3).tile_pairs(cells).collect()
+@pytest.mark.parametrize("radius", [0, 1, 3, 6])
+@pytest.mark.parametrize("tile_rows", [1, 8, 512])
+def test_splitting_blocks_into_tiles_finds_each_close_pair_once(radius, tile_rows):
+    rng = random.Random(4)
+    centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))] * 40
+    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5))) for _ in centres)
+    prints = np.unique(np.array([c ^ flip for c, flip in zip(centres, flips)], np.uint64))
+    blocks = [prints[np.bitwise_count(prints) == n] for n in np.unique(np.bitwise_count(prints))]
+    found = [
+        tuple(pair)
+        for own, other in product(blocks, repeat=2)
+        for links in close_pairs(own, other, [(0, 64)], radius, tile_rows)
+        for pair in links.T.tolist()
+    ]
+    pairs = product(prints.tolist(), repeat=2)
+    assert sorted(found) == [(a, b) for a, b in pairs if (a ^ b).bit_count() <= radius]
+
+
+def test_only_blocks_with_close_counts_are_paired_and_grids_grow_finer(spark):
+    cells = spark.range(20, 30).select(F.col("id").alias("cell"), F.lit(2).alias("n_blocks"))
+    pairs = CountGrid(1, 3).block_pairs(cells).collect()
     assert Counter(pair.other_cell - pair.cell for pair in pairs) == {0: 30, 1: 36, 2: 32, 3: 28}
     assert [len(CountGrid.sized_for(10**n, 3, 512).segments) for n in (3, 6, 10)] == [1, 4, 12]
+    assert len(CountGrid.sized_for(10**10, 3, BLOCK_ROWS).steps) < 300
 
 
 def test_a_long_chain_and_a_large_star_over_many_shards(spark):

@@ -6,12 +6,14 @@ differ by no more than the radius. Flipping a bit moves a count by one, so no li
 
 A single count would leave almost half of all tile pairs. So as the corpus grows, the 64 bits are
 counted in more and more segments, and the differences of all segments must together stay within
-the radius. That holds a tile to some thousands of partners even among 10^10 fingerprints.
+the radius. This happens at two levels. Spark pairs large *blocks* by the counts of a few segments,
+which keeps the copies of a fingerprint in the shuffle to some hundreds even among 10^10. A task
+then halves segments until its two blocks have fallen into tiles.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import islice, pairwise, repeat
+from itertools import islice, pairwise, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,16 @@ from thermoscope.workspace import materialize
 SHINGLE_WORDS = 3
 RADIUS = 3
 TILE_ROWS = 512
+BLOCK_ROWS = 1 << 16
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _MAX_SEGMENTS = 16
 _MAX_NEARBY_CELLS = 8192
 
+# The bits from a lowest up to, but without, a highest.
+Segment = tuple[int, int]
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
@@ -103,45 +109,79 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def close_fingerprints(
-    distinct: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS
+    distinct: DataFrame,
+    radius: int = RADIUS,
+    tile_rows: int = TILE_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Links ``node, parent`` that connect all values of ``fingerprint`` within ``radius`` bits.
 
-    Each task reduces the pairs that it finds to a forest, so a dense cluster yields about as many
-    links as it has fingerprints. ``distinct`` is read several times.
+    A task takes two blocks of about ``block_rows`` at a time, and makes at most ``tile_rows``
+    squared comparisons at once. It reduces the pairs that it finds to a forest, so a dense cluster
+    yields about as many links as it has fingerprints. ``distinct`` is read several times.
     """
     if not 0 <= radius <= 64:
         raise ValueError("The radius is a number of bits from 0 to 64.")
-    grid = CountGrid.sized_for(distinct.count(), radius, tile_rows)
+    grid = CountGrid.sized_for(distinct.count(), radius, block_rows)
     placed = distinct.select("fingerprint", grid.cell(F.col("fingerprint")).alias("cell"))
-    n_tiles = F.ceil(F.count("*") / tile_rows).alias("n_tiles")
-    cells = materialize(placed.groupBy("cell").agg(n_tiles))
-    tile_no = F.pmod(F.xxhash64("fingerprint"), F.col("n_tiles")).alias("tile_no")
+    n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
+    cells = materialize(placed.groupBy("cell").agg(n_blocks))
+    block_no = F.pmod(F.xxhash64("fingerprint"), F.col("n_blocks")).alias("block_no")
     sized = Shards(placed, ["cell"]).join(placed, cells)
-    tiles = materialize(sized.groupBy("cell", tile_no).agg(F.array_agg("fingerprint").alias("own")))
-    others = tiles.toDF("other_cell", "other_no", "other")
+    # Written one by one, because a Parquet reader would take thousands of blocks at once.
+    members = materialize(sized.select("fingerprint", "cell", block_no))
+    blocks = members.groupBy("cell", "block_no").agg(F.array_agg("fingerprint").alias("own"))
+    others = blocks.toDF("other_cell", "other_no", "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n_found = [], 0
         for batch in batches:
-            for own, other in zip(batch["own"], batch["other"]):
-                own, other = own.values.to_numpy(), other.values.to_numpy()
-                close = np.flatnonzero(_bits_apart(own, other) <= radius)
-                if len(close):
-                    found.append(np.stack([own[close // len(other)], other[close % len(other)]]))
-                    n_found += len(close)
-                if n_found > LINKS_PER_TASK:
-                    yield star_links(*np.hstack(found))
-                    found, n_found = [], 0
+            for pair in zip(batch["own"], batch["other"]):
+                own, other = (block.values.to_numpy().view(np.uint64) for block in pair)
+                for links in close_pairs(own, other, grid.segments, radius, tile_rows):
+                    found.append(links.view(np.int64))
+                    n_found += links.shape[1]
+                    if n_found > LINKS_PER_TASK:
+                        yield star_links(*np.hstack(found))
+                        found, n_found = [], 0
         if found:
             yield star_links(*np.hstack(found))
 
-    # The last join is a shuffle even for a few tiles, because it is what deals out the work.
-    pairs = grid.tile_pairs(cells).join(tiles, ["cell", "tile_no"])
+    # The joins are shuffles even for a few blocks, because they are what deals out the work.
+    pairs = grid.block_pairs(cells).join(blocks.hint("merge"), ["cell", "block_no"])
     pairs = pairs.join(others.hint("merge"), ["other_cell", "other_no"])
     return pairs.select("own", "other").mapInArrow(compare, LINK_SCHEMA)
 
 
+def close_pairs(
+    own: np.ndarray, other: np.ndarray, segments: list[Segment], radius: int, tile_rows: int
+) -> Iterator[np.ndarray]:
+    """Every pair of an ``own`` and an ``other`` within ``radius`` bits, in arrays of two rows.
+
+    Each side is nonempty and unsigned, and its fingerprints agree in their count for every segment.
+    Sides too large to compare at once are split by their counts in half of the widest segment.
+    """
+    low, high = widest = max(segments, key=lambda segment: segment[1] - segment[0])
+    if len(own) * len(other) <= tile_rows**2 or high - low == 1:
+        close = np.flatnonzero(np.bitwise_count(own[:, None] ^ other) <= radius)
+        if len(close):
+            yield np.stack([own[close // len(other)], other[close % len(other)]])
+        return
+
+    def surplus(segment: Segment) -> int:
+        return int(_counts(own[0], segment)) - int(_counts(other[0], segment))
+
+    rest = [segment for segment in segments if segment != widest]
+    allowed, in_both = radius - sum(abs(surplus(segment)) for segment in rest), surplus(widest)
+    lower, upper = pairwise([low, (low + high) // 2, high])
+    for (n_own, own_part), (n_other, other_part) in product(
+        _by_count(own, lower), _by_count(other, lower)
+    ):
+        in_lower = n_own - n_other
+        if abs(in_lower) + abs(in_both - in_lower) <= allowed:
+            yield from close_pairs(own_part, other_part, [*rest, lower, upper], radius, tile_rows)
+
+
 class CountGrid:
     """Cells of fingerprints that have the same population count in each segment of their bits.
 
@@ -162,14 +202,14 @@ class CountGrid:
         self.steps = sorted(step for step in spent_by_step if step >= 0)
 
     @classmethod
-    def sized_for(cls, n_fingerprints: int, radius: int, tile_rows: int) -> "CountGrid":
-        """The finest grid in which a random fingerprint's cell still fills half a tile."""
+    def sized_for(cls, n_fingerprints: int, radius: int, block_rows: int) -> "CountGrid":
+        """The finest grid in which a random fingerprint's cell still fills half a block."""
         grid = cls(1, radius)
         for n_segments in range(2, _MAX_SEGMENTS + 1):
             # Two random segments of b bits have equal counts with probability about 1/sqrt(pi b).
             cell_rows = n_fingerprints / math.sqrt(math.pi * 64 / n_segments) ** n_segments
             finer = cls(n_segments, radius)
-            if cell_rows < tile_rows / 2 or len(finer.steps) > _MAX_NEARBY_CELLS:
+            if cell_rows < block_rows / 2 or len(finer.steps) > _MAX_NEARBY_CELLS:
                 break
             grid = finer
         return grid
@@ -182,16 +222,16 @@ class CountGrid:
             number = number * self.base + F.bit_count(bits)
         return number
 
-    def tile_pairs(self, cells: DataFrame) -> DataFrame:
-        """From ``cell, n_tiles``, each unordered pair of tiles whose counts are close enough."""
+    def block_pairs(self, cells: DataFrame) -> DataFrame:
+        """From ``cell, n_blocks``, each unordered pair of blocks whose counts are close enough."""
         nearby = cells.withColumn("step", F.explode(F.lit(np.array(self.steps, np.int64))))
         nearby = nearby.withColumn("other_cell", F.col("cell") + F.col("step"))
         nearby = nearby.join(cells.toDF("other_cell", "n_others"), "other_cell")
-        first_other = F.when(F.col("step") == 0, F.col("tile_no")).otherwise(0)
+        first_other = F.when(F.col("step") == 0, F.col("block_no")).otherwise(0)
         return (
-            nearby.withColumn("tile_no", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+            nearby.withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .withColumn("other_no", F.explode(F.sequence(first_other, F.col("n_others") - 1)))
-            .select("cell", "tile_no", "other_cell", "other_no")
+            .select("cell", "block_no", "other_cell", "other_no")
         )
 
 
@@ -207,5 +247,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * n_set > len(hashes)).tobytes()
 
 
-def _bits_apart(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(own.view(np.uint64)[:, None] ^ other.view(np.uint64))
+def _counts(prints: np.ndarray, segment: Segment) -> np.ndarray:
+    low, high = segment
+    return np.bitwise_count(prints & np.uint64((1 << high) - (1 << low)))
+
+
+def _by_count(prints: np.ndarray, segment: Segment) -> list[tuple[int, np.ndarray]]:
+    counts = _counts(prints, segment)
+    return [(n, prints[counts == n]) for n in np.flatnonzero(np.bincount(counts)).tolist()]
