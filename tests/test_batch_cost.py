@@ -1,5 +1,7 @@
 """A stream's batch costs what its own rows cost, however long the history is."""
 
+from pathlib import Path
+
 import pytest
 
 from tests import fleet
@@ -8,6 +10,7 @@ from tests.fleet import NOW, frame, message
 from thermoscope.operators.messages import encode_readings
 from thermoscope.plans import jobs
 from thermoscope.sources.topics import FolderTopic
+from thermoscope.workspace import shared_folder
 
 HISTORY = [(f"s{i % 5}", NOW - i * 130.0) for i in range(20_000)]
 AS_ROWS = {
@@ -34,10 +37,13 @@ def test_a_clock_from_1970_does_not_make_a_batch_read_the_history(spark, tmp_pat
 
 
 @pytest.mark.parametrize("job", ["stream_sensor_sessions", "stream_throttled_alerts"])
-def test_a_late_row_revises_an_unbroken_run_of_many_days(spark, tmp_path, job):
+def test_a_late_row_revises_a_run_of_many_days_and_leaves_no_scratch_files(spark, tmp_path, job):
+    scratch = Path(shared_folder(spark))
+    earlier_files = set(scratch.rglob("*"))
     run_on(spark, tmp_path, job, [("a", NOW + i * 200.0) for i in range(2_000)])
     for late_s in (NOW - 250, NOW + 2 * 86_400 + 1):
         assert_matches_sql(run_on(spark, tmp_path, job, [("a", late_s)]), job, str(tmp_path))
+    assert set(scratch.rglob("*")) <= earlier_files
 
 
 def test_a_send_does_not_read_the_topic(spark, tmp_path):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from thermoscope.functions.temperature import LARGEST_DOUBLE
 from thermoscope.operators.ordered import Series
 from thermoscope.schemas import READING, RESULT_KEY
-from thermoscope.workspace import checkpoint
+from thermoscope.workspace import materialize
 
 ALERT_SCHEMA = f"{READING}, n_suppressed BIGINT"
 WAYS_AROUND_GUESS = 512
@@ -101,7 +101,7 @@ def _alerts_before_slices(cut_rows: DataFrame, quiet_s: float) -> DataFrame:
     exits_schema = f"{_SLICE_SCHEMA}, end DOUBLE, bounds ARRAY<DOUBLE>, exits ARRAY<DOUBLE>"
     guessed = cut_rows.withColumn("alert_before", F.lit(_NEVER))
     while True:
-        links = checkpoint(
+        links = materialize(
             guessed.drop("temperature")
             .groupBy(*_SLICE)
             .applyInArrow(find_exits, exits_schema)

@@ -12,7 +12,7 @@ from thermoscope.schemas import READING, RESULT_KEY
 from thermoscope.sources.tables import KeyedTable, LiveTable
 from thermoscope.streaming.reach import Reach
 from thermoscope.streaming.runner import StreamRun
-from thermoscope.workspace import cached, checkpoint
+from thermoscope.workspace import cached, materialize
 
 _WINDOWS_PER_STATE_ROW = 10
 _SENSOR_DAY = ["sensor_id", "day"]
@@ -179,7 +179,7 @@ def _tails_up_to_a_pause(
     """
     time, quiet_until = F.col("epoch_s"), F.col("epoch_s") + quiet_s
     extent = {"from_s": F.col("from_s") - quiet_s - 1, "to_s": (F.col("day") + 1.0) * DAY_S}
-    tails, n_days_ahead = checkpoint(_tails(arrived, time, quiet_until)), 0
+    tails, n_days_ahead = materialize(_tails(arrived, time, quiet_until)), 0
     while True:
         is_near = Reach(tails.withColumns(extent)).covers()
         anomalies = _within(history.where(is_near), Lookup(tails, _SENSOR_DAY))
@@ -189,7 +189,7 @@ def _tails_up_to_a_pause(
             if missing.isEmpty():
                 return tails, is_near
             more = _tails(missing, F.col("from_s"), F.col("from_s") + n_days_ahead * DAY_S)
-            tails, n_days_ahead = checkpoint(_united(tails, more)), 2 * n_days_ahead + 1
+            tails, n_days_ahead = materialize(_united(tails, more)), 2 * n_days_ahead + 1
 
 
 def _from_last_alert(tails: DataFrame, alerts: DataFrame, quiet_s: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermoscope.sources import files
 from thermoscope.sources.versions import Versions
-from thermoscope.workspace import PRUNABLE_TIMES, session_defaults
+from thermoscope.workspace import PRUNABLE_TIMES, session_defaults, temporary_intermediates
 
 # Unless the session says otherwise, state lives on disk rather than in the executors' heaps, and
 # a batch, which is cached only for a moment, is not compressed.
@@ -42,8 +42,16 @@ class StreamRun:
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Start handing batches to ``handle``, which sees a batch again after a failure."""
-        return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(handle))
+        """Start handing batches to ``handle``, which sees a batch again after a failure.
+
+        A batch's intermediate tables go when it ends, so an endless stream does not pile them up.
+        """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_intermediates(batch.sparkSession):
+                handle(batch, batch_id)
+
+        return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(process))
 
     def to_parquet(self, stream: DataFrame, location: str) -> StreamingQuery:
         """Start appending every row exactly once to a Parquet folder."""
