@@ -99,6 +99,18 @@ def test_a_saved_network_is_small_and_scores_the_same():
     assert (pickle.loads(saved).score(pa.array(texts)) == model.score(pa.array(texts))).all()
 
 
+def test_the_filter_saved_last_is_loaded_with_its_settings_and_thresholds(spark, tmp_path):
+    texts, location = [text for _, text in insulting_rows(100)], str(tmp_path / "filter")
+    with pytest.raises(FileNotFoundError):
+        ToxicityFilter.load(spark, location)
+    model, _ = fitted(texts, [int(i % 4 == 0) for i in range(100)])
+    ToxicityFilter(TextCnn(SMALL), {}).save(spark, location)
+    ToxicityFilter(model, {"en": 0.37}).save(spark, location)
+    loaded = ToxicityFilter.load(spark, location)
+    assert (loaded.model.settings, loaded.thresholds) == (SMALL, {"en": 0.37})
+    assert (loaded.model.score(pa.array(texts)) == model.score(pa.array(texts))).all()
+
+
 def test_held_out_labels_and_languages_do_not_move_a_score(spark, tmp_path):
     ids, texts = zip(*insulting_rows(200))
     held_out = [zlib.crc32(str(i).encode()) % 5 == 0 for i in ids]

@@ -4,8 +4,9 @@
 document with conflicting labels counts as toxic. A score depends on the text alone.
 """
 
+import json
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain
 
 import numpy as np
@@ -17,12 +18,14 @@ from thermoscope.llm.corpus import texts_of
 from thermoscope.llm.tasks import over_all_cores, per_text, share, text_slices
 from thermoscope.llm.text_cnn import CnnSettings, TextCnn
 from thermoscope.operators.skew import Lookup
-from thermoscope.workspace import materialize
+from thermoscope.sources.versions import Versions
+from thermoscope.workspace import materialize, small_frame
 
 DEFAULT_THRESHOLD = 0.5
 MIN_CALIBRATION_LABELS = 20
 
 _THRESHOLD_STEPS = 100
+_SAVED_SCHEMA = "settings string, thresholds string, weights binary"
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class ToxicityFilter:
 
     A language that is null or has no threshold gets ``DEFAULT_THRESHOLD``, as do all rows of a
     table without a ``lang`` column. A null text is scored as an empty one, repeated rows get equal
-    scores, and an empty table gives no rows. Neither method needs a shuffle or a join.
+    scores, and an empty table gives no rows. Scoring needs no shuffle and no join.
     """
 
     def __init__(self, model: TextCnn, thresholds: Mapping[str, float]):
@@ -73,6 +76,23 @@ class ToxicityFilter:
         scores = labelled.select("lang", "toxic", _score(docs.sparkSession, model).alias("score"))
         return cls(model, dict(calibrate_thresholds(scores).collect()))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the network, its settings and the thresholds as a new version at ``location``."""
+        row = {
+            "settings": [json.dumps(asdict(self.model.settings))],
+            "thresholds": [json.dumps(self.thresholds)],
+            "weights": [self.model.to_bytes()],
+        }
+        Versions(spark, location).write(small_frame(spark, pa.table(row)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityFilter":
+        """The filter saved last at ``location``, for corpora that have no labels of their own."""
+        saved = Versions(spark, location).read(_SAVED_SCHEMA).first()
+        settings = json.loads(saved.settings)
+        settings = CnnSettings(**settings | {"widths": tuple(settings["widths"])})
+        return cls(TextCnn.from_bytes(settings, saved.weights), json.loads(saved.thresholds))
+
     def judge(self, docs: DataFrame) -> DataFrame:
         """Every row's ``doc_id``, ``score`` of its whole text, ``threshold`` and ``rejected``."""
         texts = over_all_cores(texts_of(docs, self._threshold(docs).alias("threshold")))
