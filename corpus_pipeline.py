@@ -11,7 +11,7 @@ from thermoscope.llm.credentials import redact_secrets
 from thermoscope.llm.decontamination import drop_contaminated
 from thermoscope.llm.packing import pack
 from thermoscope.llm.simhash import drop_near_duplicates
-from thermoscope.workspace import work_folder
+from thermoscope.workspace import temporary_intermediates, work_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +52,13 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply the stages to ``documents``, each to the Parquet table that the one before it wrote.
 
     The tables are named after the stages and lie in ``folder``, by default a fresh one under
-    ``spark.checkpoint.dir``. Returns the last.
+    ``spark.checkpoint.dir``. Returns the last. What a stage needed on the way goes when it ends.
     """
     folder = folder or work_folder(spark, "corpus")
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
+        with temporary_intermediates(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
