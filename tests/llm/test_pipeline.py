@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.llm.test_tokens import plain_ids
+from tests.test_workspace import intermediates
 from thermoscope.llm.__main__ import main
 
 
@@ -42,7 +43,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, write_corpus, tmp
     secret = (302, "its password: madeup123 stays out")
     rows = [*labelled, copy, leak, secret, *ODD_ROWS]
     data_dir = write_corpus(rows, {i: int(i % 4 == 0) for i in range(200)}, [item])
+    earlier = intermediates(spark)
     packed = corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages")).collect()
+    assert intermediates(spark) == earlier
 
     tables = [spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(table.dtypes == documents(spark, []).dtypes for table in tables[:4])

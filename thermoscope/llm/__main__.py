@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from thermoscope.llm import jobs
+from thermoscope.workspace import temporary_intermediates
 
 JOBS = (
     jobs.suffix_array_dedup,
@@ -33,7 +34,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.set_defaults(job=job)
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName(parser.prog).config("spark.ui.enabled", "false")
-    args.job(builder.getOrCreate(), args.data).write.parquet(args.output)
+    spark = builder.getOrCreate()
+    with temporary_intermediates(spark):
+        args.job(spark, args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":
