@@ -52,7 +52,8 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 def in_rank_order(docs: DataFrame) -> list[tuple]:
     """The distinct ``(doc_id, text)``, earliest first."""
     distinct = docs.select("doc_id", "text").distinct()
-    return list(map(tuple, distinct.orderBy(F.asc_nulls_last("doc_id"), F.hash("text")).collect()))
+    ranked = distinct.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return list(map(tuple, ranked.collect()))
 
 
 def without(doc_id: int | None, text: str | None, removed: set[int]) -> tuple:

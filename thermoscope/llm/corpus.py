@@ -2,8 +2,9 @@
 
 A corpus is any DataFrame with an integer ``doc_id`` and a string ``text``. Ids need not be clean:
 a document is identified by its id together with a hash of its text. So rows that share an id but
-not their text are different documents, and rows equal in both are one. Wherever the earliest
-document wins, that is the one with the smallest id, and null ids come last.
+not their text are different documents, and rows equal in both are one. The hash has 64 bits, since
+a whole source may come without ids: two of 10^8 such texts collide with a chance of 1 in 3,700.
+Wherever the earliest document wins, that is the one with the smallest id, and null ids come last.
 
 Other columns are never read, so their names cannot clash with an operator's own.
 """
@@ -17,7 +18,7 @@ from thermoscope.operators.skew import Lookup
 from thermoscope.workspace import materialize
 
 KEY = ["doc_rank", "text_hash"]
-KEY_SCHEMA = "doc_rank long, text_hash int"
+KEY_SCHEMA = "doc_rank long, text_hash long"
 
 _LAST_RANK = (1 << 63) - 1
 
@@ -32,7 +33,7 @@ def texts_of(docs: DataFrame, *extra: Column) -> DataFrame:
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
     return docs.select(
         doc_rank(),
-        F.hash(text).alias("text_hash"),
+        F.xxhash64(text).alias("text_hash"),
         doc_id.alias("doc_id"),
         text.alias("text"),
         *extra,

@@ -31,7 +31,7 @@ MAX_INDEX_BYTES = 16 << 20
 _PASSAGE_STRIDE = 2 * SEGMENT_WORDS
 _ITEM_BYTES = 64
 _MEASURES = ["bm25_share", "question_overlap", "answer_overlap"]
-_LEAK_SCHEMA = "doc_id long, text_hash int, item_id long, " + ", ".join(
+_LEAK_SCHEMA = "doc_id long, text_hash long, item_id long, " + ", ".join(
     f"{name} double" for name in _MEASURES
 )
 

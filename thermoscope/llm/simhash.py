@@ -105,7 +105,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield batch.drop_columns("text").append_column("fingerprint", prints)
 
     texts = over_all_cores(corpus.texts_of(docs).select("doc_id", "text_hash", "text"))
-    return texts.mapInArrow(compute, "doc_id long, text_hash int, fingerprint long")
+    return texts.mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def close_fingerprints(
