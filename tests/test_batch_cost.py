@@ -46,6 +46,28 @@ def test_a_late_row_revises_a_run_of_many_days_and_leaves_no_scratch_files(spark
     assert set(scratch.rglob("*")) <= earlier_files
 
 
+def test_writes_that_lag_by_weeks_do_not_make_a_batch_read_the_weeks_between(spark, tmp_path):
+    results = []
+
+    def deliver(logged: list[tuple], written: list[tuple], first_id: int) -> None:
+        messages = [message(i, key[1], (*key, 25.0)) for i, key in enumerate(logged, first_id)]
+        writes = [
+            (i, int(key[1] + wait_s) * 10**6, *key, 25.0, False)
+            for i, (key, wait_s) in enumerate(written, first_id)
+        ]
+        fleet.write_tables(tmp_path, {"sensor_messages": messages, "result_writes": writes})
+        results.append(jobs()["stream_write_latency"](spark, str(tmp_path), str(tmp_path / "job")))
+
+    # The second batch sees this message, at the edge of its reach, but not the write that confirmed
+    # it. A much later write of the same reading must not take the confirmation back.
+    oldest, at_edge = HISTORY[-1], HISTORY[-5]
+    deliver(HISTORY, [(at_edge, 500)], 0)
+    lagging = [(oldest, 30), (at_edge, NOW - at_edge[1]), ((at_edge[0], oldest[1]), 0)]
+    n_read = rows_scanned(spark, lambda: deliver([("s1", NOW + 5)], lagging, 10**6))
+    assert n_read < 0.2 * len(HISTORY)
+    assert_matches_sql(results[-1], "stream_write_latency", str(tmp_path))
+
+
 def test_a_send_does_not_read_the_topic(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     readings = frame(spark, "sensor_readings", [(*key, 25.0) for key in HISTORY]).coalesce(1)

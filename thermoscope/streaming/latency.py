@@ -5,22 +5,23 @@ the newest unconfirmed messages back. Instead both streams go to one journal, an
 the next write of its reading.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoscope.functions.clock import MICROS
+from thermoscope.functions.clock import MICROS, epoch_of, utc_date
 from thermoscope.operators.messages import has_key, valid_readings
 from thermoscope.operators.ordered import Series, following
 from thermoscope.operators.skew import Lookup
 from thermoscope.schemas import RESULT_KEY
 from thermoscope.sources.tables import LiveTable, ParquetTable
+from thermoscope.streaming.reach import Reach
 from thermoscope.streaming.runner import StreamRun
 from thermoscope.workspace import cached
 
 _EVENT_SCHEMA = (
     "sensor_id STRING, epoch_s DOUBLE, at_us BIGINT, write_id BIGINT, partition_id BIGINT, "
-    "log_offset BIGINT"
+    "log_offset BIGINT, at_s DOUBLE, at_date DATE"
 )
 # A message has no write id, so it sorts before a write of the same instant.
 _EVENT_ORDER = ("at_us", "write_id", "partition_id", "log_offset")
@@ -46,46 +47,55 @@ def start_latencies(
     """Confirm each message by the first write of its reading within ``deadline_s`` of arrival.
 
     Either stream may run ahead: a message is listed at once, and revised when its write comes.
-    A batch reads only the part of the journal within a deadline of its own times.
+    The journal is partitioned by date. On each date, a batch reads only the part within a deadline
+    of its own times, so a stream that lags by weeks does not make it read the weeks between.
     """
-    journal = ParquetTable(latencies.spark, journal_location, _EVENT_SCHEMA)
-    deadline_us, at = deadline_s * MICROS, F.col("at_us")
+    spark = latencies.spark
+    journal = ParquetTable(spark, journal_location, _EVENT_SCHEMA, partition_by=["at_date"])
+    margin_s = deadline_s + 1
+    around = {"from_s": F.col("at_s") - margin_s, "to_s": F.col("at_s") + margin_s}
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            earliest, latest = batch.agg(F.min(at), F.max(at)).first()
-            if earliest is None:
-                return
-            nearby = journal.scan().where(at.between(earliest - deadline_us, latest + deadline_us))
-            if not nearby.isEmpty():
+            seen = batch.withColumn("is_new", F.lit(True))
+            if batch_id > 0:
+                is_near = Reach(batch.withColumns(around)).covers("at_s", "at_date")
                 touched = Lookup(batch.select(*RESULT_KEY).distinct(), RESULT_KEY)
-                nearby = touched.join(nearby, "semi")
-            with cached(batch.unionByName(nearby).distinct()) as events:
-                latencies.revise(batch_id, _confirm(events, deadline_us).where(at <= latest))
+                earlier = touched.join(journal.scan().where(is_near), "semi")
+                seen = seen.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            distinct = seen.groupBy(*batch.columns).agg(F.max("is_new").alias("is_new"))
+            with cached(distinct) as events:
+                latencies.revise(batch_id, _confirm(events, deadline_s * MICROS))
             journal.append(batch)
 
     arrivals = valid_readings(messages).select(
-        *RESULT_KEY, F.unix_micros("ingest_ts").alias("at_us"), "partition_id", "log_offset"
-    )
-    stores = writes.where(has_key()).select(
-        *RESULT_KEY, F.unix_micros("written_at").alias("at_us"), "write_id"
+        *RESULT_KEY, *_moment("ingest_ts"), "partition_id", "log_offset"
     )
+    stores = writes.where(has_key()).select(*RESULT_KEY, *_moment("written_at"), "write_id")
     journal.ensure()
     latencies.ensure()
     return run.for_each_batch(arrivals.unionByName(stores, allowMissingColumns=True), update)
 
 
+def _moment(time: str) -> list[Column]:
+    """When an event happened: exactly, for matching, and in seconds and as a date, for pruning."""
+    exact = F.unix_micros(time).alias("at_us")
+    return [exact, epoch_of(time).alias("at_s"), utc_date(time).alias("at_date")]
+
+
 def _confirm(events: DataFrame, deadline_us: int) -> DataFrame:
-    is_write = F.col("write_id").isNotNull()
-    wait = F.col("next_write.at_us") - F.col("at_us")
+    """The new messages, and the old ones that a new write confirms.
+
+    Any other message keeps its answer, and its own write may not even be among the ``events``.
+    """
+    is_write, write = F.col("write_id").isNotNull(), F.col("next_write")
+    wait = write.at_us - F.col("at_us")
+    in_time = wait <= deadline_us
     return (
         Series(events, RESULT_KEY, _EVENT_ORDER)
-        .accumulate(next_write=following(F.when(is_write, F.struct("at_us", "write_id"))))
-        .where(~is_write)
+        .accumulate(next_write=following(F.when(is_write, F.struct("at_us", "write_id", "is_new"))))
+        .where(~is_write & (F.col("is_new") | (in_time & write.is_new)))
         .withColumns(
-            {
-                "write_id": F.when(wait <= deadline_us, F.col("next_write.write_id")),
-                "latency_us": F.when(wait <= deadline_us, wait),
-            }
+            {"write_id": F.when(in_time, write.write_id), "latency_us": F.when(in_time, wait)}
         )
     )
