@@ -14,7 +14,7 @@ from thermoscope.plans import jobs
 from thermoscope.sources.results import message_quarantine
 
 DAY = 86_400
-FIRST, SECOND = datetime.date(1970, 1, 1), datetime.date(1970, 1, 2)
+FIRST, SECOND, THIRD = (datetime.date(1970, 1, day) for day in (1, 2, 3))
 
 # Scores 0.2 up to 30 °C, 0.5 (the cut itself) up to 40 °C and 0.8 above.
 THREE_STEPS = stepped([30, 40], [0.2, 0.5, 0.8])
@@ -73,12 +73,14 @@ def test_downsample_series(run):
 
 def test_anomaly_context(run):
     rows = series((1, 50), (2, 20), (3, 21), (4, None), (5, 55), (9e9, 22), (LIMIT, 60))
+    rows += series((-LIMIT - 1, 20), (-LIMIT, 50), sensor="b")
     assert_rows(
         run("anomaly_context", stored_results=rows + series((4.5, 1), sensor="A")),
         [
             ("a", 1, 50, None, None, 2, 20),
             ("a", 5, 55, 3, 21, 9e9, 22),
             ("a", LIMIT, 60, 9e9, 22, None, None),
+            ("b", -LIMIT, 50, None, None, None, None),
         ],
     )
 
@@ -91,10 +93,10 @@ def test_reporting_gaps(run):
 
 def test_temperature_drift(run):
     pool = {"normal_samples": list(enumerate([20, 20, 30, NAN])), "hot_samples": [(0, 50)]}
-    rows = series((0, 20), (DAY - 0.5, 50), (DAY, 30), (DAY + 1, None))
-    assert_rows(
-        run("temperature_drift", stored_results=rows, **pool), [(FIRST, 2, 0.25), (SECOND, 1, 0.5)]
-    )
+    rows = series((0, 20), (DAY - 0.5, 50), (DAY, 30), (DAY + 1, None), (2 * DAY, 10))
+    # The widest gap lies just below a reading on the first two days, and at it on the third.
+    expected = [(FIRST, 2, 0.25), (SECOND, 1, 0.5), (THIRD, 1, 1)]
+    assert_rows(run("temperature_drift", stored_results=rows, **pool), expected)
 
 
 def test_results_rollup(run):
@@ -148,6 +150,7 @@ def test_saved_filter_summaries(run):
         (("Last Hour", [], "Above 30°C", None, None, None), (True, 0, 0, None, None)),
         (("All Time", ["All", "a"], "Below 20°C", 0, 1, None), (True, 1, 0, 5, 5)),
         (("All Time", ["a", "a"], "Custom Range", 20, 30, None), (True, 2, 0, hour_ago, hour_ago)),
+        (("All Time", None, "Custom Range", 30, 30, None), (True, 1, 0, hour_ago, hour_ago)),
         (("All Time", None, "Custom Range", 30, 20, None), (True, 0, 0, None, None)),
         (("All Time", ["b"], "Custom Range", 30, None, "Normal Only"), (True, 2, 0, 5, 6)),
         (("All Time", None, "x", 0, 1, "Anomalies Only"), (True, 1, 1, *[hour_ago - 0.5] * 2)),
