@@ -68,6 +68,14 @@ def test_writes_that_lag_by_weeks_do_not_make_a_batch_read_the_weeks_between(spa
     assert_matches_sql(results[-1], "stream_write_latency", str(tmp_path))
 
 
+def test_an_hourly_refresh_leaves_no_scratch_files(spark, awkward_dir, tmp_path):
+    scratch = Path(shared_folder(spark))
+    earlier_files = set(scratch.rglob("*"))
+    summary = jobs()["refresh_hourly_rollup"](spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(summary, "refresh_hourly_rollup", awkward_dir)
+    assert set(scratch.rglob("*")) <= earlier_files
+
+
 def test_a_send_does_not_read_the_topic(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     readings = frame(spark, "sensor_readings", [(*key, 25.0) for key in HISTORY]).coalesce(1)

@@ -10,7 +10,7 @@ from thermoscope.operators.messages import has_key
 from thermoscope.operators.skew import Lookup
 from thermoscope.schemas import RESULT_COLUMNS, RESULT_KEY, WRITE_ORDER
 from thermoscope.sources.tables import KeyedTable
-from thermoscope.workspace import checkpoint
+from thermoscope.workspace import materialize, temporary_intermediates
 
 _SENSOR_HOUR = ["sensor_id", "hour_start"]
 _SCHEMA = (
@@ -36,10 +36,11 @@ class HourlySummary:
         and a repeated refresh changes nothing.
         """
         writes = _with_hour(writes.where(has_key()))
-        hours = Lookup(checkpoint(writes.select(*_SENSOR_HOUR).distinct()), _SENSOR_HOUR)
-        affected = hours.join(_with_hour(stored.select(*RESULT_COLUMNS)), "semi")
-        both = affected.unionByName(writes, allowMissingColumns=True)
-        self._write(last_per_key(both, RESULT_KEY, WRITE_ORDER), touched=True)
+        with temporary_intermediates(self.table.spark):
+            hours = Lookup(materialize(writes.select(*_SENSOR_HOUR).distinct()), _SENSOR_HOUR)
+            affected = hours.join(_with_hour(stored.select(*RESULT_COLUMNS)), "semi")
+            both = affected.unionByName(writes, allowMissingColumns=True)
+            self._write(last_per_key(both, RESULT_KEY, WRITE_ORDER), touched=True)
 
     def read(self) -> DataFrame:
         """The current summary. ``touched`` marks the hours that a refresh has written."""
