@@ -102,6 +102,45 @@ def test_a_leak_is_found_at_every_offset_without_a_join(spark):
     assert found == [(shift, item[0], 1.0) for shift, item in planted]
 
 
+def test_either_half_of_a_short_item_without_an_answer_is_a_leak(spark):
+    rng = random.Random(4)
+    items = [(size, prose(rng, size), None) for size in range(16, 33)]
+    rows, expected = [], []
+    for size, text, _ in items:
+        question, answer = text.split()[: size // 2], text.split()[size // 2 :]
+        rows += [(size, f"x {' '.join(question)} y"), (-size, f"x {' '.join(answer)} y")]
+        expected += [(size, size, 1.0, 0.0), (-size, size, 0.0, 1.0)]
+    docs, table = documents(spark, rows), item_table(spark, items)
+    leaks = find_leaks(docs, table).drop("text_hash", "bm25_share")
+    assert sorted(map(tuple, leaks.collect())) == sorted(expected)
+    assert drop_contaminated(docs, table).isEmpty()
+
+
+def test_retrieval_loses_nothing_that_verifying_every_pair_accepts(spark):
+    def has_leaked(item: list[str], text: str) -> bool:
+        def shared(n: int) -> list[int]:
+            return [i for i in range(len(item) - n + 1) if f" {' '.join(item[i : i + n])} " in text]
+
+        covered = {start + shift for start in shared(4) for shift in range(4)}
+        flags = [place in covered for place in range(len(item))]
+        parts = [flags[: len(item) // 2], flags[len(item) // 2 :], flags]
+        return any(len(part) >= 8 and sum(part) / len(part) >= 0.6 for part in parts)
+
+    rng = random.Random(5)
+    items = [prose(rng, rng.randrange(8, 90), rng.choice([2, 9, 5_000])).split() for _ in range(40)]
+    texts = []
+    for item in items * 10:
+        starts = rng.choices(range(len(item)), k=rng.randrange(1, 7))
+        pieces = [" ".join(item[start : start + rng.randrange(3, 16)]) for start in starts]
+        texts.append("".join(f" {piece} {'x ' * rng.randrange(120)}" for piece in pieces))
+    table = item_table(spark, [(i, " ".join(item), None) for i, item in enumerate(items)])
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), table).collect()
+    pairs = [(d, i) for d in range(len(texts)) for i in range(len(items))]
+    expected = [(d, i) for d, i in pairs if has_leaked(items[i], texts[d])]
+    assert sorted((row.doc_id, row.item_id) for row in leaks) == expected
+    assert len(expected) > 100
+
+
 def test_the_job_on_a_whole_export(spark, export_dir):
     def folded(table: str, key: str) -> list[tuple]:
         rows = stored_rows(export_dir, table, key, "text")

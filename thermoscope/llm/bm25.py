@@ -1,7 +1,7 @@
 """A BM25 inverted index that finds all entries above a threshold, by block-max WAND.
 
-Scores are divided by an entry's score for its own terms, so one threshold suits entries of any
-length: it is the share of an entry's weight that a query must supply.
+Scores are divided by an entry's score for its own terms, so a threshold is the share of an entry's
+weight that a query must supply. Each entry may have its own.
 
 Blocks are fixed ranges of entry numbers, as in Dimopoulos et al., "Optimizing Top-k Document
 Retrieval Strategies for Block-Max Indexes" (2013). The block bounds of many queries then add up
@@ -38,7 +38,7 @@ class Bm25Index:
         rarity = np.log(1 + (len(sizes) - n_having + 0.5) / (n_having + 0.5))
         damping = K1 * (1 - B + B * sizes[entry] / sizes.mean())
         weight = rarity[term] * frequency * (K1 + 1) / (frequency + damping)
-        self._list_starts = offsets_of(n_having)
+        self._list_starts, self._frequencies = offsets_of(n_having), frequency.astype(np.int32)
         self._entries, self._impacts = entry, weight / np.bincount(entry, weight)[entry]
         self._list_maxima = np.maximum.reduceat(self._impacts, self._list_starts[:-1])
 
@@ -52,18 +52,28 @@ class Bm25Index:
         term = np.searchsorted(self.vocabulary, words)
         return np.where(self.vocabulary.take(term, mode="clip") == words, term, -1)
 
+    def least_scores(self, n_matched: np.ndarray) -> np.ndarray:
+        """For each entry, a score reached by every query that matches so many of its places."""
+        entry = np.repeat(self._entries, self._frequencies)
+        shares = np.repeat(self._impacts / self._frequencies, self._frequencies)
+        order = np.lexsort((shares, entry))
+        is_lightest = ranges(0, np.bincount(entry)) < n_matched[entry[order]]
+        return np.bincount(entry[order], shares[order] * is_lightest)
+
     def search(
-        self, query: np.ndarray, term: np.ndarray, threshold: float
+        self, query: np.ndarray, term: np.ndarray, threshold: float | np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
-        """``(query, entry, score)`` for all scores from ``threshold`` up.
+        """``(query, entry, score)`` for all scores from ``threshold``, or the entry's own, up.
 
         The queries are given as pairs of a query number and a term number. Repeats count once.
         """
+        needs = np.broadcast_to(threshold, self.n_entries) - _ROUNDING
+        block_needs = np.minimum.reduceat(needs, np.arange(0, self.n_entries, self.block_entries))
         pairs = np.sort(query << 32 | term)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         query, term = pairs >> 32, pairs & 0xFFFFFFFF
         starts = np.append(np.flatnonzero(np.diff(query, prepend=-1)), len(query))
-        n_blocks = self.n_entries // self.block_entries + 1
+        n_blocks = len(block_needs)
         n_bounds = self._block_starts[term + 1] - self._block_starts[term]
         work = np.diff(offsets_of(n_bounds)[starts]) + n_blocks
         for first, end in even_runs(work, _BOUNDS_AT_ONCE):
@@ -73,12 +83,13 @@ class Bm25Index:
             bounds = np.bincount(
                 cells + self._blocks[places], self._block_maxima[places], (end - first) * n_blocks
             )
-            is_live = bounds.reshape(-1, n_blocks) >= threshold - _ROUNDING
+            is_live = bounds.reshape(-1, n_blocks) >= block_needs
             for i in np.flatnonzero(is_live.any(axis=1)):
                 low, high = starts[first + i], starts[first + i + 1]
-                live_blocks = np.flatnonzero(is_live[i]).tolist()
-                for entry, score in self._walk(term[low:high], live_blocks, threshold - _ROUNDING):
-                    yield int(query[low]), entry, score
+                live = np.flatnonzero(is_live[i]).tolist()
+                for entry, score in self._walk(term[low:high], live, block_needs[live].min()):
+                    if score >= needs[entry]:
+                        yield int(query[low]), entry, score
 
     def _walk(
         self, terms: np.ndarray, live_blocks: list[int], threshold: float

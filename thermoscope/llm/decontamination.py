@@ -1,9 +1,9 @@
 """Finding the training documents that contain a benchmark's questions or answers.
 
-The test items are indexed for BM25 in segments of at most ``SEGMENT_WORDS`` words. Every document
-is cut into passages that overlap by a segment, so a leaked segment lies whole in one of them, and
-every passage is a query. Retrieval ignores word order; each item that it returns is then verified
-by how much of its question and of its answer the document repeats word for word.
+The test items are indexed for BM25 with their word grams as terms, and every document is a query.
+Each item that it retrieves is then verified by how much of its question and of its answer the
+document repeats word for word. Both steps look at the same grams, and an item's threshold is the
+least score that a leak of it can have, so retrieval loses nothing that verification would accept.
 
 The index goes to the documents, so no text is shuffled.
 """
@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 from thermoscope.llm.bm25 import Bm25Index
 from thermoscope.llm.corpus import texts_of
 from thermoscope.llm.tasks import over_all_cores, per_text, share, text_slices
-from thermoscope.llm.words import Words, gram_hashes, ranges
+from thermoscope.llm.words import Words, gram_hashes
 
-SEGMENT_WORDS = 32
 MAX_INDEX_BYTES = 16 << 20
 
-_PASSAGE_STRIDE = 2 * SEGMENT_WORDS
 _ITEM_BYTES = 64
 _MEASURES = ["bm25_share", "question_overlap", "answer_overlap"]
 _LEAK_SCHEMA = "doc_id long, text_hash long, item_id long, " + ", ".join(
@@ -41,7 +39,6 @@ class LeakRules:
     """What counts as a leak. Words are compared without case and punctuation.
 
     Attributes:
-        min_bm25_share: how much of a segment's BM25 weight a passage needs to retrieve its item.
         gram_words: a word of an item is repeated if it lies in a run of this many of the item's
             words that the document has too.
         min_overlap: the share of repeated words from which a question, an answer or the two
@@ -50,14 +47,19 @@ class LeakRules:
             with the other, and a shorter item never leaks.
     """
 
-    min_bm25_share: float = 0.6
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
 
     def __post_init__(self):
-        if not 1 <= self.gram_words <= self.min_words or not 0 < self.min_bm25_share <= 1:
-            raise ValueError("Need 1 <= gram_words <= min_words and 0 < min_bm25_share <= 1.")
+        if not 1 <= self.gram_words <= self.min_words or not 0 < self.min_overlap <= 1:
+            raise ValueError("Need 1 <= gram_words <= min_words and 0 < min_overlap <= 1.")
+
+    def fewest_grams(self, n_words: int, n_asked: int) -> int:
+        """A lower bound on how many of an item's grams a document has if the item has leaked."""
+        shortest = min(n for n in (n_asked, n_words - n_asked, n_words) if n >= self.min_words)
+        n_repeated = next(n for n in range(shortest + 1) if n / shortest >= self.min_overlap)
+        return math.ceil(n_repeated / self.gram_words)
 
 
 def find_leaks(
@@ -70,9 +72,9 @@ def find_leaks(
 
     ``items`` has ``item_id, question, answer``. An item with a null or wordless answer is taken as
     a text to be continued: its first half is the question and its second half the answer. Returns
-    ``doc_id, text_hash, item_id``, the best ``bm25_share``, and the shares ``question_overlap`` and
-    ``answer_overlap``. Null and empty texts are clean, repeated items count once, and if either
-    table is empty so is the result.
+    ``doc_id, text_hash, item_id``, the ``bm25_share`` of the item's weight that the document has,
+    and the shares ``question_overlap`` and ``answer_overlap``. Null and empty texts are clean,
+    repeated items count once, and if either table is empty so is the result.
 
     An index holds about ``max_index_bytes`` of item text. A larger benchmark is split into several
     indexes, and the documents are read once for each.
@@ -128,22 +130,18 @@ class IndexedItems:
         items = items.sort_by([(name, "ascending") for name in items.column_names])
         self.rules = rules
         self._items: list[tuple[int | None, np.ndarray, int]] = []
-        self._item_of_segment: list[int] = []
-        segments = []
         fields = (_hashes_by_text(items[name].combine_chunks()) for name in ("question", "answer"))
         for item_id, question, answer in zip(items["item_id"].to_pylist(), *fields):
             words = np.concatenate([question, answer])
             if len(words) < rules.min_words:
                 continue
             n_asked = len(question) if len(answer) else len(words) // 2
-            own = [field for field in (question, answer) if len(field) >= rules.min_words]
-            for field in own or [words]:
-                parts = np.array_split(field, math.ceil(len(field) / SEGMENT_WORDS))
-                segments += parts
-                self._item_of_segment += [len(self._items)] * len(parts)
             self._items.append((item_id, words, n_asked))
-        sizes = np.array([len(segment) for segment in segments])
-        self._index = Bm25Index(np.concatenate(segments), sizes) if segments else None
+        self._index = None
+        if grams := [gram_hashes(words, rules.gram_words) for _, words, _ in self._items]:
+            self._index = Bm25Index(np.concatenate(grams), np.array(list(map(len, grams))))
+            fewest = [rules.fewest_grams(len(words), n_asked) for _, words, n_asked in self._items]
+            self._thresholds = self._index.least_scores(np.array(fewest))
 
     def have_leaks(self, texts: pa.Array) -> np.ndarray:
         """For each text, whether any item has leaked into it."""
@@ -168,22 +166,17 @@ class IndexedItems:
                     yield row, item_id, min(score, 1.0), _share(question), _share(answer)
 
     def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, float]]:
-        """By text and then by item, the best score of any passage for any segment."""
-        n_passages = -(-np.diff(bounds) // _PASSAGE_STRIDE)
-        row = np.repeat(np.arange(len(n_passages)), n_passages)
-        starts = bounds[row] + _PASSAGE_STRIDE * ranges(0, n_passages)
-        ends = np.minimum(starts + _PASSAGE_STRIDE + SEGMENT_WORDS - 1, bounds[row + 1])
-        terms = self._index.terms(hashes)
-        known = np.flatnonzero(terms >= 0)
-        first, end = np.searchsorted(known, [starts, ends])
-        query = np.repeat(np.arange(len(row)), end - first)
-        term = terms[known][ranges(first, end - first)]
-
-        best: dict[int, dict[int, float]] = {}
-        for passage, segment, score in self._index.search(query, term, self.rules.min_bm25_share):
-            scores, item_no = best.setdefault(int(row[passage]), {}), self._item_of_segment[segment]
-            scores[item_no] = max(score, scores.get(item_no, 0.0))
-        return best
+        """By text and then by item, the scores that are high enough for a leak."""
+        terms = self._index.terms(gram_hashes(hashes, self.rules.gram_words))
+        starts = np.flatnonzero(terms >= 0)
+        rows = np.searchsorted(bounds, starts, side="right") - 1
+        is_in_one_text = starts + self.rules.gram_words <= bounds[rows + 1]
+        query, term = rows[is_in_one_text], terms[starts[is_in_one_text]]
+
+        scores: dict[int, dict[int, float]] = {}
+        for row, item_no, score in self._index.search(query, term, self._thresholds):
+            scores.setdefault(row, {})[item_no] = score
+        return scores
 
 
 def _hashes_by_text(texts: pa.Array) -> list[np.ndarray]:
