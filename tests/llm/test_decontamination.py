@@ -116,6 +116,21 @@ def test_either_half_of_a_short_item_without_an_answer_is_a_leak(spark):
     assert drop_contaminated(docs, table).isEmpty()
 
 
+def test_thirteen_words_in_a_row_are_a_leak_anywhere_in_a_long_item(spark):
+    rng = random.Random(6)
+    items = [(size, prose(rng, size), None) for size in (59, 200)]
+    excerpts = [
+        (size, n_words, " ".join(text.split()[start : start + n_words]))
+        for size, text, _ in items
+        for n_words in (12, 13, 30, 55)
+        for start in range(size - n_words + 1)
+    ]
+    docs = documents(spark, [(i, f"x {text} y") for i, (*_, text) in enumerate(excerpts)])
+    leaks = find_leaks(docs, item_table(spark, items)).collect()
+    expected = [(i, size) for i, (size, n_words, _) in enumerate(excerpts) if n_words >= 13]
+    assert sorted((row.doc_id, row.item_id) for row in leaks) == expected
+
+
 def test_retrieval_loses_nothing_that_verifying_every_pair_accepts(spark):
     def has_leaked(item: list[str], text: str) -> bool:
         def shared(n: int) -> list[int]:
@@ -124,7 +139,7 @@ def test_retrieval_loses_nothing_that_verifying_every_pair_accepts(spark):
         covered = {start + shift for start in shared(4) for shift in range(4)}
         flags = [place in covered for place in range(len(item))]
         parts = [flags[: len(item) // 2], flags[len(item) // 2 :], flags]
-        return any(len(part) >= 8 and sum(part) / len(part) >= 0.6 for part in parts)
+        return bool(shared(13)) or any(len(p) >= 8 and sum(p) / len(p) >= 0.6 for p in parts)
 
     rng = random.Random(5)
     items = [prose(rng, rng.randrange(8, 90), rng.choice([2, 9, 5_000])).split() for _ in range(40)]

@@ -2,8 +2,9 @@
 
 The test items are indexed for BM25 with their word grams as terms, and every document is a query.
 Each item that it retrieves is then verified by how much of its question and of its answer the
-document repeats word for word. Both steps look at the same grams, and an item's threshold is the
-least score that a leak of it can have, so retrieval loses nothing that verification would accept.
+document repeats word for word, or by a long run of words that they share. Both steps look at the
+same grams, and an item's threshold is the least score that a leak of it can have, so retrieval
+loses nothing that verification would accept.
 
 The index goes to the documents, so no text is shuffled.
 """
@@ -45,21 +46,25 @@ class LeakRules:
             together have leaked.
         min_words: a shorter question or answer could recur by chance, so it only counts together
             with the other, and a shorter item never leaks.
+        run_words: so many consecutive words of an item are a leak, however long the item is.
     """
 
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
+    run_words: int = 13
 
     def __post_init__(self):
         if not 1 <= self.gram_words <= self.min_words or not 0 < self.min_overlap <= 1:
             raise ValueError("Need 1 <= gram_words <= min_words and 0 < min_overlap <= 1.")
+        if self.run_words < self.gram_words:
+            raise ValueError("Need gram_words <= run_words.")
 
     def fewest_grams(self, n_words: int, n_asked: int) -> int:
         """A lower bound on how many of an item's grams a document has if the item has leaked."""
         shortest = min(n for n in (n_asked, n_words - n_asked, n_words) if n >= self.min_words)
         n_repeated = next(n for n in range(shortest + 1) if n / shortest >= self.min_overlap)
-        return math.ceil(n_repeated / self.gram_words)
+        return min(math.ceil(n_repeated / self.gram_words), self.run_words - self.gram_words + 1)
 
 
 def find_leaks(
@@ -156,13 +161,15 @@ class IndexedItems:
         for row, scores in self._retrieve(hashes, words.bounds).items():
             own = hashes[words.bounds[row] : words.bounds[row + 1]]
             grams = set(gram_hashes(own, rules.gram_words).tolist())
+            runs = set(gram_hashes(own, rules.run_words).tolist())
             for item_no, score in scores.items():
                 item_id, item, n_asked = self._items[item_no]
                 is_shared = [gram in grams for gram in gram_hashes(item, rules.gram_words).tolist()]
                 is_repeated = np.convolve(is_shared, np.ones(rules.gram_words)) > 0
                 question, answer = is_repeated[:n_asked], is_repeated[n_asked:]
                 parts = [p for p in (question, answer, is_repeated) if len(p) >= rules.min_words]
-                if max(map(_share, parts)) >= rules.min_overlap:
+                has_run = not runs.isdisjoint(gram_hashes(item, rules.run_words).tolist())
+                if has_run or max(map(_share, parts)) >= rules.min_overlap:
                     yield row, item_id, min(score, 1.0), _share(question), _share(answer)
 
     def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, float]]:
