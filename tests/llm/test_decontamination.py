@@ -156,6 +156,19 @@ def test_retrieval_loses_nothing_that_verifying_every_pair_accepts(spark):
     assert len(expected) > 100
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_split(spark):
+    rng = random.Random(7)
+    openings = [prose(rng, 14) for _ in range(3)]
+    items = [(i, f"{rng.choice(openings)} {prose(rng, i, 3)}", None) for i in range(10, 40)]
+    docs, table = documents(spark, list(enumerate(openings))), item_table(spark, items + ITEMS)
+    whole, split = (
+        {(r.doc_id, r.item_id): r.bm25_share for r in leaks.collect()}
+        for leaks in (find_leaks(docs, table), find_leaks(docs, table, max_index_bytes=2_500))
+    )
+    assert len(whole) == len(items)
+    assert split == pytest.approx(whole)
+
+
 def test_the_job_on_a_whole_export(spark, export_dir):
     def folded(table: str, key: str) -> list[tuple]:
         rows = stored_rows(export_dir, table, key, "text")

@@ -10,6 +10,7 @@ in a few array operations, and cursors only walk for queries that leave some blo
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,10 +25,31 @@ _BOUNDS_AT_ONCE = 1 << 16
 _ROUNDING = 1e-9
 
 
-class Bm25Index:
-    """Entries numbered from 0, given as the hashes of their ``words`` end to end and ``sizes``."""
+class Collection(NamedTuple):
+    """The statistics of all entries, for an index that holds only some of them.
+
+    ``words`` are those of the index's words that several entries have, and ``n_having`` how many.
+    """
+
+    n_entries: int
+    mean_size: float
+    words: np.ndarray
+    n_having: np.ndarray
 
-    def __init__(self, words: np.ndarray, sizes: np.ndarray, block_entries: int = BLOCK_ENTRIES):
+
+class Bm25Index:
+    """Entries numbered from 0, given as the hashes of their ``words`` end to end and ``sizes``.
+
+    If they are part of a larger ``collection``, they score as they would in an index of all of it.
+    """
+
+    def __init__(
+        self,
+        words: np.ndarray,
+        sizes: np.ndarray,
+        block_entries: int = BLOCK_ENTRIES,
+        collection: Collection | None = None,
+    ):
         self.n_entries, self.block_entries = len(sizes), block_entries
         self.vocabulary, term = np.unique(words, return_inverse=True)
         postings = term * len(sizes) + np.repeat(np.arange(len(sizes)), sizes)
@@ -35,8 +57,11 @@ class Bm25Index:
         term, entry = np.divmod(postings, len(sizes))
 
         n_having = np.bincount(term)
-        rarity = np.log(1 + (len(sizes) - n_having + 0.5) / (n_having + 0.5))
-        damping = K1 * (1 - B + B * sizes[entry] / sizes.mean())
+        whole = collection or Collection(len(sizes), sizes.mean(), self.vocabulary, n_having)
+        n_in_whole = n_having.copy()
+        n_in_whole[self.terms(whole.words)] = whole.n_having
+        rarity = np.log(1 + (whole.n_entries - n_in_whole + 0.5) / (n_in_whole + 0.5))
+        damping = K1 * (1 - B + B * sizes[entry] / whole.mean_size)
         weight = rarity[term] * frequency * (K1 + 1) / (frequency + damping)
         self._list_starts, self._frequencies = offsets_of(n_having), frequency.astype(np.int32)
         self._entries, self._impacts = entry, weight / np.bincount(entry, weight)[entry]

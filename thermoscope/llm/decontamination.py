@@ -21,10 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoscope.llm.bm25 import Bm25Index
+from thermoscope.llm.bm25 import Bm25Index, Collection
 from thermoscope.llm.corpus import texts_of
 from thermoscope.llm.tasks import over_all_cores, per_text, share, text_slices
 from thermoscope.llm.words import Words, gram_hashes
+from thermoscope.workspace import materialize
 
 MAX_INDEX_BYTES = 16 << 20
 
@@ -82,7 +83,7 @@ def find_leaks(
     repeated items count once, and if either table is empty so is the result.
 
     An index holds about ``max_index_bytes`` of item text. A larger benchmark is split into several
-    indexes, and the documents are read once for each.
+    indexes, and the documents are read once for each. The result does not depend on the split.
     """
     texts = over_all_cores(texts_of(docs).select("doc_id", "text_hash", "text"))
     found = [_search(texts, index) for index in _shared_indexes(items, rules, max_index_bytes)]
@@ -111,7 +112,36 @@ def _shared_indexes(items: DataFrame, rules: LeakRules, max_index_bytes: int) ->
     n_indexes = max(math.ceil((items.agg(F.sum(size)).first()[0] or 0) / max_index_bytes), 1)
     index_no = F.pmod(F.xxhash64(*items.columns), n_indexes)
     parts = (items.where(index_no == i).distinct().toArrow() for i in range(n_indexes))
-    return [share(items.sparkSession, IndexedItems(part, rules)) for part in parts]
+    wholes = _collections(items, rules, index_no, n_indexes) if n_indexes > 1 else [None]
+    indexes = (IndexedItems(part, rules, whole) for part, whole in zip(parts, wholes))
+    return [share(items.sparkSession, index) for index in indexes]
+
+
+def _collections(
+    items: DataFrame, rules: LeakRules, index_no: Column, n_indexes: int
+) -> Iterator[Collection]:
+    """For each index, the whole benchmark's statistics. Only its own grams leave the cluster."""
+
+    def to_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = zip(_hashes_by_text(batch["question"]), _hashes_by_text(batch["answer"]))
+            grams = [gram_hashes(np.concatenate(pair), rules.gram_words) for pair in fields]
+            grams = pa.array([own.view(np.int64) for own in grams], pa.list_(pa.int64()))
+            yield batch.select(["index_no"]).append_column("grams", grams)
+
+    numbered, size = items.distinct().withColumn("index_no", index_no), F.size("grams")
+    entries = numbered.mapInArrow(to_grams, "index_no long, grams array<long>")
+    entries = materialize(entries.where(size + rules.gram_words > rules.min_words))
+    n_entries, mean_size = entries.agg(F.count("*"), F.avg(size)).first()
+    postings = entries.select("index_no", F.explode(F.array_distinct("grams")).alias("gram"))
+    counts = postings.groupBy("gram").agg(
+        F.count("*").alias("n"), F.collect_set("index_no").alias("indexes")
+    )
+    common = materialize(counts.where("n > 1"))
+    for i in range(n_indexes):
+        own = common.where(F.array_contains("indexes", i)).drop("indexes").toArrow()
+        grams = own["gram"].to_numpy().view(np.uint64)
+        yield Collection(n_entries, mean_size, grams, own["n"].to_numpy())
 
 
 def _search(texts: DataFrame, index: Broadcast) -> DataFrame:
@@ -131,7 +161,7 @@ def _search(texts: DataFrame, index: Broadcast) -> DataFrame:
 class IndexedItems:
     """Some items of a benchmark, indexed for retrieval and verification."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, rules: LeakRules, collection: Collection | None = None):
         items = items.sort_by([(name, "ascending") for name in items.column_names])
         self.rules = rules
         self._items: list[tuple[int | None, np.ndarray, int]] = []
@@ -144,7 +174,8 @@ class IndexedItems:
             self._items.append((item_id, words, n_asked))
         self._index = None
         if grams := [gram_hashes(words, rules.gram_words) for _, words, _ in self._items]:
-            self._index = Bm25Index(np.concatenate(grams), np.array(list(map(len, grams))))
+            sizes = np.array(list(map(len, grams)))
+            self._index = Bm25Index(np.concatenate(grams), sizes, collection=collection)
             fewest = [rules.fewest_grams(len(words), n_asked) for _, words, n_asked in self._items]
             self._thresholds = self._index.least_scores(np.array(fewest))
 
