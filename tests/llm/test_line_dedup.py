@@ -5,6 +5,7 @@ import re
 import string
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 
 import pytest
 
@@ -28,14 +29,22 @@ def lines_and_sentences(text: str) -> list[tuple]:
 
 
 def by_brute_force(rows: list[tuple], min_chars: int) -> Counter:
-    seen, results = {}, Counter()
-    for doc_id, text in rows:
-        removed = set()
+    def units(text: str | None) -> Iterator[tuple]:
         for start, end in lines_and_sentences(text or ""):
             folded = unicodedata.normalize("NFKC", text[start:end]).casefold()
-            normal = " ".join(re.findall(rf"[^{re.escape(string.punctuation)} \t-\r]+", folded))
+            if words := re.findall(rf"[^{re.escape(string.punctuation)} \t-\r]+", folded):
+                yield start, end, " ".join(words)
+
+    places = {(normal, row, start) for row in rows for start, _, normal in units(row[1])}
+    counts = Counter(normal for normal, *_ in places)
+    seen, first_ids, results = {}, {}, Counter()
+    for doc_id, text in rows:
+        is_copy = first_ids.setdefault(text, doc_id) != doc_id and any(units(text))
+        removed = set(range(len(text))) if is_copy else set()
+        for start, end, normal in units(text):
             place = (doc_id, text, start)
-            if seen.setdefault(normal, place) != place and len(normal) >= min_chars:
+            is_chance = len(normal) < min_chars and counts[normal] <= 2
+            if seen.setdefault(normal, place) != place and not is_chance:
                 removed.update(range(start, end))
         results[samples.without(doc_id, text, removed)] += 1
     return results
@@ -61,6 +70,14 @@ def test_a_passage_in_the_middle_of_a_line_goes_sentence_by_sentence(spark):
     ]
 
 
+def test_short_lines_go_when_frequent_or_in_a_copied_document(spark):
+    rows = [(i, f"Page {i}\nRead more\n}}") for i in range(3)]
+    rows += [(3, "Is it?\nYes."), (4, "Was it?\nYes."), (5, "Hi\n\nBye"), (6, "Hi\n\nBye")]
+    result = remove_repeated_units(documents(spark, [*rows, rows[3], rows[4]]))
+    changed = {1: "Page 1\n}", 2: "Page 2\n}", 6: ""}
+    assert sorted(row[:2] for row in cut_rows(result)) == sorted((dict(rows) | changed).items())
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     rows = [(1, "one two\nthree\n\nfour"), (2, "one\ntwo three\n \n\nthree\n\nfour five")]
     result = remove_repeated_units(documents(spark, rows), "paragraph", min_chars=1)

@@ -23,10 +23,12 @@ from thermoscope.workspace import materialize
 
 MIN_UNIT_CHARS = 30
 MIN_SENTENCE_CHARS = 40
+MAX_CHANCE_COUNT = 2
 
 # What ends a unit: a line feed, or one that is followed by blank lines.
 UNIT_ENDS = {"line": r"\n", "paragraph": r"\n\s*\n"}
 
+_WHOLE_TEXT_SEED = 1
 _SENTENCE_END = re.compile(r"[.!?][ \t]+|[。！？]")
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -36,13 +38,16 @@ def remove_repeated_units(
     unit: str = "line",
     min_chars: int = MIN_UNIT_CHARS,
     sentence_chars: int | None = MIN_SENTENCE_CHARS,
+    max_chance_count: int = MAX_CHANCE_COUNT,
 ) -> DataFrame:
     """Keep only the earliest occurrence of every ``"line"`` or ``"paragraph"`` in the corpus.
 
     Units are equal if their ``normal_form`` is. Occurrences rank by document and then by offset,
     so a unit also counts as repeated within its own document. A removed unit takes the line
-    breaks that end it along. Units whose normal form is shorter than ``min_chars`` always stay,
-    since a closing brace or a "Yes." recurs without having been copied.
+    breaks that end it along. A "Yes." can recur without having been copied, so a unit whose normal
+    form is shorter than ``min_chars`` stays while the corpus has it at most ``max_chance_count``
+    times. Units of only punctuation and white space are layout and stay too. A later exact copy of
+    a text with words goes whole, short units and layout included.
 
     Inside a unit, each sentence of at least ``sentence_chars`` is a further unit, together with
     any shorter ones just before it. With ``None``, only whole lines or paragraphs are compared.
@@ -54,9 +59,17 @@ def remove_repeated_units(
     texts = texts_of(docs)
     units = materialize(unit_digests(docs, unit, min_chars, sentence_chars))
     place = F.struct(*KEY, "start")
-    # Each task reduces a digest to one row, so the most frequent line is no larger than any other.
-    seen = units.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    repeated = seen.where("n > 1").drop("n")
+
+    def more_often_than(count: int, occurrences: DataFrame) -> DataFrame:
+        # Each task reduces a digest to one row, so the most frequent line is no larger than others.
+        seen = occurrences.groupBy("digest")
+        seen = seen.agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+        return seen.where(F.col("n") > count).drop("n")
+
+    # Rows equal in id and text are one document, and must not make its short units look frequent.
+    short, long = units.where("is_short").distinct(), units.where("not is_short")
+    repeated = more_often_than(1, long).union(more_often_than(max_chance_count, short))
+    units = units.drop("is_short")
     later = Shards(units, ["digest"]).join(units, repeated).where(place != F.col("earliest"))
     return cut_spans(texts.dropDuplicates(KEY), later)
 
@@ -64,7 +77,7 @@ def remove_repeated_units(
 def unit_digests(
     docs: DataFrame, unit: str, min_chars: int, sentence_chars: int | None
 ) -> DataFrame:
-    """``KEY, start, end`` and the 128-bit ``digest`` of every unit that is long enough."""
+    """``KEY, start, end, is_short`` and 128-bit ``digest`` of every unit and text with words."""
     if unit not in UNIT_ENDS:
         raise ValueError(f"The unit must be one of {sorted(UNIT_ENDS)}, not {unit!r}.")
     unit_end = re.compile(UNIT_ENDS[unit])
@@ -73,22 +86,31 @@ def unit_digests(
         for batch in text_slices(batches):
             units = []
             for row, text in enumerate(batch["text"].fill_null("").to_pylist()):
+                own = {}
                 for start, end in _unit_spans(text, unit_end, sentence_chars):
-                    normal = normal_form(text[start:end])
-                    if normal and len(normal) >= min_chars:
-                        units.append((row, start, end, xxhash.xxh3_128_digest(normal.encode())))
+                    # A line and its only sentence with words are one occurrence.
+                    if normal := normal_form(text[start:end]):
+                        own.setdefault((start, normal), end)
+                for (start, normal), end in own.items():
+                    hashed = xxhash.xxh3_128_digest(normal.encode())
+                    units.append((row, start, end, len(normal) < min_chars, hashed))
+                if own:
+                    hashed = xxhash.xxh3_128_digest(text.encode(), _WHOLE_TEXT_SEED)
+                    units.append((row, 0, len(text), False, hashed))
             if units:
-                rows, starts, ends, digests = zip(*units)
+                rows, starts, ends, are_short, digests = zip(*units)
                 yield (
                     batch.select(KEY)
                     .take(pa.array(rows))
                     .append_column("start", pa.array(starts, pa.int32()))
                     .append_column("end", pa.array(ends, pa.int32()))
+                    .append_column("is_short", pa.array(are_short, pa.bool_()))
                     .append_column("digest", pa.array(digests, pa.binary()))
                 )
 
     texts = over_all_cores(texts_of(docs).select(*KEY, "text"))
-    return texts.mapInArrow(digest, f"{KEY_SCHEMA}, start int, end int, digest binary")
+    schema = f"{KEY_SCHEMA}, start int, end int, is_short boolean, digest binary"
+    return texts.mapInArrow(digest, schema)
 
 
 def normal_form(unit: str) -> str:
