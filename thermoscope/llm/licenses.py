@@ -4,6 +4,7 @@ Wordings are compared with templates by the cosine of sparse TF-IDF vectors over
 pairs. Everything is built-in SQL, and only the notices, not the files, are shuffled.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from thermoscope.workspace import materialize
 MIN_SIMILARITY = 0.6
 MAX_TEMPLATE_CHARS = 4 << 20
 
-# Word stems, in lower case, of which almost every line of a licence notice has one.
+# Word stems, in lower case, by which a licence notice is located. They do not limit what is scored.
 NOTICE_CUES = (
     *("licens", "licenc", "copyright", "rights", "public domain", "permi", "distribut"),
     *("software", "warrant", "liab", "damage", "condition"),
@@ -28,6 +29,10 @@ LICENSE_FILE_NAME = (
 )
 
 _MAX_LINES_BETWEEN_CUES = 2
+# Indentation, comment marks and the holder's name make a notice longer than its template.
+_LAYOUT_FACTOR = 3
+_CUE = f"(?:{'|'.join(NOTICE_CUES)})"
+_COMMENT_BLOCK = r"(?md)^[ \t]*+/\*(?s:.*?)(?:\*/|\z)|(?:^[ \t]*+(?:#|//|--|;|%).*+\n?)++"
 _SENTENCE_END = r"(?<=[.!?])\s"
 _PARAGRAPH_END = r"\n\s*\n"
 
@@ -115,7 +120,8 @@ def _own_licenses(
     commonest notice is spread over all tasks.
     """
     whole_and_parts = F.explode(F.array_union(F.array("text"), F.split("text", _PARAGRAPH_END)))
-    uses = _headers(files).union(files.where("is_license_file").select(*KEY, whole_and_parts))
+    license_files = files.where("is_license_file").select(*KEY, whole_and_parts)
+    uses = _headers(files, templates).union(license_files)
     labels = {"wording_id": F.md5("wording"), "salt": _salt(uses, *KEY)}
     uses = materialize(uses.withColumns(labels))
     distinct = uses.select("wording_id", "wording").distinct()
@@ -131,23 +137,27 @@ def _own_licenses(
     return matched.groupBy(*KEY).agg(F.min("match").alias("match"))
 
 
-def _headers(files: DataFrame) -> DataFrame:
-    """``KEY, wording`` for each run of nearby lines with a cue, and each of their sentences."""
-    lower = files.select(*KEY, F.lower("text").alias("text"))
-    lines = lower.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(_has_cue(F.col("line"))).distinct()
+def _headers(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """``KEY, wording`` for each stretch of text that may be a notice, with all of its lines.
 
-    in_file = Window.partitionBy(*KEY).orderBy("line_no")
-    n_between = F.col("line_no") - F.lag("line_no").over(in_file) - 1
-    runs = (
-        lines.withColumn("is_apart", n_between > _MAX_LINES_BETWEEN_CUES)
-        .withColumn("run_no", F.count_if("is_apart").over(in_file))
-        .groupBy(*KEY, "run_no")
-        .agg(F.sort_array(F.array_agg(F.struct("line_no", "line"))).line.alias("lines"))
-    )
-    sentences = F.flatten(F.transform("lines", lambda line: F.split(line, _SENTENCE_END)))
-    wordings = F.array_append(F.filter(sentences, _has_cue), F.array_join("lines", "\n"))
-    return runs.select(*KEY, F.explode(F.array_distinct(wordings)).alias("wording"))
+    These are the comment blocks with a cue, and the runs from one line with a cue to the last that
+    follows at no more than the distances found in the templates, however the lines are wrapped.
+    Since either may hold more than one notice, close runs and their sentences count as well.
+    """
+
+    def found(pattern: str) -> Column:
+        return F.regexp_extract_all("text", F.lit(pattern), 0)
+
+    def runs(gap: str) -> Column:
+        return found(f"(?md)^.*?{_CUE}.*+(?:{gap}{_CUE}.*+)*+")
+
+    widest = max(len(gap) for _, wording in templates for gap in re.split(_CUE, wording.lower()))
+    wide = runs(f"(?s:.{{0,{_LAYOUT_FACTOR * widest}}}?)")
+    close = runs(rf"(?:\n.*+){{0,{_MAX_LINES_BETWEEN_CUES}}}?\n.*?")
+    sentences = F.flatten(F.transform(close, lambda run: F.split(run, rf"\n|{_SENTENCE_END}")))
+    wordings = F.filter(F.concat(found(_COMMENT_BLOCK), wide, close, sentences), _has_cue)
+    lower = files.select(*KEY, F.lower("text").alias("text")).where(_has_cue(F.col("text")))
+    return lower.select(*KEY, F.explode(F.array_distinct(wordings)).alias("wording"))
 
 
 def _with_nearest_license_file(files: DataFrame) -> DataFrame:
@@ -180,7 +190,7 @@ def _salt(rows: DataFrame, *columns: str) -> Column:
 
 
 def _has_cue(text: Column) -> Column:
-    return text.rlike("|".join(NOTICE_CUES))
+    return text.rlike(_CUE)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
