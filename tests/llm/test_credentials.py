@@ -73,6 +73,15 @@ def test_weak_parts_count_only_with_a_complement_nearby_in_their_scope(spark):
     assert unlinked == [4, 5]
 
 
+def test_a_long_token_does_not_separate_the_parts_of_a_profile(spark):
+    profile = "[x]\naws_access_key_id = {}\naws_session_token = {}\naws_secret_access_key = {}"
+    rows = [(n, profile.format(ACCESS_ID, "MadeUpTest" * n, KEY)) for n in (10, 40, 90, 500)]
+    apart = (0, f"{ACCESS_ID} token={'MadeUpTest' * 40}{' ' * 200}{KEY}")
+    redacted = dict(row[:2] for row in redact_secrets(documents(spark, [*rows, apart])).collect())
+    assert redacted.pop(0).endswith(KEY)
+    assert redacted == {n: profile.format(*["<REDACTED>"] * 3) for n, _ in rows}
+
+
 def test_redaction_replaces_values_once_and_leaves_the_rest(spark):
     changes = {
         f'🙂 token = "{HEX}" stays': '🙂 token = "<REDACTED>" stays',

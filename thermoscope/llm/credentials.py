@@ -67,10 +67,11 @@ def find_secrets(docs: DataFrame, link_chars: int = LINK_CHARS) -> DataFrame:
     """One row for each strong match of ``RULES``, and for each weak one that is linked.
 
     Two parts are linked if their roles are complementary, they start in the same scope, and at
-    most ``link_chars`` characters lie between them. Returns ``doc_id, text_hash, rule_no, kind,
-    role, is_weak, is_linked`` and the code point offsets ``start, value_start, end`` of the whole
-    match, end exclusive. Null and empty texts have no matches, rows equal in id and text are
-    reported once, and an empty table gives no rows.
+    most ``link_chars`` characters that belong to no match lie between them. So a long token does
+    not separate the parts around it. Returns ``doc_id, text_hash, rule_no, kind, role, is_weak,
+    is_linked`` and the code point offsets ``start, value_start, end`` of the whole match, end
+    exclusive. Null and empty texts have no matches, rows equal in id and text are reported once,
+    and an empty table gives no rows.
     """
     if link_chars < 0:
         raise ValueError("The linking distance cannot be negative.")
@@ -128,7 +129,10 @@ def redact_secrets(
 
 
 def _parts(texts: DataFrame) -> DataFrame:
-    """Every match with its offsets and the number of its ``scope``. No text is shuffled."""
+    """Every match with its offsets, ``scope`` number and ``place``. No text is shuffled.
+
+    The place is the number of characters before the match that belong to no match.
+    """
     # Exploding a one-element array keeps the optimizer from copying the searches into the filter.
     matches = F.concat(*(_matches(rule, rule_no) for rule_no, rule in enumerate(RULES)))
     searched = texts.select("*", F.explode(F.array(matches)).alias("matches"))
@@ -141,6 +145,9 @@ def _parts(texts: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*KEY, "rule_no").orderBy("match_no")
     end = F.sum(F.col("gap_chars") + F.col("match_chars")).over(in_order).cast("int")
     is_break = F.col("role") == SCOPE_BREAK
+    by_start = Window.partitionBy(*KEY).orderBy("start")
+    covered = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    n_unmatched = F.greatest(F.col("start") - F.coalesce(covered, F.lit(0)), F.lit(0))
     return (
         steps.distinct()
         .withColumn("end", end)
@@ -151,8 +158,11 @@ def _parts(texts: DataFrame) -> DataFrame:
             (F.col("end") - F.col("match_chars")).alias("start"),
             (F.col("end") - F.col("value_chars")).alias("value_start"),
         )
-        .withColumn("scope", F.count_if(is_break).over(Window.partitionBy(*KEY).orderBy("start")))
+        .withColumn("scope", F.count_if(is_break).over(by_start))
         .where(~is_break)
+        .withColumn("n_unmatched", n_unmatched)
+        .withColumn("place", F.sum("n_unmatched").over(by_start))
+        .drop("n_unmatched")
     )
 
 
@@ -186,20 +196,17 @@ def _matches(rule: Rule, rule_no: int) -> Column:
 def _with_complement(parts: DataFrame, link_chars: int) -> DataFrame:
     """The parts that have a complementary one within reach, some of them more than once.
 
-    This is an interval join on cells of the text. Matches of one rule do not overlap, so a cell
-    holds a bounded number of parts however long its document is.
+    This is an interval join on cells of places. Complements at one place count once, so a cell
+    holds a bounded number of them however long its document is.
     """
 
     def in_cells(reach: int, is_secret: Column) -> DataFrame:
-        first, last = (
-            F.floor(edge / (link_chars + 1))
-            for edge in (F.col("start") - reach, F.col("end") + reach)
-        )
+        first, last = (F.floor((F.col("place") + by) / (link_chars + 1)) for by in (-reach, reach))
         return parts.withColumns({"cell": F.explode(F.sequence(first, last)), "side": is_secret})
 
     meeting = [*KEY, "scope", "cell", "side"]
     own = in_cells(link_chars, F.col("role") == SECRET).alias("own")
-    other = in_cells(0, F.col("role") != SECRET).alias("other")
+    other = in_cells(0, F.col("role") != SECRET).select(*meeting, "place").distinct().alias("other")
     same_cell = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in meeting]
-    gap = F.greatest("own.start", "other.start") - F.least("own.end", "other.end")
+    gap = F.abs(F.col("own.place") - F.col("other.place"))
     return own.join(other, [*same_cell, gap <= link_chars], "semi")
