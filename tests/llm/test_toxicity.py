@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows
-from thermoscope.llm import jobs
+from thermoscope.llm import jobs, toxicity
 from thermoscope.llm.text_cnn import CnnSettings, TextCnn
 from thermoscope.llm.toxicity import ToxicityFilter, TrainingSample, calibrate_thresholds
 
@@ -81,7 +81,8 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     langs, scores, labels = zip(*rows)
     table = spark.createDataFrame(pa.table({"lang": langs, "score": scores, "toxic": labels}))
     thresholds = dict(calibrate_thresholds(table, min_labels=3).collect())
-    assert thresholds == {"low": 0.3, "high": 0.8, "usual": 0.5}
+    towards_pooled = pytest.approx(0.1 / 3 + 0.8 * 2 / 3)
+    assert thresholds == {"low": 0.3, "high": 0.8, "usual": 0.5, "rare": towards_pooled}
 
     # An untrained network scores every text one half.
     undecided = ToxicityFilter(TextCnn(SMALL), thresholds)
@@ -91,6 +92,23 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert [row.lang for row in undecided.drop_toxic(docs).collect()] == ["high"]
 
 
+def test_every_label_calibrates_with_a_score_that_training_has_not_flattered(spark, monkeypatch):
+    scores = []
+
+    def recording(table):
+        scores.extend(table.collect())
+        return calibrate_thresholds(table)
+
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", recording)
+    rng = random.Random(3)
+    rows = [(i, prose(rng, 30), "en" if i > 5 else "fr") for i in range(200)]
+    # The labels have nothing to do with the texts, so only a network that saw them can know them.
+    labels = label_table(spark, [(i, i % 2) for i in range(200)])
+    trained = ToxicityFilter.train(documents(spark, rows, "lang"), labels, settings=SMALL)
+    assert len(scores) == 200 and set(trained.thresholds) == {"en", "fr"}
+    assert np.mean([(row.score >= 0.5) == row.toxic for row in scores]) < 0.65
+
+
 def test_a_saved_network_is_small_and_scores_the_same():
     texts = [text for _, text in insulting_rows(100)]
     model, _ = fitted(texts, [int(i % 4 == 0) for i in range(100)], CnnSettings())

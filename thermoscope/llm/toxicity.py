@@ -7,11 +7,12 @@ document with conflicting labels counts as toxic. A score depends on the text al
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoscope.llm.corpus import texts_of
@@ -25,6 +26,7 @@ DEFAULT_THRESHOLD = 0.5
 MIN_CALIBRATION_LABELS = 20
 
 _THRESHOLD_STEPS = 100
+_NO_FOLD = -1
 _SAVED_SCHEMA = "settings string, thresholds string, weights binary"
 
 
@@ -37,12 +39,15 @@ class TrainingSample:
         max_words: the most words; documents are taken whole, until the next would exceed this.
         calibration_every: one labelled id in this many is never fitted, so that thresholds are
             chosen on scores that training has not flattered.
+        calibration_folds: the fitted texts get such scores too, from this many further networks
+            that each leave out one fold of them.
     """
 
     max_toxic: int = 4_000
     max_clean: int = 8_000
     max_words: int = 10_000_000
     calibration_every: int = 10
+    calibration_folds: int = 4
 
     def is_set_aside(self) -> Column:
         """Whether ``doc_id`` is kept for calibration."""
@@ -69,11 +74,12 @@ class ToxicityFilter:
         sample: TrainingSample = TrainingSample(),
         settings: CnnSettings = CnnSettings(),
     ) -> "ToxicityFilter":
-        """Fit the network on the ``sample``, and the thresholds on all labels set aside."""
-        model = train_classifier(docs, labels, sample, settings)
-        set_aside = Lookup(materialize(_clean(labels).where(sample.is_set_aside())), ["doc_id"])
-        labelled = set_aside.join(texts_of(docs, _lang(docs).alias("lang")))
-        scores = labelled.select("lang", "toxic", _score(docs.sparkSession, model).alias("score"))
+        """Fit the network on the ``sample``, and the thresholds on all labels."""
+        networks = _cross_fit(docs, labels, sample, settings, sample.calibration_folds)
+        known = Lookup(materialize(_clean(labels)), ["doc_id"])
+        labelled = known.join(texts_of(docs, _lang(docs).alias("lang")))
+        score = _score(docs.sparkSession, networks).alias("score")
+        model, scores = networks.model, labelled.select("lang", "toxic", score)
         return cls(model, dict(calibrate_thresholds(scores).collect()))
 
     def save(self, spark: SparkSession, location: str) -> None:
@@ -111,6 +117,24 @@ class ToxicityFilter:
         return F.coalesce(own, F.lit(DEFAULT_THRESHOLD))
 
 
+@dataclass(frozen=True)
+class _CrossFit:
+    """A network, the hashes of its sample's texts, and for each fold a network without that."""
+
+    model: TextCnn
+    sampled: np.ndarray
+    without_fold: list[TextCnn]
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """Each text's score from a network that was not fitted on it, if possible ``model``."""
+        hashes, scores = _text_hashes(texts), np.zeros(len(texts))
+        folds = np.where(np.isin(hashes, self.sampled), hashes % len(self.without_fold), _NO_FOLD)
+        for fold, network in enumerate([self.model, *self.without_fold], _NO_FOLD):
+            if len(rows := np.flatnonzero(folds == fold)):
+                scores[rows] = network.score(texts.take(rows))
+        return scores
+
+
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
@@ -122,6 +146,12 @@ def train_classifier(
     Its bias is then corrected for the different rates at which the two labels were sampled.
     Without any toxic example it scores every text low.
     """
+    return _cross_fit(docs, labels, sample, settings, n_folds=0).model
+
+
+def _cross_fit(
+    docs: DataFrame, labels: DataFrame, sample: TrainingSample, settings: CnnSettings, n_folds: int
+) -> _CrossFit:
     ids = texts_of(docs).select("doc_id").distinct()
     usable = materialize(_clean(labels).where(~sample.is_set_aside()).join(ids, "doc_id"))
     n_usable = dict(usable.groupBy("toxic").count().collect())
@@ -133,28 +163,49 @@ def train_classifier(
     )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = TextCnn(settings).fit(*_examples(batches, settings, sample.max_words))
+        if (first := next(batches, None)) is None:
+            return
+        left_out, sampled = first["left_out"][0].as_py(), []
+
+        def own_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+            sampled.extend(hashes := _text_hashes(batch["text"]))
+            return batch if left_out == _NO_FOLD else batch.filter(hashes % n_folds != left_out)
+
+        examples = _examples(map(own_rows, chain([first], batches)), settings, sample.max_words)
+        model = TextCnn(settings).fit(*examples)
         model.bias += np.log(weights[1] / weights[0])
-        yield pa.record_batch({"model": [model.to_bytes()]})
+        result = {"left_out": [left_out], "model": [model.to_bytes()], "sampled": [sampled]}
+        yield pa.record_batch(result)
 
     chosen = texts_of(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
     distinct = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    in_one_task = distinct.repartition(1).sortWithinPartitions(F.xxhash64("text"))
-    fitted = in_one_task.mapInArrow(fit, "model binary").collect()
+    folds = list(range(_NO_FOLD, n_folds))
+    copies = distinct.withColumn("left_out", F.explode(F.lit(folds)))
+    task_each = copies.repartitionById(len(folds), F.col("left_out") - _NO_FOLD)
+    in_order = task_each.sortWithinPartitions(F.xxhash64("text"))
+    fits = in_order.mapInArrow(fit, "left_out long, model binary, sampled array<long>")
+    fitted = {row.left_out: row for row in fits.collect()}
     if not fitted:
-        return TextCnn(settings).fit([], np.zeros(0))
-    return TextCnn.from_bytes(settings, fitted[0].model)
+        untaught = TextCnn(settings).fit([], np.zeros(0))
+        return _CrossFit(untaught, np.zeros(0, np.int64), [untaught] * n_folds)
+    model, *others = (TextCnn.from_bytes(settings, fitted[fold].model) for fold in folds)
+    return _CrossFit(model, np.array(fitted[_NO_FOLD].sampled, np.int64), others)
 
 
 def calibrate_thresholds(scores: DataFrame, min_labels: int = MIN_CALIBRATION_LABELS) -> DataFrame:
-    """``lang, threshold`` for each language with at least ``min_labels`` scores of either label.
+    """``lang, threshold`` for each language in ``scores``, which has ``lang, toxic, score``.
 
-    ``scores`` has ``lang, toxic, score``. The threshold is the hundredth with the best F1 over all
-    of the language's rows, and among equals the one nearest to ``DEFAULT_THRESHOLD``. It is read
-    from a histogram, so a language has a hundred rows however many documents it has.
+    A language's own threshold is the hundredth with the best F1 over all of its rows, and among
+    equals the one nearest to ``DEFAULT_THRESHOLD``. With fewer than ``min_labels`` of either label
+    it is shrunk in proportion towards the threshold of all rows pooled, and that likewise towards
+    the default. It is read from a histogram, so a language has a hundred rows however many
+    documents it has.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
-    histogram = scores.groupBy("lang", step.alias("step")).agg(
+    # Every row also counts for the null language, which stands for the pool.
+    with_pool = F.explode(F.array_distinct(F.array("lang", F.lit(None))))
+    steps = scores.select("toxic", step.alias("step"), with_pool.alias("lang"))
+    histogram = steps.groupBy("lang", "step").agg(
         F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean")
     )
     cuts = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)))
@@ -169,14 +220,25 @@ def calibrate_thresholds(scores: DataFrame, min_labels: int = MIN_CALIBRATION_LA
         )
     )
     merit = F.struct("f1", -F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
-    return (
-        outcomes.where(F.col("lang").isNotNull() & (F.col("n_rarer") >= min_labels))
-        .groupBy("lang")
-        .agg(F.max_by("threshold", merit).alias("threshold"))
+    best = outcomes.groupBy("lang").agg(
+        F.max_by("threshold", merit).alias("own"),
+        F.least(F.max("n_rarer") / max(min_labels, 1), F.lit(1.0)).alias("trust"),
     )
 
+    def shrunk(towards: Column) -> Column:
+        return F.round(towards + F.col("trust") * (F.col("own") - towards), 9)
+
+    is_pool = F.col("lang").isNull()
+    pooled = F.max(F.when(is_pool, shrunk(F.lit(DEFAULT_THRESHOLD)))).over(Window.partitionBy())
+    return best.select("lang", shrunk(pooled).alias("threshold")).where(~is_pool)
+
+
+def _text_hashes(texts: pa.Array) -> np.ndarray:
+    digests = (blake2b((text.as_py() or "").encode(), digest_size=8).digest() for text in texts)
+    return np.frombuffer(b"".join(digests), "<i8")
+
 
-def _score(spark: SparkSession, model: TextCnn) -> Column:
+def _score(spark: SparkSession, model: TextCnn | _CrossFit) -> Column:
     shared_model = share(spark, model)
     return per_text(lambda texts: shared_model.value.score(texts), "double")
 
