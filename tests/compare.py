@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, or with rows that a test works out itself."""
 
 import datetime
+import json
 import math
 import re
 from collections.abc import Callable, Iterable
@@ -56,6 +57,18 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the action's tasks read from files and caches, by an event log of its own."""
+    counts = re.findall(r'"Input Metrics":{[^}]*"Records Read":(\d+)', _event_log(spark, action))
+    return sum(map(int, counts))
+
+
+def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that one of the action's tasks gets from a shuffle."""
+    events = map(json.loads, _event_log(spark, action).splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
+def _event_log(spark: SparkSession, action: Callable[[], object]) -> str:
     context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(work_folder(spark, "log"))
     folder.mkdir()
     settings = context.getConf()
@@ -72,8 +85,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     finally:
         context.removeSparkListener(logger)
         logger.stop()
-    counts = re.findall(r'"Input Metrics":{[^}]*"Records Read":(\d+)', (folder / "log").read_text())
-    return sum(map(int, counts))
+    return (folder / "log").read_text()
 
 
 def utc(epoch_s: float) -> datetime.datetime:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import fleet
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, most_rows_in_a_task, rows_of
 from tests.fleet import NOW, frame
-from thermoscope.operators import saved_selections, skew, throttling
+from thermoscope.operators import ordered, saved_selections, skew, throttling
 from thermoscope.operators.baselines import clipped_baselines
 from thermoscope.operators.ordered import Series, following, previous, running_sum
 from thermoscope.operators.regimes import find_regimes
@@ -28,6 +28,25 @@ def skewed(spark):
     return spark.range(N_ROWS).selectExpr(f"{key} AS key", "id")
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(skewed, tmp_path_factory) -> str:
+    """Results with two heavy sensors, in which a temperature lasts for twelve readings."""
+    folder = tmp_path_factory.mktemp("crowded")
+    skewed.selectExpr(
+        "coalesce(key, 'busy') AS sensor_id",
+        "double(id) AS epoch_s",
+        "double(id DIV 12 % 50) AS temperature",
+        "id % 1000 < 300 AS is_anomaly",
+    ).write.parquet(str(folder / "stored_results.parquet"))
+    return str(folder)
+
+
+def assert_right_in_small_tasks(spark, job: str, data_dir: str, monkeypatch) -> None:
+    monkeypatch.setattr(ordered, "TASK_ROWS", 3_000)
+    result = jobs()[job](spark, data_dir)
+    assert most_rows_in_a_task(spark, lambda: assert_matches_sql(result, job, data_dir)) < 9_000
+
+
 def largest_group(rows, *group) -> int:
     return rows.groupBy(*group).count().agg(F.max("count")).first()[0]
 
@@ -38,6 +57,11 @@ def test_no_slice_or_shard_holds_much_of_the_table(skewed):
     assert largest_group(Shards(skewed, ["key"]).salt(skewed), "key", "shard_no") < N_ROWS / 15
 
 
+@pytest.mark.parametrize("job", ["stuck_sensor_runs", "anomaly_episodes"])
+def test_runs_of_a_large_table_are_found_in_more_tasks(spark, crowded_dir, monkeypatch, job):
+    assert_right_in_small_tasks(spark, job, crowded_dir, monkeypatch)
+
+
 def test_a_table_of_two_pieces_is_left_whole(skewed, monkeypatch):
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", N_ROWS // 2)
     series = Series(skewed, [], ["id"])

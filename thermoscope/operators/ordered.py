@@ -4,9 +4,12 @@
 hold a third of the table. Here a long series is cut into slices at sampled quantiles of its
 order. Each slice is a window of its own, and what the other slices contribute reaches it through
 a small table of slice summaries. The cuts affect only the balance of work, never the result.
+
+A task sorts all the slices that it gets, so a larger table is given more tasks, not larger ones.
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from thermoscope.operators.skew import SAMPLE_ROWS_PER_PIECE, PieceSample
+from thermoscope.operators.skew import PIECES_PER_TASK, SAMPLE_ROWS_PER_PIECE, PieceSample
 
+# How many rows a task is meant to sort at most, however few shuffle partitions the session has.
+TASK_ROWS = 1_000_000
 # This bounds the collected sample (about a million rows), the cuts and the broadcast summaries.
 _MAX_SLICES = 1 << 15
 
@@ -73,13 +78,32 @@ class Series:
         self.order = list(order)
         series_hash = F.xxhash64(F.lit(0), *key)
         point = F.struct(series_hash.alias("series_hash"), *order)
-        long_series, cuts = _choose_cuts(rows.select(point.alias("point")))
+        points = rows.select(point.alias("point"))
+        sample = PieceSample(points, _MAX_SLICES, TASK_ROWS // PIECES_PER_TASK)
+        long_series, cuts = _choose_cuts(sample)
 
+        self._n_tasks = math.ceil(sample.n_rows / TASK_ROWS)
         self._is_sliced = series_hash.isin(long_series)
         self.has_cuts = bool(cuts)
         located = rows.withColumn("point", F.when(self._is_sliced, point))
         self.rows = _count_cuts_below(located, cuts)
 
+    def by_slice(self) -> tuple[DataFrame, list[str]]:
+        """``rows`` with ``slice_hash``, and the columns that name a slice in windows over them.
+
+        Such windows share one shuffle, whose tasks get no more than about ``TASK_ROWS`` rows.
+        """
+        slice_key = [*self.key, "slice_no"]
+        # A window would shuffle again after a repartition by the key itself, if it has a double.
+        rows = self.rows.withColumn("slice_hash", F.hash(*slice_key))
+        return self.spread(rows, ["slice_hash"]), ["slice_hash", *slice_key]
+
+    def spread(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Ready rows that come from the series for windows over ``group``, in enough tasks."""
+        if self._n_tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return rows
+        return rows.repartition(self._n_tasks, *group)
+
     def accumulate(self, **folds: Fold) -> DataFrame:
         """The input with one more column per fold. The rows are shuffled once."""
         slice_key = [*self.key, "slice_no"]
@@ -132,9 +156,8 @@ def _frame(key: list[str], order: list[str], backward: bool, inclusive: bool) ->
     return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 
-def _choose_cuts(points: DataFrame) -> tuple[list[int], list[str]]:
+def _choose_cuts(sample: PieceSample) -> tuple[list[int], list[str]]:
     """The hashes of the series that are longer than a slice, and their ascending cuts as JSON."""
-    sample = PieceSample(points, _MAX_SLICES)
     if not sample.is_needed:
         return [], []
     ascending = sample.rows.orderBy("point").select(F.to_json("point")).take(2 * sample.size)

@@ -52,14 +52,15 @@ class PieceSample:
     """A sample for planning how to split a table. It steers work; results never depend on it.
 
     Attributes:
+        n_rows: the size of the whole table.
         rows: about ``SAMPLE_ROWS_PER_PIECE`` rows for each piece of the table.
         size: the expected number of those rows.
         is_needed: whether the table is large enough for any key in it to be worth splitting.
     """
 
-    def __init__(self, table: DataFrame, max_pieces: int):
-        n_rows = table.count()
-        per_piece = piece_rows(table.sparkSession, n_rows)
+    def __init__(self, table: DataFrame, max_pieces: int, max_piece_rows: int = MAX_PIECE_ROWS):
+        self.n_rows = n_rows = table.count()
+        per_piece = min(piece_rows(table.sparkSession, n_rows), max_piece_rows)
         self.size = SAMPLE_ROWS_PER_PIECE * min(n_rows // per_piece + 1, max_pieces)
         self.rows = table.sample(fraction=self.size / max(n_rows, self.size), seed=0)
         self.is_needed = n_rows > _LIGHT_PIECES * per_piece

@@ -43,20 +43,19 @@ def find_runs(
     def continues_across_slices(window: WindowSpec) -> Column:
         return continues(window) & (F.col("slice_no") != F.lag("slice_no").over(window))
 
-    slice_key = ["sensor_id", "slice_no"]
+    series = Series(readings, ["sensor_id"], ["epoch_s"])
+    sliced, slice_key = series.by_slice()
     in_slice = Window.partitionBy(*slice_key).orderBy("start_epoch_s")
     at_edge = F.lag("epoch_s").over(in_slice).isNull() | F.lead("epoch_s").over(in_slice).isNull()
-    points = (
-        Series(readings, ["sensor_id"], ["epoch_s"])
-        .rows.withColumns({"start_epoch_s": F.col("epoch_s"), "end_epoch_s": F.col("epoch_s")})
-        .withColumn("at_edge", at_edge)
-    )
+    ends = {"start_epoch_s": F.col("epoch_s"), "end_epoch_s": F.col("epoch_s")}
+    points = sliced.withColumns(ends).withColumn("at_edge", at_edge)
     fragments = (
         _merge(points, slice_key, {**measures, "at_edge": F.max}, continues)
         .where(F.col("at_edge") | wanted)
         .withColumn("stitch", F.when(F.col("at_edge"), _EDGE_GROUP).otherwise(F.col("slice_no")))
     )
-    runs = _merge(fragments, ["sensor_id", "stitch"], measures, continues_across_slices)
+    group = ["sensor_id", "stitch"]
+    runs = _merge(series.spread(fragments, group), group, measures, continues_across_slices)
     return runs.where(wanted).drop("stitch")
 
 
