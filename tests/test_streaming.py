@@ -3,18 +3,20 @@
 import os
 import random
 import threading
+import time
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import fleet
-from tests.compare import assert_matches_sql, assert_rows, rows_of, utc
+from tests.compare import assert_matches_sql, assert_rows, most_rows_in_a_task, rows_of, utc
 from tests.fleet import NOW, frame, message, stepped
 from thermoscope.cli import main
 from thermoscope.model.store import load_detector, save_detector
 from thermoscope.plans import monitoring, scoring
 from thermoscope.plans.context import retained_topic
-from thermoscope.sources import inputs
+from thermoscope.sources import files, inputs
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import FolderTopic
 from thermoscope.streaming import adaptive, sensors, windows
@@ -239,6 +241,36 @@ def test_either_stream_may_run_ahead(spark, tmp_path, order):
     assert_rows(latencies, [(0, 1, "a", 7, 600_000_000), (0, 2, "a", None, None)])
 
 
+class TestLargeBatch:
+    N_MESSAGES = 60_000
+
+    @pytest.fixture
+    def messages(self, spark):
+        """Some 15 MB of made-up readings of one date, with sensor ids that do not compress."""
+        sensor = "sha2(string(id), 512) || sha2(string(-id), 512)"
+        reading = f"named_struct('sensor_id', {sensor}, 'temperature', 25D, 'timestamp', {NOW}D)"
+        return spark.range(0, self.N_MESSAGES, 1, 8).selectExpr(
+            "'temperature-data' AS topic",
+            "0L AS partition_id",
+            "id AS log_offset",
+            f"timestamp_seconds({NOW}D) AS ingest_ts",
+            "binary(NULL) AS message_key",
+            f"binary(to_json({reading})) AS payload",
+        )
+
+    def test_one_mirrored_file_is_read_by_several_tasks(self, topic, messages):
+        topic.mirror(messages.coalesce(1))
+        shares = [n for _, n in topic.read().groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == self.N_MESSAGES
+        assert max(shares) < 0.8 * self.N_MESSAGES
+
+    def test_one_date_is_stored_by_several_tasks(self, spark, sink, messages):
+        detector = stepped([40], [0.1, 0.9])
+        most = most_rows_in_a_task(spark, lambda: sink.write(messages, detector))
+        assert most < 0.5 * self.N_MESSAGES
+        assert sink.results.read().count() == self.N_MESSAGES
+
+
 class TestAdaptiveScoring:
     @pytest.fixture
     def feed(self, topic, sink, model, tmp_path):
@@ -295,6 +327,27 @@ class TestAdaptiveScoring:
         first = replayed.where("detector = 'current'")
         assert_rows(first, rows_of(load_detector(spark, awkward_dir).flag(first)))
 
+    def test_a_period_of_many_files_is_one_batch(self, spark, tmp_path, monkeypatch):
+        data_dir = fleet.write_tables(tmp_path, fleet.catalog_tables())
+        for first in range(4):
+            log = [message(t, NOW + t, ("a", t, 25.0)) for t in range(first, 40, 4)]
+            fleet.write_tables(tmp_path, {"sensor_messages": log})
+        sizes, move, write = [], files.move, ScoringSink.write
+
+        def slow_move(*args):
+            move(*args)
+            time.sleep(0.5)
+
+        def counted_write(*args):
+            counts = write(*args)
+            sizes.append(counts.consumed)
+            return counts
+
+        monkeypatch.setattr(files, "move", slow_move)
+        monkeypatch.setattr(ScoringSink, "write", counted_write)
+        assert scoring.stream_adaptive_retrain(spark, data_dir, periods=2).count() == 40
+        assert sizes == [20, 20]
+
     def test_a_heat_wave_sets_off_the_default_policy(self, spark, export_dir):
         replayed = scoring.stream_heatwave_retrain(spark, export_dir, periods=7)
         unadapted = load_detector(spark, export_dir).flag(replayed)

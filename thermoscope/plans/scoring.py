@@ -16,6 +16,7 @@ from thermoscope.model.store import load_catalog, load_detector, save_detector
 from thermoscope.operators.selection import ALL_TIME, Selection
 from thermoscope.plans.context import EXPORT_TIME_S, retained_topic, stored_results
 from thermoscope.schemas import MESSAGE_KEY, RESULT_COLUMNS
+from thermoscope.sources import files
 from thermoscope.sources.inputs import table_path
 from thermoscope.sources.results import ResultsTable
 from thermoscope.sources.topics import FolderTopic, Topic
@@ -227,7 +228,7 @@ def _replay_adaptively(
     spark: SparkSession, data_dir: str, topic: Topic, policy: DriftPolicy, periods: int
 ) -> DataFrame:
     folder = work_folder(spark, "adaptive")
-    log, inbox = topic.read(), FolderTopic(spark, f"{folder}/inbox")
+    log, inbox = topic.read(), FolderTopic(spark, f"{folder}/inbox", recursiveFileLookup="true")
     save_detector(spark, load_detector(spark, data_dir), f"{folder}/model")
     scorer = AdaptiveScorer(f"{folder}/model", _sink(spark, folder), policy)
 
@@ -238,9 +239,10 @@ def _replay_adaptively(
     inbox.create()
     query = scorer.start(inbox, StreamRun(f"{folder}/progress", every="100 milliseconds"))
     try:
-        for start, end in zip(bounds, bounds[1:]):
+        for period_no, (start, end) in enumerate(zip(bounds, bounds[1:])):
             began_earlier = scorer.training
-            inbox.mirror(log.where(~_arrived_before(start) & _arrived_before(end)))
+            arrivals = log.where(~_arrived_before(start) & _arrived_before(end))
+            _deliver_whole(arrivals, inbox, f"period_{period_no}")
             query.processAllAvailable()
             if began_earlier is not None:
                 began_earlier.result()
@@ -250,6 +252,16 @@ def _replay_adaptively(
     return scorer.sink.results.read().select(*RESULT_COLUMNS, "detector")
 
 
+def _deliver_whole(messages: DataFrame, inbox: FolderTopic, name: str) -> None:
+    """Mirror messages into a new subfolder of the inbox, in files that all appear at once.
+
+    A running stream would take files that appear one by one in several batches, and pay for each.
+    """
+    hidden = FolderTopic(inbox.spark, f"{inbox.location}/_{name}")
+    hidden.mirror(messages)
+    files.move(inbox.spark, hidden.location, f"{inbox.location}/{name}")
+
+
 def _score_available(
     spark: SparkSession, topic: Topic, model_location: str, folder: str, progress: str = "progress"
 ) -> ScoringSink:

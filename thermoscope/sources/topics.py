@@ -21,6 +21,8 @@ END_OFFSETS = "topic STRING, partition_id BIGINT, last_offset BIGINT"
 _BATCH_MESSAGES_PER_CORE = 5_000_000
 # ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
+# One task reads, and then parses, a whole row group. Small ones let all cores share a file.
+_ROW_GROUP_BYTES = 1 << 20
 
 
 class Topic(Protocol):
@@ -183,7 +185,7 @@ class KafkaTopic:
 
 def _write_messages(messages: DataFrame, folder: str) -> None:
     with session_defaults(messages.sparkSession, PRUNABLE_TIMES):
-        messages.write.parquet(folder)
+        messages.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
 
 
 def _from_kafka(records: DataFrame) -> DataFrame:

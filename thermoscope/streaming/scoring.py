@@ -22,10 +22,13 @@ from thermoscope.sources.tables import Table
 from thermoscope.sources.topics import Topic
 from thermoscope.streaming.backlog import Backlog
 from thermoscope.streaming.runner import StreamRun
-from thermoscope.workspace import cached
+from thermoscope.workspace import cached, session_defaults
 
 _log = logging.getLogger(__name__)
 
+# Nearly all of a batch has one date, which Spark would leave to a single writer for every 64 MB.
+_MANY_WRITERS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+
 
 @dataclass(frozen=True)
 class MessageCounts:
@@ -71,7 +74,8 @@ class ScoringSink:
             )
             counts = MessageCounts(*totals.first())
             readings = accepted(judged)
-            self.results.append(judge.score(readings) if self.keep_scores else readings)
+            with session_defaults(messages.sparkSession, _MANY_WRITERS):
+                self.results.append(judge.score(readings) if self.keep_scores else readings)
             if counts.rejected:
                 self.quarantine.append(rejected(batch))
         _log.info("Stored a batch: %s", counts)
