@@ -62,6 +62,23 @@ def test_runs_of_a_large_table_are_found_in_more_tasks(spark, crowded_dir, monke
     assert_right_in_small_tasks(spark, job, crowded_dir, monkeypatch)
 
 
+@pytest.mark.parametrize("job", ["anomaly_context", "sensor_history"])
+def test_folds_over_a_large_table_take_more_tasks(spark, crowded_dir, monkeypatch, job):
+    assert_right_in_small_tasks(spark, job, crowded_dir, monkeypatch)
+
+
+def test_series_keyed_by_a_double_stay_whole_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 100)
+    odd_keys = "array(0D, double('-0.0'), double('NaN'), -double('NaN'), NULL, NULL)"
+    key = f"if(id < 6, get({odd_keys}, int(id)), id DIV 2) AS key"
+    numbered = Series(spark.range(3_000).selectExpr(key, "id"), ["key"], ["id"]).numbered("seq_no")
+
+    def check() -> None:
+        assert_rows(numbered.select("id", "seq_no"), [(i, i % 2 + 1) for i in range(3_000)])
+
+    assert most_rows_in_a_task(spark, check) < 300
+
+
 def test_a_table_of_two_pieces_is_left_whole(skewed, monkeypatch):
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", N_ROWS // 2)
     series = Series(skewed, [], ["id"])

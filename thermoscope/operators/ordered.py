@@ -106,18 +106,20 @@ class Series:
 
     def accumulate(self, **folds: Fold) -> DataFrame:
         """The input with one more column per fold. The rows are shuffled once."""
-        slice_key = [*self.key, "slice_no"]
-        within = self.rows.withColumns(
+        sliced, slice_key = self.by_slice()
+        within = sliced.withColumns(
             {
                 name: fold.aggregate(fold.values).over(
                     _frame(slice_key, self.order, fold.backward, fold.inclusive)
                 )
                 for name, fold in folds.items()
             }
-        )
+        ).drop("slice_hash")
         if not self.has_cuts:
             return within
-        same_slice = [F.col(name).eqNullSafe(F.col(f"carried.{name}")) for name in slice_key]
+        same_slice = [
+            F.col(name).eqNullSafe(F.col(f"carried.{name}")) for name in [*self.key, "slice_no"]
+        ]
         combined = {
             name: fold.combine(F.col(f"carried.{name}"), F.col(name))
             for name, fold in folds.items()
