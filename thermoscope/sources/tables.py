@@ -19,7 +19,7 @@ from thermoscope.workspace import PRUNABLE_TIMES, session_defaults
 
 _TABLE_NAME = re.compile(r"\w+\.\w+", re.ASCII)
 # Scans skip whole pages by their statistics, so small pages make a lookup by key read little.
-_PRUNABLE_FILES = {**PRUNABLE_TIMES, "parquet.page.row.count.limit": "1000"}
+PRUNABLE_FILES = {**PRUNABLE_TIMES, "parquet.page.row.count.limit": "1000"}
 # Spark puts one UUID into the names of all files of a write.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -84,7 +84,7 @@ class ParquetTable:
         rows = self.as_stored(rows)
         if self.partition_by:
             rows = self._cluster(rows)
-        with session_defaults(rows.sparkSession, _PRUNABLE_FILES):
+        with session_defaults(rows.sparkSession, PRUNABLE_FILES):
             if self.name is None:
                 rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
             else:
@@ -169,24 +169,31 @@ class KeyedTable(ParquetTable):
 
     def read(self) -> DataFrame:
         """One row per key."""
-        settled, contested = self.split()
+        settled, contested = self.split(keep_outranked=False)
         return settled.unionByName(self.resolve(contested))
 
-    def split(self) -> tuple[DataFrame, DataFrame]:
-        """``scan()`` in two parts: base rows whose keys have no other write, and all the rest."""
+    def split(self, keep_outranked: bool = True) -> tuple[DataFrame, DataFrame]:
+        """``scan()`` in two parts: base rows whose keys have no other write, and all the rest.
+
+        Without ``keep_outranked``, the rest leaves out base rows that any later write would beat.
+        The scan skips them by their statistics, so a bulk load is not read and joined twice.
+        """
         writes = self.scan()
         write_ids = files.child_names(self.spark, f"{self.location}/_base")
         if not write_ids:
             return writes.limit(0), writes
         in_base = F.col("_metadata.file_name").contains(write_ids[0])
-        is_touched = self._in_partitions_of(writes.where(~in_base))
+        # Null is least in the order, so a row without a rank loses to every row that has one.
+        is_ranked = F.col(self.order[0]).isNotNull() if self.order else F.lit(False)
+        is_touched, all_ranked = self._in_partitions_of(writes.where(~in_base), F.every(is_ranked))
         later, exposed = writes.where(~in_base & is_touched), writes.where(in_base & is_touched)
         keys = later.select(*(F.col(name).alias(f"later_{name}") for name in self.key)).distinct()
         same_key = [F.col(name).eqNullSafe(F.col(f"later_{name}")) for name in self.key]
         untouched = writes.where(in_base & ~is_touched)
+        rivals = exposed.where(is_ranked) if all_ranked and not keep_outranked else exposed
         return (
             untouched.union(exposed.join(keys, same_key, "anti")),
-            later.union(exposed.join(keys, same_key, "semi")),
+            later.union(rivals.join(keys, same_key, "semi")),
         )
 
     def resolve(self, writes: DataFrame, **extras: Column) -> DataFrame:
@@ -201,16 +208,19 @@ class KeyedTable(ParquetTable):
         settled, contested = self.split()
         target.load(settled.unionByName(last_per_key(contested, self.key, self.order)))
 
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        """A condition on the partition columns, never null, that all of the rows meet."""
+    def _in_partitions_of(self, rows: DataFrame, test: Column) -> tuple[Column, bool]:
+        """A condition on the partition columns, never null, that all of the rows meet.
+
+        With it comes the outcome of ``test``, an aggregate over the rows, from the same scan.
+        """
         values = [F.collect_set(F.struct(name)) for name in self.partition_by]
-        n_rows, *found = rows.agg(F.count("*"), *values).first()
+        n_rows, outcome, *found = rows.agg(F.count("*"), test, *values).first()
         condition = F.lit(n_rows > 0)
         for name, structs in zip(self.partition_by, found):
             seen = [value for (value,) in structs]
             is_listed = F.col(name).isin([value for value in seen if value is not None])
             condition &= F.when(F.col(name).isNull(), None in seen).otherwise(is_listed)
-        return condition
+        return condition, bool(outcome)
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Files are in key order, so that a filter on the key skips most of their pages."""

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from thermoscope.operators import panels
 from thermoscope.operators.selection import Selection
 from thermoscope.schemas import RESULT_COLUMNS
-from thermoscope.sources.tables import Table
+from thermoscope.sources.tables import PRUNABLE_FILES, Table
 from thermoscope.sources.versions import Versions
-from thermoscope.workspace import cached, temporary_intermediates
+from thermoscope.workspace import cached, session_defaults, temporary_intermediates
 
 # A page is a chain of small jobs, so this many are delivered side by side.
 _MAX_PAGES = 4
+# Unless a task may open more files than a flag has values, null included, it sorts its rows first.
+_FILE_PER_FLAG = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,8 @@ def refresh_dashboard(
     """
     matches = selection.apply(table.read(), now).select(*RESULT_COLUMNS)
     with Versions(table.spark, location).new() as folder, cached(matches):
-        return _deliver_page(matches, _deliver_sensors(table, folder), folder)
+        sensors = _deliver_sensors(table, folder)
+        return _deliver_page(matches, sensors, sensors.count(), folder)
 
 
 def refresh_dashboards(
@@ -59,11 +62,11 @@ def refresh_dashboards(
     wanted = results.where(reduce(operator.or_, conditions, F.lit(False))).select(*RESULT_COLUMNS)
     with Versions(table.spark, location).new() as folder, ThreadPoolExecutor(_MAX_PAGES) as pool:
         sensors = _deliver_sensors(table, folder)
-        matches = _deliver(wanted.hint("rebalance"), f"{folder}/matches")
+        n_sensors, matches = sensors.count(), _deliver_matches(wanted, f"{folder}/matches")
 
         def deliver(name: str) -> Dashboard:
             own = selections[name].apply(matches, now)
-            return _deliver_page(own, sensors, f"{folder}/pages/{name}")
+            return _deliver_page(own, sensors, n_sensors, f"{folder}/pages/{name}")
 
         return dict(zip(selections, pool.map(deliver, selections)))
 
@@ -86,14 +89,24 @@ def _deliver_sensors(table: Table, folder: str) -> DataFrame:
         return _deliver(panels.sensor_options(table.scan()), f"{folder}/sensors")
 
 
-def _deliver_page(matches: DataFrame, sensors: DataFrame, folder: str) -> Dashboard:
+def _deliver_matches(wanted: DataFrame, location: str) -> DataFrame:
+    """Store the results of all selections so that each one's scans skip those of the others.
+
+    Each flag has a folder. Within it the rows stay as the merge has sorted them, by their key,
+    which lets Parquet's statistics rule out other times and sensors. A shuffle would undo that.
+    """
+    with session_defaults(wanted.sparkSession, PRUNABLE_FILES | _FILE_PER_FLAG):
+        return _deliver(wanted, location, partition_by=["is_anomaly"])
+
+
+def _deliver_page(matches: DataFrame, sensors: DataFrame, n_sensors: int, folder: str) -> Dashboard:
     lines = _deliver(panels.chart_lines(matches), f"{folder}/temperature_series")
     anomalies = _deliver(panels.anomaly_points(lines), f"{folder}/anomaly_series")
-    n_sensors = sensors.agg(F.count("*")).scalar()
-    summary = panels.summarize(matches).withColumn("n_sensor_options", n_sensors)
+    n_options = F.lit(n_sensors).cast("long")
+    summary = panels.summarize(matches).withColumn("n_sensor_options", n_options)
     return Dashboard(_deliver(summary, f"{folder}/summary"), lines, anomalies, sensors)
 
 
-def _deliver(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
+def _deliver(rows: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:
+    rows.write.parquet(location, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
