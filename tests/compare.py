@@ -61,6 +61,11 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(map(int, counts))
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's tasks write to shuffles."""
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', _event_log(spark, action))))
+
+
 def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
     """The most rows that one of the action's tasks gets from a shuffle."""
     events = map(json.loads, _event_log(spark, action).splitlines())

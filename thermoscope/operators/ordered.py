@@ -8,6 +8,7 @@ a small table of slice summaries. The cuts affect only the balance of work, neve
 A task sorts all the slices that it gets, so a larger table is given more tasks, not larger ones.
 """
 
+import copy
 import json
 import math
 from collections import Counter
@@ -88,6 +89,17 @@ class Series:
         located = rows.withColumn("point", F.when(self._is_sliced, point))
         self.rows = _count_cuts_below(located, cuts)
 
+    def thinned(self) -> "Series":
+        """The same series, of which those that were cut keep only one of their identical rows.
+
+        No cut can part copies, so a flood of them would go to one task. The other series are too
+        short to hold a flood. They keep their copies and are spared the shuffle.
+        """
+        series = copy.copy(self)
+        if self.has_cuts:
+            series.rows = self.rows.where(~self._is_sliced).union(self.cut_rows().distinct())
+        return series
+
     def by_slice(self) -> tuple[DataFrame, list[str]]:
         """``rows`` with ``slice_hash``, and the columns that name a slice in windows over them.
 

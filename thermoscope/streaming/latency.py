@@ -5,6 +5,8 @@ the newest unconfirmed messages back. Instead both streams go to one journal, an
 the next write of its reading.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,14 +59,14 @@ def start_latencies(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            seen = batch.withColumn("is_new", F.lit(True))
-            if batch_id > 0:
-                is_near = Reach(batch.withColumns(around)).covers("at_s", "at_date")
-                touched = Lookup(batch.select(*RESULT_KEY).distinct(), RESULT_KEY)
-                earlier = touched.join(journal.scan().where(is_near), "semi")
-                seen = seen.unionByName(earlier.withColumn("is_new", F.lit(False)))
-            distinct = seen.groupBy(*batch.columns).agg(F.max("is_new").alias("is_new"))
-            with cached(distinct) as events:
+            with ExitStack() as caches:
+                events = batch.withColumn("is_old", F.lit(False))
+                if batch_id > 0:
+                    is_near = Reach(batch.withColumns(around)).covers("at_s", "at_date")
+                    touched = Lookup(batch.select(*RESULT_KEY).distinct(), RESULT_KEY)
+                    earlier = touched.join(journal.scan().where(is_near), "semi")
+                    caches.enter_context(cached(earlier))
+                    events = events.unionByName(earlier.withColumn("is_old", F.lit(True)))
                 latencies.revise(batch_id, _confirm(events, deadline_s * MICROS))
             journal.append(batch)
 
@@ -87,14 +89,17 @@ def _confirm(events: DataFrame, deadline_us: int) -> DataFrame:
     """The new messages, and the old ones that a new write confirms.
 
     Any other message keeps its answer, and its own write may not even be among the ``events``.
+    Events may repeat. Of a write's copies, a new one is the least and so is taken. A message's
+    copies all get the same answer, which the table shows once.
     """
     is_write, write = F.col("write_id").isNotNull(), F.col("next_write")
     wait = write.at_us - F.col("at_us")
     in_time = wait <= deadline_us
     return (
         Series(events, RESULT_KEY, _EVENT_ORDER)
-        .accumulate(next_write=following(F.when(is_write, F.struct("at_us", "write_id", "is_new"))))
-        .where(~is_write & (F.col("is_new") | (in_time & write.is_new)))
+        .thinned()
+        .accumulate(next_write=following(F.when(is_write, F.struct("at_us", "write_id", "is_old"))))
+        .where(~is_write & (~F.col("is_old") | (in_time & ~write.is_old)))
         .withColumns(
             {"write_id": F.when(in_time, write.write_id), "latency_us": F.when(in_time, wait)}
         )
